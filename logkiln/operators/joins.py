@@ -1,0 +1,34 @@
+"""Joins that a hot key cannot pile up in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logkiln.operators.evaluation import Materialized
+
+
+def join_lookup(
+    rows: DataFrame, lookup: Materialized, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which any key may be hot, to a lookup table that has few rows per key.
+
+    A lookup measured as small is broadcast. Otherwise the rows are salted by a hash of the `spread_by` columns,
+    which must vary within a key, and each lookup row is copied to just those salts that occur with its key. A hot
+    key so spreads over the cluster while a rare one costs a single copy.
+    """
+    keys = list(keys)
+    if lookup.is_small:
+        return rows.join(lookup.join_side, keys, how)
+    salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup.frame, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on `keys` with null equal to null, keeping the left side's key columns."""
+    packed = F.struct(*keys)
+    return left.withColumn("_key", packed).join(right.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
