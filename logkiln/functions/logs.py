@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from logkiln.schemas import UNKNOWN_LEVEL, UNKNOWN_SERVICE
 
-ERROR_LEVELS = ("ERROR", "FATAL")
+# SQL conditions on a Silver row. A fallback is what a parser stores for a record that it cannot read.
+IS_ERROR = "level IN ('ERROR', 'FATAL')"
+IS_FALLBACK = f"(timestamp IS NULL AND level <=> '{UNKNOWN_LEVEL}' AND service <=> '{UNKNOWN_SERVICE}')"
 
 # Markers in messages. The first group holds the value.
 REQUEST_PATTERN = "req=([0-9a-f]+)"
@@ -18,20 +20,11 @@ DURATION_PATTERN = " in ([0-9]{1,9})ms"
 JOB_PATTERN = "job=([0-9]+) state=(started|finished|failed)"
 
 
-def is_error() -> Column:
-    """Whether the row's level is an error level; never null."""
-    return F.coalesce(F.col("level").isin(*ERROR_LEVELS), F.lit(False))
+def request_marker() -> Column:
+    """The request id that the row's message gives, or the empty string."""
+    return F.regexp_extract("message", REQUEST_PATTERN, 1)
 
 
-def is_fallback() -> Column:
-    """Whether the row is what a parser stores for a record that it cannot read; never null."""
-    return (
-        F.isnull("timestamp")
-        & F.equal_null("level", F.lit(UNKNOWN_LEVEL))
-        & F.equal_null("service", F.lit(UNKNOWN_SERVICE))
-    )
-
-
-def names_request(marker: Column) -> Column:
-    """Whether an extracted request id is a real one, rather than empty or the all-zero placeholder."""
-    return F.ltrim(marker, F.lit("0")) != ""
+def names_request(marker: str) -> str:
+    """The SQL condition that column `marker` is a real request id, rather than empty or the all-zero placeholder."""
+    return f"trim(LEADING '0' FROM {marker}) != ''"

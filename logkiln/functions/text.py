@@ -23,11 +23,6 @@ def or_default(text: Column | str, default: Column) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), default)
 
 
-def first_group(text: Column | str, pattern: str) -> Column:
-    """The first group of the first match of `pattern`; null if there is none or it is empty."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
-
 def tokens(text: Column | str) -> Column:
     """The runs of ASCII letters and digits in `text`, lower-cased."""
     # Lower-casing comes after the cut because it turns a few other letters, such as the Kelvin sign, into ASCII.
@@ -35,6 +30,11 @@ def tokens(text: Column | str) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def has_token(text: Column | str, token: str) -> Column:
+    """Whether `token` is among the `tokens` of `text`, found without cutting the text up."""
+    return F.regexp_like(text, F.lit(f"(?i){token}(?<![a-z0-9]{token})(?![a-z0-9])"))
+
+
 def template(text: Column | str) -> Column:
     """`text` with every run of ASCII letters and digits that holds a digit replaced by the wildcard."""
     return F.regexp_replace(text, "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", WILDCARD)

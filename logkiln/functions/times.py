@@ -1,7 +1,7 @@
 """Event time and clock arithmetic.
 
-Every time is a UTC `timestamp_ntz`. `date_trunc` and `unix_micros` would pass such a value through the session's
-time zone, so the arithmetic here uses intervals only.
+Every time is a UTC `timestamp_ntz`, given as a column name or SQL expression. `date_trunc` and `unix_micros` would
+pass such a value through the session's time zone, so the arithmetic here uses intervals only.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ _READABLE_TIME = (
     r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
 )
 
-# Buckets are counted from here, so that their numbers are never negative and integer division floors.
-_ORIGIN = datetime(1, 1, 1)
+# Spans are counted from here, so that their numbers are never negative and integer division floors.
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def utc_now() -> datetime:
@@ -30,43 +32,39 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def moment(value: datetime) -> Column:
-    """A `timestamp_ntz` literal."""
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+def moment(value: datetime) -> str:
+    """`value` as a SQL literal."""
+    return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
 
 
-def seconds(count: int) -> Column:
-    """An interval literal."""
-    return F.expr(f"INTERVAL '{count}' SECOND")
-
-
-def micros_between(start: Column, end: Column) -> Column:
+def micros_between(start: str, end: str) -> Column:
     """`end` minus `start` in whole microseconds."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.expr(f"({end} - {start}) div {_MICROSECOND}")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """`end` minus `start` in seconds with fractions."""
     return micros_between(start, end) / 1e6
 
 
-def time_bucket(time: Column, width: int) -> Column:
-    """The number of the clock-aligned span of `width` seconds in which `time` lies."""
-    return F.call_function("div", time - moment(_ORIGIN), seconds(width))
+def floor_time(time: str, seconds: int) -> Column:
+    """The start of the clock-aligned span of `seconds` in which `time` lies."""
+    span = f"INTERVAL '{seconds}' SECOND"
+    return F.expr(f"{_ORIGIN} + (({time} - {_ORIGIN}) div {span}) * {span}")
 
 
-def bucket_start(bucket: Column, width: int) -> Column:
-    """The time at which a `time_bucket` begins."""
-    return moment(_ORIGIN) + bucket * seconds(width)
+def as_instant(time: str) -> Column:
+    """The same moment as a zoned `timestamp`, which watermarks require."""
+    return F.timestamp_micros(micros_between(_EPOCH, time))
 
 
-def event_time(text: Column) -> Column:
-    """The UTC moment that a log's timestamp names, or null if it cannot be read.
+def event_time(text: str) -> Column:
+    """The UTC moment that the log timestamp in column `text` names, or null if it cannot be read.
 
     The whole text must be `yyyy-MM-dd HH:mm:ss`, with a space or `T`, in the years 1900 to 2999. A fraction, which
     is cut to microseconds, and `Z` or an offset may follow. No zone means UTC.
     """
-    wall_clock = text.try_cast("timestamp_ntz")
-    has_offset = F.substring(text, -6, 1).isin("+", "-")
-    offset = F.when(has_offset, F.substring(text, -6, 6).try_cast("interval hour to minute")).otherwise(seconds(0))
-    return F.when(text.rlike(_READABLE_TIME), wall_clock - offset)
+    offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
+    ahead_of_utc = f"if(substr({text}, -6, 1) IN ('+', '-'), {offset}, INTERVAL '0' MINUTE)"
+    in_utc = F.expr(f"try_cast({text} AS TIMESTAMP_NTZ) - {ahead_of_utc}")
+    return F.when(F.regexp_like(text, F.lit(_READABLE_TIME)), in_utc)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from logkiln.session import setting
 from logkiln.store.folders import Folder
 
-BROADCAST_BYTES = 64 * 2**20
-
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters on it read its value.
@@ -20,7 +20,7 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst pushes a filter through a projection by copying the column's expression into it, once per mention.
     It cannot push one through `explode`, and exploding an array of one element changes no row.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
 
 
 @dataclass(frozen=True)
@@ -35,36 +35,50 @@ class Materialized:
     @property
     def is_small(self) -> bool:
         """Whether the measured, uncompressed size allows a broadcast."""
-        return self.size <= BROADCAST_BYTES
+        return self.size <= setting(self.frame.sparkSession, "broadcastBytes")
 
     @property
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast only if they are small."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
+
+    def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Materialized:
+        """The outcome of a `change` that only filters, drops or renames, for which the measures are upper bounds."""
+        return replace(self, frame=change(self.frame))
 
 
-def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
-    """Compute `rows` once, into the shared folder, and measure them along with the aggregates in `metrics`.
+def materialize(rows: DataFrame, **metrics: str) -> Materialized:
+    """Compute `rows` once, into the shared folder, and measure them along with the SQL aggregates in `metrics`.
 
     The result has no lineage and outlives any executor. Parquet is used rather than `checkpoint()` because it is
     compressed, lets readers prune columns, and gives the planner true sizes where a checkpoint would hand on
-    estimates that multiply with every join of a loop. The files are removed when the application ends.
+    estimates that multiply with every join of a loop.
     """
-    spark = rows.sparkSession
-    folder = Folder.temporary(spark)
+    measures = {"rows": "count(*)", "size": f"sum({_row_bytes(rows.schema)})", **metrics}
     observation = Observation()
-    measures = {"rows": F.count(F.lit(1)), "size": F.sum(_row_bytes(rows.schema)), **metrics}
-    rows.observe(observation, *[value.alias(name) for name, value in measures.items()]).write.parquet(folder.uri)
+    observed = rows.observe(observation, *[F.expr(f"{value} AS {name}") for name, value in measures.items()])
+    frame = save(observed, Folder.temporary(rows.sparkSession, "step").uri)
     measured = dict(observation.get)
-    frame = spark.read.schema(rows.schema).parquet(folder.uri)
     return Materialized(frame, measured.pop("rows"), measured.pop("size") or 0, measured)
 
 
-def _row_bytes(schema: StructType) -> Column:
+def measure(stored: DataFrame) -> Materialized:
+    """Measure rows that are read from storage and so need not be written again."""
+    rows, size = stored.selectExpr("count(*)", f"sum({_row_bytes(stored.schema)})").first()
+    return Materialized(stored, rows, size or 0, {})
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to `path`, which must not exist yet, and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _row_bytes(schema: StructType) -> str:
     terms = [f"{8 * (len(schema) + 1)}L"]
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             terms.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
-    return F.expr(" + ".join(terms))
+    return " + ".join(terms)

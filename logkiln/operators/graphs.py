@@ -1,19 +1,19 @@
-"""Graph algorithms as joins. Each needs a number of passes that is logarithmic in the length of the longest path."""
+"""Graph algorithms as repeated joins. Every pass is written to the shared folder, so lineage never grows."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.operators.evaluation import Materialized, materialize
-from logkiln.operators.joins import join_lookup
+from logkiln.operators.skew import join_lookup
 
 # Joins against a broadcast table add no stage, so a pass can afford several of them.
 _BROADCAST_JUMPS = 7
 
+# Routes are doubled in length while that is expected to try at most this many candidates per known route.
+_CANDIDATES_PER_ROUTE = 32
+
 
 def find_roots(links: DataFrame) -> Materialized:
     """Follow `links` (`node`, `parent`; one row per node) upwards, giving (`node`, `root`, `depth`) for each.
@@ -21,13 +21,12 @@ def find_roots(links: DataFrame) -> Materialized:
     A root is an id that has no link of its own. Root and depth are null where the walk runs into a cycle.
     Every pass replaces a node's ancestor by that ancestor's ancestor, which at least doubles the distance covered.
     """
-    start = materialize(links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived"))
-    jumps = _BROADCAST_JUMPS if start.is_small else 1
-    arrived: list[DataFrame] = []
-    walking, stride, may_arrive = start.frame, 1, start.rows > 0
+    walks = materialize(links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived"))
+    stride, may_arrive = 1, walks.rows > 0
     while may_arrive:
-        known = reduce(DataFrame.union, [*arrived, walking])
-        onward = replace(start, frame=known.toDF("ancestor", "next_ancestor", "next_depth", "next_arrived"))
+        onward = walks.narrowed(lambda rows: rows.toDF("ancestor", "next_ancestor", "next_depth", "next_arrived"))
+        jumps = _BROADCAST_JUMPS if onward.is_small else 1
+        walking = walks.frame.where("NOT arrived")
         for _ in range(jumps):
             walking = join_lookup(walking, onward, ["ancestor"], ["node"], "left").selectExpr(
                 "node",
@@ -35,17 +34,16 @@ def find_roots(links: DataFrame) -> Materialized:
                 "depth + coalesce(next_depth, 0) AS depth",
                 "coalesce(next_arrived, true) AS arrived",
             )
-        step = materialize(walking, deepest=F.expr("max(if(arrived, depth, 0))"), done=F.bool_and("arrived"))
-        arrived.append(step.frame.where("arrived"))
-        walking = step.frame.where("NOT arrived")
+        walks = materialize(
+            walks.frame.where("arrived").union(walking), deepest="max(if(arrived, depth, 0))", done="bool_and(arrived)"
+        )
         stride *= jumps + 1
         # Every node less than `stride` deep has arrived. Depths have no gaps, so if the last of them is vacant,
         # all that still walk are caught in cycles.
-        may_arrive = not step.metrics["done"] and step.metrics["deepest"] == stride - 1
-    roots = reduce(DataFrame.union, [*arrived, walking]).selectExpr(
-        "node", "if(arrived, ancestor, NULL) AS root", "if(arrived, depth, NULL) AS depth"
+        may_arrive = not walks.metrics["done"] and walks.metrics["deepest"] == stride - 1
+    return walks.narrowed(
+        lambda rows: rows.selectExpr("node", "if(arrived, ancestor, NULL) AS root", "if(arrived, depth, NULL) AS depth")
     )
-    return replace(start, frame=roots)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,38 +52,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are left out. In each pass every node hooks onto its lowest neighbour below itself, and the
     trees so formed shrink to their roots, until no edge is left.
     """
-
-    def downward(pairs: DataFrame) -> Materialized:
-        return materialize(pairs.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-
-    remaining = downward(edges)
-    merges = remaining.frame.toDF("node", "parent").where(F.lit(False))
+    remaining = _downward(edges)
+    merges = remaining.frame.toDF("node", "root").where("false")
     while remaining.rows:
         trees = find_roots(remaining.frame.groupBy("a").agg(F.min("b")).toDF("node", "parent"))
-        moves = trees.frame.select("node", "root")
-        merges = merges.union(moves)
-        pairs = remaining.frame
-        for end, other_end in (("a", "b"), ("b", "a")):
-            moved = join_lookup(pairs, replace(trees, frame=moves.toDF(end, "root")), [end], [other_end], "left")
-            pairs = moved.select(F.coalesce("root", end).alias(end), other_end)
-        remaining = downward(pairs)
-    return find_roots(merges).frame.select("node", "root")
+        merges = _moved_to_root(merges, "root", "node", trees).unionByName(trees.frame.select("node", "root"))
+        remaining = _downward(_moved_to_root(_moved_to_root(remaining.frame, "a", "b", trees), "b", "a", trees))
+    return merges
+
+
+def _downward(edges: DataFrame) -> Materialized:
+    return materialize(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+
+
+def _moved_to_root(pairs: DataFrame, end: str, other_end: str, trees: Materialized) -> DataFrame:
+    moves = trees.narrowed(lambda rows: rows.selectExpr(f"node AS {end}", "root AS _root"))
+    return join_lookup(pairs, moves, [end], [other_end], "left").selectExpr(f"coalesce(_root, {end}) AS {end}", other_end)
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
-    """Give (`origin`, `target`, `hops`) for all different nodes that the directed `edges` (`origin`, `target`) connect.
+    """Give (`origin`, `target`, `hops`) for all different nodes that the distinct `edges` (`origin`, `target`) connect.
 
-    With all routes of up to n hops known, a shortest route of up to 2n hops is one of exactly n followed by a known
-    one. Only the longest routes are therefore extended.
+    With all routes of up to n hops known, a longer shortest route is one of exactly n hops followed by another, so
+    only the longest are extended. Extending them by every known route doubles n and gets through long chains in few
+    passes. Where each origin has many longest routes that would mostly find the same targets again, and they are
+    extended by one edge instead.
     """
-    direct = edges.where("origin != target").select("origin", "target").distinct().withColumn("hops", F.lit(1))
-    routes, known_up_to = materialize(direct, longest=F.max("hops")), 1
-    while routes.metrics["longest"] == known_up_to:
-        longest = routes.frame.where(F.col("hops") == known_up_to).select("origin", F.col("target").alias("via"))
-        onward = replace(routes, frame=routes.frame.withColumnRenamed("origin", "via"))
-        extended = join_lookup(longest, onward, ["via"], ["origin"]).select(
-            "origin", "target", (F.col("hops") + known_up_to).alias("hops")
-        )
-        shortest = routes.frame.union(extended).groupBy("origin", "target").agg(F.min("hops").alias("hops"))
-        routes, known_up_to = materialize(shortest, longest=F.max("hops")), 2 * known_up_to
+
+    def measured(routes: DataFrame, length: int) -> Materialized:
+        return materialize(routes, longest=f"count_if(hops = {length})", origins="approx_count_distinct(origin)")
+
+    direct = measured(edges.where("origin != target").selectExpr("origin", "target", "1 AS hops"), 1)
+    routes, length = direct, 1
+    while routes.metrics["longest"]:
+        doubles = routes.metrics["longest"] <= _CANDIDATES_PER_ROUTE * routes.metrics["origins"]
+        onward = (routes if doubles else direct).narrowed(lambda rows: rows.withColumnRenamed("origin", "via"))
+        longest = routes.frame.where(f"hops = {length}").selectExpr("origin", "target AS via")
+        extended = join_lookup(longest, onward, ["via"], ["origin"]).selectExpr("origin", "target", f"hops + {length}")
+        candidates = routes.frame.union(extended.where("origin != target"))
+        length += length if doubles else 1
+        routes = measured(candidates.groupBy("origin", "target").agg(F.expr("min(hops) AS hops")), length)
     return routes.frame

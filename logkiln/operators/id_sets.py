@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.operators.evaluation import materialize
+from logkiln.operators.running import id_block, with_preceding
 
 _WORD = "shiftright(id, 6)"
 _BIT = "shiftleft(1L, int(id & 63))"
@@ -24,19 +25,22 @@ class IdSet:
         if without is not None:
             marks = marks.union(without.selectExpr(_WORD, "0L", _BIT))
         words = marks.groupBy("_word").agg(F.expr("bit_or(present) & ~bit_or(excluded) AS _bits")).where("_bits != 0")
-        self._words = materialize(
-            words, ids=F.sum(F.bit_count("_bits")), first_word=F.min("_word"), last_word=F.max("_word")
-        )
+        self._words = materialize(words, ids="sum(bit_count(_bits))", first_word="min(_word)", last_word="max(_word)")
 
     def __len__(self) -> int:
         return self._words.metrics["ids"] or 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the set is broadcast, so that rows are picked where they are read."""
+        return self._words.is_small
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is in the set. The set's id range reaches the scan, which skips files outside it."""
         if not self:
-            return rows.where(F.lit(False))
+            return rows.where("false")
         metrics = self._words.metrics
-        in_range = rows.where(F.col("id").between(metrics["first_word"] * 64, metrics["last_word"] * 64 + 63))
+        in_range = rows.where(f"id >= {metrics['first_word'] * 64}L AND id <= {metrics['last_word'] * 64 + 63}L")
         return self.flag(in_range, "_member").where("_member").drop("_member")
 
     def drop(self, rows: DataFrame) -> DataFrame:
@@ -50,4 +54,41 @@ class IdSet:
         execution splits the partition of an id that repeats very often.
         """
         joined = rows.withColumn("_word", F.expr(_WORD)).join(self._words.join_side, "_word", "left")
-        return joined.select(*rows.columns, F.expr(f"coalesce(_bits & {_BIT}, 0) != 0").alias(name))
+        return joined.withColumn(name, F.expr(f"coalesce(_bits & {_BIT}, 0) != 0")).drop("_word", "_bits")
+
+
+class IdDifference:
+    """Tells which of `rows` have an id that `other` lacks, such as the Bronze rows that wait to be parsed.
+
+    If those ids are too many to broadcast even as bitmaps, as after a bulk load, the rows above the highest id of
+    `other` are taken by a plain filter, and only the holes below it are looked up.
+    """
+
+    def __init__(self, rows: DataFrame, other: DataFrame) -> None:
+        self._rows = rows
+        self._listed = IdSet(rows, without=other)
+        self._is_beyond = "false"
+        self.missing_ids = len(self._listed)
+        if not self._listed.is_small:
+            highest = other.agg(F.max("id")).first()[0]
+            self._is_beyond = "true" if highest is None else f"id > {highest}L"
+            self._listed = IdSet(rows.where(f"NOT {self._is_beyond}"), without=other)
+
+    def missing(self) -> DataFrame:
+        """The rows whose id `other` lacks."""
+        return self._listed.keep(self._rows).union(self._rows.where(self._is_beyond))
+
+    def shared(self) -> DataFrame:
+        """The rows whose id `other` has."""
+        return self._listed.drop(self._rows.where(f"NOT {self._is_beyond}"))
+
+
+def id_gaps(rows: DataFrame) -> DataFrame:
+    """Ranges (`first_id`, `last_id`) that cover, once each, the ids missing between the lowest and highest of `rows`."""
+    words = rows.groupBy(F.expr(f"{_WORD} AS word")).agg(
+        F.expr("min(id) AS lowest"), F.expr("max(id) AS highest"), F.expr(f"bit_or({_BIT}) AS bits")
+    )
+    placed = with_preceding(words, [], [id_block("word")], ["word"], previous=(F.max, F.col("highest")))
+    between_words = placed.where("previous + 1 < lowest").selectExpr("previous + 1 AS first_id", "lowest - 1 AS last_id")
+    spans = words.where("bit_count(bits) <= highest - lowest").selectExpr("bits", "explode(sequence(lowest, highest)) AS id")
+    return between_words.union(spans.where(f"bits & {_BIT} = 0").select("id", "id"))

@@ -4,30 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.operators.evaluation import materialize
 
 
 def with_ordinal(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort `rows` across the cluster and add `ordinal`, which rises with `order` but jumps between partitions.
+    """Add `ordinal`, which rises with `order`, or with the rows' present order if none, but jumps between partitions.
 
     Range partitioning splits even a hot leading key evenly. Its borders come from a sample and differ between
     evaluations, so materialize the result before reading it more than once.
     """
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
-        "ordinal", F.monotonically_increasing_id()
-    )
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+    return ordered.withColumn("ordinal", F.monotonically_increasing_id())
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str] = (), after: int = 0) -> DataFrame:
     """Add `id`, counting from `after + 1` without gaps along `order`, or along the rows' present order if none."""
-    tagged = with_ordinal(rows, order) if order else rows.withColumn("ordinal", F.monotonically_increasing_id())
-    stored = materialize(tagged.withColumn("_part", F.spark_partition_id())).frame
-    parts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("size"), F.min("ordinal").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
+    stored = materialize(with_ordinal(rows, order).withColumn("_part", F.spark_partition_id())).frame
+    parts = stored.groupBy("_part").agg(F.expr("count(*) AS size"), F.expr("min(ordinal) AS first"))
     # One row per partition, so neither the window nor the broadcast grows with the number of rows.
-    shifts = F.broadcast(parts.select("_part", (rows_before - F.col("first")).alias("_shift")))
-    new_id = F.col("ordinal") + F.col("_shift") + (after + 1)
-    return stored.join(shifts, "_part").select(new_id.alias("id"), *[name for name in rows.columns if name != "id"])
+    shifts = F.broadcast(parts.selectExpr("_part", "sum(size) OVER (ORDER BY _part) - size - first AS _shift"))
+    others = [name for name in rows.columns if name != "id"]
+    return stored.join(shifts, "_part").select(F.expr(f"ordinal + _shift + {after + 1} AS id"), *others)

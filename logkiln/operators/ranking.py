@@ -4,36 +4,64 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.operators.joins import join_null_safe
-from logkiln.operators.running import with_preceding
+from logkiln.operators.evaluation import materialize
+from logkiln.operators.skew import join_lookup
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, weight: Column) -> DataFrame:
-    """Each group's first `k` rows by `order`, with their `place` and the `total` of `weight` over the whole group.
+def top_per_group(rows: DataFrame, key: str, item: str, order: str, k: int, weight: str) -> DataFrame:
+    """Each key's first `k` rows by the SQL `order`, with their `place` and the `total` of `weight` over the whole key.
 
-    Spark applies a rank limit of up to 1,000 before the shuffle, so a hot group sends at most `k` rows per task.
+    Every key is first dealt into heats by the hash of column `item`, and only the best `k` of each heat meet.
     """
-    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    totals = rows.groupBy(*keys).agg(F.sum(weight).alias("total"))
-    return join_null_safe(ranked.where(F.col("place") <= k), totals, keys)
+    heats = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    in_heat = f"PARTITION BY {key}, _heat ORDER BY {order}"
+    in_final = f"PARTITION BY {key} ORDER BY {order}"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    finalists = (
+        rows.selectExpr("*", f"pmod(xxhash64({item}), {heats}) AS _heat")
+        .selectExpr("*", f"row_number() OVER ({in_heat}) AS _place", f"sum({weight}) OVER ({in_heat} {whole}) AS _total")
+        .where(f"_place <= {k}")
+    )
+    ranked = finalists.selectExpr(
+        *rows.columns,
+        f"row_number() OVER ({in_final}) AS place",
+        f"sum(if(_place = 1, _total, 0)) OVER ({in_final} {whole}) AS total",
+    )
+    return ranked.where(f"place <= {k}")
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], block_bits: int
+    rows: DataFrame, keys: Sequence[str], percents: Sequence[int], block_bits: int
 ) -> DataFrame:
-    """Per group, its number of `records` and a column `p<percent>`: the value at position ceil(percent * n / 100).
+    """Per group of `rows` (`id`, `value`, non-null `keys`) and `percent`, the `value` at position ceil(percent * n / 100).
 
-    Spark's exact percentiles hold a whole group in memory. Here the integers in `value` are counted and then ranked
-    in blocks of at most `2 ** block_bits` distinct values.
+    The group's size n is given as `records`. Spark's exact percentiles hold a whole group in memory. Here one pass
+    counts the integer values in blocks of `2 ** block_bits`, and a second ranks only the blocks that hold a wanted
+    position. Neither shuffles the rows themselves.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("copies"))
-    sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("records"))
-    ranked = with_preceding(counts, keys, [F.shiftright(value, block_bits)], [value], smaller=(F.sum, F.col("copies")))
-    reached = (F.zeroifnull("smaller") + F.col("copies")) * 100
-    picks = [
-        F.min(F.when(reached >= F.col("records") * percent, F.col(value))).alias(f"p{percent}") for percent in percents
-    ]
-    return join_null_safe(ranked, sizes, keys).groupBy(*keys, "records").agg(*picks)
+    group = ", ".join(["percent", *keys])
+    blocked = rows.withColumn("_block", F.shiftright("value", block_bits))
+    wanted = (
+        blocked.groupBy(*keys, "_block")
+        .count()
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .selectExpr(
+            "*",
+            f"sum(count) OVER (PARTITION BY {group}) AS records",
+            f"sum(count) OVER (PARTITION BY {group} ORDER BY _block) - count AS before",
+        )
+        .withColumn("position", F.expr("(percent * records + 99) div 100 - before"))
+        .where("position BETWEEN 1 AND count")
+        .drop("count", "before")
+    )
+    return (
+        join_lookup(blocked, materialize(wanted), [*keys, "_block"], ["id"])
+        .groupBy(*keys, "percent", "records", "position", "value")
+        .count()
+        .withColumn("reached", F.expr(f"sum(count) OVER (PARTITION BY {group} ORDER BY value)"))
+        .where("position BETWEEN reached - count + 1 AND reached")
+        .select(*keys, "percent", "records", "value")
+    )

@@ -1,8 +1,8 @@
-"""Running aggregates and runs of neighbours within keys of any size.
+"""Running aggregates and neighbouring rows within keys of any size.
 
 A window partitioned by source or service sorts all rows of the busiest one in a single task. These operators cut
 each key into blocks along its order instead. Rows only meet the other rows of their block, and what a block must
-know about the others comes from a summary row or two per block.
+know about the others comes from a few summary rows per block.
 """
 
 from __future__ import annotations
@@ -68,35 +68,61 @@ def fold_runs(
     `continues` tells from those same columns whether a row or part of a run carries on the one before it.
     """
     summary = [
-        F.min("first_id").alias("first_id"),
-        F.max("last_id").alias("last_id"),
-        F.sum("records").alias("records"),
+        F.expr("min(first_id) AS first_id"),
+        F.expr("max(last_id) AS last_id"),
+        F.expr("sum(records) AS records"),
         *[aggregate(name).alias(name) for name, aggregate in aggregates.items()],
     ]
 
-    def numbered(parts: DataFrame, window: WindowSpec, joins_previous: Column) -> DataFrame:
-        starts = parts.withColumn("_starts", F.when(joins_previous, 0).otherwise(1))
-        return starts.withColumn("_run", F.sum("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0)))
+    def run_number(window: WindowSpec) -> Column:
+        return F.expr("count_if(_joins IS NOT TRUE)").over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     singles = rows.selectExpr(*keys, *aggregates, "id AS first_id", "id AS last_id", "1L AS records")
     in_block = Window.partitionBy(*keys, "_block").orderBy("first_id")
-    at_edge = F.isnull(F.lag("first_id").over(in_block)) | F.isnull(F.lead("first_id").over(in_block))
-    blocked = singles.withColumn("_block", id_block("first_id")).withColumn("_at_edge", at_edge)
     parts = (
-        numbered(blocked, in_block, continues(in_block))
+        singles.withColumn("_block", id_block("first_id"))
+        .withColumns({"_joins": F.equal_null(continues(in_block), F.lit(True)), "_place": F.row_number().over(in_block)})
+        .withColumns({"_run": run_number(in_block), "_next_joins": F.lead("_joins").over(in_block)})
+        .withColumn("_at_edge", F.expr("_place = 1 OR _next_joins IS NULL"))
+        .where(f"_at_edge OR _joins OR _next_joins OR records >= {min_records}")
         .groupBy(*keys, "_block", "_run")
-        .agg(*summary, F.bool_or("_at_edge").alias("_at_edge"))
-        .where(F.col("_at_edge") | (F.col("records") >= min_records))
+        .agg(*summary, F.expr("bool_or(_at_edge) AS _at_edge"))
     )
 
     # Only the first and last part of a block can be unfinished. Every other part is alone in its window.
-    parts = parts.withColumn("_finished", F.when(~F.col("_at_edge"), F.col("first_id")))
     across = Window.partitionBy(*keys, "_finished").orderBy("first_id")
-    crosses_border = F.lag("_block").over(across) != F.col("_block")
     return (
-        numbered(parts, across, crosses_border & continues(across))
+        parts.withColumn("_finished", F.expr("if(_at_edge, NULL, first_id)"))
+        .withColumn("_joins", (F.lag("_block").over(across) != F.col("_block")) & continues(across))
+        .withColumn("_run", run_number(across))
         .groupBy(*keys, "_finished", "_run")
         .agg(*summary)
-        .where(F.col("records") >= min_records)
+        .where(f"records >= {min_records}")
         .drop("_finished", "_run")
     )
+
+
+def neighbourhoods(rows: DataFrame, keys: Sequence[str], is_centre: str, reach: int) -> DataFrame:
+    """The rows of the same key up to `reach` places from each row whose column `is_centre` holds, in `id` order.
+
+    The result has `centre_id`, the signed `distance` in rows, and the neighbour's `id`.
+    """
+
+    def ids_around(block: str) -> str:
+        window = f"PARTITION BY {', '.join([*keys, block])} ORDER BY id"
+        return f"array({', '.join(f'lead(id, {step}) OVER ({window})' for step in range(-reach, reach + 1))})"
+
+    in_block = (
+        rows.withColumn("_block", id_block("id"))
+        .selectExpr(*keys, "id", is_centre, f"{ids_around('_block')} AS _near")
+        .withColumn("_at_edge", F.expr(f"_near[0] IS NULL OR _near[{2 * reach}] IS NULL"))
+        .where(f"{is_centre} OR _at_edge")
+    )
+    # What a row misses at the edge of its block lies at the edges of the next ones. Other rows stay alone here.
+    across = in_block.withColumn("_finished", F.expr("if(_at_edge, NULL, id)")).withColumn(
+        "_far", F.expr(ids_around("_finished"))
+    )
+    places = across.where(is_centre).selectExpr(
+        "id AS centre_id", "posexplode(zip_with(_near, _far, (near, far) -> coalesce(near, far))) AS (place, id)"
+    )
+    return places.where("id IS NOT NULL").selectExpr("centre_id", f"place - {reach} AS distance", "id")

@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.logs import REQUEST_PATTERN, names_request
+from logkiln.functions.logs import IS_ERROR, names_request, request_marker
 from logkiln.functions.times import event_time
 from logkiln.operators.evaluation import evaluate_once
+from logkiln.operators.skew import hot_keys, split_hot_groups
+
+# The order of the rows of one request.
+REQUEST_ORDER = ("event_time", "id", "parsed_at")
+
+
+def first_parse(silver: DataFrame, **values: Column) -> DataFrame:
+    """One row per `id`: its earliest `parsed_at`, and each of `values` as of that parse."""
+    picked = [F.min_by(value, "parsed_at").alias(name) for name, value in values.items()]
+    return silver.groupBy("id").agg(F.expr("min(parsed_at) AS parsed_at"), *picked)
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """All rows, with the `event_time` that their text timestamp names, or null."""
-    return evaluate_once(rows, "event_time", event_time(F.col("timestamp")))
+    return evaluate_once(rows, "event_time", event_time("timestamp"))
 
 
 def timed_rows(rows: DataFrame) -> DataFrame:
@@ -20,13 +30,19 @@ def timed_rows(rows: DataFrame) -> DataFrame:
     return with_event_time(rows).where("event_time IS NOT NULL")
 
 
+def error_rows(rows: DataFrame) -> DataFrame:
+    """The rows of an error level."""
+    return rows.where(IS_ERROR)
+
+
 def request_rows(rows: DataFrame) -> DataFrame:
     """The rows whose message names a request, with its `request_id`."""
-    marked = evaluate_once(rows, "request_id", F.regexp_extract("message", REQUEST_PATTERN, 1))
-    return marked.where(names_request(F.col("request_id")))
+    return evaluate_once(rows, "request_id", request_marker()).where(names_request("request_id"))
 
 
-def first_parse(silver: DataFrame, **values: Column) -> DataFrame:
-    """One row per `id`: its earliest `parsed_at`, and each of `values` as of that parse."""
-    picked = [F.min_by(value, "parsed_at").alias(name) for name, value in values.items()]
-    return silver.groupBy("id").agg(F.min("parsed_at").alias("parsed_at"), *picked)
+def request_steps(silver: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame | None]:
+    """The timed rows of requests, with `request_id`, `REQUEST_ORDER` and `columns`, parted by `split_hot_groups`."""
+    steps = timed_rows(request_rows(silver)).select("request_id", *REQUEST_ORDER, *columns)
+    # Probing before any filter means that the pattern runs on the probed messages only.
+    hot = hot_keys(silver.withColumn("request_id", request_marker()), ["request_id"])
+    return split_hot_groups(steps, hot.where(names_request("request_id")), "request_id", REQUEST_ORDER)

@@ -23,9 +23,9 @@ _FIRST_BRACKET = r"(?<![^\]])[^\[\]]*+"
 _LOG_SEARCH = _FIRST_BRACKET + "(" + LOG_PATTERN.replace(r"\s", WHITESPACE_CLASS) + ")"
 
 
-def has_default_layout(text: Column | str) -> Column:
-    """Whether the default pattern is found anywhere in `text`."""
-    return F.regexp_like(text, F.lit(_LOG_SEARCH))
+def unmatched_rows(records: DataFrame) -> DataFrame:
+    """The records in whose `raw_text` the default pattern is found nowhere."""
+    return records.where(~F.regexp_like("raw_text", F.lit(_LOG_SEARCH)))
 
 
 def reading(found: Column, fields: Sequence[Column]) -> Column:

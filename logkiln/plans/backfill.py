@@ -9,15 +9,16 @@ from datetime import datetime
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logkiln.functions.times import moment
 from logkiln.parsers import ModelClient, Parser, RegexLayout, select_parser
 from logkiln.parsers.clients import DEFAULT_MODEL
+from logkiln.parsers.model import MODEL_PARSER_NAME
 from logkiln.parsers.registry import MODEL_ALIASES
 from logkiln.plans.promote import promote
-from logkiln.schemas import FIELDS
 from logkiln.store.warehouse import Warehouse
 
 RUNS_PER_PASS = 256
@@ -42,6 +43,15 @@ class _Run:
     model: str | None
 
 
+def resolve_runs(schedule: DataFrame) -> DataFrame:
+    """The runs with the `parser` that each one's name stands for, null if there is none, and the `model` it would ask."""
+    asks_model = F.col("parser_name").isin(*MODEL_ALIASES)
+    asks_pattern = F.coalesce("parser_name", F.lit(RegexLayout.name)) == RegexLayout.name
+    parser = F.when(asks_model, MODEL_PARSER_NAME).when(asks_pattern, RegexLayout.name)
+    model = F.when(asks_model, F.coalesce("model", F.lit(DEFAULT_MODEL)))
+    return schedule.select("run_id", "run_at", "parser_name", parser.alias("parser"), model.alias("model"))
+
+
 def catch_up(
     warehouse: Warehouse, schedule: DataFrame, client: ModelClient | None = None, runs_per_pass: int = RUNS_PER_PASS
 ) -> CaughtUp:
@@ -51,14 +61,12 @@ def catch_up(
     the model answers. Silver gains a column `run_id`. Up to `runs_per_pass` runs are settled in one pass over the
     pending rows, rather than one pass each.
     """
-    asks_model = F.col("parser_name").isin(*MODEL_ALIASES)
-    accepted = F.isnull("parser_name") | (F.col("parser_name") == RegexLayout.name) | asks_model
-    refused = schedule.where(~accepted)
+    resolved = resolve_runs(schedule)
+    refused = resolved.where("parser IS NULL")
     if refused_count := refused.count():
         log.warning("refused %d runs that name an unknown parser", refused_count)
 
-    model = F.when(asks_model, F.coalesce("model", F.lit(DEFAULT_MODEL)))
-    ordered = schedule.where(accepted).select("run_id", "run_at", "parser_name", model).orderBy("run_at", "run_id")
+    ordered = resolved.where("parser IS NOT NULL").drop("parser").orderBy("run_at", "run_id")
     runs = (_Run(*row) for row in ordered.toLocalIterator())
 
     silver = warehouse.init().silver
@@ -80,28 +88,33 @@ class _FirstWillingRun(Parser):
     name = "scheduled runs"
 
     def __init__(self, runs: Sequence[_Run], client: ModelClient | None) -> None:
-        self._client = client
-        self._runs_by_model: dict[str | None, list[_Run]] = {}
-        for run in runs:
-            self._runs_by_model.setdefault(run.model, []).append(run)
+        self._runs = runs
+        self._parsers = {run.model: select_parser(run.parser_name, run.model, client) for run in runs}
 
     def parse(self, records: DataFrame) -> DataFrame:
-        offers = []
-        for model, runs in self._runs_by_model.items():
-            due = records.withColumn("_turn", _first_due(runs)).where("_turn IS NOT NULL")
-            if model is not None and None in self._runs_by_model:
-                due = due.where(F.coalesce(F.col("_turn") < _first_due(self._runs_by_model[None]), F.lit(True)))
-            offers.append(select_parser(runs[0].parser_name, model, self._client).parse(due))
-        carried = [name for name in records.columns if name not in ("id", "raw_text")]
-        verdict = F.struct(*carried, *FIELDS, "matched", "parsed_by", "_turn.run_id")
-        earliest = reduce(DataFrame.unionByName, offers).groupBy("id").agg(F.min_by(verdict, "_turn").alias("verdict"))
-        return earliest.select("id", "verdict.*")
-
-
-def _first_due(runs: Sequence[_Run]) -> Column:
-    """The (`run_at`, `run_id`) of the first of the ordered `runs` that comes after a record was ingested."""
-    cases = []
-    for run in runs:
-        due_at = f"TIMESTAMP_NTZ '{run.run_at.isoformat(sep=' ')}'"
-        cases.append(f"WHEN ingested_at <= {due_at} THEN struct({due_at} AS run_at, {run.run_id}L AS run_id)")
-    return F.expr(f"CASE {' '.join(cases)} END")
+        never = len(self._runs)
+        turns = {model: self._first_due(model) for model in {None, *self._parsers}}
+        offers, settled = [], []
+        for model, parser in self._parsers.items():
+            due = records.withColumn("_turn", F.expr(turns[model])).where(f"_turn < {never}")
+            if model is None:
+                # Most records have no model run ahead of the pattern's, and need not be shuffled to find a winner.
+                comes_first = " AND ".join(f"_turn <= {turn}" for turn in turns.values())
+                settled.append(parser.parse(due.where(comes_first)).drop("raw_text"))
+                offers.append(parser.parse(due.where(f"NOT ({comes_first})")))
+            else:
+                offers.append(parser.parse(due.where(f"_turn < {turns[None]}")))
+        offered = reduce(DataFrame.unionByName, offers).drop("raw_text")
+        verdict = F.min_by(F.struct(*offered.drop("id").columns), "_turn").alias("verdict")
+        winners = offered.groupBy("id").agg(verdict).select("id", "verdict.*")
+        run_id = F.expr(f"array({', '.join(f'{run.run_id}L' for run in self._runs)})[_turn]")
+        return reduce(DataFrame.unionByName, [winners, *settled]).withColumn("run_id", run_id)
+
+    def _first_due(self, model: str | None) -> str:
+        """SQL for the place of the model's first run since a record was ingested; past all places if there is none."""
+        cases = [
+            f"WHEN ingested_at <= {moment(run.run_at)} THEN {place}"
+            for place, run in enumerate(self._runs)
+            if run.model == model
+        ]
+        return f"CASE {' '.join(cases)} WHEN true THEN {len(self._runs)} END"

@@ -6,13 +6,13 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.times import moment, utc_now
 from logkiln.operators.evaluation import materialize
-from logkiln.operators.joins import join_lookup
 from logkiln.operators.numbering import assign_ids
+from logkiln.operators.skew import join_lookup
 from logkiln.schemas import BRONZE, conform, small_frame
 from logkiln.sources.envelopes import clean_lines, unwrap
 from logkiln.sources.files import list_files
@@ -52,8 +52,8 @@ class IngestedFiles(Ingested):
 
 def stamp_provenance(records: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Add one UTC `ingested_at` for all rows, and `source` where a row has none of its own."""
-    label: Column = F.coalesce("source", F.lit(source)) if "source" in records.columns else F.lit(source)
-    return records.withColumns({"source": label, "ingested_at": moment(utc_now())})
+    label = F.coalesce("source", F.lit(source)) if "source" in records.columns else F.lit(source)
+    return records.withColumns({"source": label, "ingested_at": F.expr(moment(utc_now()))})
 
 
 def ingest_records(
@@ -82,7 +82,7 @@ def ingest_batches(warehouse: Warehouse, batches: DataFrame) -> Ingested:
     reason = F.expr("'required column raw_text is null at seq ' || min(seq) AS reason")
     broken = materialize(batches.where("raw_text IS NULL").groupBy("batch_id").agg(reason))
     if broken.rows:
-        rejected = join_lookup(batches, broken, ["batch_id"], ["seq"]).withColumn("rejected_at", moment(utc_now()))
+        rejected = join_lookup(batches, broken, ["batch_id"], ["seq"]).withColumn("rejected_at", F.expr(moment(utc_now())))
         warehouse.side_table(REJECTED_RECORDS_TABLE, rejected).append(rejected)
         log.warning("set %d batches aside in %s", broken.rows, REJECTED_RECORDS_TABLE)
         batches = join_lookup(batches, broken, ["batch_id"], ["seq"], "left_anti")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from logkiln.functions.times import moment, utc_now
-from logkiln.operators.id_sets import IdSet
+from logkiln.operators.id_sets import IdDifference
 from logkiln.parsers import ModelClient, Parser, select_parser
+from logkiln.schemas import FIELDS, SchemaError
 from logkiln.store.table import Table
 from logkiln.store.warehouse import Warehouse
 
@@ -33,14 +34,11 @@ class Promoted:
         return dict(self.rows.groupBy("parsed_by").count().collect())
 
 
-def pending_ids(bronze: DataFrame, silver: DataFrame) -> IdSet:
-    """The Bronze ids that Silver lacks, holes below its highest id included."""
-    return IdSet(bronze, without=silver)
-
-
 def stamp_lineage(parsed: DataFrame) -> DataFrame:
-    """Add one UTC `parsed_at` for all rows."""
-    return parsed.withColumn("parsed_at", moment(utc_now()))
+    """Add one UTC `parsed_at` to a parser's output, which must hold all four fields."""
+    if left_out := [name for name in FIELDS if name not in parsed.columns]:
+        raise SchemaError(f"the parser left out {', '.join(left_out)}")
+    return parsed.withColumn("parsed_at", F.expr(moment(utc_now())))
 
 
 def promote(
@@ -71,16 +69,16 @@ def promote_records(
     extra_columns: Mapping[str, Column] | None = None,
 ) -> Promoted:
     """Parse into `silver` those of `records` whose id is not in `done`. The parser sees no other record."""
-    pending = pending_ids(records, done)
-    if not pending and not extra_columns:
+    pending = IdDifference(records, done)
+    if not pending.missing_ids and not extra_columns:
         log.info("nothing is pending")
         return Promoted(0, 0, 0, silver.empty_load().frame)
-    parsed = parser.parse(pending.keep(records))
+    parsed = parser.parse(pending.missing())
     if extra_columns:
         parsed = parsed.withColumns(dict(extra_columns))
         silver.add_columns(StructType([StructField(name, parsed.schema[name].dataType) for name in extra_columns]))
     observation = Observation()
     load = silver.append(stamp_lineage(parsed).observe(observation, F.expr("count_if(NOT matched) AS unmatched")))
-    outcome = Promoted(load.rows, observation.get["unmatched"], len(pending) - load.rows, load.frame)
+    outcome = Promoted(load.rows, observation.get["unmatched"], pending.missing_ids - load.rows, load.frame)
     log.info("promoted %d rows with %s; %d are still pending", outcome.added, parser.name, outcome.pending)
     return outcome

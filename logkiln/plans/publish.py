@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logkiln.operators.evaluation import materialize
-from logkiln.operators.joins import join_null_safe
+from logkiln.functions.times import moment
 from logkiln.operators.silver import timed_rows, with_event_time
 from logkiln.schemas import SILVER
 from logkiln.store.folders import Folder
@@ -42,12 +41,12 @@ class SilverByDay:
         """Add the rows that are not published yet to the days they belong to, however late they are.
 
         Files are only ever added, so other days are untouched. A load that is repeated, or that was cut short, adds
-        just what is missing. Only the stored files whose `parsed_at` overlaps the load's are read to find that out.
+        just what is missing. Only the published rows whose `parsed_at` lies within the load's are compared with it.
         """
-        span = silver_rows.agg(F.min("parsed_at").cast("string"), F.max("parsed_at").cast("string")).first()
-        if span[0] is None:
+        first, last = silver_rows.agg(F.min("parsed_at"), F.max("parsed_at")).first()
+        if first is None:
             return
-        published = self.read().where(F.col("parsed_at").between(*[F.lit(end).cast("timestamp_ntz") for end in span]))
+        published = self.read().where(f"parsed_at >= {moment(first)} AND parsed_at <= {moment(last)}")
         missing = with_event_time(silver_rows.join(published, ["id", "parsed_at"], "left_anti"))
         dated = missing.withColumn("event_date", F.to_date("event_time")).select(*self._schema.names)
         # Rebalancing gathers each day in few files, and still splits a day that is too large for one task.
@@ -79,10 +78,9 @@ class DailySummary:
 
     def record(self, silver_rows: DataFrame) -> None:
         """The first half of `merge`: write to the journal what the runs not yet in it contribute."""
-        per_run = (
-            timed_rows(silver_rows)
-            .groupBy(F.to_date("event_time").alias("event_date"), "service", "level", "parsed_at")
-            .agg(F.expr("count(*) AS row_count"), F.expr("min(event_time) AS first_at"), F.expr("max(event_time) AS last_at"))
+        dated = timed_rows(silver_rows).withColumn("event_date", F.to_date("event_time"))
+        per_run = dated.groupBy(*SUMMARY_KEYS, "parsed_at").agg(
+            F.expr("count(*) AS row_count"), F.expr("min(event_time) AS first_at"), F.expr("max(event_time) AS last_at")
         )
         new = per_run.join(self._journal.read().select("parsed_at").distinct(), "parsed_at", "left_anti")
         entry = (self._journal.mark("entry") or 0) + 1
@@ -93,9 +91,11 @@ class DailySummary:
         applied, recorded = self._summary.revisions.mark("entry") or 0, self._journal.mark("entry") or 0
         if applied == recorded:
             return 0
-        changes = self._journal.read().where(F.col("entry") > applied).select(*SUMMARY.names)
-        touched = join_null_safe(self.read(), changes, SUMMARY_KEYS, "left_semi")
-        merged = changes.unionByName(touched).groupBy(*SUMMARY_KEYS).agg(
-            F.sum("row_count").alias("row_count"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        changes = self._journal.read().where(f"entry > {applied}")
+        merged = changes.unionByName(self.read(), allowMissingColumns=True).groupBy(*SUMMARY_KEYS).agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("min(first_at) AS first_at"),
+            F.expr("max(last_at) AS last_at"),
+            F.expr("count(entry) > 0 AS touched"),
         )
-        return self._summary.upsert(merged, marks={"entry": recorded})
+        return self._summary.upsert(merged.where("touched"), marks={"entry": recorded})

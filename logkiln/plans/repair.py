@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.id_sets import IdSet
-from logkiln.operators.joins import join_lookup
 from logkiln.operators.silver import first_parse
+from logkiln.operators.skew import join_lookup
 from logkiln.parsers import Parser, RegexLayout
 from logkiln.plans.promote import stamp_lineage
 from logkiln.schemas import FIELDS
@@ -55,7 +55,7 @@ def repair_repeats(warehouse: Warehouse) -> DataFrame:
     """
     silver = warehouse.silver.read()
     orphans = IdSet(silver, without=warehouse.bronze.read())
-    parses = silver.groupBy("id").agg(F.min("parsed_at").alias("_first"), F.count("id").alias("_parses"))
+    parses = silver.groupBy("id").agg(F.expr("min(parsed_at) AS _first"), F.expr("count(*) AS _parses"))
     repeated = materialize(parses.where("_parses > 1").drop("_parses"))
     judged = join_lookup(orphans.flag(silver, "_orphan"), repeated, ["id"], ["parsed_at"], "left").select(
         *silver.columns,

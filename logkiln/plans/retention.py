@@ -7,11 +7,10 @@ import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from logkiln.operators.id_sets import IdSet
-from logkiln.plans.promote import pending_ids
+from logkiln.operators.id_sets import IdDifference
 from logkiln.plans.repair import save_rows
 from logkiln.store.folders import Folder
 from logkiln.store.table import Table, VerificationError
@@ -44,17 +43,19 @@ def compact_silver(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BY
 
 def _compact(table: Table, clock: str, folder_name: str, target_file_bytes: int) -> Compacted:
     before, day = table.read(), F.to_date(clock)
-    stored_bytes = sum(Folder(table.spark, location).size() for location in table.locations)
-    # Ranges of (day, id) split a busy day over several files, and let readers skip files by id.
-    files = max(1, math.ceil(stored_bytes / target_file_bytes))
-    packed = before.repartitionByRange(files, day, "id").sortWithinPartitions(day, "id")
+
+    def fingerprint(rows: DataFrame) -> Row:
+        checksum = F.sum(F.xxhash64(*before.columns).cast("decimal(28, 0)"))
+        return rows.agg(F.count_distinct(day).alias("days"), F.count("id"), checksum).first()
 
     def has_the_same_rows(copy: DataFrame) -> None:
-        signed = before.withColumn("_sign", F.lit(1)).union(copy.withColumn("_sign", F.lit(-1)))
-        checksum = F.xxhash64(*before.columns).cast("decimal(28, 0)") * F.col("_sign")
-        if any(signed.agg(F.sum("_sign"), F.sum(checksum)).first()):
+        if fingerprint(copy) != expected:
             raise VerificationError(f"the compacted copy of {table.folder.uri} differs from the table")
 
+    expected = fingerprint(before)
+    stored_bytes = sum(Folder(table.spark, location).size() for location in table.locations)
+    # Ranges of (day, id) split a busy day over several files, and let readers skip files by id.
+    packed = before.repartitionByRange(max(1, expected.days, math.ceil(stored_bytes / target_file_bytes)), day, "id")
     load = table.rewrite(packed, {folder_name: day}, verify=has_the_same_rows)
     outcome = Compacted(load.rows, len(before.inputFiles()), len(load.frame.inputFiles()))
     log.info("compacted %d rows from %d files into %d", outcome.rows, outcome.files_before, outcome.files_after)
@@ -81,15 +82,15 @@ class Archive:
         looks pending. Bronze remembers its highest id, so an archived id is not given out again.
         """
         bronze, silver = self._warehouse.bronze.read(), self._warehouse.silver.read()
-        old = bronze.where(self._is_old)
-        old_and_parsed = pending_ids(old, silver).drop(old)
-        copied = self.bronze.append(IdSet(old_and_parsed, without=self.bronze.read()).keep(old))
-
-        archived = IdSet(self.bronze.read())
-        save_rows(self.silver, archived.keep(silver))
-        for table, rows in ((self._warehouse.bronze, bronze), (self._warehouse.silver, silver)):
-            if not archived.keep(rows).isEmpty():
-                table.rewrite(archived.drop(rows))
+        old_rows = IdDifference(bronze.where(self._is_old), silver)
+        copied = self.bronze.append(IdDifference(old_rows.shared(), self.bronze.read()).missing())
+        parses = IdDifference(silver, self.bronze.read())
+        save_rows(self.silver, parses.shared())
+
+        if copied.rows or not old_rows.shared().isEmpty():
+            self._warehouse.bronze.rewrite(bronze.where(~self._is_old).union(old_rows.missing()))
+        if copied.rows or not parses.shared().isEmpty():
+            self._warehouse.silver.rewrite(parses.missing())
         log.info("archived %d Bronze rows from before %s", copied.rows, self.cutoff)
 
     def counts_per_source(self) -> DataFrame:

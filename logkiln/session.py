@@ -1,9 +1,8 @@
-"""Spark sessions, and the shared folder in which jobs keep their working data."""
+"""Spark sessions, the library's own settings, and the shared folder in which jobs keep their working data."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,12 +14,25 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Each can be overridden in the session as `spark.logkiln.<name>`. They change plans, never results.
+TUNING = {
+    # The largest measured, uncompressed size of a table that is broadcast.
+    "broadcastBytes": 64 * 2**20,
+    # The number of rows from which one key is split over several tasks.
+    "hotKeyRows": 50_000,
+}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session with the defaults that suit these jobs; `settings` override them."""
     return SparkSession.builder.appName("logkiln").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def setting(spark: SparkSession, name: str) -> int:
+    """The value of one of the `TUNING` settings in this session."""
+    return int(spark.conf.get(f"spark.logkiln.{name}", str(TUNING[name])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -34,8 +46,3 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="logkiln-"))
     return context.getCheckpointDir()
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -1,4 +1,4 @@
-"""Files that were delivered as rows of a table, laid down in a landing folder so that they can be loaded."""
+"""Files that were delivered as rows of a table: laid down in a landing folder, or read where they are."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from logkiln.sources.files import source_label, write_files
 from logkiln.store.folders import Folder
 
+LARGE_CONTENT_BYTES = 2**20
+
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
     """Write each delivery's `content` to `<folder>/<date landed>/<file_id>`, and return the file list.
@@ -25,3 +27,21 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
         "content",
     )
     return write_files(contents, f"{root}.partial")
+
+
+def delivered_lines(deliveries: DataFrame) -> DataFrame:
+    """One row per line of each delivery that is valid UTF-8: `file_id`, `landed_at`, `line_no` from 1, and `line`.
+
+    Lines end at LF, CRLF or CR. Those of a large delivery are spread over the cluster, so that one task does not
+    have to decode them all.
+    """
+
+    def lines(files: DataFrame) -> DataFrame:
+        texts = files.selectExpr("file_id", "landed_at", "string(content) AS text").where("is_valid_utf8(text)")
+        pieces = F.regexp_extract_all("text", F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"), 1)
+        numbered = texts.select("file_id", "landed_at", F.posexplode(pieces))
+        return numbered.selectExpr("file_id", "landed_at", "pos + 1L AS line_no", "col AS line")
+
+    is_large = f"octet_length(content) > {LARGE_CONTENT_BYTES}"
+    spread = lines(deliveries.where(is_large)).repartition("file_id", "line_no")
+    return lines(deliveries.where(f"NOT {is_large}")).union(spread)

@@ -62,10 +62,10 @@ class LineScan:
         )
         self._chunks = materialize(
             with_ordinal(judged, ["rank", "path", "start"]),
-            records=F.expr("coalesce(sum(records), 0)"),
-            cost=F.expr("coalesce(sum(cost), 1)"),
-            files=F.expr("count_if(start = 0)"),
-            rejected=F.expr("count_if(start = 0 AND NOT valid)"),
+            records="coalesce(sum(records), 0)",
+            cost="coalesce(sum(cost), 1)",
+            files="count_if(start = 0)",
+            rejected="count_if(start = 0 AND NOT valid)",
         )
         self.file_count: int = self._chunks.metrics["files"]
         self.record_count: int = self._chunks.metrics["records"]
@@ -111,7 +111,7 @@ class LineScan:
 def _count_chunk(chunk: dict) -> Iterator[dict]:
     try:
         lines = _read_chunk(chunk)
-    except UnicodeDecodeError:
+    except pa.ArrowInvalid:
         yield {**chunk, "lines": 0, "records": 0, "valid": False}
     else:
         yield {**chunk, "lines": len(lines), "records": int(_are_records(lines).sum()), "valid": True}
@@ -137,13 +137,13 @@ def _are_records(lines: pa.Array) -> np.ndarray:
 
 
 def _read_chunk(chunk: dict) -> pa.Array:
-    """The lines that begin inside the chunk, each whole."""
+    """The lines that begin inside the chunk, each whole. Invalid UTF-8 raises `ArrowInvalid`."""
     store, path = resolve(chunk["path"])
     with store.open_input_file(path) as file:
         begin = _next_line_start(file, chunk["start"], chunk["stop"])
         end = _next_line_start(file, chunk["stop"], chunk["size"]) if begin < chunk["stop"] else begin
         data = file.read_at(end - begin, begin)
-    return pa.array([line.decode() for line in data.splitlines()], pa.string())
+    return pa.array(data.splitlines(), pa.binary()).cast(pa.string())
 
 
 def _next_line_start(file: pa.NativeFile, offset: int, limit: int) -> int:

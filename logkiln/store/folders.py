@@ -5,11 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from copy import copy
 
 from pyspark.sql import SparkSession
 
-from logkiln.session import scratch_path
+from logkiln.session import shared_folder
+
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
 class Folder:
@@ -22,11 +25,17 @@ class Folder:
         self._path = self._store.makeQualified(given)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Folder:
-        """A new path in the shared folder. What is written there is removed when the application ends."""
-        own = cls(spark, scratch_path(spark, "step")).make()
-        own._store.deleteOnExit(own._path)
-        return own / "rows"
+    def temporary(cls, spark: SparkSession, purpose: str) -> Folder:
+        """A new, unused path in the shared folder.
+
+        What is written there is removed at the end of the enclosing `scratch_scope`, or else of the application.
+        """
+        own = cls(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}").make()
+        if (made := _made_in_scope.get()) is None:
+            own._store.deleteOnExit(own._path)
+        else:
+            made.append(own)
+        return own / "data"
 
     def __truediv__(self, name: str) -> Folder:
         child = copy(self)
@@ -38,15 +47,26 @@ class Folder:
         """The full path with its scheme."""
         return self._path.toString()
 
+    def exists(self) -> bool:
+        """Whether anything is stored under this path."""
+        return self._store.exists(self._path)
+
     def make(self) -> Folder:
         """Create the folder and its parents if absent."""
         self._store.mkdirs(self._path)
         return self
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with `prefix`; none if the folder is absent."""
-        found = self._store.globStatus((self / f"{prefix}*")._path) or []
-        return sorted(status.getPath().getName() for status in found)
+        return [status.getPath().getName() for status in self._matching(prefix)]
+
+    def last_name(self, prefix: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        found = self._matching(prefix)
+        return found[-1].getPath().getName() if found else None
+
+    def _matching(self, prefix: str):
+        return self._store.globStatus((self / f"{prefix}*")._path) or []
 
     def size(self) -> int:
         """The bytes stored at or below this path."""
@@ -70,7 +90,7 @@ class Folder:
 
     def publish_as(self, target: Folder) -> None:
         """Rename this folder to `target`, which must not exist yet."""
-        if self._store.exists(target._path):
+        if target.exists():
             raise FileExistsError(f"{target.uri} was written by another job meanwhile")
         self._store.mkdirs(target._path.getParent())
         if not self._store.rename(self._path, target._path):
@@ -84,3 +104,16 @@ class Folder:
             yield own
         finally:
             self._store.delete(own._path, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on leaving the temporary folders that were made inside, so that a long-lived job does not pile them up."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for own in made:
+            own._store.delete(own._path, True)

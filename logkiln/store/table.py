@@ -67,7 +67,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self.folder.names("version-"))
+        return self.folder.last_name("version-") is not None
 
     def create(self, adopt: Sequence[str] = ()) -> Table:
         """Create the table if it is absent. Parquet data at the `adopt` paths become its first rows, uncopied."""
@@ -168,11 +168,11 @@ class Table:
                 self._publish(staging, state)
 
     def _state(self) -> _State:
-        versions = self.folder.names("version-")
-        if not versions:
+        current = self.folder.last_name("version-")
+        if current is None:
             raise FileNotFoundError(f"there is no table at {self.folder.uri}")
-        version = self.folder / versions[-1]
-        return _State(**json.loads((version / version.names("load-")[-1]).read_text(_STATE_FILE)))
+        version = self.folder / current
+        return _State(**json.loads((version / version.last_name("load-")).read_text(_STATE_FILE)))
 
     def _locations(self, state: _State) -> list[str]:
         return [(self.folder / state.version_name).uri, *state.adopted]
@@ -187,9 +187,11 @@ class Table:
         """Write `rows` as the load that `state` names, raise its marks, and return the number of rows."""
         schema = StructType.fromJson(state.schema)
         observation = Observation()
-        highest_id = F.max("id" if "id" in schema.names else F.lit(None).cast("long"))
-        observed = conform(rows, schema).observe(observation, F.count(F.lit(1)).alias("rows"), highest_id.alias("id"))
-        observed.withColumns(dict(folders)).write.partitionBy(*folders).parquet((staging / state.load_name).uri)
+        highest_id = F.expr("max(id) AS id" if "id" in schema.names else "max(bigint(NULL)) AS id")
+        observed = conform(rows, schema).observe(observation, F.expr("count(*) AS rows"), highest_id)
+        if folders:
+            observed = observed.withColumns(dict(folders)).sortWithinPartitions(*folders, "id")
+        observed.write.partitionBy(*folders).parquet((staging / state.load_name).uri)
         measured = observation.get
         for name, value in [*marks.items(), ("id", measured["id"])]:
             if value is not None:

@@ -54,6 +54,10 @@ class Warehouse:
             raise ValueError(f"unknown layer {layer!r}; choose bronze or silver")
         return first_rows(layers[layer].read(), limit)
 
+    def describe(self) -> DataFrame:
+        """One row per stored column of the two layers: its place, type, whether it is required, its rows and its nulls."""
+        return _describe(BRONZE_TABLE, self.bronze).union(_describe(SILVER_TABLE, self.silver))
+
     def register(self, database: str | None = None) -> Warehouse:
         """Make both layers external tables of the session's catalog, so that SQL can name them.
 
@@ -77,6 +81,16 @@ def first_rows(layer: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame
     return layer.orderBy(*[name for name in ("id", "parsed_at") if name in layer.columns]).limit(limit)
 
 
+def _describe(name: str, table: Table) -> DataFrame:
+    columns = [
+        f"struct('{name}' AS table_name, '{column.name}' AS column_name, {ordinal} AS ordinal, "
+        f"'{column.dataType.simpleString()}' AS data_type, {not column.nullable} AS required, "
+        f"count(*) AS row_count, count(*) - count(`{column.name}`) AS null_count)"
+        for ordinal, column in enumerate(table.schema, start=1)
+    ]
+    return table.read().selectExpr(f"array({', '.join(columns)}) AS columns").selectExpr("inline(columns)")
+
+
 def _point_catalog_at(table: Table, name: str) -> None:
     spark, schema, home = table.spark, table.schema, table.folder.uri
     location, *adopted = table.locations
