@@ -15,15 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+from logkiln.functions.text import quoted
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
 _SCALAR = rf'(?s)"({_STRING_BODY})"?|(?<![\w.+-])({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
 _MARKED_SCALAR = rf'("):({_STRING_BODY}")|"([^":]++):"'
-_EMPTY_VALUE = r"\A(?::|false|\[\]|\{\}|-?0(?:\.0+)?(?:[eE][+-]?\d+)?:)\z"
+_OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
+_EMPTY_VALUE = r"\A(?:false|\[\]|\{\}|-?0(?:\.0+)?(?:[eE][+-]?\d+)?:)\z"
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -33,71 +35,69 @@ _OPTIONS = {
 }
 
 
-def with_object(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:
-    """Add column `name` with the given top-level keys of `text`; null unless `text` is exactly one JSON object.
+def with_object(rows: DataFrame, name: str, text: str, keys: Sequence[str]) -> DataFrame:
+    """Add column `name` with the given top-level keys of column `text`; null unless that is exactly one JSON object.
 
     Take values out of it with `member`.
     """
-    fields = [StructField(key, StringType()) for key in ("sentinel", *[f":{key}" for key in keys])]
-    return _with_decoded(rows, name, text, StructType(fields))
+    fields = ", ".join(f"{_field(key)}: string" for key in keys)
+    return _with_decoded(rows, name, text, f"struct<sentinel: string, {fields}>")
 
 
-def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add column `name` with all top-level (key, value) pairs of `text`; null unless it is exactly one JSON object."""
-    decoded = _with_decoded(rows, name, text, MapType(StringType(), StringType()))
+def with_members(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column `name` with all top-level (key, value) pairs of expression `text`, or null as in `with_object`."""
+    decoded = _with_decoded(rows, name, text, "map<string, string>")
     # The decoded map still holds duplicate keys. Searching it from the back finds the last of each.
-    backwards = F.struct(F.reverse(F.map_keys(name)).alias("keys"), F.reverse(F.map_values(name)).alias("values"))
-    keys, values = F.col(name)["keys"], F.col(name)["values"]
+    backwards = f"struct(reverse(map_keys({name})) AS names, reverse(map_values({name})) AS contents)"
+    last_value = f"element_at({name}.contents, int(array_position({name}.names, key)))"
+    pairs = f"transform(array_distinct({name}.names), key -> struct(substr(key, 2) AS key, {last_value} AS value))"
+    return decoded.withColumn(name, F.expr(backwards)).withColumn(name, F.expr(pairs))
 
-    def pair(key: Column) -> Column:
-        value = F.element_at(values, F.array_position(keys, key).cast("int"))
-        return F.struct(as_string(key).alias("key"), value.alias("value"))
 
-    return decoded.withColumn(name, backwards).withColumn(name, F.transform(F.array_distinct(keys), pair))
+def _with_decoded(rows: DataFrame, name: str, text: str, shape: str) -> DataFrame:
+    marked = f"regexp_replace({text}, {quoted(_SCALAR)}, '\"$2:$1\"')"
+    in_array = f"""'{{"items":[' || {marked} || ',{{"sentinel":""}}]}}'"""
+    wrapped = f"if({text} RLIKE {quoted(_OPENS_OBJECT)}, {in_array}, NULL)"
+    decoded = F.from_json(F.expr(wrapped), f"items array<{shape}>, malformed string", _OPTIONS)
+    is_one_object = f"{name}.malformed IS NULL AND size({name}.items) = 2 AND get({name}.items, 1).sentinel IS NOT NULL"
+    return rows.withColumn(name, decoded).withColumn(name, F.expr(f"if({is_one_object}, get({name}.items, 0), NULL)"))
 
 
-def _with_decoded(rows: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
-    marked = F.regexp_replace(F.when(text.rlike(r"\A[ \t\r\n]*+\{"), text), _SCALAR, '"$2:$1"')
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"sentinel":""}]}'))
-    schema = StructType([StructField("items", ArrayType(shape)), StructField("malformed", StringType())])
-    decoded = F.col(name)
-    items = decoded["items"]
-    is_one_object = (
-        F.isnull(decoded["malformed"]) & (F.array_size(items) == 2) & F.isnotnull(F.get(items, 1)["sentinel"])
-    )
-    return rows.withColumn(name, F.from_json(wrapped, schema, _OPTIONS)).withColumn(
-        name, F.when(is_one_object, F.get(items, 0))
-    )
+def _field(key: str) -> str:
+    return f"`:{key.replace('`', '``')}`"
 
 
-def member(name: str, key: str) -> Column:
-    """The value under `key` of the object in column `name`, to be read with one of the functions below."""
-    return F.col(f"`{name}`.`:{key}`")
+def member(name: str, key: str) -> str:
+    """The value under `key` of the object in column `name`. This and the functions below, which read it, give SQL."""
+    return f"{name}.{_field(key)}"
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: str) -> str:
     """The content of a string value; null for any other type."""
-    return F.when(F.startswith(value, F.lit(":")), F.substr(value, F.lit(2)))
+    return f"if(startswith({value}, ':'), substr({value}, 2), NULL)"
+
 
+def as_text(value: str) -> str:
+    """The content of a string, or the compact JSON of any other value but null.
 
-def as_text(value: Column) -> Column:
-    """The content of a string, or the compact JSON of any other value but null."""
-    number = F.when(F.endswith(value, F.lit(":")), F.rtrim(value, F.lit(":")))
-    return F.coalesce(as_string(value), number, F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3"))
+    In that JSON, numbers keep their spelling and characters beyond U+FFFF are written as escapes.
+    """
+    number = f"if(endswith({value}, ':'), trim(TRAILING ':' FROM {value}), NULL)"
+    return f"coalesce({as_string(value)}, {number}, regexp_replace({value}, {quoted(_MARKED_SCALAR)}, '$1$2$3'))"
 
 
-def as_filled_text(value: Column) -> Column:
+def as_filled_text(value: str) -> str:
     """Like `as_text`, but null for the values that say nothing: `""`, zero, false, `[]` and `{}`."""
-    return F.when(~value.rlike(_EMPTY_VALUE), as_text(value))
+    is_empty = f"if(startswith({value}, ':'), {value} = ':', {value} RLIKE {quoted(_EMPTY_VALUE)})"
+    return f"if({is_empty}, NULL, {as_text(value)})"
 
 
-def type_of(value: Column) -> Column:
+def type_of(value: str) -> str:
     """The JSON type of a value: string, number, boolean, null, array or object."""
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(":"), "string")
-        .when(value.endswith(":"), "number")
-        .when(value.startswith("["), "array")
-        .when(value.startswith("{"), "object")
-        .otherwise("boolean")
-    )
+    return f"""CASE
+        WHEN {value} IS NULL THEN 'null'
+        WHEN startswith({value}, ':') THEN 'string'
+        WHEN endswith({value}, ':') THEN 'number'
+        WHEN startswith({value}, '[') THEN 'array'
+        WHEN startswith({value}, '{{') THEN 'object'
+        ELSE 'boolean' END"""

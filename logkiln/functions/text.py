@@ -13,20 +13,21 @@ TOKEN_PATTERN = "[A-Za-z0-9]+"
 WILDCARD = "<*>"
 
 
-def strip(text: Column | str) -> Column:
-    """`text` without white space at either end."""
-    return F.btrim(text, F.lit(WHITESPACE))
+def quoted(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def or_default(text: Column | str, default: Column) -> Column:
-    """`text`, or `default` where it is null or empty."""
-    return F.coalesce(F.nullif(text, F.lit("")), default)
+def stripped(text: str) -> str:
+    """The SQL for expression `text` without white space at either end."""
+    return f"btrim({text}, '{WHITESPACE}')"
 
 
 def tokens(text: Column | str) -> Column:
     """The runs of ASCII letters and digits in `text`, lower-cased."""
     # Lower-casing comes after the cut because it turns a few other letters, such as the Kelvin sign, into ASCII.
-    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
+    # Written as three negated ranges, the class makes the threads of Java 17 contend and runs twenty times slower.
+    spaced = F.lower(F.regexp_replace(text, r"\P{Alnum}+", " "))
     return F.array_remove(F.split(spaced, " "), "")
 
 
@@ -37,7 +38,7 @@ def has_token(text: Column | str, token: str) -> Column:
 
 def template(text: Column | str) -> Column:
     """`text` with every run of ASCII letters and digits that holds a digit replaced by the wildcard."""
-    return F.regexp_replace(text, "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", WILDCARD)
+    return F.regexp_replace(text, r"(?<!\p{Alnum})\p{Alpha}*+\d\p{Alnum}*", WILDCARD)
 
 
 def punctuation_shape(text: Column | str) -> Column:

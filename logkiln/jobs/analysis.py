@@ -78,7 +78,10 @@ def approx_frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_logs(
-    spark: SparkSession, data_dir: str, required: Sequence[str] = REQUIRED_WORDS, excluded: Sequence[str] = EXCLUDED_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    required: Sequence[str] = REQUIRED_WORDS,
+    excluded: Sequence[str] = EXCLUDED_WORDS,
 ) -> DataFrame:
     """Search all messages for words, and show each hit with the raw record and source that it came from."""
     return search(bronze_of(spark, data_dir), silver_of(spark, data_dir), required, excluded)
@@ -106,7 +109,7 @@ def approx_distinct_requests(spark: SparkSession, data_dir: str, output: str | N
 
 
 def sample_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a thinned copy of Silver with all failed requests and a tenth of the others, and return which rows it has."""
+    """Write a thinned copy of Silver, with all failed requests and a tenth of the others, and list its rows."""
     kept = save(requests.sample_requests(silver_of(spark, data_dir)), output_folder(spark, output))
     return kept.select("id", "parsed_at", "request_id", "weight")
 

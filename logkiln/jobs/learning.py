@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logkiln.jobs.workspace import bronze_of, output_folder, seeded_warehouse, silver_of
 from logkiln.learning import courses
@@ -43,8 +42,9 @@ def learn_service(spark: SparkSession, data_dir: str, output: str | None = None)
 def learn_field_extractor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn a parser from the hand labels, and read with it the records that the default pattern cannot."""
     parser = _learn_layouts(spark, data_dir, output_folder(spark, output))
-    readings = parser.read(unmatched_rows(bronze_of(spark, data_dir)), F.col("raw_text"), "fields").select("id", "fields.*")
-    tests = distinct_labels(read_dataset(spark, data_dir, "parse_labels").where(f"timestamp IS NOT NULL AND {IS_HELD_OUT}"))
+    readings = parser.read(unmatched_rows(bronze_of(spark, data_dir)), "raw_text", "fields").select("id", "fields.*")
+    labels = read_dataset(spark, data_dir, "parse_labels")
+    tests = distinct_labels(labels.where(f"timestamp IS NOT NULL AND {IS_HELD_OUT}"))
     compared = materialize(readings.join(tests, "id", "left")).frame
     for score in field_accuracy(compared).collect():
         log.info("accuracy of %s on %d held-out rows: %.3f", score.field, score.labelled, score.accuracy)
@@ -70,7 +70,7 @@ def unusual_requests(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def mine_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the log statements from the messages alone, and give every row its statement and, as JSON, its variables."""
+    """Discover the log statements from the messages alone, and give every row its statement and its variables."""
     mined = mine_statements(silver_of(spark, data_dir))
     return mined.selectExpr("id", "parsed_at", "template_id", "template", "to_json(variables) AS variables")
 

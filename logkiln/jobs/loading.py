@@ -41,7 +41,8 @@ def ingest_files(spark: SparkSession, data_dir: str, output: str | None = None)
 def ingest_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the batches of records to Bronze verbatim, except those with a null record, and return the added rows."""
     batches = read_dataset(spark, data_dir, "record_batches")
-    return ingest.ingest_batches(seeded_warehouse(spark, data_dir, output), batches).rows.select("id", "raw_text", "source")
+    outcome = ingest.ingest_batches(seeded_warehouse(spark, data_dir, output), batches)
+    return outcome.rows.select("id", "raw_text", "source")
 
 
 def scan_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

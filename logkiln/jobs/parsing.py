@@ -7,17 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.jobs.workspace import recorded_model, seeded_warehouse
-from logkiln.parsers import (
-    BarLayout,
-    Cascade,
-    FirstMatch,
-    HttpModel,
-    JsonLayout,
-    Layout,
-    ModelParser,
-    Parser,
-    RegexLayout,
-)
+from logkiln.parsers import MIXED_LAYOUTS, Cascade, FirstMatch, HttpModel, Layout, ModelParser, Parser, RegexLayout
 from logkiln.parsers.clients import DEFAULT_MODEL
 from logkiln.parsers.examples import BARS, PAIRS
 from logkiln.plans.backfill import catch_up
@@ -25,15 +15,15 @@ from logkiln.plans.promote import promote
 from logkiln.schemas import FIELDS
 from logkiln.sources.datasets import read_dataset
 
-MIXED_LAYOUTS = (RegexLayout(), JsonLayout(), BarLayout())
-
 
 def promote_regex(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse with the default pattern."""
     return _promote(spark, data_dir, output, None)
 
 
-def promote_model(spark: SparkSession, data_dir: str, output: str | None = None, model: str = DEFAULT_MODEL) -> DataFrame:
+def promote_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str = DEFAULT_MODEL
+) -> DataFrame:
     """Parse with a language model's recorded replies. Records that it has not answered stay pending."""
     return _promote(spark, data_dir, output, ModelParser(recorded_model(spark, data_dir), model))
 

@@ -77,7 +77,8 @@ def parse_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the default model's reading of every Bronze row that it has answered, whether parsed already or not."""
-    return ModelParser(recorded_model(spark, data_dir)).parse(bronze_of(spark, data_dir)).select("id", "matched", *FIELDS)
+    parser = ModelParser(recorded_model(spark, data_dir))
+    return parser.parse(bronze_of(spark, data_dir)).select("id", "matched", *FIELDS)
 
 
 def strip_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,8 @@ def strip_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each recorded reply into the four fields, and tell whether it was `usable` or gave only defaults."""
-    answers = _distinct_replies(spark, data_dir).join(bronze_of(spark, data_dir), "id")
-    return model.normalize_fields(model.decode_replies(answers)).select("call_id", "unfenced", "usable", *FIELDS)
+    decoded = model.decode_replies(_distinct_replies(spark, data_dir)).join(bronze_of(spark, data_dir), "id")
+    return model.normalize_fields(decoded).select("call_id", "unfenced", "usable", *FIELDS)
 
 
 def _parse_batches(spark: SparkSession, data_dir: str, parser: Parser) -> DataFrame:

@@ -72,7 +72,7 @@ def stream_service_status(spark: SparkSession, data_dir: str, output: str | None
     return _keep_live(live_tables.service_status, Replay(silver_of(spark, data_dir), "parsed_at"), output)
 
 
-def _keep_live(define: Callable[[DataFrame, str], live_tables.LiveTable], replay: Replay, output: str | None) -> DataFrame:
+def _keep_live(define: Callable[..., live_tables.LiveTable], replay: Replay, output: str | None) -> DataFrame:
     table = define(replay.stream, output_folder(replay.stream.sparkSession, output))
     replay.play(table.start)
     return table.read()

@@ -23,7 +23,8 @@ from logkiln.schemas import FIELDS
 
 def reparse_fallbacks_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the model's usable readings into Silver, and return the rows inserted or updated."""
-    merged = repair.merge_readings(seeded_warehouse(spark, data_dir, output), ModelParser(recorded_model(spark, data_dir)))
+    parser = ModelParser(recorded_model(spark, data_dir))
+    merged = repair.merge_readings(seeded_warehouse(spark, data_dir, output), parser)
     return merged.select("id", "action", *FIELDS, "parsed_by")
 
 
@@ -79,7 +80,8 @@ def evolve_silver_schema(spark: SparkSession, data_dir: str, output: str | None
 def compact_bronze(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store Bronze in separate files per source, compact it into folders by ingest day, and return the size of each."""
     warehouse = open_warehouse(spark, output)
-    warehouse.bronze.rewrite(bronze_of(spark, data_dir).hint("rebalance", "source"), {"source_hash": F.xxhash64("source")})
+    by_source = bronze_of(spark, data_dir).hint("rebalance", "source")
+    warehouse.bronze.rewrite(by_source, {"source_hash": F.xxhash64("source")})
     retention.compact_bronze(warehouse)
     return warehouse.bronze.read().groupBy(F.expr("to_date(ingested_at) AS ingest_date")).agg(
         F.expr("count(*) AS row_count"),

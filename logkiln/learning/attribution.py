@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Attributed:
-    """`rows` of `id`, `prediction` and `held_out`, and the `accuracy` on the `held_out` ones; None if there are none."""
+    """`rows` of `id`, `prediction` and `held_out`, and the `accuracy` on the `held_out` ones, if there are any."""
 
     rows: DataFrame
     held_out: int

@@ -39,7 +39,8 @@ class PhraseClassifier:
         rated = pairs.selectExpr("*", f"sum(together) {of_phrase} AS seen", f"max(together) {of_phrase} AS most")
         # Squared, the surprise of another label lets one sure phrase outvote many vague ones.
         weight = f"ceil({_WEIGHT_SCALE} * pow(ln(1 - together / (seen + 1)), 2)) AS weight"
-        return cls(rated.where(f"together = most OR together >= {MIN_SHARE} * seen").selectExpr("phrase", "label", weight))
+        voting = rated.where(f"together = most OR together >= {MIN_SHARE} * seen")
+        return cls(voting.selectExpr("phrase", "label", weight))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PhraseClassifier:
@@ -71,7 +72,7 @@ def _wording(text: str) -> Column:
 def _with_phrases(rows: DataFrame) -> DataFrame:
     """One row per hashed `phrase` of the `wording`. All have the empty phrase, which carries the most common label."""
     runs = [
-        f"transform(words, (word, at) -> xxhash64(word{''.join(f', get(words, at + {step})' for step in range(1, length))}))"
+        f"transform(words, (word, at) -> xxhash64({', '.join(f'get(words, at + {step})' for step in range(length))}))"
         for length in range(1, PHRASE_WORDS + 1)
     ]
     phrases = F.expr(f"explode(array_distinct(concat(array(0L), {', '.join(runs)})))")

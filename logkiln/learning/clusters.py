@@ -1,7 +1,7 @@
 """Grouping unreadable records into layouts, so that each can be given a parser.
 
-A record is reduced to its *shape*, such as `[9] a (a): w`: times and numbers become `9`, a word `a`, and a run of
-words `w`. Frequent shapes that are unlike each other become the leaders of layouts, and every shape joins the leader
+A record is reduced to its *shape*, such as `[t] a (a): w`: a time becomes `t`, a number `9`, a word `a`, and running
+prose `w`. Frequent shapes that are unlike each other become the leaders of layouts, and every shape joins the leader
 that it is most like. The number of layouts thus comes from the data.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.text import WHITESPACE_CLASS, strip
+from logkiln.functions.text import WHITESPACE_CLASS, stripped
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.ranking import top_per_group
 from logkiln.operators.skew import join_lookup
@@ -27,13 +27,13 @@ EXAMPLES = 3
 # What tells layouts apart comes early in a record, so each place in a shape counts this much less than the one before.
 PLACE_DECAY = 0.85
 
-# Applied in turn: times, other words with a digit, words, white space, and runs of words.
+# Applied in turn: times, other words with a digit, words, white space, and prose up to any closing quote or brace.
 _SHAPE_RULES = (
-    (r"(?<![\p{L}\d])\d++(?:[-:./,T+ ]\d++)++Z?", "9"),
+    (r"(?<![\p{L}\d])\d++(?:[-:./,T+ ]\d++)++Z?", "\0"),
     (r"(?<![\p{L}\d_-])[\p{L}_-]*+\d[\p{L}\d_-]*+", "9"),
     (r"\p{L}[\p{L}_-]*+", "a"),
     (f"{WHITESPACE_CLASS}++", " "),
-    (r"(?<![=.:/])[a9](?: [a9](?:=[a9])?+)++", "w"),
+    (r'(?s)(?<![=.:/])[a9](?: [a9](?:=[a9])?+){2}(?:.*[^"}])?', "w"),
 )
 
 
@@ -43,14 +43,17 @@ class LayoutClusters:
     def __init__(self, records: DataFrame, max_layouts: int = MAX_LAYOUTS) -> None:
         self._records = records
         self._shaped = materialize(records.select("id", shape_of("raw_text").alias("shape")))
-        counted = self._shaped.frame.groupBy("shape").agg(F.expr("count(*) AS records"), F.expr("min(id) AS example_id"))
+        counted = self._shaped.frame.groupBy("shape").agg(
+            F.expr("count(*) AS records"), F.expr("min(id) AS example_id")
+        )
         frequent = counted.orderBy(F.desc("records"), "shape").head(LEADER_CANDIDATES)
         self.leaders = leaders = choose_leaders([row.shape for row in frequent], max_layouts)
 
         def nearest_leader(shapes: pa.Array) -> pa.Array:
-            return pa.array([1 + int(np.argmax(similarities(shape, leaders))) for shape in shapes.to_pylist()], pa.int32())
+            nearest = [np.argmax(similarities(shape, leaders)) + 1 for shape in shapes.to_pylist()]
+            return pa.array(nearest, pa.int32())
 
-        layout = F.arrow_udf(nearest_leader, "int", F.ArrowUDFType.SCALAR)("shape")
+        layout = F.arrow_udf(nearest_leader, "int")("shape")
         self._shapes = materialize(counted.withColumn("layout", layout))
 
     def assignments(self) -> DataFrame:
@@ -62,16 +65,22 @@ class LayoutClusters:
         typical = top_per_group(self._shapes.frame, "layout", "shape", "records DESC, shape", per_layout, "records")
         texts = self._records.selectExpr("id AS example_id", "raw_text AS example")
         return texts.join(materialize(typical).join_side, "example_id").selectExpr(
-            "layout", "total AS records", f"total / {self._shaped.rows or 1} AS share", "place", "shape", "example_id", "example"
+            "layout",
+            "total AS records",
+            f"total / {self._shaped.rows or 1} AS share",
+            "place",
+            "shape",
+            "example_id",
+            "example",
         )
 
 
-def shape_of(text: Column | str) -> Column:
-    """The shape of a record."""
-    shape = strip(text)
+def shape_of(text: str) -> Column:
+    """The shape of the record in column `text`."""
+    shape = F.expr(stripped(text))
     for pattern, symbol in _SHAPE_RULES:
         shape = F.regexp_replace(shape, pattern, symbol)
-    return shape
+    return F.translate(shape, "\0", "t")
 
 
 def choose_leaders(shapes_by_frequency: Sequence[str], limit: int) -> list[str]:

@@ -14,7 +14,8 @@ from logkiln.operators.silver import REQUEST_ORDER, request_steps
 from logkiln.operators.skew import join_lookup
 
 _ROW = "struct('row' AS kind, service, level)"
-_START, _END = (f"struct('{kind}' AS kind, string(NULL) AS service, string(NULL) AS level)" for kind in ("start", "end"))
+_START = "struct('start' AS kind, string(NULL) AS service, string(NULL) AS level)"
+_END = "struct('end' AS kind, string(NULL) AS service, string(NULL) AS level)"
 
 
 def count_steps(silver: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def count_steps(silver: DataFrame) -> DataFrame:
 
 
 def _steps_between(parts: DataFrame, first: str, last: str, order: str) -> DataFrame:
-    """The steps into each of a request's consecutive parts, given their `first` and `last` state, and out of the final one."""
+    """The steps into each consecutive part of a request and out of the final one, from its `first` and `last` state."""
     in_order = f"OVER (PARTITION BY request_id ORDER BY {order})"
     linked = parts.selectExpr("*", f"lag({last}) {in_order} AS before", f"lead(false, 1, true) {in_order} AS is_final")
     steps = f"stack(2, coalesce(before, {_START}), {first}, {last}, if(is_final, {_END}, NULL)) AS (origin, target)"

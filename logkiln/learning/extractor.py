@@ -10,7 +10,7 @@ import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions.text import WHITESPACE_CLASS
@@ -34,12 +34,12 @@ class LearnedLayout(Layout):
 
     @classmethod
     def train(cls, examples: DataFrame, max_patterns: int = MAX_PATTERNS) -> LearnedLayout:
-        """Keep the patterns that most `examples` (`raw_text`, `label`) suggest, and try those with more fields first."""
+        """Keep the patterns that most `examples` (`raw_text`, `label`) suggest, those with more fields first."""
 
         def suggest_all(texts: pa.Array, labels: pa.Array) -> pa.Array:
             return pa.array(map(suggest_pattern, texts.to_pylist(), labels.to_pylist()), pa.string())
 
-        suggestion = F.arrow_udf(suggest_all, "string", F.ArrowUDFType.SCALAR)("raw_text", "label")
+        suggestion = F.arrow_udf(suggest_all, "string")("raw_text", "label")
         counted = evaluate_once(examples, "pattern", suggestion).where("pattern IS NOT NULL").groupBy("pattern").count()
         common = [row.pattern for row in counted.orderBy(F.desc("count"), "pattern").head(max_patterns)]
         return cls(sorted(common, key=lambda pattern: -len(_FIELD_GROUP.findall(pattern))))
@@ -53,7 +53,7 @@ class LearnedLayout(Layout):
         """Write the patterns to `path`, which must not exist yet."""
         small_frame(spark, enumerate(self.patterns), _MODEL_SCHEMA).write.parquet(path)
 
-    def read(self, records: DataFrame, text: Column, into: str) -> DataFrame:
+    def read(self, records: DataFrame, text: str, into: str) -> DataFrame:
         # All patterns run as one alternation that rewrites the record as four lines. Groups of the alternatives that
         # did not match add nothing, and only the message, which comes last, can hold a line feed itself.
         alternation = "|".join([*self.patterns, ".*"])
@@ -62,38 +62,43 @@ class LearnedLayout(Layout):
         whole = rf"(?sU)\A\s*+(?:{_FIELD_GROUP.sub('(', alternation)})\s*+\z"
         pattern = re.sub(r"\\.", lambda escape: WHITESPACE_CLASS if escape[0] == r"\s" else escape[0], whole)
         cut = evaluate_once(records, into, F.split(F.regexp_replace(text, pattern, lines), "\n", len(FIELDS)))
-        fields = {name: F.expr(f"nullif({into}[{place}], '')") for place, name in enumerate(FIELDS)}
-        found = F.isnotnull(F.coalesce(*fields.values()))
-        return cut.withColumn(into, reading(found, list({**fields, "level": F.upper(fields["level"])}.values())))
+        fields = {name: f"nullif({into}[{place}], '')" for place, name in enumerate(FIELDS)}
+        found = f"coalesce({', '.join(fields.values())}) IS NOT NULL"
+        return cut.withColumn(into, reading(found, list({**fields, "level": f"upper({fields['level']})"}.values())))
 
 
 def suggest_pattern(record: str, label: Mapping[str, str | None]) -> str | None:
-    """The pattern that one example suggests, or None if its message does not stand in it literally.
+    """The pattern that one example suggests, or None if its message is left open or does not stand in it literally.
 
     Other fields that do not stand in the record came from context, and get no group.
     """
-    record, message = record.strip(), (label["message"] or "").strip()
-    start = record.rfind(message)
-    if not message or start < 0:
+    record = record.strip()
+    if label["message"] is None or label["message"].strip() not in record or not (spans := _locate(record, label)):
         return None
-    groups = {start: (start + len(message), r"(?<message>.*\S)")}
-    rest = record[:start] + _TAKEN * len(message) + record[start + len(message) :]
-    for field in ("timestamp", "service", "level"):
+    pieces = [_like_text(record[: spans[0][0]])]
+    for (start, end, field), following in zip(spans, [*spans[1:], None]):
+        after = _like_text(record[end : following and following[0]])
+        value = r".*\S" if field == "message" else _like_value(record[start:end])
+        if following and field != "message":
+            # The field ends at the first text that fits after it, which keeps matching linear. The atomic group lies
+            # inside the capture because Java would not undo a capture made within it when the pattern fails later.
+            value = f"(?>{value}(?={after}))"
+        pieces.append(f"(?<{field}>{value}){after}")
+    return "".join(pieces)
+
+
+def _locate(record: str, label: Mapping[str, str | None]) -> list[tuple[int, int, str]]:
+    """The (start, end, field) of the labelled values in `record`, in order and without overlap."""
+    spans, rest = [], record
+    for field in ("message", "timestamp", "service", "level"):
         value = (label[field] or "").strip()
         spellings = (value, value.lower(), value.title()) if field == "level" else (value,)
-        start = next((at for at in map(rest.find, spellings) if at >= 0), None)
+        search = rest.rfind if field == "message" else rest.find
+        start = next((at for at in map(search, spellings) if at >= 0), None)
         if value and start is not None:
-            groups[start] = (start + len(value), f"(?<{field}>{_like_value(value)})")
+            spans.append((start, start + len(value), field))
             rest = rest[:start] + _TAKEN * len(value) + rest[start + len(value) :]
-
-    starts = sorted(groups)
-    pieces = [_like_text(record[: starts[0]])]
-    for start, next_start in zip(starts, [*starts[1:], len(record)]):
-        end, group = groups[start]
-        piece = group + _like_text(record[end:next_start])
-        # A field ends at the first text that fits after it. Never looking back keeps matching linear.
-        pieces.append(piece if next_start == len(record) or "<message>" in group else f"(?>{piece})")
-    return "".join(pieces)
+    return sorted(spans)
 
 
 def _like_value(value: str) -> str:
@@ -103,5 +108,13 @@ def _like_value(value: str) -> str:
 
 
 def _like_text(text: str) -> str:
-    runs = re.findall(r"(\s+)|(\d+)|([^\s\d]+)", text)
-    return "".join(r"\s++" if space else r"\d++" if digits else re.escape(other) for space, digits, other in runs)
+    """A pattern for the text between two fields. Only its last word, which may name the next field, must recur."""
+    runs = re.findall(r"(\s+)|(\d+)|([^\W\d_]+)|(.)", text)
+    last_word = max((place for place, run in enumerate(runs) if run[2]), default=None)
+    pieces = []
+    for place, (space, digits, word, other) in enumerate(runs):
+        if other or place == last_word:
+            pieces.append(re.escape(other or word))
+        else:
+            pieces.append(r"\s++" if space else r"\d++" if digits else r"\p{L}++")
+    return "".join(pieces)

@@ -17,7 +17,8 @@ def forecast_volume(bronze: DataFrame, day: date | None = None) -> DataFrame:
     median of that source and hour of day since the source first appeared, which floods and double loads do not
     move. That is scaled by how busy all sources together have been on the same weekday.
     """
-    hourly = bronze.groupBy("source", F.expr("to_date(ingested_at) AS day"), F.expr("hour(ingested_at) AS hour")).count()
+    clocked = bronze.selectExpr("source", "to_date(ingested_at) AS day", "hour(ingested_at) AS hour")
+    hourly = clocked.groupBy("source", "day", "hour").count()
     counts = materialize(hourly, last_day="max(day)")
     if day is None:
         day = (counts.metrics["last_day"] or date.max) - timedelta(days=1)
@@ -33,7 +34,8 @@ def forecast_volume(bronze: DataFrame, day: date | None = None) -> DataFrame:
     )
     hours = calendar.join(counts.frame, ["source", "day", "hour"], "left").fillna(0, "count").groupBy("source", "hour")
     usual = hours.agg(
-        F.expr(f"median(if(day < {target}, count, NULL)) AS usual"), F.expr(f"max(if(day = {target}, count, 0)) AS actual")
+        F.expr(f"median(if(day < {target}, count, NULL)) AS usual"),
+        F.expr(f"max(if(day = {target}, count, 0)) AS actual"),
     )
 
     same_weekday = f"median(if(weekday(day) = weekday({target}), records, NULL))"

@@ -30,7 +30,8 @@ def mine_statements(silver: DataFrame) -> DataFrame:
     pattern = f"[^{SEPARATORS}]++[{SEPARATORS}]*+|[{SEPARATORS}]++"
     split = evaluate_once(silver, "_words", F.regexp_extract_all(F.expr("coalesce(message, '')"), F.lit(pattern), 0))
     opened = split.withColumn("_opening", F.expr("xxhash64(size(_words), get(_words, 0))"))
-    openings = opened.groupBy("_opening").count().where(f"count >= {MIN_GROUP_ROWS}").selectExpr("_opening", "true AS _known")
+    usual = opened.groupBy("_opening").count().where(f"count >= {MIN_GROUP_ROWS}")
+    openings = usual.selectExpr("_opening", "true AS _known")
     grouped = join_lookup(opened, materialize(openings), ["_opening"], ["id", "parsed_at"], "left").withColumn(
         "_group", F.expr("if(_known, _opening, size(_words))")
     )
@@ -38,7 +39,8 @@ def mine_statements(silver: DataFrame) -> DataFrame:
     judged = join_lookup(grouped, materialize(_fixed_words(grouped)), ["_group"], ["id", "parsed_at"], "left")
     bare_word = f"trim(TRAILING '{SEPARATORS}' FROM word)"
     variables = f"transform(_words, (word, place) -> if(array_contains(get(_fixed, place), word), NULL, {bare_word}))"
-    masked = f"zip_with(_words, _values, (word, value) -> coalesce('{WILDCARD}' || substr(word, length(value) + 1), word))"
+    masked_word = f"'{WILDCARD}' || substr(word, length(value) + 1)"
+    masked = f"zip_with(_words, _values, (word, value) -> coalesce({masked_word}, word))"
     return evaluate_once(judged, "_values", F.expr(variables)).selectExpr(
         *silver.columns,
         f"array_join({masked}, '') AS template",

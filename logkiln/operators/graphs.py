@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         trees = find_roots(remaining.frame.groupBy("a").agg(F.min("b")).toDF("node", "parent"))
         merges = _moved_to_root(merges, "root", "node", trees).unionByName(trees.frame.select("node", "root"))
         remaining = _downward(_moved_to_root(_moved_to_root(remaining.frame, "a", "b", trees), "b", "a", trees))
-    return merges
+    return merges.select("node", "root")
 
 
 def _downward(edges: DataFrame) -> Materialized:
@@ -67,7 +67,8 @@ def _downward(edges: DataFrame) -> Materialized:
 
 def _moved_to_root(pairs: DataFrame, end: str, other_end: str, trees: Materialized) -> DataFrame:
     moves = trees.narrowed(lambda rows: rows.selectExpr(f"node AS {end}", "root AS _root"))
-    return join_lookup(pairs, moves, [end], [other_end], "left").selectExpr(f"coalesce(_root, {end}) AS {end}", other_end)
+    moved = join_lookup(pairs, moves, [end], [other_end], "left")
+    return moved.selectExpr(f"coalesce(_root, {end}) AS {end}", other_end)
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:

@@ -84,11 +84,13 @@ class IdDifference:
 
 
 def id_gaps(rows: DataFrame) -> DataFrame:
-    """Ranges (`first_id`, `last_id`) that cover, once each, the ids missing between the lowest and highest of `rows`."""
+    """Disjoint ranges (`first_id`, `last_id`) that cover the ids missing between the lowest and highest of `rows`."""
     words = rows.groupBy(F.expr(f"{_WORD} AS word")).agg(
         F.expr("min(id) AS lowest"), F.expr("max(id) AS highest"), F.expr(f"bit_or({_BIT}) AS bits")
     )
-    placed = with_preceding(words, [], [id_block("word")], ["word"], previous=(F.max, F.col("highest")))
-    between_words = placed.where("previous + 1 < lowest").selectExpr("previous + 1 AS first_id", "lowest - 1 AS last_id")
-    spans = words.where("bit_count(bits) <= highest - lowest").selectExpr("bits", "explode(sequence(lowest, highest)) AS id")
+    placed = with_preceding(words, [], [id_block("word")], ["word"], previous=("max", "highest"))
+    jumps = placed.where("previous + 1 < lowest")
+    between_words = jumps.selectExpr("previous + 1 AS first_id", "lowest - 1 AS last_id")
+    broken = words.where("bit_count(bits) <= highest - lowest")
+    spans = broken.selectExpr("bits", "explode(sequence(lowest, highest)) AS id")
     return between_words.union(spans.where(f"bits & {_BIT} = 0").select("id", "id"))

@@ -22,7 +22,9 @@ def top_per_group(rows: DataFrame, key: str, item: str, order: str, k: int, weig
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     finalists = (
         rows.selectExpr("*", f"pmod(xxhash64({item}), {heats}) AS _heat")
-        .selectExpr("*", f"row_number() OVER ({in_heat}) AS _place", f"sum({weight}) OVER ({in_heat} {whole}) AS _total")
+        .selectExpr(
+            "*", f"row_number() OVER ({in_heat}) AS _place", f"sum({weight}) OVER ({in_heat} {whole}) AS _total"
+        )
         .where(f"_place <= {k}")
     )
     ranked = finalists.selectExpr(
@@ -33,10 +35,8 @@ def top_per_group(rows: DataFrame, key: str, item: str, order: str, k: int, weig
     return ranked.where(f"place <= {k}")
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], percents: Sequence[int], block_bits: int
-) -> DataFrame:
-    """Per group of `rows` (`id`, `value`, non-null `keys`) and `percent`, the `value` at position ceil(percent * n / 100).
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int], block_bits: int) -> DataFrame:
+    """Per group of `rows` (`id`, `value`, non-null `keys`), the `value` at position ceil(`percent` * n / 100).
 
     The group's size n is given as `records`. Spark's exact percentiles hold a whole group in memory. Here one pass
     counts the integer values in blocks of `2 ** block_bits`, and a second ranks only the blocks that hold a wanted

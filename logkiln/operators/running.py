@@ -7,94 +7,87 @@ know about the others comes from a few summary rows per block.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ID_BLOCK_BITS = 16
 
-# An aggregate that can be applied again to its own partial results, such as `sum`, `min` or `max`.
-Aggregate = Callable[[str], Column]
 
-
-def id_block(ids: Column | str) -> Column:
-    """Blocks for an order by id: each holds at most 65,536 distinct ids."""
-    return F.shiftright(ids, ID_BLOCK_BITS)
+def id_block(ids: str) -> Column:
+    """Blocks for an order by column `ids`: each holds at most 65,536 distinct ids."""
+    return F.expr(f"shiftright({ids}, {ID_BLOCK_BITS})")
 
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    blocks: Sequence[Column],
-    order: Sequence[str],
-    **folds: tuple[Aggregate, Column],
+    rows: DataFrame, keys: Sequence[str], blocks: Sequence[Column], order: Sequence[str], **folds: tuple[str, str]
 ) -> DataFrame:
-    """Add for each `name=(aggregate, value)` the aggregate of `value` over the key's earlier rows; null for its first.
+    """Add for each `name=(aggregate, value)` the aggregate of SQL `value` over the key's earlier rows, if any.
 
-    Rows are ordered by `blocks`, coarsest first, and then by `order`, which must leave no ties. One level of blocks
-    is enough when both a block and the number of blocks per key are bounded; give more levels otherwise.
+    The aggregate must apply again to its own partial results, as `sum`, `min` and `max` do. Rows are ordered by
+    `blocks`, coarsest first, and then by `order`, which must leave no ties. One level of blocks is enough when both
+    a block and the number of blocks per key are bounded; give more levels otherwise.
     """
     levels = {f"_block{depth}": block for depth, block in enumerate(blocks)}
-    prepared = rows.withColumns({**levels, **{name: value for name, (_, value) in folds.items()}})
-    aggregates = {name: aggregate(name) for name, (aggregate, _) in folds.items()}
+    prepared = rows.withColumns({**levels, **{name: F.expr(value) for name, (_, value) in folds.items()}})
+    aggregates = {name: f"{aggregate}({name})" for name, (aggregate, _) in folds.items()}
     return _scan(prepared, list(keys), list(levels), list(order), aggregates).drop(*levels)
 
 
 def _scan(
-    rows: DataFrame, keys: list[str], levels: list[str], order: list[str], aggregates: dict[str, Column]
+    rows: DataFrame, keys: list[str], levels: list[str], order: list[str], aggregates: Mapping[str, str]
 ) -> DataFrame:
-    marked = rows.withColumn("_is_row", F.lit(True))
+    marked = rows.selectExpr("*", "true AS _is_row")
     if levels:
         # The same scan over the block totals gives what precedes each block. It enters the block as a first row.
-        totals = rows.groupBy(*keys, *levels).agg(*[value.alias(name) for name, value in aggregates.items()])
+        totals = rows.groupBy(*keys, *levels).agg(*[F.expr(f"{value} AS {name}") for name, value in aggregates.items()])
         carried = _scan(totals, keys, levels[:-1], levels[-1:], aggregates)
-        marked = marked.unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-    earlier = Window.partitionBy(*keys, *levels).orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = marked.withColumns({name: value.over(earlier) for name, value in aggregates.items()})
+        marked = marked.unionByName(carried.selectExpr("*", "false AS _is_row"), allowMissingColumns=True)
+    earlier = _over([*keys, *levels], ["_is_row", *order], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    scanned = marked.withColumns({name: F.expr(f"{value} {earlier}") for name, value in aggregates.items()})
     return scanned.where("_is_row").drop("_is_row")
 
 
+def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
+
+
 def fold_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    continues: Callable[[WindowSpec], Column],
-    min_records: int = 1,
-    **aggregates: Aggregate,
+    rows: DataFrame, keys: Sequence[str], ends_with: str, begins_with: str, min_records: int = 1, **aggregates: str
 ) -> DataFrame:
     """Fold each key's maximal runs of neighbours, in the order of the unique column `id`, into one row per run.
 
-    The result has the keys, `first_id`, `last_id`, `records` and each column named in `aggregates`. Given a window,
-    `continues` tells from those same columns whether a row or part of a run carries on the one before it.
+    The result has the keys, `first_id`, `last_id`, `records`, and each column in `aggregates` under the function named
+    there. A row or part of a run carries on the one before it if its `begins_with` equals that one's `ends_with`;
+    both are SQL over the result's columns.
     """
-    summary = [
-        F.expr("min(first_id) AS first_id"),
-        F.expr("max(last_id) AS last_id"),
-        F.expr("sum(records) AS records"),
-        *[aggregate(name).alias(name) for name, aggregate in aggregates.items()],
-    ]
-
-    def run_number(window: WindowSpec) -> Column:
-        return F.expr("count_if(_joins IS NOT TRUE)").over(window.rowsBetween(Window.unboundedPreceding, 0))
+    functions = {"first_id": "min", "last_id": "max", "records": "sum", **aggregates}
+    summary = [F.expr(f"{function}({name}) AS {name}") for name, function in functions.items()]
 
     singles = rows.selectExpr(*keys, *aggregates, "id AS first_id", "id AS last_id", "1L AS records")
-    in_block = Window.partitionBy(*keys, "_block").orderBy("first_id")
+    in_block = _over([*keys, "_block"], ["first_id"])
     parts = (
         singles.withColumn("_block", id_block("first_id"))
-        .withColumns({"_joins": F.equal_null(continues(in_block), F.lit(True)), "_place": F.row_number().over(in_block)})
-        .withColumns({"_run": run_number(in_block), "_next_joins": F.lead("_joins").over(in_block)})
-        .withColumn("_at_edge", F.expr("_place = 1 OR _next_joins IS NULL"))
+        .selectExpr(
+            "*",
+            f"lag(first_id) {in_block} IS NULL AS _is_first",
+            f"(lag({ends_with}) {in_block} = {begins_with}) IS TRUE AS _joins",
+        )
+        .selectExpr("*", f"count_if(NOT _joins) {in_block} AS _run", f"lead(_joins) {in_block} AS _next_joins")
+        .selectExpr("*", "_is_first OR _next_joins IS NULL AS _at_edge")
         .where(f"_at_edge OR _joins OR _next_joins OR records >= {min_records}")
         .groupBy(*keys, "_block", "_run")
         .agg(*summary, F.expr("bool_or(_at_edge) AS _at_edge"))
     )
 
     # Only the first and last part of a block can be unfinished. Every other part is alone in its window.
-    across = Window.partitionBy(*keys, "_finished").orderBy("first_id")
+    across = _over([*keys, "_finished"], ["first_id"])
     return (
-        parts.withColumn("_finished", F.expr("if(_at_edge, NULL, first_id)"))
-        .withColumn("_joins", (F.lag("_block").over(across) != F.col("_block")) & continues(across))
-        .withColumn("_run", run_number(across))
+        parts.selectExpr("*", "if(_at_edge, NULL, first_id) AS _finished")
+        .selectExpr("*", f"lag(_block) {across} != _block AND lag({ends_with}) {across} = {begins_with} AS _joins")
+        .withColumn("_run", F.expr(f"count_if(_joins IS NOT TRUE) {across}"))
         .groupBy(*keys, "_finished", "_run")
         .agg(*summary)
         .where(f"records >= {min_records}")
@@ -109,8 +102,8 @@ def neighbourhoods(rows: DataFrame, keys: Sequence[str], is_centre: str, reach:
     """
 
     def ids_around(block: str) -> str:
-        window = f"PARTITION BY {', '.join([*keys, block])} ORDER BY id"
-        return f"array({', '.join(f'lead(id, {step}) OVER ({window})' for step in range(-reach, reach + 1))})"
+        window = _over([*keys, block], ["id"])
+        return f"array({', '.join(f'lead(id, {step}) {window}' for step in range(-reach, reach + 1))})"
 
     in_block = (
         rows.withColumn("_block", id_block("id"))

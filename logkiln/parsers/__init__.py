@@ -2,12 +2,13 @@
 
 from logkiln.parsers.base import Cascade, Parser
 from logkiln.parsers.clients import HttpModel, ModelClient, RecordedReplies
-from logkiln.parsers.layouts import BarLayout, FirstMatch, JsonLayout, Layout, RegexLayout
+from logkiln.parsers.layouts import MIXED_LAYOUTS, BarLayout, FirstMatch, JsonLayout, Layout, RegexLayout
 from logkiln.parsers.model import ModelParser
 from logkiln.parsers.registry import UnknownParserError, select_parser
 from logkiln.parsers.user import BatchParser, RecordParser
 
 __all__ = [
+    "MIXED_LAYOUTS",
     "BarLayout",
     "BatchParser",
     "Cascade",

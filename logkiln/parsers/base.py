@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from logkiln.functions.text import strip
+from logkiln.functions.text import stripped
 from logkiln.schemas import UNKNOWN_LEVEL, UNKNOWN_SERVICE
 
+# The SQL for the fields of a record that could not be read. Its whole text becomes the message, so nothing is lost.
+FALLBACK = {
+    "timestamp": "string(NULL)",
+    "level": f"'{UNKNOWN_LEVEL}'",
+    "service": f"'{UNKNOWN_SERVICE}'",
+    "message": stripped("coalesce(raw_text, '')"),
+}
+
 
 class Parser(ABC):
     """A named DataFrame transformation from records to their four fields."""
@@ -25,16 +32,6 @@ class Parser(ABC):
         """
 
 
-def fallback_fields() -> dict[str, Column]:
-    """The fields of a record that could not be read. Its whole text becomes the message, so that nothing is lost."""
-    return {
-        "timestamp": F.expr("string(NULL)"),
-        "level": F.lit(UNKNOWN_LEVEL),
-        "service": F.lit(UNKNOWN_SERVICE),
-        "message": strip(F.expr("coalesce(raw_text, '')")),
-    }
-
-
 class Cascade(Parser):
     """A cheap parser backed by a costly one, which is given only the records that the first cannot read.
 

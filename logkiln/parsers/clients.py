@@ -83,7 +83,7 @@ class HttpModel:
                     yield pa.array(list(pool.map(lambda text: self.ask(text, model), texts.to_pylist())), pa.string())
 
         # Marked as non-deterministic, the call is neither repeated nor moved ahead of a filter by the optimizer.
-        reply = F.arrow_udf(ask_all, "string", F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+        reply = F.arrow_udf(ask_all, "string").asNondeterministic()
         return records.repartition(self.tasks).withColumn("reply", reply("raw_text"))
 
     def ask(self, record: str, model: str) -> str:

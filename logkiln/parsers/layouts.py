@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.strict_json import as_string, member, with_object
-from logkiln.functions.text import WHITESPACE_CLASS, or_default, strip
+from logkiln.functions.text import WHITESPACE_CLASS, quoted, stripped
 from logkiln.operators.evaluation import evaluate_once
-from logkiln.parsers.base import Parser, fallback_fields
-from logkiln.schemas import FIELDS, READING
+from logkiln.parsers.base import FALLBACK, Parser
+from logkiln.schemas import FIELDS
 
 # The default layout, `[timestamp] LEVEL (service): message`.
 LOG_PATTERN = r"\[([^\]]+)\]\s+([A-Z]+)\s+\(([^)]+)\):\s*([^\n]+)"
@@ -28,31 +28,29 @@ def unmatched_rows(records: DataFrame) -> DataFrame:
     return records.where(~F.regexp_like("raw_text", F.lit(_LOG_SEARCH)))
 
 
-def reading(found: Column, fields: Sequence[Column]) -> Column:
-    """The four `fields` as one struct, or null unless `found`."""
-    return F.when(found, F.struct(*fields).cast(READING))
+def reading(found: str, fields: Sequence[str]) -> Column:
+    """The four `fields` as one struct, or null unless `found`. All are given as SQL."""
+    named = ", ".join(f"{value} AS {name}" for name, value in zip(FIELDS, fields, strict=True))
+    return F.expr(f"if({found}, struct({named}), NULL)")
 
 
 class Layout(Parser):
     """A parser that reads a record without leaving its task, so that several can be tried in one pass."""
 
     @abstractmethod
-    def read(self, records: DataFrame, text: Column, into: str) -> DataFrame:
-        """Add column `into` with the `reading` of `text`; null if `text` is null or has another layout."""
+    def read(self, records: DataFrame, text: str, into: str) -> DataFrame:
+        """Add column `into` with the `reading` of column `text`; null if that is null or has another layout."""
 
     def parse(self, records: DataFrame) -> DataFrame:
-        return _settle(self.read(records, F.col("raw_text"), "_reading"), records.columns, F.lit(self.name))
+        return _settle(self.read(records, "raw_text", "_reading"), records.columns, quoted(self.name))
 
 
-def _settle(attempted: DataFrame, columns: Sequence[str], parsed_by: Column) -> DataFrame:
+def _settle(attempted: DataFrame, columns: Sequence[str], parsed_by: str) -> DataFrame:
     """Unpack column `_reading`, with the fallback fields where it is null."""
-    matched = F.isnotnull("_reading")
-    fields = {
-        name: F.when(matched, F.expr(f"_reading.{name}")).otherwise(fallback)
-        for name, fallback in fallback_fields().items()
-    }
-    added = {**fields, "matched": matched, "parsed_by": parsed_by}
-    return attempted.withColumns(added).select(*dict.fromkeys([*columns, *added]))
+    fields = {name: f"if(_reading IS NULL, {fallback}, _reading.{name})" for name, fallback in FALLBACK.items()}
+    added = {**fields, "matched": "_reading IS NOT NULL", "parsed_by": parsed_by}
+    kept = [f"`{name}`" for name in columns if name not in added]
+    return attempted.selectExpr(*kept, *[f"{value} AS {name}" for name, value in added.items()])
 
 
 class RegexLayout(Layout):
@@ -63,8 +61,8 @@ class RegexLayout(Layout):
 
     name = "regex"
 
-    def read(self, records: DataFrame, text: Column, into: str) -> DataFrame:
-        # Spark runs a pattern again for each group. Searching once and cutting at the delimiters is about twice as fast.
+    def read(self, records: DataFrame, text: str, into: str) -> DataFrame:
+        # Spark runs a pattern again for each group. It is cheaper to search once and cut at the delimiters.
         searched = evaluate_once(records, "_found", F.regexp_extract(text, _LOG_SEARCH, 1))
         cut = searched.selectExpr(
             "*",
@@ -73,22 +71,27 @@ class RegexLayout(Layout):
             "substring_index(_rest, ')', 1) AS _labels",
             "substring_index(_labels, '(', 1) AS _level",
         )
-        pieces = ("substr(_opening, 2)", "_level", "substr(_labels, length(_level) + 2)", "substr(_rest, length(_labels) + 3)")
-        fields = [strip(F.expr(piece)) for piece in pieces]
-        return cut.select(*records.columns, reading(F.expr("_found != ''"), fields).alias(into))
+        pieces = (
+            "substr(_opening, 2)",
+            "_level",
+            "substr(_labels, length(_level) + 2)",
+            "substr(_rest, length(_labels) + 3)",
+        )
+        read = cut.withColumn(into, reading("_found != ''", [stripped(piece) for piece in pieces]))
+        return read.drop("_found", "_opening", "_rest", "_labels", "_level")
 
 
 class JsonLayout(Layout):
-    """Records that are one JSON object with a string message. `keys` name the four fields; non-strings read as null."""
+    """Records that are one JSON object with a string message. `keys` name the fields; non-strings read as null."""
 
     def __init__(self, keys: Sequence[str] = ("time", "severity", "app", "msg"), name: str = "json") -> None:
         self.name = name
-        self._keys = dict(zip(FIELDS, keys, strict=True))
+        self._keys = list(keys)
 
-    def read(self, records: DataFrame, text: Column, into: str) -> DataFrame:
-        fields = {field: as_string(member(into, key)) for field, key in self._keys.items()}
-        decoded = with_object(records, into, text, list(self._keys.values()))
-        return decoded.withColumn(into, reading(F.isnotnull(fields["message"]), list(fields.values())))
+    def read(self, records: DataFrame, text: str, into: str) -> DataFrame:
+        fields = [as_string(member(into, key)) for key in self._keys]
+        decoded = with_object(records, into, text, self._keys)
+        return decoded.withColumn(into, reading(f"{fields[-1]} IS NOT NULL", fields))
 
 
 class BarLayout(Layout):
@@ -96,10 +99,13 @@ class BarLayout(Layout):
 
     name = "bars"
 
-    def read(self, records: DataFrame, text: Column, into: str) -> DataFrame:
+    def read(self, records: DataFrame, text: str, into: str) -> DataFrame:
         pieces = records.withColumn(into, F.split(text, r" \| ", len(FIELDS)))
-        fields = [strip(F.get(into, place)) for place in range(len(FIELDS))]
-        return pieces.withColumn(into, reading(F.array_size(into) == len(FIELDS), fields))
+        fields = [stripped(f"get({into}, {place})") for place in range(len(FIELDS))]
+        return pieces.withColumn(into, reading(f"size({into}) = {len(FIELDS)}", fields))
+
+
+MIXED_LAYOUTS = (RegexLayout(), JsonLayout(), BarLayout())
 
 
 class FirstMatch(Parser):
@@ -109,24 +115,23 @@ class FirstMatch(Parser):
     filled in.
     """
 
-    def __init__(self, layouts: Sequence[Layout]) -> None:
+    def __init__(self, layouts: Sequence[Layout], name: str | None = None) -> None:
         if not layouts:
             raise ValueError("give at least one layout")
-        self.name = "|".join(layout.name for layout in layouts)
+        self.name = name or "|".join(layout.name for layout in layouts)
         self._layouts = {f"_reading{place}": layout for place, layout in enumerate(layouts)}
 
     def parse(self, records: DataFrame) -> DataFrame:
-        attempted, unread = records, F.col("raw_text")
+        attempted = records.selectExpr("*", "raw_text AS _unread")
         for column, layout in self._layouts.items():
-            attempted = layout.read(attempted, unread, column)
-            unread = F.when(F.isnull(column), unread)
-        readers = [F.when(F.isnotnull(column), layout.name) for column, layout in self._layouts.items()]
+            attempted = layout.read(attempted, "_unread", column)
+            attempted = attempted.withColumn("_unread", F.expr(f"if({column} IS NULL, _unread, NULL)"))
+        readers = [f"WHEN {column} IS NOT NULL THEN {quoted(layout.name)}" for column, layout in self._layouts.items()]
         attempted = attempted.withColumn("_reading", F.coalesce(*self._layouts))
-        parsed = _settle(attempted, records.columns, F.coalesce(*readers, F.lit("fallback")))
-        defaults = fallback_fields()
+        parsed = _settle(attempted, records.columns, f"CASE {' '.join(readers)} ELSE 'fallback' END")
         return parsed.withColumns(
             {
-                "level": F.upper(or_default("level", defaults["level"])),
-                "service": or_default("service", defaults["service"]),
+                "level": F.expr(f"upper(coalesce(nullif(level, ''), {FALLBACK['level']}))"),
+                "service": F.expr(f"coalesce(nullif(service, ''), {FALLBACK['service']})"),
             }
         )

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.strict_json import as_filled_text, as_text, member, with_object
-from logkiln.functions.text import strip
-from logkiln.parsers.base import Parser, fallback_fields
+from logkiln.functions.text import quoted, stripped
+from logkiln.parsers.base import FALLBACK, Parser
 from logkiln.parsers.clients import DEFAULT_MODEL, HttpModel, ModelClient
 from logkiln.schemas import FIELDS
 
@@ -18,9 +18,10 @@ MODEL_PARSER_NAME = "dspy-gemma"
 FENCE_PATTERN = "(?imd)^```(?:json)?|```$"
 
 
-def strip_fences(reply: Column | str) -> Column:
-    """`reply` without code fences and outer white space."""
-    return strip(F.regexp_replace(reply, FENCE_PATTERN, ""))
+def strip_fences(reply: str) -> Column:
+    """Column `reply` without code fences and outer white space."""
+    unfenced = f"if(contains({reply}, '```'), regexp_replace({reply}, {quoted(FENCE_PATTERN)}, ''), {reply})"
+    return F.expr(stripped(unfenced))
 
 
 def decode_replies(answers: DataFrame) -> DataFrame:
@@ -29,14 +30,15 @@ def decode_replies(answers: DataFrame) -> DataFrame:
     A reply is usable if it is exactly one JSON object. A level, service or message that says nothing is null.
     """
     unfenced = answers.withColumn("unfenced", strip_fences("reply"))
-    decoded = with_object(unfenced, "_reply", F.col("unfenced"), FIELDS)
+    decoded = with_object(unfenced, "_reply", "unfenced", FIELDS)
     fields = {name: (as_text if name == "timestamp" else as_filled_text)(member("_reply", name)) for name in FIELDS}
-    return decoded.withColumns({"usable": F.isnotnull("_reply"), **fields}).drop("_reply")
+    added = {"usable": "_reply IS NOT NULL", **fields}
+    return decoded.withColumns({name: F.expr(value) for name, value in added.items()}).drop("_reply")
 
 
 def normalize_fields(decoded: DataFrame) -> DataFrame:
     """Fill the fields that a reply left open as for an unread record, and upper-case the level."""
-    filled = {name: F.coalesce(name, fallback) for name, fallback in fallback_fields().items()}
+    filled = {name: F.expr(f"coalesce({name}, {fallback})") for name, fallback in FALLBACK.items()}
     return decoded.withColumns({**filled, "level": F.upper(filled["level"])})
 
 
@@ -52,4 +54,5 @@ class ModelParser(Parser):
 
     def parse(self, records: DataFrame) -> DataFrame:
         read = normalize_fields(decode_replies(self.client.answer(records, self.model)))
-        return read.drop("reply", "unfenced").withColumnRenamed("usable", "matched").withColumn("parsed_by", F.lit(self.name))
+        fields = read.drop("reply", "unfenced").withColumnRenamed("usable", "matched")
+        return fields.withColumn("parsed_by", F.lit(self.name))

@@ -31,4 +31,5 @@ def select_parser(
     try:
         return known[RegexLayout.name if name is None else name]
     except KeyError:
-        raise UnknownParserError(f"unknown parser {name!r}; choose from {', '.join([*known, *MODEL_ALIASES])}") from None
+        choices = ", ".join([*known, *MODEL_ALIASES])
+        raise UnknownParserError(f"unknown parser {name!r}; choose from {choices}") from None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.parsers.layouts import Layout
@@ -26,13 +26,13 @@ class BatchParser(Layout):
         self.name = name
         self._parse_batch = parse_batch
 
-    def read(self, records: DataFrame, text: Column, into: str) -> DataFrame:
+    def read(self, records: DataFrame, text: str, into: str) -> DataFrame:
         name, parse_batch = self.name, self._parse_batch
 
         def read_batch(texts: pa.Array) -> pa.Array:
             return _read_batch(name, parse_batch, texts.to_pylist())
 
-        return records.withColumn(into, F.arrow_udf(read_batch, READING, F.ArrowUDFType.SCALAR)(text))
+        return records.withColumn(into, F.arrow_udf(read_batch, READING)(text))
 
 
 class RecordParser(BatchParser):

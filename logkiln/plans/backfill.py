@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkiln.functions.times import moment
+from logkiln.operators.evaluation import evaluate_once
 from logkiln.parsers import ModelClient, Parser, RegexLayout, select_parser
 from logkiln.parsers.clients import DEFAULT_MODEL
 from logkiln.parsers.model import MODEL_PARSER_NAME
@@ -44,7 +45,7 @@ class _Run:
 
 
 def resolve_runs(schedule: DataFrame) -> DataFrame:
-    """The runs with the `parser` that each one's name stands for, null if there is none, and the `model` it would ask."""
+    """The runs with the `parser` that each one's name stands for, if any, and the `model` that it would ask."""
     asks_model = F.col("parser_name").isin(*MODEL_ALIASES)
     asks_pattern = F.coalesce("parser_name", F.lit(RegexLayout.name)) == RegexLayout.name
     parser = F.when(asks_model, MODEL_PARSER_NAME).when(asks_pattern, RegexLayout.name)
@@ -92,16 +93,15 @@ class _FirstWillingRun(Parser):
         self._parsers = {run.model: select_parser(run.parser_name, run.model, client) for run in runs}
 
     def parse(self, records: DataFrame) -> DataFrame:
-        never = len(self._runs)
-        turns = {model: self._first_due(model) for model in {None, *self._parsers}}
+        turns = {model: f"_turns[{place}]" for place, model in enumerate(dict.fromkeys([None, *self._parsers]))}
+        timed = evaluate_once(records, "_turns", F.expr(f"array({', '.join(map(self._first_due, turns))})"))
         offers, settled = [], []
         for model, parser in self._parsers.items():
-            due = records.withColumn("_turn", F.expr(turns[model])).where(f"_turn < {never}")
+            due = timed.selectExpr("*", f"{turns[model]} AS _turn").where(f"_turn < {len(self._runs)}")
             if model is None:
                 # Most records have no model run ahead of the pattern's, and need not be shuffled to find a winner.
-                comes_first = " AND ".join(f"_turn <= {turn}" for turn in turns.values())
-                settled.append(parser.parse(due.where(comes_first)).drop("raw_text"))
-                offers.append(parser.parse(due.where(f"NOT ({comes_first})")))
+                settled.append(parser.parse(due.where("_turn = array_min(_turns)")).drop("raw_text"))
+                offers.append(parser.parse(due.where("_turn > array_min(_turns)")))
             else:
                 offers.append(parser.parse(due.where(f"_turn < {turns[None]}")))
         offered = reduce(DataFrame.unionByName, offers).drop("raw_text")

@@ -82,7 +82,8 @@ def ingest_batches(warehouse: Warehouse, batches: DataFrame) -> Ingested:
     reason = F.expr("'required column raw_text is null at seq ' || min(seq) AS reason")
     broken = materialize(batches.where("raw_text IS NULL").groupBy("batch_id").agg(reason))
     if broken.rows:
-        rejected = join_lookup(batches, broken, ["batch_id"], ["seq"]).withColumn("rejected_at", F.expr(moment(utc_now())))
+        rejected = join_lookup(batches, broken, ["batch_id"], ["seq"])
+        rejected = rejected.withColumn("rejected_at", F.expr(moment(utc_now())))
         warehouse.side_table(REJECTED_RECORDS_TABLE, rejected).append(rejected)
         log.warning("set %d batches aside in %s", broken.rows, REJECTED_RECORDS_TABLE)
         batches = join_lookup(batches, broken, ["batch_id"], ["seq"], "left_anti")

@@ -95,7 +95,7 @@ class Archive:
 
     def counts_per_source(self) -> DataFrame:
         """Per source, the rows kept and archived in each layer, and `old_pending`, the kept ones before the cutoff."""
-        kept = self._warehouse.bronze.read().select("id", "source", self._is_old.alias("old"), F.lit(True).alias("kept"))
+        kept = self._warehouse.bronze.read().select("id", "source", self._is_old.alias("old"), F.expr("true AS kept"))
         records = kept.union(self.bronze.read().selectExpr("id", "source", "true", "false"))
         kept_parses = self._warehouse.silver.read().selectExpr("id", "1 AS here", "0 AS gone")
         parses = kept_parses.union(self.silver.read().selectExpr("id", "0", "1"))

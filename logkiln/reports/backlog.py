@@ -17,7 +17,9 @@ CHECKS = ("id_gaps", "pending", "orphans", "repeated_ids", "parsed_before_ingest
 
 def pending_backlog(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per source, its size and what the next parse run has to do: rows, holes among them, bytes and longest wait."""
-    waiting = _pending_rows(bronze, silver).selectExpr("source", "is_hole", "octet_length(raw_text) AS bytes", "ingested_at")
+    waiting = _pending_rows(bronze, silver).selectExpr(
+        "source", "is_hole", "octet_length(raw_text) AS bytes", "ingested_at"
+    )
     return (
         bronze.select("source", "id")
         .unionByName(waiting, allowMissingColumns=True)
@@ -36,13 +38,7 @@ def pending_backlog(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def pending_id_ranges(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The maximal runs of consecutive pending ids, with their size, earliest load time and whether they are a hole."""
     waiting = _pending_rows(bronze, silver).withColumnRenamed("ingested_at", "oldest_at")
-    return fold_runs(
-        waiting,
-        [],
-        lambda window: F.lag("last_id").over(window) + 1 == F.col("first_id"),
-        oldest_at=F.min,
-        is_hole=F.bool_and,
-    )
+    return fold_runs(waiting, [], ends_with="last_id", begins_with="first_id - 1", oldest_at="min", is_hole="bool_and")
 
 
 def _pending_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -94,5 +90,5 @@ def audit_findings(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 def audit_totals(findings: DataFrame) -> DataFrame:
     """The number of `violations` of every check, also where there is none."""
-    totals = [f"coalesce(sum(last_id - first_id + 1) FILTER (WHERE check_name = '{name}'), 0) AS {name}" for name in CHECKS]
+    totals = [f"coalesce(sum(if(check_name = '{name}', last_id - first_id + 1, 0)), 0) AS {name}" for name in CHECKS]
     return findings.selectExpr(*totals).unpivot([], list(CHECKS), "check_name", "violations")

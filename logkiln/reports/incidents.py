@@ -28,7 +28,7 @@ FOLLOW_SECONDS = 10
 
 
 def hourly_error_spikes(silver: DataFrame, factor: int = SPIKE_FACTOR, min_errors: int = MIN_ERRORS) -> DataFrame:
-    """Each service's error rate per hour. An hour `is_spike` if it has over `factor` times the errors of the `baseline`.
+    """Each service's error rate per hour. An hour `is_spike` if its errors exceed `factor` times the `baseline`.
 
     The baseline is the mean over the 24 clock hours before it, in which silent hours count as none.
     """
@@ -36,7 +36,8 @@ def hourly_error_spikes(silver: DataFrame, factor: int = SPIKE_FACTOR, min_error
         F.expr("count(*) AS row_count"), F.expr(f"count_if({IS_ERROR}) AS errors")
     )
     with_day_before = (
-        f"PARTITION BY service ORDER BY hour_start RANGE BETWEEN INTERVAL '{BASELINE_HOURS}' HOUR PRECEDING AND CURRENT ROW"
+        "PARTITION BY service ORDER BY hour_start "
+        f"RANGE BETWEEN INTERVAL '{BASELINE_HOURS}' HOUR PRECEDING AND CURRENT ROW"
     )
     return hours.withColumn("earlier", F.expr(f"sum(errors) OVER ({with_day_before}) - errors")).selectExpr(
         *hours.columns,
@@ -155,7 +156,7 @@ def errors_by_release(silver: DataFrame) -> DataFrame:
         ["service"],
         [floor_time("event_time", 10 * MINUTE)],
         ["event_time", "row_count"],
-        running=(F.max, F.expr("if(tag IS NULL, NULL, struct(event_time, tag))")),
+        running=("max", "if(tag IS NULL, NULL, struct(event_time, tag))"),
     )
     releases = timeline.where("tag IS NULL").groupBy("service", F.expr("running.tag AS release_tag"))
     totals = releases.agg(F.expr("sum(row_count) AS row_count"), F.expr("sum(errors) AS errors"))
@@ -163,7 +164,7 @@ def errors_by_release(silver: DataFrame) -> DataFrame:
 
 
 def service_blast_radius(silver: DataFrame) -> DataFrame:
-    """Every `affected_service` that calls a `failed_service`, by the `peer=` in its messages, directly or through others.
+    """Every `affected_service` that calls a `failed_service`, directly or through others, as told by `peer=`.
 
     `hops` is the length of the shortest such route, and `direct_calls` the number of rows that show that very call.
     """

@@ -32,7 +32,7 @@ def ingest_ledger(bronze: DataFrame) -> DataFrame:
         ["source"],
         [floor_time("ingested_at", 10 * MINUTE)],
         ["ingested_at"],
-        previous_at=(F.max, F.col("ingested_at")),
+        previous_at=("max", "ingested_at"),
     )
     return placed.withColumn("gap_seconds", seconds_between("previous_at", "ingested_at")).drop("previous_at")
 
@@ -44,7 +44,7 @@ def reingested_batches(bronze: DataFrame) -> DataFrame:
     hashes are combined into a 192-bit fingerprint by an ordinary aggregation.
     """
     digests = bronze.select(*BATCH, "id", digest("raw_text").alias("digest"))
-    placed = with_preceding(digests, BATCH, [id_block("id")], ["id"], place=(F.sum, F.lit(1)))
+    placed = with_preceding(digests, BATCH, [id_block("id")], ["id"], place=("sum", "1L"))
     words = [f"bit_xor(xxhash64({word}, coalesce(place, 0), digest))" for word in range(_FINGERPRINT_WORDS)]
     batches = materialize(
         placed.groupBy(*BATCH).agg(
@@ -62,10 +62,10 @@ def reingested_batches(bronze: DataFrame) -> DataFrame:
 
 
 def envelope_key_profile(lines: DataFrame) -> DataFrame:
-    """Per top-level key and value type of the JSON objects among file lines: how many lines and files have it, since when."""
-    objects = with_members(clean_lines(lines), "members", F.col("line"))
+    """Per top-level key and value type in the JSON `lines` of files: how many lines and files have it, since when."""
+    objects = with_members(clean_lines(lines), "members", "line")
     members = objects.select("file_id", "landed_at", F.inline_outer("members")).where("key IS NOT NULL")
-    return members.groupBy(F.expr("key AS json_key"), type_of(F.col("value")).alias("value_type")).agg(
+    return members.groupBy(F.expr("key AS json_key"), F.expr(f"{type_of('value')} AS value_type")).agg(
         F.expr("count(*) AS line_count"),
         F.expr("count(DISTINCT file_id) AS file_count"),
         F.expr("min(landed_at) AS first_landed_at"),

@@ -32,7 +32,9 @@ def service_level_counts(silver: DataFrame) -> DataFrame:
 def extract_attributes(silver: DataFrame) -> DataFrame:
     """One row per `name=value` piece of a message: `id`, `service`, `name` and `value`."""
     pieces = silver.select("id", "service", F.explode(F.regexp_extract_all("message", F.lit(ATTRIBUTE_PATTERN), 0)))
-    return pieces.selectExpr("id", "service", "substring_index(col, '=', 1) AS name", "substr(col, length(name) + 2) AS value")
+    return pieces.selectExpr(
+        "id", "service", "substring_index(col, '=', 1) AS name", "substr(col, length(name) + 2) AS value"
+    )
 
 
 def profile_attributes(attributes: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ def frequent_messages(silver: DataFrame, share: float = FLOOD_SHARE) -> DataFram
     just the messages in those, so the estimates are in fact exact.
     """
     buckets = round(_BUCKETS_PER_FLOOD / share)
-    messages = silver.where("message IS NOT NULL").selectExpr("message", f"pmod(xxhash64(message), {buckets}) AS bucket")
+    bucket = f"pmod(xxhash64(message), {buckets}) AS bucket"
+    messages = silver.where("message IS NOT NULL").selectExpr("message", bucket)
     sketch = materialize(messages.groupBy("bucket").count(), total="coalesce(sum(count), 0)")
     total = sketch.metrics["total"]
     is_frequent = F.col("count") > share * total

@@ -18,13 +18,7 @@ CONTEXT_ROWS = 3
 
 def collapse_repeats(bronze: DataFrame) -> DataFrame:
     """One row for each stretch in which a source logged the same text several times in a row, with its `repeats`."""
-    runs = fold_runs(
-        bronze,
-        ["source"],
-        lambda window: F.lag("raw_text").over(window) == F.col("raw_text"),
-        min_records=2,
-        raw_text=F.min,
-    )
+    runs = fold_runs(bronze, ["source"], ends_with="raw_text", begins_with="raw_text", min_records=2, raw_text="min")
     return runs.selectExpr("first_id", "last_id", "source", "raw_text", "records AS repeats")
 
 
@@ -40,13 +34,13 @@ def stitch_stack_traces(bronze: DataFrame, continuation: str = CONTINUATION_PATT
         BATCH,
         [id_block("id")],
         ["id"],
-        last_start=(F.max, F.expr("if(continues, NULL, id)")),
-        batch_start=(F.min, F.col("id")),
+        last_start=("max", "if(continues, NULL, id)"),
+        batch_start=("min", "id"),
     )
     later_lines = placed.where("continues AND batch_start IS NOT NULL")
     pairs = later_lines.selectExpr("coalesce(last_start, batch_start) AS record_id", "id")
     members = materialize(pairs.selectExpr("record_id", "explode(array(record_id, id)) AS id").distinct())
-    pieces = bronze.join(members.join_side, "id").selectExpr("record_id", "source", "id", "1L AS pieces", "raw_text AS full_text")
+    pieces = bronze.join(members.join_side, "id").selectExpr("*", "1L AS pieces", "raw_text AS full_text")
     # Joining block by block first leaves little to sort for the task that writes out a very long record.
     blocks = _join_lines(pieces.withColumn("block", id_block("id")), "block")
     return _join_lines(blocks).select("id", "source", "pieces", "full_text")

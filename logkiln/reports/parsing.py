@@ -30,7 +30,10 @@ def parse_coverage(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
     before = F.expr("lag(struct(parsed, fallbacks)) OVER (PARTITION BY source ORDER BY ingest_date)")
     # Cross-multiplied in decimals, because a rise of exactly a quarter can round either way as a double.
-    rise = "CAST(4 * fallbacks - parsed AS DECIMAL(19)) * before.parsed > CAST(4 * before.fallbacks AS DECIMAL(19)) * parsed"
+    rise = (
+        "CAST(4 * fallbacks - parsed AS DECIMAL(19)) * before.parsed"
+        " > CAST(4 * before.fallbacks AS DECIMAL(19)) * parsed"
+    )
     return days.withColumn("before", before).selectExpr(
         *days.columns,
         "fallbacks / parsed AS fallback_rate",
@@ -76,7 +79,9 @@ def field_accuracy(readings: DataFrame, *keys: str) -> DataFrame:
     """Per `keys` and `field`: the rows whose `label` gives that field, those read exactly so, and their ratio."""
     verdicts = [f"if(label.{name} IS NULL, NULL, {name} <=> label.{name}) AS {name}" for name in FIELDS]
     marks = readings.selectExpr(*keys, *verdicts).unpivot(list(keys), list(FIELDS), "field", "is_right")
-    totals = marks.groupBy(*keys, "field").agg(F.expr("count(is_right) AS labelled"), F.expr("count_if(is_right) AS correct"))
+    totals = marks.groupBy(*keys, "field").agg(
+        F.expr("count(is_right) AS labelled"), F.expr("count_if(is_right) AS correct")
+    )
     return totals.where("labelled > 0").withColumn("accuracy", F.expr("correct / labelled"))
 
 
@@ -95,4 +100,5 @@ def sample_for_labelling(
     eligible = IdSet(silver.where(IS_FALLBACK), without=labels.selectExpr("log_id AS id"))
     lots = eligible.keep(bronze.select("source", "id")).withColumn("lot", F.xxhash64(F.lit(seed), "id"))
     drawn = materialize(top_per_group(lots, "source", "id", "lot, id", per_source, "1").drop("source", "lot"))
-    return bronze.join(drawn.join_side, "id").selectExpr("source", "place AS pick", "id", "total AS eligible", "raw_text")
+    records = bronze.join(drawn.join_side, "id")
+    return records.selectExpr("source", "place AS pick", "id", "total AS eligible", "raw_text")

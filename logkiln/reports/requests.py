@@ -71,7 +71,7 @@ def request_sketches(silver: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
 
 
 def estimate_requests(sketches: DataFrame) -> DataFrame:
-    """From `request_sketches` alone, the distinct `requests` per service and day, and, without a date, over all days."""
+    """From `request_sketches` alone, the distinct `requests` per service and day; without a date, over all days."""
     return sketches.groupingSets([["service", "parse_date"], ["service"]], "service", "parse_date").agg(
         F.expr("sum(row_count) AS row_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS requests")
     )

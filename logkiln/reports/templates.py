@@ -68,7 +68,9 @@ def template_families(silver: DataFrame, min_words: int = FAMILY_MIN_WORDS) -> D
     roots = connected_components(_one_word_apart(templates, min_words))
     members = templates.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     families = members.groupBy("root").agg(
-        F.expr("min(template) AS family"), F.expr("count(*) AS family_templates"), F.expr("sum(row_count) AS family_rows")
+        F.expr("min(template) AS family"),
+        F.expr("count(*) AS family_templates"),
+        F.expr("sum(row_count) AS family_rows"),
     )
     named = join_lookup(members, materialize(families), ["root"], ["node"])
     return named.select("template", "family", "family_templates", "family_rows")

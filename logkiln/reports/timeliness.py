@@ -26,7 +26,10 @@ def typed_event_time(silver: DataFrame) -> DataFrame:
 
 def source_freshness(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per source, exact percentiles of the seconds from event to Bronze (`ingest_p*`) and on to Silver (`parse_p*`)."""
-    delays = {"ingest": micros_between("event_time", "ingested_at"), "parse": micros_between("ingested_at", "parsed_at")}
+    delays = {
+        "ingest": micros_between("event_time", "ingested_at"),
+        "parse": micros_between("ingested_at", "parsed_at"),
+    }
     measured = materialize(_arrivals(bronze, silver).withColumns(delays).select("source", "id", *delays)).frame
     stacked = measured.unpivot(["source", "id"], list(delays), "stage", "value")
     picks = [
@@ -34,7 +37,8 @@ def source_freshness(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         for stage in delays
         for percent in PERCENTS
     ]
-    return exact_percentiles(stacked, ["source", "stage"], PERCENTS, _DELAY_BLOCK_BITS).groupBy("source", "records").agg(*picks)
+    percentiles = exact_percentiles(stacked, ["source", "stage"], PERCENTS, _DELAY_BLOCK_BITS)
+    return percentiles.groupBy("source", "records").agg(*picks)
 
 
 def late_records(bronze: DataFrame, silver: DataFrame, late_seconds: float = LATE_SECONDS) -> DataFrame:
@@ -44,7 +48,7 @@ def late_records(bronze: DataFrame, silver: DataFrame, late_seconds: float = LAT
     """
     arrivals = _arrivals(bronze, silver).where("event_time <= ingested_at").drop("parsed_at")
     blocks = [floor_time("ingested_at", 10 * MINUTE), F.struct("ingested_at", id_block("id"))]
-    placed = with_preceding(arrivals, ["source"], blocks, ["id"], newest=(F.max, F.col("event_time")))
+    placed = with_preceding(arrivals, ["source"], blocks, ["id"], newest=("max", "event_time"))
     behind = placed.withColumn("behind_seconds", seconds_between("event_time", "newest"))
     return behind.where(F.col("behind_seconds") > late_seconds).select("id", "source", "event_time", "behind_seconds")
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     DataType,
@@ -57,20 +56,17 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     job that meets it.
     """
     given = {field.name: field.dataType for field in rows.schema}
-    return rows.select(*[_conformed(field, given.get(field.name)).alias(field.name) for field in schema])
-
-
-def _conformed(field: StructField, given: DataType | None) -> Column:
-    if given is None:
-        if not field.nullable:
-            raise SchemaError(f"required column {field.name} is missing")
-        return F.lit(None).cast(field.dataType)
-    column = F.col(field.name)
-    if given != field.dataType:
-        if not (isinstance(given, NullType) or (isinstance(given, IntegralType) and field.dataType == LongType())):
-            raise SchemaError(f"column {field.name} is {given.simpleString()}, not {field.dataType.simpleString()}")
-        column = column.cast(field.dataType)
-    return column if field.nullable else F.coalesce(column, F.raise_error(f"null in required column {field.name}"))
+    return rows.selectExpr(*[f"{_conformed(field, given.get(field.name))} AS `{field.name}`" for field in schema])
+
+
+def _conformed(field: StructField, given: DataType | None) -> str:
+    if given is None and not field.nullable:
+        raise SchemaError(f"required column {field.name} is missing")
+    widens = isinstance(given, IntegralType) and field.dataType == LongType()
+    if given not in (None, NullType(), field.dataType) and not widens:
+        raise SchemaError(f"column {field.name} is {given.simpleString()}, not {field.dataType.simpleString()}")
+    value = f"CAST({'NULL' if given is None else f'`{field.name}`'} AS {field.dataType.simpleString()})"
+    return value if field.nullable else f"coalesce({value}, raise_error('null in required column {field.name}'))"
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

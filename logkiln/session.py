@@ -12,6 +12,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state belongs on disk, where it can outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Each can be overridden in the session as `spark.logkiln.<name>`. They change plans, never results.
@@ -28,6 +33,15 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("logkiln").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A sibling of `spark` that differs from it in `settings`, which leaves the caller's own session untouched."""
+    sibling = spark.newSession()
+    set_at_runtime = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for name, value in {**set_at_runtime, **settings}.items():
+        sibling.conf.set(name, str(value))
+    return sibling
+
+
 def setting(spark: SparkSession, name: str) -> int:
     """The value of one of the `TUNING` settings in this session."""
     return int(spark.conf.get(f"spark.logkiln.{name}", str(TUNING[name])))

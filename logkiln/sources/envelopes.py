@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.strict_json import as_filled_text, member, with_object
-from logkiln.functions.text import strip
+from logkiln.functions.text import stripped
 from logkiln.operators.evaluation import evaluate_once
 
 # The keys under which an envelope may carry its record, by priority.
@@ -15,7 +15,7 @@ ENVELOPE_KEYS = ("raw", "raw_text", "message")
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Trim column `line`, and drop the rows in which nothing is left."""
-    return evaluate_once(lines, "line", strip("line")).where("line != ''")
+    return evaluate_once(lines, "line", F.expr(stripped("line"))).where("line != ''")
 
 
 def unwrap(lines: DataFrame) -> DataFrame:
@@ -25,14 +25,12 @@ def unwrap(lines: DataFrame) -> DataFrame:
     line is its own record: `no_key` for an object without one, `broken` for what only starts like an object, and
     `plain` for the rest.
     """
-    carried = {f"_{key}": as_filled_text(member("_envelope", key)) for key in ENVELOPE_KEYS}
-    opened = with_object(lines, "_envelope", F.col("line"), ENVELOPE_KEYS).withColumns(carried)
-    key_used = [F.when(F.isnotnull(f"_{key}"), key) for key in ENVELOPE_KEYS]
-    no_key_used = F.expr(
-        "CASE WHEN _envelope IS NOT NULL THEN 'no_key' WHEN startswith(line, '{') THEN 'broken' ELSE 'plain' END"
-    )
-    return opened.select(
+    carried = [f"{as_filled_text(member('_envelope', key))} AS _{key}" for key in ENVELOPE_KEYS]
+    key_used = " ".join(f"WHEN _{key} IS NOT NULL THEN '{key}'" for key in ENVELOPE_KEYS)
+    no_key_used = "WHEN _envelope IS NOT NULL THEN 'no_key' WHEN startswith(line, '{') THEN 'broken' ELSE 'plain'"
+    opened = with_object(lines, "_envelope", "line", ENVELOPE_KEYS).selectExpr("*", *carried)
+    return opened.selectExpr(
         *lines.columns,
-        F.coalesce(*key_used, no_key_used).alias("taken_from"),
-        F.coalesce(*carried, "line").alias("raw_text"),
+        f"CASE {key_used} {no_key_used} END AS taken_from",
+        f"coalesce({', '.join(f'_{key}' for key in ENVELOPE_KEYS)}, line) AS raw_text",
     )

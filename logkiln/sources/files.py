@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logkiln.functions.text import or_default
 from logkiln.operators.evaluation import materialize
 from logkiln.schemas import small_frame
 from logkiln.store.folders import Folder
 
 _URI = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_CHECKSUM_HEADER = b"crc\0"
 _ROWS_PER_BATCH = 10_000
 _stores: dict[str, tuple[FileSystem, str]] = {}
 
@@ -61,7 +61,7 @@ def for_each_file(files: DataFrame, visit: Callable[[dict], Iterable[dict]], sch
 
 def source_label(label: Column | str, path: Column | str) -> Column:
     """`label`, or the file's own name where the label is null or empty."""
-    return or_default(label, F.substring_index(path, "/", -1))
+    return F.coalesce(F.nullif(label, F.lit("")), F.substring_index(path, "/", -1))
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str], source: str | None = None) -> DataFrame:
@@ -81,7 +81,16 @@ def list_files(spark: SparkSession, paths: str | Sequence[str], source: str | No
 def _children(uri: str, recursive: bool = False) -> Iterator[tuple[str, FileInfo]]:
     store, path = resolve(uri)
     for info in store.get_file_info(FileSelector(path, recursive=recursive)):
-        yield uri + info.path.removeprefix(path), info
+        if not _is_checksum(store, info):
+            yield uri + info.path.removeprefix(path), info
+
+
+def _is_checksum(store: FileSystem, info: FileInfo) -> bool:
+    """Whether this is, by name and by content, a checksum that Hadoop keeps beside a local file that it wrote."""
+    if not (info.is_file and fnmatchcase(info.base_name, ".*.crc")):
+        return False
+    with store.open_input_file(info.path) as file:
+        return file.read(len(_CHECKSUM_HEADER)) == _CHECKSUM_HEADER
 
 
 def _matches(uri: str) -> Iterator[tuple[str, FileInfo]]:

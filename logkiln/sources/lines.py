@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from logkiln.functions.text import WHITESPACE
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.numbering import with_ordinal
-from logkiln.operators.running import id_block, with_preceding
+from logkiln.operators.running import ID_BLOCK_BITS, id_block, with_preceding
 from logkiln.sources.files import for_each_file, resolve
 
 CHUNK_BYTES = 32 * 2**20
@@ -80,7 +80,8 @@ class LineScan:
         tasks = max(math.ceil(cost / _MAX_TASK_BYTES), min(self._parallelism, math.ceil(cost / _MIN_TASK_BYTES)))
         # Each task gets an equal share of the bytes as one stretch of chunks, so its records are consecutive.
         task = F.expr(f"int(cost_before div {math.ceil(cost / tasks)})")
-        chunks = self._placed().where("valid AND lines > 0").repartitionById(tasks, task).sortWithinPartitions("ordinal")
+        readable = self._placed().where("valid AND lines > 0")
+        chunks = readable.repartitionById(tasks, task).sortWithinPartitions("ordinal")
         schema = chunks.select(*columns).schema.add("line_no", "long").add("record_no", "long").add("line", "string")
         needed = chunks.select(*dict.fromkeys([*columns, *_CHUNK_COLUMNS]))
         return needed.mapInArrow(partial(_emit_lines, list(columns)), schema)
@@ -103,9 +104,9 @@ class LineScan:
         )
 
     def _placed(self) -> DataFrame:
-        totals = {"records_before": (F.sum, F.col("records")), "cost_before": (F.sum, F.col("cost"))}
-        placed = with_preceding(self._chunks.frame, [], [id_block("ordinal")], ["ordinal"], **totals)
-        return placed.fillna(0, list(totals))
+        totals = {"records_before": ("sum", "records"), "cost_before": ("sum", "cost")}
+        blocks = [id_block("ordinal")] if self._chunks.rows > 2**ID_BLOCK_BITS else []
+        return with_preceding(self._chunks.frame, [], blocks, ["ordinal"], **totals).fillna(0, list(totals))
 
 
 def _count_chunk(chunk: dict) -> Iterator[dict]:

@@ -143,12 +143,14 @@ class Table:
         `verify` is given the written copy before it is published, and raises to keep the present one.
         """
         present = self._state()
-        state = _State(present.schema, present.version + 1, marks=present.marks)
+        state = _State(present.schema, present.version + 1, marks=dict(present.marks))
         marks = {"id": self.highest_id()} if present.adopted and "id" in rows.columns else {}
         with self.folder.staging() as staging:
             count = self._write(rows, staging, state, marks, folders or {})
             if verify:
                 verify(self._scan(state, [(staging / state.load_name).uri]))
+            if self._state() != present:
+                raise FileExistsError(f"{self.folder.uri} was written by another job meanwhile")
             return Load(count, self._scan(state, [self._publish(staging, state).uri]))
 
     def add_columns(self, columns: StructType) -> None:

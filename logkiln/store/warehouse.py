@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from logkiln.functions.text import quoted
 from logkiln.schemas import BRONZE, SILVER
 from logkiln.store.folders import Folder
 from logkiln.store.table import Table
@@ -55,7 +56,7 @@ class Warehouse:
         return first_rows(layers[layer].read(), limit)
 
     def describe(self) -> DataFrame:
-        """One row per stored column of the two layers: its place, type, whether it is required, its rows and its nulls."""
+        """One row per stored column of the layers: its place, type, whether it is required, and its rows and nulls."""
         return _describe(BRONZE_TABLE, self.bronze).union(_describe(SILVER_TABLE, self.silver))
 
     def register(self, database: str | None = None) -> Warehouse:
@@ -65,7 +66,7 @@ class Warehouse:
         up to date.
         """
         database = database or self.namespace
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{database}` LOCATION {_quoted(self.folder.uri)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{database}` LOCATION {quoted(self.folder.uri)}")
         for name, table in ((BRONZE_TABLE, self.bronze), (SILVER_TABLE, self.silver)):
             _point_catalog_at(table, f"`{database}`.{name}")
             table.after_change = partial(_point_catalog_at, table, f"`{database}`.{name}")
@@ -99,18 +100,14 @@ def _point_catalog_at(table: Table, name: str) -> None:
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup 'true') "
-            f"LOCATION {_quoted(location)} TBLPROPERTIES ('logkiln.home' = {_quoted(home)})"
+            f"LOCATION {quoted(location)} TBLPROPERTIES ('logkiln.home' = {quoted(home)})"
         )
         return
     if spark.sql(f"SHOW TBLPROPERTIES {name} ('logkiln.home')").first()["value"] != home:
         raise ValueError(f"the catalog's table {name} is not the one at {home}")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
     registered = spark.table(name).columns
     added = StructType([column for column in schema if column.name not in registered])
     if added.names:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
     spark.catalog.refreshTable(name)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from logkiln.parsers import Parser, RegexLayout
 from logkiln.plans.file_ledger import FileLedger
 from logkiln.plans.promote import promote_records
-from logkiln.sources.files import source_label
+from logkiln.session import session_with
 from logkiln.store.warehouse import Warehouse
 from logkiln.streaming.sink import start_query
 
 FILES_PER_INCREMENT = 100_000
 
+_TASK_LIMITS = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.maxPartitionNum")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,10 @@ class FolderWatcher:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start watching, or resume. Only names and sizes pass through the stream; the ledger reads the files."""
-        reader = self._warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        # By default Spark looks up the files of an increment with one task each.
+        tasks = self._warehouse.spark.sparkContext.defaultParallelism
+        spark = session_with(self._warehouse.spark, dict.fromkeys(_TASK_LIMITS, tasks))
+        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         arrivals = reader.load(self._folder, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_INCREMENT)
         files = arrivals.selectExpr("0L AS rank", "path", "length AS size")
         return start_query(files, (self._warehouse.folder / "checkpoints/watcher").uri, self._load, every)
@@ -47,13 +51,14 @@ class FolderWatcher:
         if isinstance(self._labels, DataFrame):
             labelled = files.join(self._labels, "path", "left")
         else:
-            labelled = files.withColumn("label", F.lit(self._labels or ""))
-        outcome = self._ledger.ingest(labelled.withColumn("source", source_label("label", "path")))
+            labelled = files.withColumn("label", F.lit(self._labels or None))
+        source = F.expr("coalesce(label, substring_index(path, '/', -1))")
+        outcome = self._ledger.ingest(labelled.withColumn("source", source))
         log.info("increment %d added %d records and quarantined %d files", number, outcome.added, outcome.rejected)
 
 
 class Promoter:
-    """Parses a stream of Bronze `records` into Silver. Ids that Silver has are passed over, so a replay adds nothing."""
+    """Parses a stream of Bronze `records` into Silver. Ids that Silver has are skipped, so a replay adds nothing."""
 
     def __init__(self, warehouse: Warehouse, records: DataFrame, parser: Parser | None = None) -> None:
         self._warehouse = warehouse.init()
@@ -68,5 +73,6 @@ class Promoter:
         silver = self._warehouse.silver
         lowest, highest = increment.agg(F.min("id"), F.max("id")).first()
         # The id range lets the scan skip all but the latest files of Silver.
-        outcome = promote_records(increment, silver.read().where(F.col("id").between(lowest, highest)), silver, self._parser)
+        done = silver.read().where(F.col("id").between(lowest, highest))
+        outcome = promote_records(increment, done, silver, self._parser)
         log.info("increment %d added %d rows", number, outcome.added)

@@ -6,6 +6,7 @@ so no row is ever too late. State is one small row per key, spread by key, after
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +25,11 @@ from logkiln.streaming.sink import start_query
 ALERT_MIN_ERRORS = 3
 ALERT_ERROR_SHARE = 0.25
 
+log = logging.getLogger(__name__)
+
 
 class LiveTable:
-    """The streaming `aggregate`, stored at `path` with one row per `keys`. Rows for which `withdrawn` holds are deleted."""
+    """The streaming `aggregate`, stored at `path` with one row per `keys`, less those for which `withdrawn` holds."""
 
     def __init__(self, aggregate: DataFrame, keys: Sequence[str], path: str, withdrawn: Column | None = None) -> None:
         self._folder = Folder(aggregate.sparkSession, path)
@@ -35,9 +38,12 @@ class LiveTable:
         self._withdrawn = withdrawn
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Upsert the keys that new rows change. They come with their full totals, so writing them twice does no harm."""
+        """Upsert the keys that new rows change. They come with their full totals, so a second write does no harm."""
         checkpoint = (self._folder / "checkpoint").uri
-        return start_query(self._aggregate, checkpoint, lambda rows, _: self._table.upsert(rows, self._withdrawn), every)
+        return start_query(self._aggregate, checkpoint, self._upsert, every)
+
+    def _upsert(self, changes: DataFrame, number: int) -> None:
+        log.info("increment %d changed %d rows", number, self._table.upsert(changes, self._withdrawn))
 
     def read(self) -> DataFrame:
         """The table as of the last finished increment."""
@@ -77,7 +83,8 @@ def job_durations(silver: DataFrame, path: str) -> LiveTable:
         F.expr("max(if(state = 'failed', event_time, NULL)) AS failed_at"),
     )
     outcome = "CASE WHEN ended_at IS NULL THEN 'running' WHEN failed_at = ended_at THEN 'failed' ELSE 'finished' END"
-    judged = jobs.withColumns({"outcome": F.expr(outcome), "duration_seconds": seconds_between("started_at", "ended_at")})
+    duration = seconds_between("started_at", "ended_at")
+    judged = jobs.withColumns({"outcome": F.expr(outcome), "duration_seconds": duration})
     return LiveTable(judged.drop("failed_at"), ["job_id"], path)
 
 

@@ -36,18 +36,19 @@ class FirstDeliveries:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Append the kept rows of each increment."""
-        content = digest(F.expr("concat_ws(':', octet_length(source), source, raw_text)"))
-        rows = self._feed.withColumns({"content": content, "instant": as_instant("ingested_at")}).withColumn(
-            "period", F.expr(f"floor(unix_seconds(instant) / {self._memory_seconds})")
-        )
         # Verdicts travel in the same increments as the rows that they are about, and are told apart by having no id.
-        both = rows.drop("instant").unionByName(self._verdicts(rows), allowMissingColumns=True)
+        both = self._feed.unionByName(self._verdicts(self._keyed(self._feed)), allowMissingColumns=True)
         return start_query(both, (self._folder / "checkpoint").uri, self._append_kept, every)
 
     def read(self) -> DataFrame:
         """The rows kept so far."""
         return self._table.read()
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        content = digest(F.expr("concat_ws(':', octet_length(source), source, raw_text)"))
+        stamped = rows.withColumns({"content": content, "instant": as_instant("ingested_at")})
+        return stamped.selectExpr("*", f"floor(unix_seconds(instant) / {self._memory_seconds}) AS period")
+
     def _verdicts(self, rows: DataFrame) -> DataFrame:
         """For each `content` and `period` that has a redelivery, the one time `kept_at` which it is none, if any."""
         memory = self._memory_seconds
@@ -73,6 +74,6 @@ class FirstDeliveries:
         if self._table.mark("increment") == number:
             return
         verdicts = measure(both.where("id IS NULL").select("content", "period", "kept_at", "judged"))
-        rows = both.where("id IS NOT NULL").drop("kept_at", "judged")
+        rows = self._keyed(both.where("id IS NOT NULL").select(*BRONZE.names))
         judged = join_lookup(rows, verdicts, ["content", "period"], ["id"], "left")
         self._table.append(judged.where("judged IS NULL OR ingested_at = kept_at"), {"increment": number})
