@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from logkiln.plans.file_ledger import FileLedger
 from logkiln.plans.ingest import ingest_files
 from logkiln.plans.promote import promote
 from logkiln.reports.backlog import audit_findings, audit_totals
+from logkiln.reports.catalog import LAYER_REPORTS, run_report
 from logkiln.reports.search import search
 from logkiln.session import get_session
 from logkiln.sources.files import list_files
@@ -34,7 +36,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("logkiln").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
-    return options.action(Warehouse(spark, options.warehouse), options) or 0
+    try:
+        return options.action(Warehouse(spark, options.warehouse), options) or 0
+    except (FileNotFoundError, ValueError) as error:
+        print(f"logkiln: {error}", file=sys.stderr)
+        return 2
 
 
 def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -110,12 +116,16 @@ def _archive(warehouse: Warehouse, options: argparse.Namespace) -> None:
     retention.Archive(warehouse, options.keep_days).move_old_rows()
 
 
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a report on the two layers."""
+    _print(run_report(options.name, warehouse), options)
+
+
 def _job(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of Parquet datasets."""
     job = all_jobs()[options.name]
     stores = "output" in inspect.signature(job).parameters
-    result = job(warehouse.spark, options.data_dir, **({"output": options.output} if stores else {}))
-    _print(save(result, options.result) if options.result else result, options)
+    _print(job(warehouse.spark, options.data_dir, **({"output": options.output} if stores else {})), options)
 
 
 def _chosen_parser(spark: SparkSession, options: argparse.Namespace) -> Parser:
@@ -126,6 +136,8 @@ def _chosen_parser(spark: SparkSession, options: argparse.Namespace) -> Parser:
 
 
 def _print(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.result:
+        rows = save(rows, options.result)
     rows.show(options.limit, truncate=_CELL_WIDTH)
 
 
@@ -134,9 +146,9 @@ def _command_line() -> argparse.ArgumentParser:
     top.add_argument("--warehouse", default="warehouse", help="the folder that holds the layers (default: warehouse)")
     commands = top.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable, *shared: argparse.ArgumentParser, **layout: object) -> argparse.ArgumentParser:
+    def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = action.__name__.lstrip("_"), action.__doc__
-        added = commands.add_parser(name, help=summary, description=summary, parents=shared, **layout)
+        added = commands.add_parser(name, help=summary, description=summary, parents=shared)
         added.set_defaults(action=action)
         return added
 
@@ -146,6 +158,7 @@ def _command_line() -> argparse.ArgumentParser:
     parsing.add_argument("--model", help="the language model to ask")
     parsing.add_argument("--learned", metavar="PATH", help="where the parser named learned was saved")
     printing.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help="the number of rows to print")
+    printing.add_argument("--result", metavar="PATH", help="a new folder to write all rows to, as Parquet")
     pacing.add_argument("--every", help="keep running at this pace, such as '1 minute' (default: stop when done)")
 
     command(_init).add_argument("--register", action="store_true", help="also enter them in Spark's catalog")
@@ -164,11 +177,15 @@ def _command_line() -> argparse.ArgumentParser:
     command(_rebuild, parsing)
     command(_compact)
     command(_archive).add_argument("--keep-days", type=int, default=retention.KEEP_DAYS)
-
-    listing = "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in all_jobs().items())
-    job = command(_job, printing, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
-    job.add_argument("name", choices=all_jobs(), metavar="name")
+    _offer_by_name(command(_report, printing), LAYER_REPORTS)
+    job = command(_job, printing)
+    _offer_by_name(job, all_jobs())
     job.add_argument("data_dir")
-    job.add_argument("--output", help="where a job that stores tables or models keeps them")
-    job.add_argument("--result", help="a new folder to write the returned rows to")
+    job.add_argument("--output", metavar="PATH", help="where a job that stores tables or models keeps them")
     return top
+
+
+def _offer_by_name(command: argparse.ArgumentParser, functions: Mapping[str, Callable]) -> None:
+    command.add_argument("name", choices=functions, metavar="name", help="one of those listed below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in functions.items())

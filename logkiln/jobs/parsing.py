@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from logkiln.plans.promote import promote
 from logkiln.schemas import FIELDS
 from logkiln.sources.datasets import read_dataset
 
+log = logging.getLogger(__name__)
+
 
 def promote_regex(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse with the default pattern."""
@@ -51,7 +54,10 @@ def promote_batch_parser(spark: SparkSession, data_dir: str, output: str | None
 
 def promote_regex_then_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse with the default pattern, and spend model calls only on the records that it misses."""
-    return _promote(spark, data_dir, output, Cascade(RegexLayout(), ModelParser(recorded_model(spark, data_dir))))
+    parser = Cascade(RegexLayout(), ModelParser(recorded_model(spark, data_dir)))
+    outcome = promote(seeded_warehouse(spark, data_dir, output), parser)
+    log.info("rows added per parser: %s", outcome.per_parser())
+    return outcome.rows.select("id", *FIELDS, "parsed_by")
 
 
 def promote_multi_format(

@@ -41,8 +41,7 @@ class LayoutClusters:
     """The layouts among `records`, numbered from 1 by the frequency of their leaders. Constructing it finds them."""
 
     def __init__(self, records: DataFrame, max_layouts: int = MAX_LAYOUTS) -> None:
-        self._records = records
-        self._shaped = materialize(records.select("id", shape_of("raw_text").alias("shape")))
+        self._shaped = materialize(records.select("id", "raw_text", shape_of("raw_text").alias("shape")))
         counted = self._shaped.frame.groupBy("shape").agg(
             F.expr("count(*) AS records"), F.expr("min(id) AS example_id")
         )
@@ -63,7 +62,7 @@ class LayoutClusters:
     def examples(self, per_layout: int = EXAMPLES) -> DataFrame:
         """For each layout, its `records` and their `share`, and one `example` of each of its most frequent shapes."""
         typical = top_per_group(self._shapes.frame, "layout", "shape", "records DESC, shape", per_layout, "records")
-        texts = self._records.selectExpr("id AS example_id", "raw_text AS example")
+        texts = self._shaped.frame.selectExpr("id AS example_id", "raw_text AS example")
         return texts.join(materialize(typical).join_side, "example_id").selectExpr(
             "layout",
             "total AS records",

@@ -89,6 +89,8 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         doubles = routes.metrics["longest"] <= _CANDIDATES_PER_ROUTE * routes.metrics["origins"]
         onward = (routes if doubles else direct).narrowed(lambda rows: rows.withColumnRenamed("origin", "via"))
         longest = routes.frame.where(f"hops = {length}").selectExpr("origin", "target AS via")
+        # A few routes into a hub can fan out into very many, so even a small table is spread over all cores.
+        longest = longest.repartition(edges.sparkSession.sparkContext.defaultParallelism, "origin", "via")
         extended = join_lookup(longest, onward, ["via"], ["origin"]).selectExpr("origin", "target", f"hops + {length}")
         candidates = routes.frame.union(extended.where("origin != target"))
         length += length if doubles else 1

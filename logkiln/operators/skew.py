@@ -1,4 +1,4 @@
-"""Joins and ordered groups that a hot key cannot pile up in one task."""
+"""Joins, ordered groups and partitioned writes that a hot key cannot pile up in one task."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from logkiln.operators.evaluation import Materialized, materialize
 from logkiln.operators.numbering import with_ordinal
+from logkiln.operators.running import id_block
 from logkiln.session import setting
 
 _PROBED_ROWS_PER_HOT_KEY = 100
+_SALTS_PER_FOLDER = 16
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,3 +64,13 @@ def split_hot_groups(
     stretch = F.expr(f"ordinal div {setting(rows.sparkSession, 'hotKeyRows')}")
     stretches = materialize(ranked.withColumn("stretch", stretch).drop("ordinal"))
     return rows.join(keys.join_side, key, "left_anti"), stretches.frame
+
+
+def gather_for_folders(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange `rows` so that writing them in folders by `column` gives few files, even when one folder is huge.
+
+    Blocks of ids salt a large folder over several tasks. Adaptive execution merges what is still small, and splits
+    what is still large.
+    """
+    salted = rows.withColumn("_salt", F.pmod(id_block("id"), F.lit(_SALTS_PER_FOLDER)))
+    return salted.hint("rebalance", column, "_salt").drop("_salt")

@@ -17,10 +17,12 @@ from logkiln.schemas import FIELDS
 # The default layout, `[timestamp] LEVEL (service): message`.
 LOG_PATTERN = r"\[([^\]]+)\]\s+([A-Z]+)\s+\(([^)]+)\):\s*([^\n]+)"
 
-# All opening brackets before the same closing one succeed or fail together, so only the first is tried. The match
-# is the same, but a long run of brackets takes linear instead of quadratic time.
-_FIRST_BRACKET = r"(?<![^\]])[^\[\]]*+"
-_LOG_SEARCH = _FIRST_BRACKET + "(" + LOG_PATTERN.replace(r"\s", WHITESPACE_CLASS) + ")"
+# A plain search tries every opening bracket, which takes quadratic time on some records. This one finds the same match
+# in linear time. Opening brackets before the same `]` succeed or fail together, so only the first is tried. When an
+# attempt fails at the service's `)`, so would all others that end their timestamp before it, and they are skipped.
+_TO_BRACKET = r"[^\[\]]*+"
+_PAST_FAILED_ATTEMPT = rf"(?>{_TO_BRACKET}\[[^\]]++\]\s++[A-Z]++\s++\([^)]*\]|[^\]]*+\])"
+_LOG_SEARCH = rf"\A{_PAST_FAILED_ATTEMPT}*?{_TO_BRACKET}({LOG_PATTERN})".replace(r"\s", WHITESPACE_CLASS)
 
 
 def unmatched_rows(records: DataFrame) -> DataFrame:

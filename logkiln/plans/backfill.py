@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,14 +35,6 @@ class CaughtUp:
     refused: DataFrame
 
 
-@dataclass(frozen=True)
-class _Run:
-    run_id: int
-    run_at: datetime
-    parser_name: str | None
-    model: str | None
-
-
 def resolve_runs(schedule: DataFrame) -> DataFrame:
     """The runs with the `parser` that each one's name stands for, if any, and the `model` that it would ask."""
     asks_model = F.col("parser_name").isin(*MODEL_ALIASES)
@@ -63,20 +54,22 @@ def catch_up(
     pending rows, rather than one pass each.
     """
     resolved = resolve_runs(schedule)
-    refused = resolved.where("parser IS NULL")
-    if refused_count := refused.count():
-        log.warning("refused %d runs that name an unknown parser", refused_count)
-
-    ordered = resolved.where("parser IS NOT NULL").drop("parser").orderBy("run_at", "run_id")
-    runs = (_Run(*row) for row in ordered.toLocalIterator())
-
+    runs = _accepted_in_order(resolved)
     silver = warehouse.init().silver
     silver.add_columns(StructType().add("run_id", "long"))
     added, rows = 0, silver.empty_load().frame
     while some_runs := list(islice(runs, runs_per_pass)):
         outcome = promote(warehouse, _FirstWillingRun(some_runs, client))
         added, rows = added + outcome.added, rows.union(outcome.rows)
-    return CaughtUp(added, rows, refused)
+    return CaughtUp(added, rows, resolved.where("parser IS NULL"))
+
+
+def _accepted_in_order(resolved: DataFrame) -> Iterator[Row]:
+    for run in resolved.orderBy("run_at", "run_id").toLocalIterator():
+        if run.parser is None:
+            log.warning("refused run %d, which names the unknown parser %r", run.run_id, run.parser_name)
+        else:
+            yield run
 
 
 class _FirstWillingRun(Parser):
@@ -88,7 +81,7 @@ class _FirstWillingRun(Parser):
 
     name = "scheduled runs"
 
-    def __init__(self, runs: Sequence[_Run], client: ModelClient | None) -> None:
+    def __init__(self, runs: Sequence[Row], client: ModelClient | None) -> None:
         self._runs = runs
         self._parsers = {run.model: select_parser(run.parser_name, run.model, client) for run in runs}
 

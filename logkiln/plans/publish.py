@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from logkiln.functions.times import moment
 from logkiln.operators.silver import timed_rows, with_event_time
+from logkiln.operators.skew import gather_for_folders
 from logkiln.schemas import SILVER
 from logkiln.store.folders import Folder
 from logkiln.store.keyed import KeyedTable
@@ -49,8 +50,7 @@ class SilverByDay:
         published = self.read().where(f"parsed_at >= {moment(first)} AND parsed_at <= {moment(last)}")
         missing = with_event_time(silver_rows.join(published, ["id", "parsed_at"], "left_anti"))
         dated = missing.withColumn("event_date", F.to_date("event_time")).select(*self._schema.names)
-        # Rebalancing gathers each day in few files, and still splits a day that is too large for one task.
-        dated.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(self._path)
+        gather_for_folders(dated, "event_date").write.mode("append").partitionBy("event_date").parquet(self._path)
 
 
 class DailySummary:

@@ -18,7 +18,7 @@ CHECKS = ("id_gaps", "pending", "orphans", "repeated_ids", "parsed_before_ingest
 def pending_backlog(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Per source, its size and what the next parse run has to do: rows, holes among them, bytes and longest wait."""
     waiting = _pending_rows(bronze, silver).selectExpr(
-        "source", "is_hole", "octet_length(raw_text) AS bytes", "ingested_at"
+        "source", "id < coalesce(highest_parsed, 0) AS is_hole", "octet_length(raw_text) AS bytes", "ingested_at"
     )
     return (
         bronze.select("source", "id")
@@ -37,14 +37,15 @@ def pending_backlog(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 def pending_id_ranges(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The maximal runs of consecutive pending ids, with their size, earliest load time and whether they are a hole."""
-    waiting = _pending_rows(bronze, silver).withColumnRenamed("ingested_at", "oldest_at")
+    waiting = _pending_rows(bronze, silver).selectExpr(
+        "id", "ingested_at AS oldest_at", "(id < highest_parsed) IS TRUE AS is_hole"
+    )
     return fold_runs(waiting, [], ends_with="last_id", begins_with="first_id - 1", oldest_at="min", is_hole="bool_and")
 
 
 def _pending_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The Bronze rows that Silver lacks. One `is_hole` if Silver has a higher id, so that some run passed it over."""
-    highest_parsed = silver.agg(F.expr("coalesce(max(id), 0)")).scalar()
-    return IdDifference(bronze, silver).missing().withColumn("is_hole", F.col("id") < highest_parsed)
+    """The Bronze rows that Silver lacks, with its `highest_parsed` id. Those below are holes, which a run missed."""
+    return IdDifference(bronze, silver).missing().withColumn("highest_parsed", silver.agg(F.max("id")).scalar())
 
 
 def backlog_history(bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.text import TOKEN_PATTERN, has_token, tokens
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.id_sets import IdSet
+from logkiln.operators.skew import gather_for_folders
 
 
 class TokenIndex:
@@ -33,8 +34,7 @@ class TokenIndex:
         # Only the few ids that have several rows can repeat a pair, so the rest need no shuffle to become distinct.
         repeated = IdSet(silver.groupBy("id").count().where("count > 1"))
         distinct = pairs(repeated.drop(silver)).union(pairs(repeated.keep(silver)).distinct())
-        # Rebalancing splits a folder that is too large for one task, such as that of a word in every message.
-        placed = distinct.withColumn("initial", F.substring("token", 1, 1)).hint("rebalance", "initial")
+        placed = gather_for_folders(distinct.withColumn("initial", F.substring("token", 1, 1)), "initial")
         placed.sortWithinPartitions("initial", "token", "id").write.partitionBy("initial").parquet(self._path)
         return self
 

@@ -26,7 +26,7 @@ from logkiln.operators.numbering import with_ordinal
 from logkiln.operators.running import ID_BLOCK_BITS, id_block, with_preceding
 from logkiln.sources.files import for_each_file, resolve
 
-CHUNK_BYTES = 32 * 2**20
+CHUNK_BYTES = 8 * 2**20
 
 _OPEN_COST_BYTES = 64 * 2**10
 _MIN_TASK_BYTES = 2**20

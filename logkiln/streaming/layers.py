@@ -15,8 +15,8 @@ from logkiln.session import session_with
 from logkiln.store.warehouse import Warehouse
 from logkiln.streaming.sink import start_query
 
-FILES_PER_INCREMENT = 100_000
-
+# Left to itself, Spark would silently pass over a file that was written more than a week before it landed.
+_WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFilesPerTrigger": 100_000, "maxFileAge": "36500d"}
 _TASK_LIMITS = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.maxPartitionNum")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -43,7 +43,7 @@ class FolderWatcher:
         tasks = self._warehouse.spark.sparkContext.defaultParallelism
         spark = session_with(self._warehouse.spark, dict.fromkeys(_TASK_LIMITS, tasks))
         reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        arrivals = reader.load(self._folder, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_INCREMENT)
+        arrivals = reader.load(self._folder, **_WATCH_OPTIONS)
         files = arrivals.selectExpr("0L AS rank", "path", "length AS size")
         return start_query(files, (self._warehouse.folder / "checkpoints/watcher").uri, self._load, every)
 

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             # A zone whose clocks change during the sample data shows any time that passes through it.

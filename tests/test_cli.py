@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from logkiln.cli import main
+from logkiln.jobs.sql import reference_sql
+from logkiln.jobs.workspace import seeded_warehouse
+from tests.helpers import assert_same_rows, duckdb_over
 
 
 @pytest.fixture
@@ -35,6 +38,12 @@ def test_the_commands_share_one_warehouse(run, tmp_path, warehouse):
     assert "orphans: 0" in run("audit", tmp_path / "after")
 
 
+def test_mistakes_end_with_status_2_and_write_nothing(run, tmp_path):
+    run("show", "silver", status=2)
+    run("run", "--parser", "regexp", status=2)
+    assert not (tmp_path / "warehouse").exists()
+
+
 def test_watching_and_following(run, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "app.log").write_text("[t] ERROR (db): disk full\n")
@@ -43,6 +52,14 @@ def test_watching_and_following(run, tmp_path):
     assert "fleet" in run("search", "disk")
 
 
+@pytest.mark.parametrize("name", ["pending_backlog", "ingest_ledger", "error_bursts"])
+def test_reports_read_the_warehouse(spark, run, awkward_data, tmp_path, name):
+    seeded_warehouse(spark, awkward_data, str(tmp_path / "warehouse"))
+    run("report", name, "--result", tmp_path / "result")
+    expected = duckdb_over(awkward_data).sql(reference_sql(name)).fetchall()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")).collect(), expected)
+
+
 def test_ready_made_jobs(spark, run, awkward_data, tmp_path):
     assert "regex_drift" in run("job", "audit_layers", awkward_data, "--output", tmp_path / "findings")
     run("job", "show_bronze", awkward_data, "--result", tmp_path / "result")

@@ -7,6 +7,7 @@ import json
 import pytest
 from hypothesis import HealthCheck, given, strategies
 from hypothesis import settings as hypothesis_settings
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from logkiln import Warehouse, ingest_batches, ingest_paths, ingest_records, promote
@@ -17,7 +18,7 @@ from logkiln.plans.backfill import catch_up
 from logkiln.plans.ingest import REJECTED_RECORDS_TABLE
 from logkiln.schemas import BRONZE, FIELDS, SchemaError, small_frame
 from logkiln.sources.datasets import DATASETS
-from tests.helpers import at, bronze_frame, bronze_row, by_id, files_under, rows_of, silver_frame, silver_row
+from tests.helpers import at, bronze_frame, bronze_row, by_id, files_under, rows_of, settings, silver_frame, silver_row
 
 RECORDS = {
     "[2024-03-01 08:00:05] WARN (edge-cache): took 900ms": ("2024-03-01 08:00:05", "WARN", "edge-cache", "took 900ms"),
@@ -98,6 +99,20 @@ def test_a_failed_run_leaves_silver_unchanged(warehouse):
     assert promote(warehouse).added == 50
 
 
+def test_tasks_that_die_midway_are_redone_without_doubling_rows_or_counts(spark, warehouse):
+    def dies_on_first_attempt(record):
+        if TaskContext.get().attemptNumber() == 0 and record.endswith("90"):
+            raise OSError("made-up loss of an executor")
+        return None if int(record) % 2 else dict.fromkeys(FIELDS, str(TaskContext.get().attemptNumber()))
+
+    ingest_records(warehouse, spark.range(400, numPartitions=4).selectExpr("string(id) AS raw_text"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        outcome = promote(warehouse, RecordParser("flaky", dies_on_first_attempt))
+    assert (outcome.added, outcome.unmatched) == (400, 200)
+    expected = [(id, "1" if id % 2 else "UNKNOWN") for id in range(1, 401)]
+    assert rows_of(warehouse.silver.read(), "id", "level") == expected
+
+
 @pytest.mark.parametrize("runs_per_pass", [1, 10])
 def test_catching_up_equals_running_the_schedule_in_turn(spark, warehouse, runs_per_pass):
     warehouse.bronze.append(bronze_frame(spark, [bronze_row(id, ingested=id // 2) for id in range(8)]))

@@ -54,7 +54,7 @@ def test_default_pattern(spark):
 
 def test_default_pattern_agrees_with_a_plain_search(spark):
     dice = Random(3)
-    noise = ["[", "]", "(", ")", ":", " ", "\n", "\r", " ", "A", "a", "😀", "[t] A (s):"]
+    noise = ["[", "]", "(", ")", ":", " ", "\n", "\r", " ", "A", "a", "😀", "[t] A (s):", "[t] A (", "] A ("]
     records = []
     for _ in range(20_000):
         pieces = list("[t] AB (s): m")
@@ -75,10 +75,10 @@ def test_default_pattern_agrees_with_a_plain_search(spark):
 def test_long_records_are_read_whole_and_quickly(spark):
     long = 1_000_000
     records = ["[" * long, "[" * long + "t] INFO (a): m", "[t] INFO (a): " + "m" * long]
-    records.append(json.dumps({"msg": '"' * long}))
+    records += [json.dumps({"msg": '"' * long}), "[t] A (" * long + ") [t] INFO (a): m", "]" * long]
     started = time.monotonic()
     parsed = FirstMatch([RegexLayout(), JsonLayout()]).parse(texts(spark, records))
-    assert by_id(parsed.selectExpr("id", "length(message) AS size"), "size") == [long, 1, long, long]
+    assert by_id(parsed.selectExpr("id", "length(message) AS size"), "size") == [long, 1, long, long, 1, long]
     assert time.monotonic() - started < 60
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -47,6 +49,8 @@ def test_watched_files_are_loaded_once(warehouse, tmp_path):
     for arrivals in ({"a b%.log": b'1\n\n{"raw":"2"}', "damaged": b"made up \xff"}, {"later": b"3", "_upload": b"4"}):
         for name, content in arrivals.items():
             (folder / name).write_bytes(content)
+            if name == "later":
+                os.utime(folder / name, (DAY, DAY))
         crash_and_restart(FolderWatcher(warehouse, str(folder)))
     stored = rows_of(warehouse.bronze.read(), "id", "raw_text", "source", "line_no")
     assert stored == [(1, "1", "a b%.log", 1), (2, "2", "a b%.log", 3), (3, "3", "later", 1)]
