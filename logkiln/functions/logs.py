@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from logkiln.schemas import UNKNOWN_LEVEL, UNKNOWN_SERVICE
 
 # SQL conditions on a Silver row. A fallback is what a parser stores for a record that it cannot read.
@@ -20,11 +17,6 @@ DURATION_PATTERN = " in ([0-9]{1,9})ms"
 JOB_PATTERN = "job=([0-9]+) state=(started|finished|failed)"
 
 
-def request_marker() -> Column:
-    """The request id that the row's message gives, or the empty string."""
-    return F.regexp_extract("message", REQUEST_PATTERN, 1)
-
-
 def names_request(marker: str) -> str:
     """The SQL condition that column `marker` is a real request id, rather than empty or the all-zero placeholder."""
     return f"trim(LEADING '0' FROM {marker}) != ''"

@@ -1,6 +1,6 @@
 """Finding the log statements behind messages from word frequencies alone, with no rule for what a variable looks like.
 
-Messages are grouped by their number of words and their first word. Within a group, a place at which a few common words
+Messages are grouped by their number of words and how they open. Within a group, a place at which a few common words
 cover nearly all messages is part of the statement, and any other place is a variable. So `Served parcel 7 to user=ann`
 becomes `Served <*> <*> to user=<*>`, although neither `parcel` nor `ann` holds a digit.
 """
@@ -17,7 +17,9 @@ from logkiln.operators.skew import join_lookup
 # A word ends after a run of these, which it keeps.
 SEPARATORS = ' =/"'
 
-# A first word that opens fewer messages of its length may be a variable itself, and does not get a group of its own.
+# A message opens with its first run of letters and digits. An opening that too few messages of one length share may be
+# a variable itself, and does not get a group of its own.
+OPENING_PATTERN = r"(?U)\A\P{Alnum}*+\p{Alnum}*+"
 MIN_GROUP_ROWS = 4
 
 # A word is common at its place if it has this share of the group, and the place is fixed if such words cover enough.
@@ -29,7 +31,8 @@ def mine_statements(silver: DataFrame) -> DataFrame:
     """All rows of `silver`, with the `template` of their statement, its hash `template_id`, and their `variables`."""
     pattern = f"[^{SEPARATORS}]++[{SEPARATORS}]*+|[{SEPARATORS}]++"
     split = evaluate_once(silver, "_words", F.regexp_extract_all(F.expr("coalesce(message, '')"), F.lit(pattern), 0))
-    opened = split.withColumn("_opening", F.expr("xxhash64(size(_words), get(_words, 0))"))
+    opening = F.regexp_extract("message", OPENING_PATTERN, 0)
+    opened = split.withColumn("_opening", F.xxhash64(F.size("_words"), opening))
     usual = opened.groupBy("_opening").count().where(f"count >= {MIN_GROUP_ROWS}")
     openings = usual.selectExpr("_opening", "true AS _known")
     grouped = join_lookup(opened, materialize(openings), ["_opening"], ["id", "parsed_at"], "left").withColumn(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.logs import IS_ERROR, names_request, request_marker
+from logkiln.functions.logs import IS_ERROR, REQUEST_PATTERN, names_request
 from logkiln.functions.times import event_time
 from logkiln.operators.evaluation import evaluate_once
-from logkiln.operators.skew import hot_keys, split_hot_groups
+from logkiln.operators.skew import split_hot_groups
 
 # The order of the rows of one request.
 REQUEST_ORDER = ("event_time", "id", "parsed_at")
@@ -37,12 +37,11 @@ def error_rows(rows: DataFrame) -> DataFrame:
 
 def request_rows(rows: DataFrame) -> DataFrame:
     """The rows whose message names a request, with its `request_id`."""
-    return evaluate_once(rows, "request_id", request_marker()).where(names_request("request_id"))
+    marked = evaluate_once(rows, "request_id", F.regexp_extract("message", REQUEST_PATTERN, 1))
+    return marked.where(names_request("request_id"))
 
 
 def request_steps(silver: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame | None]:
     """The timed rows of requests, with `request_id`, `REQUEST_ORDER` and `columns`, parted by `split_hot_groups`."""
     steps = timed_rows(request_rows(silver)).select("request_id", *REQUEST_ORDER, *columns)
-    # Probing before any filter means that the pattern runs on the probed messages only.
-    hot = hot_keys(silver.withColumn("request_id", request_marker()), ["request_id"])
-    return split_hot_groups(steps, hot.where(names_request("request_id")), "request_id", REQUEST_ORDER)
+    return split_hot_groups(steps, "request_id", REQUEST_ORDER, ["id", "parsed_at"])

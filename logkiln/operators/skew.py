@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,16 +17,17 @@ _PROBED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_FOLDER = 16
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have more rows than one task should get, with the number of `pieces` to cut each into.
+def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The keys that have more rows than one task should get, with the number of `_pieces` to cut each into.
 
-    Key sizes are estimated from a random probe. The estimate only steers where rows are sent, so no result depends
-    on it.
+    Key sizes are estimated from a probe, drawn by a hash of the `spread_by` columns, which must vary within a key.
+    The estimate only steers where rows are sent, so no result depends on it.
     """
     hot_rows = setting(rows.sparkSession, "hotKeyRows")
-    probed_rows = min(hot_rows, _PROBED_ROWS_PER_HOT_KEY)
-    probe = rows.select(*keys).sample(probed_rows / hot_rows, seed=0)
-    return probe.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {probed_rows})) AS pieces")).where("pieces > 1")
+    one_in = math.ceil(hot_rows / _PROBED_ROWS_PER_HOT_KEY)
+    probe = rows.where(f"pmod(hash({', '.join(spread_by)}), {one_in}) = 0")
+    pieces = F.expr(f"int(ceil(count(*) * {one_in} / {hot_rows})) AS _pieces")
+    return probe.groupBy(*keys).agg(pieces).where("_pieces > 1")
 
 
 def join_lookup(
@@ -37,27 +39,27 @@ def join_lookup(
     by a hash of the `spread_by` columns, which must vary within a key, and their lookup rows by copying.
     """
     keys = list(keys)
-    hot = None if lookup.is_small else materialize(hot_keys(rows, keys).withColumnRenamed("pieces", "_salts"))
+    hot = None if lookup.is_small else materialize(hot_keys(rows, keys, spread_by))
     if hot is None or not hot.rows:
         return rows.join(lookup.join_side, keys, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot.join_side, keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+        return side.join(hot.join_side, keys, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")
 
-    spread = salted(rows, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1)))")
-    copied = salted(lookup.frame, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    spread = salted(rows, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(_pieces, 1)))")
+    copied = salted(lookup.frame, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def split_hot_groups(
-    rows: DataFrame, hot: DataFrame, key: str, order: Sequence[str]
+    rows: DataFrame, key: str, order: Sequence[str], spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Part `rows` into those of ordinary keys and those of the `hot` keys, which are None if there is no such key.
+    """Part `rows` into those of ordinary keys and those of the `hot_keys`, which are None if there is no such key.
 
     The hot rows get a `stretch` number, which rises with `order` and cuts each key into pieces of bounded size,
     however its rows bunch up in the leading `order` columns.
     """
-    keys = materialize(hot.select(key))
+    keys = materialize(hot_keys(rows, [key], spread_by).select(key))
     if not keys.rows:
         return rows, None
     ranked = with_ordinal(rows.join(keys.join_side, key, "left_semi"), [key, *order])

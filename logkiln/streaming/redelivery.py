@@ -50,7 +50,7 @@ class FirstDeliveries:
         return stamped.selectExpr("*", f"floor(unix_seconds(instant) / {self._memory_seconds}) AS period")
 
     def _verdicts(self, rows: DataFrame) -> DataFrame:
-        """For each `content` and `period` that has a redelivery, the one time `kept_at` which it is none, if any."""
+        """For each `content` and `period` that has a redelivery, the time of the one delivery that is kept, if any."""
         memory = self._memory_seconds
         two_periods = F.window("instant", f"{2 * memory} seconds", f"{memory} seconds")
         windowed = rows.withWatermark("instant", "0 seconds").select(two_periods, "content", "period", "ingested_at")
@@ -70,10 +70,10 @@ class FirstDeliveries:
 
     def _append_kept(self, increment: DataFrame, number: int) -> None:
         # A replayed increment must be computed too, since that is what rebuilds the aggregation's state.
-        both = materialize(increment).frame
-        if self._table.mark("increment") == number:
+        both = materialize(increment)
+        if not both.rows or self._table.mark("increment") == number:
             return
-        verdicts = measure(both.where("id IS NULL").select("content", "period", "kept_at", "judged"))
-        rows = self._keyed(both.where("id IS NOT NULL").select(*BRONZE.names))
+        verdicts = measure(both.frame.where("id IS NULL").select("content", "period", "kept_at", "judged"))
+        rows = self._keyed(both.frame.where("id IS NOT NULL").select(*BRONZE.names))
         judged = join_lookup(rows, verdicts, ["content", "period"], ["id"], "left")
         self._table.append(judged.where("judged IS NULL OR ingested_at = kept_at"), {"increment": number})

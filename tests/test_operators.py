@@ -131,7 +131,7 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     with settings(spark, plans):
         joined = skew.join_lookup(rows, materialize(rows.select("key").distinct()), ["key"], ["id"])
         per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
-        ordinary, hot = skew.split_hot_groups(rows, skew.hot_keys(rows, ["key"]), "key", ["id"])
+        ordinary, hot = skew.split_hot_groups(rows, "key", order=["id"], spread_by=["id"])
         stretches = [stretch for _, stretch in rows_of(hot, "id", "stretch")]
     assert per_task.total() == 30_000 and max(per_task.values()) < 6000
     assert (ordinary.count(), len(stretches)) == (20_000, 10_000)
