@@ -21,6 +21,11 @@ def service_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.service_level_counts(silver_of(spark, data_dir))
 
 
+def service_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the misspelt service names that split a service's counts, and the name that each stands for."""
+    return messages.service_aliases(silver_of(spark, data_dir))
+
+
 def typed_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each Silver row a UTC event time from its text timestamp, and flag what cannot be read."""
     return timeliness.typed_event_time(silver_of(spark, data_dir)).select("id", "parsed_at", "event_time", "status")

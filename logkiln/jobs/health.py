@@ -42,6 +42,11 @@ def reingested_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.reingested_batches(bronze_of(spark, data_dir))
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the waiting files that were delivered more than once, before they are loaded twice."""
+    return loads.redelivered_files(read_dataset(spark, data_dir, "log_files"))
+
+
 def envelope_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys and value types of the delivered JSON lines, to see what loading throws away."""
     return loads.envelope_key_profile(delivered_lines(read_dataset(spark, data_dir, "log_files")))
@@ -62,11 +67,26 @@ def parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_coverage(bronze_of(spark, data_dir), silver_of(spark, data_dir))
 
 
+def parse_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the history of parse runs from Silver, and show which of them overlapped."""
+    return parsing.parse_run_history(silver_of(spark, data_dir))
+
+
 def unparsed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each source's unreadable records by punctuation shape, to see which parser to write next."""
     return parsing.unparsed_shapes(bronze_of(spark, data_dir))
 
 
+def ungrounded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the Silver values that do not stand in their raw record, to catch a model that makes things up."""
+    return parsing.ungrounded_fields(bronze_of(spark, data_dir), silver_of(spark, data_dir))
+
+
+def model_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per model how many calls gave a usable reply, and what was wrong with the others."""
+    return parsing.model_reply_health(read_dataset(spark, data_dir, "model_replies"))
+
+
 def parser_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each model with the default pattern on the same records."""
     return parsing.parser_agreement(bronze_of(spark, data_dir), read_dataset(spark, data_dir, "model_replies"))

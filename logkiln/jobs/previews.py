@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from logkiln.jobs.workspace import bronze_of, recorded_model, silver_of
 from logkiln.operators import numbering
 from logkiln.operators.id_sets import IdDifference
+from logkiln.operators.skew import join_salted
 from logkiln.parsers import ModelParser, Parser, RegexLayout, model
 from logkiln.parsers.examples import BARS, PAIRS
-from logkiln.plans.backfill import resolve_runs
+from logkiln.plans.backfill import preview_runs
 from logkiln.schemas import FIELDS
 from logkiln.sources import envelopes
 from logkiln.sources.datasets import read_dataset
@@ -51,8 +52,8 @@ def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_parser(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which parser and model each scheduled run would use; none for a run that would be refused."""
-    return resolve_runs(read_dataset(spark, data_dir, "run_schedule"))
+    """Show which parser and model each scheduled run would use, if any, and how many pending rows are due by then."""
+    return preview_runs(read_dataset(spark, data_dir, "run_schedule"), pending_rows(spark, data_dir))
 
 
 def parse_regex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +89,9 @@ def strip_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each recorded reply into the four fields, and tell whether it was `usable` or gave only defaults."""
-    decoded = model.decode_replies(_distinct_replies(spark, data_dir)).join(bronze_of(spark, data_dir), "id")
-    return model.normalize_fields(decoded).select("call_id", "unfenced", "usable", *FIELDS)
+    decoded = model.decode_replies(_distinct_replies(spark, data_dir))
+    with_records = join_salted(decoded, bronze_of(spark, data_dir), ["id"], ["call_id"])
+    return model.normalize_fields(with_records).select("call_id", "unfenced", "usable", *FIELDS)
 
 
 def _parse_batches(spark: SparkSession, data_dir: str, parser: Parser) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.text import WILDCARD
 from logkiln.operators.evaluation import evaluate_once, materialize
+from logkiln.operators.silver import ROW_KEY
 from logkiln.operators.skew import join_lookup
 
 # A word ends after a run of these, which it keeps.
@@ -35,11 +36,11 @@ def mine_statements(silver: DataFrame) -> DataFrame:
     opened = split.withColumn("_opening", F.xxhash64(F.size("_words"), opening))
     usual = opened.groupBy("_opening").count().where(f"count >= {MIN_GROUP_ROWS}")
     openings = usual.selectExpr("_opening", "true AS _known")
-    grouped = join_lookup(opened, materialize(openings), ["_opening"], ["id", "parsed_at"], "left").withColumn(
+    grouped = join_lookup(opened, materialize(openings), ["_opening"], ROW_KEY, "left").withColumn(
         "_group", F.expr("if(_known, _opening, size(_words))")
     )
 
-    judged = join_lookup(grouped, materialize(_fixed_words(grouped)), ["_group"], ["id", "parsed_at"], "left")
+    judged = join_lookup(grouped, materialize(_fixed_words(grouped)), ["_group"], ROW_KEY, "left")
     bare_word = f"trim(TRAILING '{SEPARATORS}' FROM word)"
     variables = f"transform(_words, (word, place) -> if(array_contains(get(_fixed, place), word), NULL, {bare_word}))"
     masked_word = f"'{WILDCARD}' || substr(word, length(value) + 1)"
@@ -59,7 +60,7 @@ def _fixed_words(grouped: DataFrame) -> DataFrame:
     places = materialize(counts.groupBy("_group", "place").agg(F.expr("sum(count) AS size")))
     is_common = f"count >= {COMMON_SHARE} * size AND count >= least(size, 2)"
     per_place = (
-        join_lookup(counts, places, ["_group", "place"], ["word"])
+        join_lookup(counts, places, ["_group", "place"], ["_group", "place", "word"])
         .groupBy("_group", "place", "size", F.expr(f"if({is_common}, word, NULL) AS word"))
         .agg(F.expr("sum(count) AS count"))
         .groupBy("_group", "place", "size")

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.logs import IS_ERROR, REQUEST_PATTERN, names_request
 from logkiln.functions.times import event_time
-from logkiln.operators.evaluation import evaluate_once
+from logkiln.operators.evaluation import Materialized, evaluate_once, materialize
 from logkiln.operators.skew import split_hot_groups
 
+# The columns that tell Silver rows apart, since overlapping runs can repeat an id.
+ROW_KEY = ("id", "parsed_at")
+
 # The order of the rows of one request.
-REQUEST_ORDER = ("event_time", "id", "parsed_at")
+REQUEST_ORDER = ("event_time", *ROW_KEY)
 
 
 def first_parse(silver: DataFrame, **values: Column) -> DataFrame:
@@ -20,6 +23,12 @@ def first_parse(silver: DataFrame, **values: Column) -> DataFrame:
     return silver.groupBy("id").agg(F.expr("min(parsed_at) AS parsed_at"), *picked)
 
 
+def repeated_ids(silver: DataFrame) -> Materialized:
+    """The ids that were parsed more than once, each with its `first_parsed_at`."""
+    parses = silver.groupBy("id").agg(F.expr("min(parsed_at) AS first_parsed_at"), F.expr("count(*) AS parses"))
+    return materialize(parses.where("parses > 1").drop("parses"))
+
+
 def with_event_time(rows: DataFrame) -> DataFrame:
     """All rows, with the `event_time` that their text timestamp names, or null."""
     return evaluate_once(rows, "event_time", event_time("timestamp"))
@@ -44,4 +53,4 @@ def request_rows(rows: DataFrame) -> DataFrame:
 def request_steps(silver: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame | None]:
     """The timed rows of requests, with `request_id`, `REQUEST_ORDER` and `columns`, parted by `split_hot_groups`."""
     steps = timed_rows(request_rows(silver)).select("request_id", *REQUEST_ORDER, *columns)
-    return split_hot_groups(steps, "request_id", REQUEST_ORDER, ["id", "parsed_at"])
+    return split_hot_groups(steps, "request_id", REQUEST_ORDER, ROW_KEY)

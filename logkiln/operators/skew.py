@@ -33,21 +33,29 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) ->
 def join_lookup(
     rows: DataFrame, lookup: Materialized, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, in which any key may be hot, to a lookup table that has few rows per key.
+    """Like `join_salted`, except that a lookup that was measured as small is broadcast and nothing is shuffled."""
+    if lookup.is_small:
+        return rows.join(lookup.join_side, list(keys), how)
+    return join_salted(rows, lookup.join_side, keys, spread_by, how)
 
-    A lookup measured as small is broadcast. Otherwise both sides are shuffled, and hot keys are salted: their rows
-    by a hash of the `spread_by` columns, which must vary within a key, and their lookup rows by copying.
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which any key may be hot, to a `lookup` of any size that has few rows per key.
+
+    Only the `hot_keys` are salted: their rows by a hash of the `spread_by` columns, and their lookup rows by copying.
     """
     keys = list(keys)
-    hot = None if lookup.is_small else materialize(hot_keys(rows, keys, spread_by))
-    if hot is None or not hot.rows:
-        return rows.join(lookup.join_side, keys, how)
+    hot = materialize(hot_keys(rows, keys, spread_by))
+    if not hot.rows:
+        return rows.join(lookup, keys, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot.join_side, keys, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")
 
     spread = salted(rows, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(_pieces, 1)))")
-    copied = salted(lookup.frame, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    copied = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logkiln.functions.times import moment
-from logkiln.operators.evaluation import evaluate_once
+from logkiln.functions.times import HOUR, floor_time, moment
+from logkiln.operators.evaluation import evaluate_once, materialize
+from logkiln.operators.running import with_preceding
 from logkiln.parsers import ModelClient, Parser, RegexLayout, select_parser
 from logkiln.parsers.clients import DEFAULT_MODEL
 from logkiln.parsers.model import MODEL_PARSER_NAME
@@ -44,6 +45,16 @@ def resolve_runs(schedule: DataFrame) -> DataFrame:
     return schedule.select("run_id", "run_at", "parser_name", parser.alias("parser"), model.alias("model"))
 
 
+def preview_runs(schedule: DataFrame, pending: DataFrame) -> DataFrame:
+    """The resolved runs, each with the number of `pending` rows that had been ingested by its time, as `due_rows`."""
+    runs = resolve_runs(schedule)
+    loads = materialize(pending.groupBy(F.expr("ingested_at AS run_at")).count()).frame
+    # Loads have no run id, and null sorts first: they come before the runs of the same time.
+    timeline = runs.unionByName(loads, allowMissingColumns=True)
+    counted = with_preceding(timeline, [], [floor_time("run_at", HOUR)], ["run_at", "run_id"], due=("sum", "count"))
+    return counted.where("run_id IS NOT NULL").selectExpr(*runs.columns, "coalesce(due, 0) AS due_rows")
+
+
 def catch_up(
     warehouse: Warehouse, schedule: DataFrame, client: ModelClient | None = None, runs_per_pass: int = RUNS_PER_PASS
 ) -> CaughtUp:

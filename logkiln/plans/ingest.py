@@ -23,6 +23,7 @@ from logkiln.store.warehouse import Warehouse
 DEFAULT_SOURCE = "manual"
 REJECTED_RECORDS_TABLE = "rejected_records"
 
+_RECORD_KEY = ("batch_id", "seq")
 _NAMED_IN_WARNING = 10
 
 log = logging.getLogger(__name__)
@@ -82,12 +83,12 @@ def ingest_batches(warehouse: Warehouse, batches: DataFrame) -> Ingested:
     reason = F.expr("'required column raw_text is null at seq ' || min(seq) AS reason")
     broken = materialize(batches.where("raw_text IS NULL").groupBy("batch_id").agg(reason))
     if broken.rows:
-        rejected = join_lookup(batches, broken, ["batch_id"], ["seq"])
+        rejected = join_lookup(batches, broken, ["batch_id"], _RECORD_KEY)
         rejected = rejected.withColumn("rejected_at", F.expr(moment(utc_now())))
         warehouse.side_table(REJECTED_RECORDS_TABLE, rejected).append(rejected)
         log.warning("set %d batches aside in %s", broken.rows, REJECTED_RECORDS_TABLE)
-        batches = join_lookup(batches, broken, ["batch_id"], ["seq"], "left_anti")
-    stored = ingest_records(warehouse, batches, order=["batch_id", "seq"])
+        batches = join_lookup(batches, broken, ["batch_id"], _RECORD_KEY, "left_anti")
+    stored = ingest_records(warehouse, batches, order=_RECORD_KEY)
     return Ingested(stored.added, stored.rows, broken.rows)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.id_sets import IdSet
-from logkiln.operators.silver import first_parse
+from logkiln.operators.silver import ROW_KEY, first_parse, repeated_ids
 from logkiln.operators.skew import join_lookup
 from logkiln.parsers import Parser, RegexLayout
 from logkiln.plans.promote import stamp_lineage
@@ -55,11 +55,10 @@ def repair_repeats(warehouse: Warehouse) -> DataFrame:
     """
     silver = warehouse.silver.read()
     orphans = IdSet(silver, without=warehouse.bronze.read())
-    parses = silver.groupBy("id").agg(F.expr("min(parsed_at) AS _first"), F.expr("count(*) AS _parses"))
-    repeated = materialize(parses.where("_parses > 1").drop("_parses"))
-    judged = join_lookup(orphans.flag(silver, "_orphan"), repeated, ["id"], ["parsed_at"], "left").select(
+    repeated = repeated_ids(silver)
+    judged = join_lookup(orphans.flag(silver, "_orphan"), repeated, ["id"], ROW_KEY, "left").select(
         *silver.columns,
-        F.expr("CASE WHEN _orphan THEN 'orphan' WHEN parsed_at > _first THEN 'repeat' END AS reason"),
+        F.expr("CASE WHEN _orphan THEN 'orphan' WHEN parsed_at > first_parsed_at THEN 'repeat' END AS reason"),
     )
     quarantine = warehouse.side_table(QUARANTINE_TABLE, judged)
     if orphans or repeated.rows:
@@ -91,4 +90,4 @@ def merge_readings(warehouse: Warehouse, parser: Parser) -> DataFrame:
 
 def save_rows(table: Table, silver_rows: DataFrame) -> int:
     """Append to a side table the Silver rows that it does not hold yet, and return their number."""
-    return table.append(silver_rows.join(table.read(), ["id", "parsed_at"], "left_anti")).rows
+    return table.append(silver_rows.join(table.read(), list(ROW_KEY), "left_anti")).rows

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from logkiln.functions.times import HOUR, floor_time
 from logkiln.operators.id_sets import IdDifference, id_gaps
 from logkiln.operators.running import fold_runs
-from logkiln.operators.silver import first_parse
+from logkiln.operators.silver import ROW_KEY, first_parse
+from logkiln.operators.skew import join_salted
 from logkiln.parsers import RegexLayout
 from logkiln.schemas import FIELDS
 
@@ -80,7 +81,7 @@ def audit_findings(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         if(parsed_at < ingested_at, 'parsed_before_ingest', NULL),
         if(stored != fresh, 'regex_drift', NULL)))"""
     single_ids = (
-        stored.join(fresh, "id", "left")
+        join_salted(stored, fresh, ["id"], ROW_KEY, "left")
         .selectExpr(f"explode({faults}) AS check_name", "id")
         .union(silver.groupBy("id").count().where("count > 1").selectExpr("'repeated_ids'", "id"))
         .union(IdDifference(bronze, silver).missing().selectExpr("'pending'", "id"))

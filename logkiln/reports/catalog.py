@@ -21,11 +21,14 @@ LAYER_REPORTS = {
         timeliness.source_freshness,
         timeliness.late_records,
         parsing.parse_coverage,
+        parsing.parse_run_history,
         parsing.unparsed_shapes,
+        parsing.ungrounded_fields,
         neighbours.collapse_repeats,
         neighbours.stitch_stack_traces,
         neighbours.error_context,
         messages.service_level_counts,
+        messages.service_aliases,
         messages.extract_attributes,
         messages.duration_quantiles,
         messages.frequent_messages,

@@ -14,7 +14,7 @@ from logkiln.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from logkiln.operators.evaluation import evaluate_once, materialize
 from logkiln.operators.graphs import shortest_hops
 from logkiln.operators.running import with_preceding
-from logkiln.operators.silver import error_rows, timed_rows
+from logkiln.operators.silver import ROW_KEY, error_rows, timed_rows
 from logkiln.operators.skew import join_lookup
 from logkiln.schemas import UNKNOWN_SERVICE
 
@@ -141,7 +141,7 @@ def errors_by_release(silver: DataFrame) -> DataFrame:
     )
     rows = timed_rows(silver).select(service_hour, "id", "parsed_at", "event_time", "level")
     counted = (
-        join_lookup(rows, materialize(changes), ["hour"], ["id", "parsed_at"], "left")
+        join_lookup(rows, materialize(changes), ["hour"], ROW_KEY, "left")
         .groupBy(
             F.expr("hour.service AS service"),
             F.expr("if(event_time >= first_change, least(event_time, last_change), hour.start) AS event_time"),

@@ -53,14 +53,27 @@ def reingested_batches(bronze: DataFrame) -> DataFrame:
             F.expr(f"concat_ws(':', count(*), {', '.join(words)}) AS fingerprint"),
         )
     ).frame
-    contents = batches.groupBy("fingerprint").agg(
-        F.expr("count(*) AS loads"), F.expr("min(struct(ingested_at, first_id)).first_id AS original_first_id")
-    )
-    originals = materialize(contents.where("loads > 1").drop("loads"))
-    copies = join_lookup(batches, originals, ["fingerprint"], ["first_id"]).where("first_id != original_first_id")
+    copies = _with_original(batches, "fingerprint", "ingested_at", "first_id")
     return copies.select("first_id", *BATCH, "records", "original_first_id")
 
 
+def redelivered_files(deliveries: DataFrame) -> DataFrame:
+    """The deliveries whose bytes equal those of one that landed earlier, which loading would store a second time."""
+    filled = deliveries.selectExpr("*", "bigint(octet_length(content)) AS bytes").where("bytes > 0")
+    files = materialize(filled.select("file_id", "path", "landed_at", "bytes", digest("content").alias("digest"))).frame
+    copies = _with_original(files, "digest", "landed_at", "file_id")
+    return copies.select("file_id", "path", "landed_at", "bytes", "original_file_id")
+
+
+def _with_original(rows: DataFrame, content: str, clock: str, name: str) -> DataFrame:
+    """The rows that are not the earliest with their `content`, each with that one's `name` as `original_<name>`."""
+    contents = rows.groupBy(content).agg(
+        F.expr("count(*) AS copies"), F.expr(f"min(struct({clock}, {name})).{name} AS original_{name}")
+    )
+    originals = materialize(contents.where("copies > 1").drop("copies"))
+    return join_lookup(rows, originals, [content], [name]).where(f"{name} != original_{name}")
+
+
 def envelope_key_profile(lines: DataFrame) -> DataFrame:
     """Per top-level key and value type in the JSON `lines` of files: how many lines and files have it, since when."""
     objects = with_members(clean_lines(lines), "members", "line")

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.logs import DURATION_PATTERN
+from logkiln.functions.text import stripped
 from logkiln.operators.evaluation import evaluate_once, materialize
+from logkiln.operators.skew import join_lookup
 
 # A piece between spaces of the form name=value.
 ATTRIBUTE_PATTERN = "(?<![^ ])[a-z_]++=[^ ]+"
 
+ALIAS_RARITY = 10
 DURATION_PERCENTS = (50, 95, 99)
 QUANTILE_ACCURACY = 10_000
 FLOOD_SHARE = 0.001
@@ -29,6 +32,25 @@ def service_level_counts(silver: DataFrame) -> DataFrame:
     return scoped.select("scope", "service", "level", "row_count", share.alias("share"))
 
 
+def service_aliases(silver: DataFrame, rarity: int = ALIAS_RARITY) -> DataFrame:
+    """The service names that look like a slip for a `likely_service` with at least `rarity` times their rows.
+
+    Two names are alike if, case and outer white space aside, leaving out at most one character of each makes them
+    equal. That covers a wrong, missing, extra or swapped letter. Names meet through those shortened forms, so they
+    are never compared in pairs.
+    """
+    counted = silver.where("service IS NOT NULL").groupBy("service").agg(F.expr("count(*) AS row_count"))
+    shortened = "transform(sequence(0, length(name)), at -> sha2(left(name, at) || substr(name, at + 2), 256))"
+    named = materialize(counted).frame.selectExpr("*", f"lower({stripped('service')}) AS name")
+    forms = named.selectExpr("service", "row_count", f"explode({shortened}) AS form")
+    busiest = forms.groupBy("form").agg(F.expr("min(struct(-row_count AS rank, service)) AS busiest"))
+    alike = join_lookup(forms, materialize(busiest), ["form"], ["service"])
+    likeliest = alike.groupBy("service", "row_count").agg(F.expr("min(busiest) AS busiest"))
+    return likeliest.selectExpr(
+        "service", "row_count", "busiest.service AS likely_service", "-busiest.rank AS likely_row_count"
+    ).where(f"likely_service != service AND likely_row_count >= {rarity:d} * row_count")
+
+
 def extract_attributes(silver: DataFrame) -> DataFrame:
     """One row per `name=value` piece of a message: `id`, `service`, `name` and `value`."""
     pieces = silver.select("id", "service", F.explode(F.regexp_extract_all("message", F.lit(ATTRIBUTE_PATTERN), 0)))

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.logs import IS_FALLBACK
-from logkiln.functions.text import punctuation_shape
+from logkiln.functions.text import punctuation_shape, stripped
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.id_sets import IdSet
 from logkiln.operators.ranking import top_per_group
-from logkiln.operators.silver import first_parse
+from logkiln.operators.silver import ROW_KEY, first_parse, repeated_ids
+from logkiln.operators.skew import join_lookup, join_salted
 from logkiln.parsers import RegexLayout
 from logkiln.parsers.clients import latest_replies
 from logkiln.parsers.layouts import unmatched_rows
 from logkiln.parsers.model import decode_replies, normalize_fields
-from logkiln.schemas import FIELDS
+from logkiln.schemas import FIELDS, UNKNOWN_LEVEL, UNKNOWN_SERVICE
 from logkiln.sources.labels import labelled_records
 
 TOP_SHAPES = 5
@@ -42,6 +43,21 @@ def parse_coverage(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def parse_run_history(silver: DataFrame) -> DataFrame:
+    """One row per parse run and parser: its rows, id range, fallbacks, and the `repeats` of ids parsed before.
+
+    Repeats show which runs overlapped.
+    """
+    marked = join_lookup(silver, repeated_ids(silver), ["id"], ROW_KEY, "left")
+    return marked.groupBy("parsed_at", "parsed_by").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("min(id) AS first_id"),
+        F.expr("max(id) AS last_id"),
+        F.expr(f"count_if({IS_FALLBACK}) AS fallbacks"),
+        F.expr("count_if(parsed_at > first_parsed_at) AS repeats"),
+    )
+
+
 def unparsed_shapes(bronze: DataFrame, top: int = TOP_SHAPES) -> DataFrame:
     """Per source, the most frequent punctuation shapes among the records that the default pattern misses."""
     shapes = unmatched_rows(bronze).groupBy("source", punctuation_shape("raw_text").alias("shape"))
@@ -50,6 +66,42 @@ def unparsed_shapes(bronze: DataFrame, top: int = TOP_SHAPES) -> DataFrame:
     return ranked.selectExpr("source", "place", "shape", "records", "records / total AS share", "example_id")
 
 
+def ungrounded_fields(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The stored values that do not stand in their raw record, which a model has inferred or made up.
+
+    Defaults are no claim about the record, a level may stand there in any case, and the default pattern only copies.
+    """
+    by_others = silver.where(F.col("parsed_by") != RegexLayout.name)
+    claims = join_salted(by_others, bronze.select("id", "raw_text"), ["id"], ROW_KEY)
+    is_grounded = {
+        "timestamp": "contains(raw_text, timestamp)",
+        "level": f"level = '{UNKNOWN_LEVEL}' OR contains(upper(raw_text), upper(level))",
+        "service": f"service = '{UNKNOWN_SERVICE}' OR contains(raw_text, service)",
+        "message": "contains(raw_text, message)",
+    }
+    doubted = claims.withColumns({name: F.expr(f"if({test}, NULL, {name})") for name, test in is_grounded.items()})
+    return doubted.unpivot(["id", "parsed_at", "parsed_by"], list(FIELDS), "field", "value").where("value IS NOT NULL")
+
+
+def model_reply_health(replies: DataFrame) -> DataFrame:
+    """Per model, the number and share of its calls with each `outcome`, to see what a better prompt could save.
+
+    A reply is usable if it is `clean` or only `fenced`. Otherwise it is a `malformed` object, one `wrapped` in prose
+    or an array, or has `no_json`; or the call `failed`.
+    """
+    outcome = f"""CASE
+        WHEN reply IS NULL THEN 'failed'
+        WHEN usable THEN if(unfenced = {stripped("reply")}, 'clean', 'fenced')
+        WHEN startswith(unfenced, '{{') THEN 'malformed'
+        WHEN contains(unfenced, '{{') THEN 'wrapped'
+        ELSE 'no_json' END AS outcome"""
+    calls = decode_replies(replies.select("call_id", "model", "reply").distinct())
+    counted = calls.groupBy("model", F.expr(outcome)).agg(
+        F.expr("count(*) AS calls"), F.expr("min(call_id) AS example_call_id")
+    )
+    return counted.withColumn("share", F.expr("calls / sum(calls) OVER (PARTITION BY model)"))
+
+
 def parser_agreement(bronze: DataFrame, replies: DataFrame) -> DataFrame:
     """Per model, and for records that the pattern `matched` or not: how often the two read each field alike."""
     by_model = _read_replies(bronze, replies).select("model", "raw_text", "usable", F.struct(*FIELDS).alias("answer"))

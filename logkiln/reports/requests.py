@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.logs import IS_ERROR, PARENT_PATTERN, names_request
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.graphs import find_roots
-from logkiln.operators.silver import REQUEST_ORDER, error_rows, request_rows, request_steps
+from logkiln.operators.silver import REQUEST_ORDER, ROW_KEY, error_rows, request_rows, request_steps
 from logkiln.operators.skew import join_lookup
 from logkiln.schemas import UNKNOWN_SERVICE
 
@@ -83,6 +83,6 @@ def sample_requests(silver: DataFrame, one_in: int = KEEP_ONE_IN) -> DataFrame:
     The choice goes by a hash of the request id, so a request fares the same in every run and every service.
     """
     failed = materialize(request_rows(error_rows(silver)).selectExpr("request_id", "1 AS weight").distinct())
-    marked = join_lookup(request_rows(silver), failed, ["request_id"], ["id", "parsed_at"], "left")
+    marked = join_lookup(request_rows(silver), failed, ["request_id"], ROW_KEY, "left")
     kept = marked.where(f"weight IS NOT NULL OR pmod(xxhash64(request_id), {one_in:d}) = 0")
     return kept.select(*silver.columns, "request_id", F.expr(f"coalesce(weight, {one_in:d}) AS weight"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from logkiln.functions.text import TOKEN_PATTERN, has_token, tokens
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.id_sets import IdSet
-from logkiln.operators.skew import gather_for_folders
+from logkiln.operators.silver import ROW_KEY
+from logkiln.operators.skew import gather_for_folders, join_salted
 
 
 class TokenIndex:
@@ -73,9 +74,10 @@ def search(
         hits = hits.where(F.isnull("message") | ~has_token("message", word))
     found = materialize(hits.select("id", "parsed_at", "level", "service", "message"))
     origins = bronze.select("id", "source", "raw_text")
-    if found.is_small:
-        origins = origins.join(found.narrowed(lambda rows: rows.select("id")).join_side, "id", "left_semi")
-    return found.frame.join(origins, "id", "left")
+    if not found.is_small:
+        return join_salted(found.frame, origins, ["id"], ROW_KEY, "left")
+    wanted = found.narrowed(lambda rows: rows.select("id")).join_side
+    return found.frame.join(origins.join(wanted, "id", "left_semi"), "id", "left")
 
 
 def _as_tokens(words: Sequence[str]) -> list[str]:

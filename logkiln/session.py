@@ -22,7 +22,7 @@ DEFAULT_SETTINGS = {
 # Each can be overridden in the session as `spark.logkiln.<name>`. They change plans, never results.
 TUNING = {
     # The largest measured, uncompressed size of a table that is broadcast.
-    "broadcastBytes": 64 * 2**20,
+    "broadcastBytes": 32 * 2**20,
     # The number of rows from which one key is split over several tasks.
     "hotKeyRows": 50_000,
 }

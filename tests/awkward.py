@@ -160,6 +160,8 @@ def _silver(dice: Random, ids: list[int]) -> list[tuple]:
         message = None if dice.random() < 0.03 else dice.choice(MESSAGES) + _markers(dice)
         parser = dice.choice(["regex", "regex", "pairs"])
         rows.append((id, timestamp, dice.choice(LEVELS), dice.choice(SERVICES), message, parser, at(run)))
+    for place, slip in enumerate(["gaet", " Gate", "gat", "gates", "gale", "ga"]):
+        rows.append((ids[place], None, "INFO", slip, "m", "regex", at(99)))
     return rows
 
 
@@ -185,6 +187,7 @@ def _files(dice: Random) -> list[tuple]:
     for _ in range(14):
         text = "".join(dice.choice(lines) + dice.choice(["\n", "\r\n", "\r"]) for _ in range(dice.randint(1, 30)))
         contents.append((text + dice.choice(["", "last"])).encode())
+    contents += [b"", contents[-1], contents[-1]]
     return [
         (
             file_id,

@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
             # A failed task is tried once more, as on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "3g",
-            # Thousands of tiny jobs finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             # A zone whose clocks change during the sample data shows any time that passes through it.
             "spark.sql.session.timeZone": "America/New_York",
