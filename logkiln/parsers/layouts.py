@@ -72,6 +72,7 @@ class RegexLayout(Layout):
             "substr(_found, length(_opening) + 2) AS _rest",
             "substring_index(_rest, ')', 1) AS _labels",
             "substring_index(_labels, '(', 1) AS _level",
+            r"_found RLIKE r'\A[ -~]*\z' AS _is_printable_ascii",
         )
         pieces = (
             "substr(_opening, 2)",
@@ -79,8 +80,10 @@ class RegexLayout(Layout):
             "substr(_labels, length(_level) + 2)",
             "substr(_rest, length(_labels) + 3)",
         )
-        read = cut.withColumn(into, reading("_found != ''", [stripped(piece) for piece in pieces]))
-        return read.drop("_found", "_opening", "_rest", "_labels", "_level")
+        # The space is the only white space in printable ASCII, and trimming just that is much faster.
+        fields = [f"if(_is_printable_ascii, trim({piece}), {stripped(piece)})" for piece in pieces]
+        scaffolding = set(cut.columns) - set(records.columns)
+        return cut.withColumn(into, reading("_found != ''", fields)).drop(*scaffolding)
 
 
 class JsonLayout(Layout):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state belongs on disk, where it can outgrow the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Each can be overridden in the session as `spark.logkiln.<name>`. They change plans, never results.
@@ -42,6 +38,19 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return sibling
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """Apply for a while those of `defaults` that the session has no value of its own for."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, str(defaults[name]))
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def setting(spark: SparkSession, name: str) -> int:
     """The value of one of the `TUNING` settings in this session."""
     return int(spark.conf.get(f"spark.logkiln.{name}", str(TUNING[name])))

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logkiln.session import default_settings
 from logkiln.store.folders import scratch_scope
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A cluster that allocates executors on demand may have hardly any when a query first starts.
+_MIN_CLUSTER_PARTITIONS = 200
+
 
 def start_query(
     stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], object], every: str | None = None
@@ -25,4 +31,15 @@ def start_query(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return paced.foreachBatch(store_increment).start()
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+        return paced.foreachBatch(store_increment).start()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """State goes on disk, where it can outgrow memory. Its partitions are fixed for good, so they follow the cores."""
+    cores, is_local = spark.sparkContext.defaultParallelism, spark.sparkContext.master.startswith("local")
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": cores if is_local else max(cores, _MIN_CLUSTER_PARTITIONS),
+    }

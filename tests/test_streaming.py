@@ -115,4 +115,6 @@ def test_dropped_rows_extend_the_memory_and_old_texts_are_forgotten(spark, wareh
     query = kept.start()
     query.awaitTermination()
     assert rows_of(kept.read(), "id") == [(id,) for id in [*range(-29, 0), 1, 2, 4, 6, 7]]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] <= 4 and "rocksdbPutCount" in state["customMetrics"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
