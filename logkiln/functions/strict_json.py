@@ -24,9 +24,11 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
 _SCALAR = rf'(?s)"({_STRING_BODY})"?|(?<![\w.+-])({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
 _MARKED_SCALAR = rf'("):({_STRING_BODY}")|"([^":]++):"'
-_OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
 _EMPTY_VALUE = r"\A(?:false|\[\]|\{\}|-?0(?:\.0+)?(?:[eE][+-]?\d+)?:)\z"
 
+# The decoder refuses a text by throwing an exception, which is slow, so what is plainly no object never gets there.
+_MAY_BE_OBJECT = r'(?s)\A\s*+\{\s*+(?:".*)?\}\s*+\z'
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -57,7 +59,7 @@ def with_members(rows: DataFrame, name: str, text: str) -> DataFrame:
 def _with_decoded(rows: DataFrame, name: str, text: str, shape: str) -> DataFrame:
     marked = f"regexp_replace({text}, {quoted(_SCALAR)}, '\"$2:$1\"')"
     in_array = f"""'{{"items":[' || {marked} || ',{{"sentinel":""}}]}}'"""
-    wrapped = f"if({text} RLIKE {quoted(_OPENS_OBJECT)}, {in_array}, NULL)"
+    wrapped = f"if({text} RLIKE {quoted(_MAY_BE_OBJECT)}, {in_array}, NULL)"
     decoded = F.from_json(F.expr(wrapped), f"items array<{shape}>, malformed string", _OPTIONS)
     is_one_object = f"{name}.malformed IS NULL AND size({name}.items) = 2 AND get({name}.items, 1).sentinel IS NOT NULL"
     return rows.withColumn(name, decoded).withColumn(name, F.expr(f"if({is_one_object}, get({name}.items, 0), NULL)"))

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from logkiln.operators.evaluation import materialize
 
+RECENT_DAYS = 28
+
 
 def forecast_volume(bronze: DataFrame, day: date | None = None) -> DataFrame:
     """For every source seen before `day`, the `forecast` and `actual` number of records in each of its 24 hours.
 
     Without a `day`, the last complete one is taken, as a backtest. Only earlier days shape the forecast. It is the
-    median of that source and hour of day since the source first appeared, which floods and double loads do not
-    move. That is scaled by how busy all sources together have been on the same weekday.
+    median of that source and hour of day over the recent days on which it existed, which floods and double loads do
+    not move. That is scaled by how busy all sources together have been on the same weekday.
     """
     clocked = bronze.selectExpr("source", "to_date(ingested_at) AS day", "hour(ingested_at) AS hour")
     hourly = clocked.groupBy("source", "day", "hour").count()
@@ -28,7 +30,7 @@ def forecast_volume(bronze: DataFrame, day: date | None = None) -> DataFrame:
     # Hours without a record must count as zero, so each source gets a full calendar.
     calendar = (
         history.groupBy("source")
-        .agg(F.expr(f"sequence(min(day), {target}) AS days"))
+        .agg(F.expr(f"sequence(greatest(min(day), {target} - {RECENT_DAYS}), {target}) AS days"))
         .selectExpr("source", "explode(days) AS day")
         .withColumn("hour", F.expr("explode(sequence(0, 23))"))
     )

@@ -46,7 +46,7 @@ def late_records(bronze: DataFrame, silver: DataFrame, late_seconds: float = LAT
 
     Records dated after their own arrival have a wrong clock. They are left out, or all that follow would look late.
     """
-    arrivals = _arrivals(bronze, silver).where("event_time <= ingested_at").drop("parsed_at")
+    arrivals = materialize(_arrivals(bronze, silver).where("event_time <= ingested_at").drop("parsed_at")).frame
     blocks = [floor_time("ingested_at", 10 * MINUTE), F.struct("ingested_at", id_block("id"))]
     placed = with_preceding(arrivals, ["source"], blocks, ["id"], newest=("max", "event_time"))
     behind = placed.withColumn("behind_seconds", seconds_between("event_time", "newest"))

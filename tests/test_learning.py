@@ -155,6 +155,12 @@ def test_the_forecast_ignores_floods_and_the_day_itself(spark):
     assert rows_of(forecast.where("forecast > 0 OR actual > 0")) == [("app", at(4 * 86_400), 50, 2.0)]
 
 
+def test_a_stray_old_load_does_not_flatten_the_forecast(spark):
+    days = [-5000, *range(30)]
+    forecast = forecast_volume(bronze_frame(spark, [bronze_row(0, ingested=day * 86_400) for day in days]))
+    assert rows_of(forecast.where("forecast > 0")) == [("app", at(28 * 86_400), 1, 1.0)]
+
+
 def test_statements_are_found_without_a_masking_rule(spark):
     names = [first + second for first in "abcdefgh" for second in "uvwxyz"]
     statements = ["Login by user=<*> failed", "Login by user=<*> worked", "Moved /home/<*> away", "<*> left", "Idle"]

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.errors import PythonException
 
+from logkiln.operators.running import ID_BLOCK_BITS
 from logkiln.sources.envelopes import clean_lines, unwrap
 from logkiln.sources.files import list_files
 from logkiln.sources.lines import LineScan
@@ -70,6 +71,20 @@ def test_lines_do_not_depend_on_where_files_are_cut(spark, tmp_path, chunk_bytes
     assert (scan.file_count, scan.rejected_count, scan.record_count) == (12, 1, records)
 
 
+def test_records_are_numbered_across_more_chunks_than_one_block_holds(spark, tmp_path):
+    (tmp_path / "log").write_text("".join(f"{number}\n" for number in range(1, 14_001)))
+    assert (tmp_path / "log").stat().st_size > 2**ID_BLOCK_BITS
+    lines = LineScan(list_files(spark, str(tmp_path)), chunk_bytes=1).lines()
+    assert rows_of(lines) == [(number, number, str(number)) for number in range(1, 14_001)]
+
+
+def test_checksums_are_no_logs_but_a_log_may_be_named_like_one(spark, tmp_path):
+    texts(spark, ["written by Spark"]).select("raw_text").write.text(str(tmp_path / "out"))
+    (tmp_path / "out" / ".odd.crc").write_text("a real log")
+    lines = LineScan(list_files(spark, str(tmp_path))).lines()
+    assert rows_of(lines, "line") == [("a real log",), ("written by Spark",)]
+
+
 def test_a_file_that_changes_between_the_passes_fails_the_job(spark, tmp_path):
     (tmp_path / "log").write_text("one\ntwo\n")
     scan = LineScan(list_files(spark, str(tmp_path)))

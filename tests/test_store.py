@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -103,6 +105,15 @@ def test_registered_layers_follow_appends_new_columns_and_rewrites(spark, wareho
         Warehouse(spark, str(tmp_path / "other")).init().register()
 
 
+def test_other_engines_read_a_layer_in_place(warehouse):
+    for record in ("[t] INFO (a): m", "other"):
+        ingest_records(warehouse, [record])
+        promote(warehouse)
+    (location,) = warehouse.silver.locations
+    elsewhere = duckdb.sql(f"SELECT * FROM '{location.removeprefix('file:')}/**/*.parquet' ORDER BY id")
+    assert elsewhere.fetchall() == rows_of(warehouse.silver.read())
+
+
 def test_keyed_table(spark, tmp_path):
     def changes(*rows):
         return small_frame(spark, rows, "key string, value int")
@@ -124,6 +135,12 @@ def test_working_data_lies_in_the_shared_folder_until_its_scope_ends(spark):
     assert not inside.exists() and outside.frame.count() == 1
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_sibling_session_inherits_settings_and_changes_none(spark):
     with settings(spark, {"spark.logkiln.hotKeyRows": "9"}):
         sibling = session_with(spark, {"spark.sql.shuffle.partitions": 3})
