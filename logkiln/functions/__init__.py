@@ -1 +1 @@
-"""Column expressions for log text, time and JSON. All of them run in the JVM."""
+"""Expressions for log text, time and JSON, as columns or as pieces of SQL. All of them run in the JVM."""

@@ -62,9 +62,11 @@ def ingest_records(
 ) -> Ingested:
     """Append one batch of records to Bronze verbatim, numbered along the `order` columns or as they come.
 
-    `records` is a DataFrame with `raw_text` and optionally `source`, or a few strings. A null record fails the
-    batch, and Bronze stays as it was.
+    `records` is a DataFrame with `raw_text` and optionally `source`, or one or a few strings. A null record fails
+    the batch, and Bronze stays as it was.
     """
+    if isinstance(records, str):
+        records = [records]
     if not isinstance(records, DataFrame):
         records = small_frame(warehouse.spark, [(text,) for text in records], "raw_text string")
     bronze = warehouse.init().bronze

@@ -42,12 +42,15 @@ class SilverByDay:
         """Add the rows that are not published yet to the days they belong to, however late they are.
 
         Files are only ever added, so other days are untouched. A load that is repeated, or that was cut short, adds
-        just what is missing. Only the published rows whose `parsed_at` lies within the load's are compared with it.
+        just what is missing. Only published rows within the load's ranges of `id` and `parsed_at` are compared with
+        it, and files outside the id range are skipped.
         """
-        first, last = silver_rows.agg(F.min("parsed_at"), F.max("parsed_at")).first()
-        if first is None:
+        ranges = silver_rows.selectExpr("min(id)", "max(id)", "min(parsed_at)", "max(parsed_at)")
+        lowest, highest, first, last = ranges.first()
+        if lowest is None:
             return
-        published = self.read().where(f"parsed_at >= {moment(first)} AND parsed_at <= {moment(last)}")
+        in_range = self.read().where(F.col("id").between(lowest, highest))
+        published = in_range.where(f"parsed_at >= {moment(first)} AND parsed_at <= {moment(last)}")
         missing = with_event_time(silver_rows.join(published, ["id", "parsed_at"], "left_anti"))
         dated = missing.withColumn("event_date", F.to_date("event_time")).select(*self._schema.names)
         gather_for_folders(dated, "event_date").write.mode("append").partitionBy("event_date").parquet(self._path)

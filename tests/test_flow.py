@@ -52,6 +52,10 @@ def test_any_batching_stores_records_verbatim_under_consecutive_ids(spark, tmp_p
     assert rows_of(warehouse.bronze.read(), "id", "raw_text") == list(enumerate(records, start=1))
 
 
+def test_one_string_is_one_record(warehouse):
+    assert rows_of(ingest_records(warehouse, "one record").rows, "raw_text") == [("one record",)]
+
+
 def test_files_load_in_the_order_given_and_again_when_asked_again(warehouse, tmp_path):
     wrapped, plain, damaged = (tmp_path / name for name in ("z.jsonl", "a.txt", "b.txt"))
     wrapped.write_text("".join(json.dumps({"raw": record}) + "\n\n" for record in RECORDS))
@@ -82,7 +86,7 @@ def test_broken_batches_are_set_aside_whole(spark, warehouse):
 
 
 def test_holes_are_filled_and_earlier_parses_kept(spark, warehouse):
-    ingest_records(warehouse, "abcdef")
+    ingest_records(warehouse, list("abcdef"))
     warehouse.silver.append(silver_frame(spark, [silver_row(id, parsed_by="old") for id in (1, 2, 5)]))
     assert promote(warehouse, PAIRS, parser_name="llm").added == 3
     assert promote(warehouse, BARS).added == 0

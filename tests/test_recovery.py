@@ -136,7 +136,7 @@ def test_merging_into_the_daily_summary(spark, tmp_path):
 
 
 def test_a_rebuild_that_would_lose_rows_is_refused(spark, warehouse):
-    ingest_records(warehouse, "ab")
+    ingest_records(warehouse, ["a", "b"])
     warehouse.silver.append(silver_frame(spark, [silver_row(1)]))
     answers_one = RecordedReplies(small_frame(spark, [(1, 1, "gemma", "{}")], DATASETS["model_replies"]))
     with pytest.raises(VerificationError):

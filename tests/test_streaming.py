@@ -66,7 +66,7 @@ def test_streamed_deliveries_give_the_records_of_a_batch_load(spark, awkward_dat
 
 
 def test_promotion_follows_bronze(warehouse):
-    for batch in ("ab", "c"):
+    for batch in (["a", "b"], ["c"]):
         ingest_records(warehouse, batch)
         crash_and_restart(Promoter(warehouse, warehouse.bronze.stream()))
     assert rows_of(warehouse.silver.read(), "id", "message") == [(1, "a"), (2, "b"), (3, "c")]
