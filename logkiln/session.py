@@ -31,9 +31,9 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A sibling of `spark` that differs from it in `settings`, which leaves the caller's own session untouched."""
-    sibling = spark.newSession()
-    set_at_runtime = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
-    for name, value in {**set_at_runtime, **settings}.items():
+    # `newSession` would lose what was set at run time, and some of that cannot be set again afterwards.
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         sibling.conf.set(name, str(value))
     return sibling
 

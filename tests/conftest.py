@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
             # A failed task is tried once more, as on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "3g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            # A fixed heap and room for much generated code keep thousands of small jobs from slowing down.
+            "spark.driver.extraJavaOptions": "-Xms3g -XX:+AlwaysPreTouch -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # A zone whose clocks change during the sample data shows any time that passes through it.
             "spark.sql.session.timeZone": "America/New_York",

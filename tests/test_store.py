@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logkiln import Warehouse, ingest_records, promote
+from logkiln import Warehouse, get_session, ingest_records, promote
 from logkiln.operators.evaluation import materialize
 from logkiln.plans.retention import compact_silver
 from logkiln.schemas import BRONZE, SILVER, SchemaError, small_frame
@@ -147,3 +147,12 @@ def test_a_sibling_session_inherits_settings_and_changes_none(spark):
     assert sibling.conf.get("spark.logkiln.hotKeyRows") == "9"
     assert sibling.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_sibling_session_keeps_a_shared_folder_that_was_named_late(spark, tmp_path):
+    usual = shared_folder(spark)
+    try:
+        fetched_again = get_session({"spark.checkpoint.dir": str(tmp_path)})
+        assert shared_folder(session_with(fetched_again, {})) == str(tmp_path)
+    finally:
+        get_session({"spark.checkpoint.dir": usual})
