@@ -12,7 +12,10 @@ from logkiln.llm.bpe import BytePairCodec, encode_and_decode
 from logkiln.llm.corpus import in_fold, read_table
 from logkiln.llm.decontamination import find_contamination
 from logkiln.llm.exact_copies import find_exact_copies
+from logkiln.llm.jaccard_join import jaccard_join
 from logkiln.llm.language import identify_languages, learn_languages
+from logkiln.llm.line_runs import remove_repeated_lines
+from logkiln.llm.secret_scan import SECRET_KINDS, scan_secrets
 from logkiln.llm.toxicity import learn_toxicity, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -30,6 +33,29 @@ WINDOW copies AS (PARTITION BY content)
 """
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its secrets as `kind:start:end`, their counts, and a checksum of those that patterns decide.
+
+    A document's source is its owner, and each document is a repository of its own.
+    """
+    found = scan_secrets(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
+    certain = tuple(kind.name for kind in SECRET_KINDS if not kind.suggestive)
+
+    def counted(condition: str) -> str:
+        return f"bigint(size(filter(secrets, one -> one.{condition})))"
+
+    def listed(secrets: str) -> str:
+        return f"concat_ws(',', transform({secrets}, one -> concat_ws(':', one.kind, one.start, one.end)))"
+
+    return found.selectExpr(
+        "doc_id",
+        *[f"{counted(f'kind = {name!r}')} AS n_{name}" for name in certain],
+        f"sha2({listed(f'filter(secrets, one -> one.kind IN {certain})')}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+        *[f"{counted(f'verdict = {name!r}')} AS n_{name}" for name in ("live", "shared", "example", "placeholder")],
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark passage, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -59,6 +85,21 @@ def text_digests(texts: pa.Array) -> list[str]:
     return [hashlib.sha256(text).hexdigest() for text in texts.cast(pa.binary()).to_pylist()]
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of near copies and its number of links, on five-word shingles from 0.8."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier in the corpus, and how much went."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "text",
+        "bigint(size(removed_runs)) AS n_removed_runs",
+        "aggregate(removed_runs, 0L, (lines, run) -> lines + run.last_line - run.first_line + 1) AS n_removed_lines",
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for each document, by a model that never saw the labels of the `held_out` quarter."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 2, 4)
