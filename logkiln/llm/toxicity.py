@@ -101,8 +101,11 @@ class _Learner:
         self._root_squares = np.zeros(_BIAS + 1, np.float32)
 
     def _weights(self, pull: np.ndarray, root_squares: np.ndarray) -> np.ndarray:
+        """The weights of some coordinates. The last must be the bias, which has no L1 penalty."""
         rule = self._settings
-        return (pull.clip(-rule.l1, rule.l1) - pull) / ((rule.beta + root_squares) / rule.alpha + rule.l2)
+        penalty = pull.clip(-rule.l1, rule.l1)
+        penalty[-1] = 0
+        return (penalty - pull) / ((rule.beta + root_squares) / rule.alpha + rule.l2)
 
     def study(self, examples: list[tuple[np.ndarray, int]]) -> None:
         """Go through the examples once per epoch, in an order that is random but repeatable."""
@@ -122,7 +125,7 @@ class _Learner:
 
     def sparse_weights(self) -> pa.RecordBatch:
         """The coordinates that the L1 penalty leaves a weight, each with what its presence adds to the log-odds."""
-        coordinates = np.flatnonzero((self._pull > self._settings.l1) | (self._pull < -self._settings.l1))
+        coordinates = np.append(np.flatnonzero(np.abs(self._pull[:_BIAS]) > self._settings.l1), _BIAS)
         weights = self._weights(self._pull[coordinates], self._root_squares[coordinates]) * _values(coordinates)
         return pa.record_batch({"coordinate": coordinates, "weight": weights.astype(np.float64)})
 
@@ -169,9 +172,8 @@ def learn_toxicity(
     in_order = examples.frame.coalesce(1).sortWithinPartitions("draw")
     fitted = in_order.mapInArrow(partial(_fit, settings), "coordinate bigint, weight double").toArrow()
     coordinates, weights = fitted["coordinate"].to_numpy(), fitted["weight"].to_numpy()
-    is_bias = coordinates == _BIAS
-    bias = float(weights[is_bias].sum()) + math.log(sample.metrics["odds_factor"])
-    return ToxicityModel(coordinates[~is_bias], weights[~is_bias], bias, letters)
+    bias = float(weights[-1]) + math.log(sample.metrics["odds_factor"])
+    return ToxicityModel(coordinates[:-1], weights[:-1], bias, letters)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
