@@ -26,6 +26,9 @@ _MAX_DEPTH = 12
 _PROBED_MEMBERS = 32
 _PAIRS_AT_ONCE = 2**21
 
+# A bucket is not split once its average pair has this share of the agreement that makes a candidate.
+_DENSE_SHARE = 0.9
+
 
 @dataclass(frozen=True)
 class PathPlan:
@@ -81,10 +84,8 @@ def candidate_edges(sets: DataFrame, plan: PathPlan, bucket_limit: int) -> DataF
             break
         in_small.append(members.join(large.join_side, "path", "left_anti"))
         crowded = materialize(members.join(large.join_side, "path")).frame
-        buckets = materialize(
-            _probed(crowded).withColumn("splits", (F.col("agreement") < 0.9 * plan.min_agreement) & (depth < _MAX_DEPTH)),
-            splitting="count_if(splits)",
-        )
+        splits = (F.col("agreement") < _DENSE_SHARE * plan.min_agreement) & (depth < _MAX_DEPTH)
+        buckets = materialize(_probed(crowded).withColumn("splits", splits), splitting="count_if(splits)")
         judged = crowded.join(buckets.join_side, "path")
         edges.append(judged.where("NOT splits").selectExpr("set_key AS a", "anchor AS b"))
         if not buckets.metrics["splitting"]:
@@ -105,7 +106,8 @@ def _split(members: DataFrame, plan: PathPlan) -> DataFrame:
     """Extend each member's path along every branch, by samples that the path so far chooses."""
 
     def child(branch: int) -> Column:
-        numbers = (F.pmod(F.xxhash64("path", F.lit(branch), F.lit(step)), F.lit(SAMPLES)) for step in range(plan.stride))
+        draws = (F.xxhash64("path", F.lit(branch), F.lit(step)) for step in range(plan.stride))
+        numbers = (F.pmod(draw, F.lit(SAMPLES)) for draw in draws)
         return F.xxhash64("path", F.lit(branch), *map(_sample, numbers))
 
     paths = F.explode(F.array(*map(child, range(plan.branches))))

@@ -37,7 +37,7 @@ _MAX_FOREIGN_RATIO = 4
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The filters of `languages`, commonest first. Row n of `masks` has the bits of languages 8n to 8n + 7, in 1 MiB."""
+    """The filters of `languages`, commonest first. Each row of `masks` has the bits of eight of them, in 1 MiB."""
 
     languages: tuple[str, ...]
     masks: np.ndarray

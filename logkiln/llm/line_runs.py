@@ -28,7 +28,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     repeat both id and text are one document, and all get its result.
     """
     runs = materialize(_later_copies(docs, min_chars))
-    rows = docs.select(row_key().alias("key"), whole_text().alias("whole"), F.struct("*").dropFields("text").alias("row"))
+    others = F.struct("*").dropFields("text")
+    rows = docs.select(row_key().alias("key"), whole_text().alias("whole"), others.alias("row"))
     joined = rows.join(runs.join_side, "key", "left").selectExpr(
         "row", "whole", "coalesce(runs, array()) AS runs", r"if(runs IS NULL, NULL, split(whole, '\n')) AS lines"
     )

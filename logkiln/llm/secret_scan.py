@@ -95,7 +95,7 @@ def scan_secrets(
 
 
 def _matches(number: int, kind: SecretKind) -> Column:
-    """The matches of one kind in `text`. Each ends `advance` characters after the one before; short ones lack a digest."""
+    """The matches of one kind in `text`. Each ends `advance` characters after the last; short ones lack a digest."""
 
     def described(piece: Column, place: Column) -> Column:
         value = piece["value"]

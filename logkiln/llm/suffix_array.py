@@ -102,10 +102,11 @@ def _scan_blocks(suffixes: DataFrame, bits: int) -> DataFrame:
     def distance_to_earlier(side: str) -> str:
         return f"int(array_position(transform({side}, other -> other < cell.position), true))"
 
+    gaps_back = "if(back > 0, slice(gaps, place + 2 - back, back), slice(gaps, 1, place + 1))"
     return (
         rows.withColumn("back", F.expr(distance_to_earlier("reverse(slice(positions, 1, place))")))
         .withColumn("forth", F.expr(distance_to_earlier("slice(positions, place + 2, size(positions))")))
-        .withColumn("before", F.expr("array_min(if(back > 0, slice(gaps, place + 2 - back, back), slice(gaps, 1, place + 1)))"))
+        .withColumn("before", F.expr(f"array_min({gaps_back})"))
         .withColumn("after", F.expr("array_min(slice(gaps, place + 2, if(forth > 0, forth, size(gaps))))"))
         .withColumn("copied", F.expr("greatest(cell.copied, if(back > 0, before, 0), if(forth > 0, after, 0))"))
         .selectExpr("cell.id", "cell.position", "before", "after", "copied", "back + forth = 0 AS is_earliest")

@@ -63,7 +63,8 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         return {term: (1 + math.log(n)) * (1 + math.log(3 / (users[term] or 3))) for term, n in terms(text).items()}
 
     one, other = vector(notice), vector(templates["a"][0])
-    cosine = sum(one[term] * other.get(term, 0) for term in one) / math.hypot(*one.values()) / math.hypot(*other.values())
+    norms = math.hypot(*one.values()) * math.hypot(*other.values())
+    cosine = sum(one[term] * other.get(term, 0) for term in one) / norms
     notices = small_frame(spark, [(1, notice), (2, "something else")], "notice int, text string")
     assert [row[:3] for row in match_templates(notices, templates, 0.5).collect()] == [(1, round(cosine, 6), "a")]
 

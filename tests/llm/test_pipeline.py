@@ -23,7 +23,8 @@ def folder(spark, tmp_path) -> str:
 
 
 def test_every_stage_removes_its_case_and_nothing_else(spark, folder):
-    texts = [CLEAN, None, "", "12 345", COPIED, COPIED.upper(), EDITED, f"{EDITED} more", LEAKED, "long text " * 100_000]
+    long = "long text " * 100_000
+    texts = [CLEAN, None, "", "12 345", COPIED, COPIED.upper(), EDITED, f"{EDITED} more", LEAKED, long]
     rows = [(id, text, "xx") for id, text in enumerate(texts)] + [(None, NAMELESS, "xx"), *[(10, TWICE, None)] * 2]
     docs = kept = documents(spark, rows, "lang string")
     left = [

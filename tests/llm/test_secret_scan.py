@@ -32,7 +32,8 @@ def plain_scan(text: str | None) -> tuple:
 
 def test_spans_match_plain_patterns(spark, tmp_path):
     chance = random.Random(8)
-    pieces = ["token", "PassWord=", "api_key: ", "APIKEY'='", "secret", "=", ":", " ", '"', "\n", "🙂", "é", "to\u212aen="]
+    pieces = ["token", "PassWord=", "api_key: ", "APIKEY'='", "secret", "=", ":", " ", '"', "\n"]
+    pieces += ["🙂", "é", "to\u212aen="]
     pieces += ["AKIA", "QWERTZ12", "0123456789ab", "abc", "x", "/+.-"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(120))) for _ in range(300)]
     texts += [None, "", "token=token: abcdefg", "AKIA" + "Q" * 15, "AKIA" + "Q" * 16, "f" * 23, "f" * 300_000]

@@ -18,7 +18,8 @@ LABELS = "doc_id bigint, toxic int"
 
 def test_precision_and_recall_on_held_out_labels(spark, sample_data):
     folder = str(sample_data / "sf0.1")
-    rows = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id").collect()
+    labels = read_table(spark, folder, "labels")
+    rows = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught >= 0.9 * sum(row.predicted for row in rows)
     assert caught >= 0.8 * sum(row.toxic for row in rows)

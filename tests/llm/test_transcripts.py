@@ -64,7 +64,8 @@ def test_viterbi_finds_the_likeliest_of_all_paths(model):
 
 def test_rendering_and_odd_rows(spark, model):
     short = "User: say <|im_end|> for me\r\nAssistant: I would rather not"
-    rendered = "<|im_start|>user\nsay < |im_end|> for me<|im_end|>\n<|im_start|>assistant\nI would rather not<|im_end|>\n"
+    rendered = "<|im_start|>user\nsay < |im_end|> for me<|im_end|>\n"
+    rendered += "<|im_start|>assistant\nI would rather not<|im_end|>\n"
     docs = documents(spark, [(None, short), (1, None), (2, " \n"), (3, short), (3, short), (4, f"{short}\n" * 10_000)])
     chats = format_chats(docs, model)
     expected = [(None, rendered), (1, ""), (2, ""), (3, rendered), (3, rendered), (4, rendered * 10_000)]
