@@ -49,3 +49,9 @@ def punctuation_shape(text: Column | str) -> Column:
 def digest(text: Column | str) -> Column:
     """The 32 bytes of SHA-256, which stand in for a text of any length in shuffles and stored state."""
     return F.unhex(F.sha2(text, 256))
+
+
+def fingerprint(*columns: str) -> Column:
+    """128 bits that stand in for several texts where only their equality matters. Null differs from empty."""
+    values = [value for name in columns for value in (F.isnull(name), F.col(name))]
+    return F.struct(F.xxhash64(*values).alias("low"), F.xxhash64(F.lit(1), *values).alias("high"))

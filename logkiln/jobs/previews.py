@@ -1,37 +1,35 @@
-"""Dry runs of the steps of loading and parsing. They show what a job would do, and store nothing."""
+"""Dry runs of the steps of loading and parsing. They show what a job would do, and store no row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.jobs.workspace import bronze_of, recorded_model, silver_of
+from logkiln.jobs.workspace import bronze_of, recorded_model, seeded_warehouse, silver_of
 from logkiln.operators import numbering
 from logkiln.operators.id_sets import IdDifference
-from logkiln.operators.skew import join_salted
 from logkiln.parsers import ModelParser, Parser, RegexLayout, model
 from logkiln.parsers.examples import BARS, PAIRS
 from logkiln.plans.backfill import preview_runs
-from logkiln.schemas import FIELDS
+from logkiln.schemas import FIELDS, small_frame
 from logkiln.sources import envelopes
 from logkiln.sources.datasets import read_dataset
 from logkiln.sources.deliveries import delivered_lines
-from logkiln.store.warehouse import first_rows
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return all of Bronze."""
-    return first_rows(bronze_of(spark, data_dir), limit=None)
+    return seeded_warehouse(spark, data_dir, None).show("bronze", limit=None)
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return all of Silver."""
-    return first_rows(silver_of(spark, data_dir), limit=None)
+    return seeded_warehouse(spark, data_dir, None).show("silver", limit=None)
 
 
 def max_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the id after which the next load continues: Bronze's highest, or 0 if it is empty."""
-    return bronze_of(spark, data_dir).selectExpr("coalesce(max(id), 0) AS max_id")
+    return small_frame(spark, [(seeded_warehouse(spark, data_dir, None).bronze.highest_id(),)], "max_id bigint")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +87,8 @@ def strip_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each recorded reply into the four fields, and tell whether it was `usable` or gave only defaults."""
-    decoded = model.decode_replies(_distinct_replies(spark, data_dir))
-    with_records = join_salted(decoded, bronze_of(spark, data_dir), ["id"], ["call_id"])
-    return model.normalize_fields(with_records).select("call_id", "unfenced", "usable", *FIELDS)
+    readings = model.read_calls(_distinct_replies(spark, data_dir), bronze_of(spark, data_dir))
+    return readings.select("call_id", "unfenced", "usable", *FIELDS)
 
 
 def _parse_batches(spark: SparkSession, data_dir: str, parser: Parser) -> DataFrame:

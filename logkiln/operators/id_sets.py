@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.operators.evaluation import materialize
+from logkiln.operators.evaluation import Materialized, materialize
 from logkiln.operators.running import id_block, with_preceding
 
 _WORD = "shiftright(id, 6)"
@@ -18,13 +18,20 @@ _BIT = "shiftleft(1L, int(id & 63))"
 
 
 class IdSet:
-    """The distinct values of column `id` in `rows`, less those in `without`. It is computed on construction."""
+    """The distinct values of column `id` in `rows`, less those in `without`, and only those also `within` a table.
 
-    def __init__(self, rows: DataFrame, without: DataFrame | None = None) -> None:
-        marks = rows.selectExpr(f"{_WORD} AS _word", f"{_BIT} AS present", "0L AS excluded")
+    It is computed on construction.
+    """
+
+    def __init__(self, rows: DataFrame, without: DataFrame | None = None, within: DataFrame | None = None) -> None:
+        allowed = "-1L AS allowed" if within is None else "0L AS allowed"
+        marks = rows.selectExpr(f"{_WORD} AS _word", f"{_BIT} AS present", "0L AS excluded", allowed)
         if without is not None:
-            marks = marks.union(without.selectExpr(_WORD, "0L", _BIT))
-        words = marks.groupBy("_word").agg(F.expr("bit_or(present) & ~bit_or(excluded) AS _bits")).where("_bits != 0")
+            marks = marks.union(without.selectExpr(_WORD, "0L", _BIT, "0L"))
+        if within is not None:
+            marks = marks.union(within.selectExpr(_WORD, "0L", "0L", _BIT))
+        bits = F.expr("bit_or(present) & ~bit_or(excluded) & bit_or(allowed) AS _bits")
+        words = marks.groupBy("_word").agg(bits).where("_bits != 0")
         self._words = materialize(words, ids="sum(bit_count(_bits))", first_word="min(_word)", last_word="max(_word)")
 
     def __len__(self) -> int:
@@ -37,11 +44,17 @@ class IdSet:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is in the set. The set's id range reaches the scan, which skips files outside it."""
+        return self.flag(self._in_range(rows), "_member").where("_member").drop("_member")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """`rows` without as many of those outside the set as can go without a shuffle, to prepare a join on `id`."""
+        return self.keep(rows) if self.is_small else self._in_range(rows)
+
+    def _in_range(self, rows: DataFrame) -> DataFrame:
         if not self:
             return rows.where("false")
         metrics = self._words.metrics
-        in_range = rows.where(f"id >= {metrics['first_word'] * 64}L AND id <= {metrics['last_word'] * 64 + 63}L")
-        return self.flag(in_range, "_member").where("_member").drop("_member")
+        return rows.where(f"id >= {metrics['first_word'] * 64}L AND id <= {metrics['last_word'] * 64 + 63}L")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose id is not in the set."""
@@ -83,6 +96,12 @@ class IdDifference:
         return self._listed.drop(self._rows.where(f"NOT {self._is_beyond}"))
 
 
+def join_by_id(rows: DataFrame, chosen: Materialized) -> DataFrame:
+    """Join wide `rows` to the few that are `chosen`, on `id`, shuffling as few of the others as can be."""
+    candidates = rows if chosen.is_small else IdSet(chosen.frame).narrow(rows)
+    return candidates.join(chosen.join_side, "id")
+
+
 def id_gaps(rows: DataFrame) -> DataFrame:
     """Disjoint ranges (`first_id`, `last_id`) that cover the ids missing between the lowest and highest of `rows`."""
     words = rows.groupBy(F.expr(f"{_WORD} AS word")).agg(

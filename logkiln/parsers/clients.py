@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.operators.id_sets import IdSet
+
 # Settings of a model call: repeatable answers of bounded length, from a local Ollama server unless one is named.
 DEFAULT_MODEL = "gemma"
 TEMPERATURE = 0.0
@@ -36,10 +38,15 @@ class ModelClient(Protocol):
         """The `records` that `model` has answered, each once, with its `reply`. An error must fail the job."""
 
 
-def latest_replies(replies: DataFrame) -> DataFrame:
-    """Per `model` and record `id`, the `reply` of the latest call that did not fail."""
-    answered = replies.where("reply IS NOT NULL").groupBy("model", F.col("log_id").alias("id"))
-    return answered.agg(F.max_by("reply", "call_id").alias("reply"))
+def with_latest_replies(records: DataFrame, replies: DataFrame, *per: str) -> DataFrame:
+    """The answered `records` with the `reply` of their latest call that did not fail, `per` the given columns.
+
+    Both sides are narrowed to the ids that they share before either is shuffled.
+    """
+    calls = replies.where("reply IS NOT NULL").withColumnRenamed("log_id", "id")
+    answered = IdSet(records, within=calls)
+    latest = answered.narrow(calls).groupBy("id", *per).agg(F.max_by("reply", "call_id").alias("reply"))
+    return answered.narrow(records).join(latest, "id")
 
 
 @dataclass(frozen=True)
@@ -49,7 +56,7 @@ class RecordedReplies:
     replies: DataFrame
 
     def answer(self, records: DataFrame, model: str) -> DataFrame:
-        return records.join(latest_replies(self.replies.where(F.col("model") == model)).drop("model"), "id")
+        return with_latest_replies(records, self.replies.where(F.col("model") == model))
 
 
 def post_json(url: str, body: dict, timeout: float) -> dict:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.strict_json import as_filled_text, as_text, member, with_object
 from logkiln.functions.text import quoted, stripped
+from logkiln.operators.evaluation import materialize
+from logkiln.operators.id_sets import IdSet
+from logkiln.operators.skew import join_salted
 from logkiln.parsers.base import FALLBACK, Parser
 from logkiln.parsers.clients import DEFAULT_MODEL, HttpModel, ModelClient
 from logkiln.schemas import FIELDS
@@ -42,6 +45,17 @@ def normalize_fields(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns({**filled, "level": F.upper(filled["level"])})
 
 
+def read_calls(calls: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The `calls` (`call_id`, `id`, `reply`) about rows of `bronze`, decoded and normalized.
+
+    A record's text is fetched only where the reply gives no message.
+    """
+    decoded = materialize(decode_replies(IdSet(calls, without=bronze).drop(calls)).drop("reply")).frame
+    silent = decoded.where("message IS NULL")
+    with_text = join_salted(silent, IdSet(silent).narrow(bronze.select("id", "raw_text")), ["id"], ["call_id"])
+    return normalize_fields(with_text.unionByName(decoded.where("message IS NOT NULL"), allowMissingColumns=True))
+
+
 class ModelParser(Parser):
     """Asks `model`, through `client`, for the fields of each record. Records without an answer are left out."""
 

@@ -11,6 +11,7 @@ from logkiln.parsers.model import ModelParser
 
 # The names that ask for a language model.
 MODEL_ALIASES = ("dspy", "gemma", "llm")
+BUILT_IN_NAMES = (None, RegexLayout.name, *MODEL_ALIASES)
 
 
 class UnknownParserError(ValueError):

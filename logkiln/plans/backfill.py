@@ -6,7 +6,8 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,11 +15,10 @@ from pyspark.sql.types import StructType
 
 from logkiln.functions.times import HOUR, floor_time, moment
 from logkiln.operators.evaluation import evaluate_once, materialize
+from logkiln.operators.id_sets import IdSet
 from logkiln.operators.running import with_preceding
-from logkiln.parsers import ModelClient, Parser, RegexLayout, select_parser
-from logkiln.parsers.clients import DEFAULT_MODEL
-from logkiln.parsers.model import MODEL_PARSER_NAME
-from logkiln.parsers.registry import MODEL_ALIASES
+from logkiln.parsers import ModelClient, ModelParser, Parser, select_parser
+from logkiln.parsers.registry import BUILT_IN_NAMES
 from logkiln.plans.promote import promote
 from logkiln.store.warehouse import Warehouse
 
@@ -38,10 +38,12 @@ class CaughtUp:
 
 def resolve_runs(schedule: DataFrame) -> DataFrame:
     """The runs with the `parser` that each one's name stands for, if any, and the `model` that it would ask."""
-    asks_model = F.col("parser_name").isin(*MODEL_ALIASES)
-    asks_pattern = F.coalesce("parser_name", F.lit(RegexLayout.name)) == RegexLayout.name
-    parser = F.when(asks_model, MODEL_PARSER_NAME).when(asks_pattern, RegexLayout.name)
-    model = F.when(asks_model, F.coalesce("model", F.lit(DEFAULT_MODEL)))
+    parser = model = F.lit(None).cast("string")
+    for name in BUILT_IN_NAMES:
+        chosen, is_named = select_parser(name), F.col("parser_name").eqNullSafe(name)
+        parser = F.when(is_named, chosen.name).otherwise(parser)
+        if isinstance(chosen, ModelParser):
+            model = F.when(is_named, F.coalesce("model", F.lit(chosen.model))).otherwise(model)
     return schedule.select("run_id", "run_at", "parser_name", parser.alias("parser"), model.alias("model"))
 
 
@@ -87,7 +89,8 @@ class _FirstWillingRun(Parser):
     """Gives each record to the first of the ordered `runs` that is due for it and has a verdict on it.
 
     A model that has no answer for a record has none in its later runs either. So only the first due run of each
-    model matters, and only if it comes before the first due run of the pattern, which takes everything.
+    model matters, and only if it comes before the first due run of the pattern, which takes everything. The models
+    are asked in rounds, so that none hears of a record that an earlier one has answered.
     """
 
     name = "scheduled runs"
@@ -99,20 +102,26 @@ class _FirstWillingRun(Parser):
     def parse(self, records: DataFrame) -> DataFrame:
         turns = {model: f"_turns[{place}]" for place, model in enumerate(dict.fromkeys([None, *self._parsers]))}
         timed = evaluate_once(records, "_turns", F.expr(f"array({', '.join(map(self._first_due, turns))})"))
-        offers, settled = [], []
-        for model, parser in self._parsers.items():
-            due = timed.selectExpr("*", f"{turns[model]} AS _turn").where(f"_turn < {len(self._runs)}")
-            if model is None:
-                # Most records have no model run ahead of the pattern's, and need not be shuffled to find a winner.
-                settled.append(parser.parse(due.where("_turn = array_min(_turns)")).drop("raw_text"))
-                offers.append(parser.parse(due.where("_turn > array_min(_turns)")))
-            else:
-                offers.append(parser.parse(due.where(f"_turn < {turns[None]}")))
-        offered = reduce(DataFrame.unionByName, offers).drop("raw_text")
-        verdict = F.min_by(F.struct(*offered.drop("id").columns), "_turn").alias("verdict")
-        winners = offered.groupBy("id").agg(verdict).select("id", "verdict.*")
+        models = [model for model in turns if model is not None]
+        # A model's round for a record is the number of others ahead of it, or null if the pattern comes first.
+        ahead = [" + ".join(f"int({other} < {turns[model]})" for other in turns.values()) for model in models]
+        rounds = [f"if({turns[model]} < {turns[None]}, {count}, NULL)" for model, count in zip(models, ahead)]
+        occurring = timed.selectExpr(f"posexplode(array({', '.join(rounds)})) AS (model, round)").dropna().distinct()
+
+        verdicts, waiting = [], timed
+        for _, asked in groupby(sorted(occurring.collect(), key=itemgetter("round")), itemgetter("round")):
+            offers = [
+                self._parsers[models[model]]
+                .parse(waiting.where(f"{rounds[model]} = {number}"))
+                .withColumn("_turn", F.expr(turns[models[model]]))
+                for model, number in asked
+            ]
+            verdicts.append(materialize(reduce(DataFrame.unionByName, offers).drop("raw_text")).frame)
+            waiting = IdSet(verdicts[-1]).drop(waiting)
+        left = waiting.withColumn("_turn", F.expr(turns[None])).where(f"_turn < {len(self._runs)}")
         run_id = F.expr(f"array({', '.join(f'{run.run_id}L' for run in self._runs)})[_turn]")
-        return reduce(DataFrame.unionByName, [winners, *settled]).withColumn("run_id", run_id)
+        by_pattern = select_parser().parse(left).drop("raw_text")
+        return reduce(DataFrame.unionByName, verdicts, by_pattern).withColumn("run_id", run_id)
 
     def _first_due(self, model: str | None) -> str:
         """SQL for the place of the model's first run since a record was ingested; past all places if there is none."""

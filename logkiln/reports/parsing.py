@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from logkiln.functions.logs import IS_FALLBACK
 from logkiln.functions.text import punctuation_shape, stripped
 from logkiln.operators.evaluation import materialize
-from logkiln.operators.id_sets import IdSet
+from logkiln.operators.id_sets import IdSet, join_by_id
 from logkiln.operators.ranking import top_per_group
 from logkiln.operators.silver import ROW_KEY, first_parse, repeated_ids
 from logkiln.operators.skew import join_lookup, join_salted
 from logkiln.parsers import RegexLayout
-from logkiln.parsers.clients import latest_replies
+from logkiln.parsers.clients import with_latest_replies
 from logkiln.parsers.layouts import unmatched_rows
 from logkiln.parsers.model import decode_replies, normalize_fields
 from logkiln.schemas import FIELDS, UNKNOWN_LEVEL, UNKNOWN_SERVICE
@@ -138,7 +138,7 @@ def field_accuracy(readings: DataFrame, *keys: str) -> DataFrame:
 
 
 def _read_replies(records: DataFrame, replies: DataFrame) -> DataFrame:
-    return normalize_fields(decode_replies(records.join(latest_replies(replies), "id")))
+    return normalize_fields(decode_replies(with_latest_replies(records, replies, "model")))
 
 
 def sample_for_labelling(
@@ -152,5 +152,5 @@ def sample_for_labelling(
     eligible = IdSet(silver.where(IS_FALLBACK), without=labels.selectExpr("log_id AS id"))
     lots = eligible.keep(bronze.select("source", "id")).withColumn("lot", F.xxhash64(F.lit(seed), "id"))
     drawn = materialize(top_per_group(lots, "source", "id", "lot, id", per_source, "1").drop("source", "lot"))
-    records = bronze.join(drawn.join_side, "id")
+    records = join_by_id(bronze, drawn)
     return records.selectExpr("source", "place AS pick", "id", "total AS eligible", "raw_text")

@@ -73,11 +73,10 @@ def search(
     for word in _as_tokens(excluded):
         hits = hits.where(F.isnull("message") | ~has_token("message", word))
     found = materialize(hits.select("id", "parsed_at", "level", "service", "message"))
-    origins = bronze.select("id", "source", "raw_text")
-    if not found.is_small:
-        return join_salted(found.frame, origins, ["id"], ROW_KEY, "left")
-    wanted = found.narrowed(lambda rows: rows.select("id")).join_side
-    return found.frame.join(origins.join(wanted, "id", "left_semi"), "id", "left")
+    origins = IdSet(found.frame).narrow(bronze.select("id", "source", "raw_text"))
+    if found.is_small:
+        return found.frame.join(origins, "id", "left")
+    return join_salted(found.frame, origins, ["id"], ROW_KEY, "left")
 
 
 def _as_tokens(words: Sequence[str]) -> list[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.operators.id_sets import IdSet
 from logkiln.schemas import FIELDS
 
 # The SQL condition for the fifth of the labels that is kept out of training, to measure models on.
@@ -18,4 +19,5 @@ def distinct_labels(labels: DataFrame) -> DataFrame:
 
 def labelled_records(bronze: DataFrame, labels: DataFrame) -> DataFrame:
     """The `id`, `raw_text` and `label` of the Bronze rows that have one."""
-    return bronze.select("id", "raw_text").join(distinct_labels(labels), "id")
+    labelled = IdSet(labels.selectExpr("log_id AS id"))
+    return labelled.narrow(bronze.select("id", "raw_text")).join(distinct_labels(labels), "id")
