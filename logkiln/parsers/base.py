@@ -31,6 +31,10 @@ class Parser(ABC):
         has no verdict on it yet; it then stays pending.
         """
 
+    def attempt(self, records: DataFrame) -> DataFrame:
+        """Like `parse`, where another parser will take the records that are not `matched`."""
+        return self.parse(records)
+
 
 class Cascade(Parser):
     """A cheap parser backed by a costly one, which is given only the records that the first cannot read.
@@ -44,6 +48,6 @@ class Cascade(Parser):
         self._costly = costly
 
     def parse(self, records: DataFrame) -> DataFrame:
-        attempted = self._cheap.parse(records)
+        attempted = self._cheap.attempt(records)
         missed = attempted.where("NOT matched").select(*records.columns)
         return attempted.where("matched").unionByName(self._costly.parse(missed))

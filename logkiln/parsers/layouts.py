@@ -37,7 +37,7 @@ def reading(found: str, fields: Sequence[str]) -> Column:
 
 
 class Layout(Parser):
-    """A parser that reads a record without leaving its task, so that several can be tried in one pass."""
+    """A parser that adds its reading to every record, so that several can be tried in one pass."""
 
     @abstractmethod
     def read(self, records: DataFrame, text: str, into: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.parsers.layouts import Layout
@@ -18,21 +18,33 @@ class BatchParser(Layout):
     """A parser from a function that takes a list of records and returns as many results, in the same order.
 
     Each result must hold all four fields, as text or None. They are stored as they are, and other keys are dropped.
-    A result of None says that the record has another layout. An exception, a missing field or a wrong number of
-    results fails the run.
+    An exception, a missing field or a wrong number of results fails the run. So does a result of None, except inside
+    `FirstMatch` or as the first parser of a `Cascade`, where it passes the record on. The function never sees a null
+    record, which has four null fields.
     """
 
     def __init__(self, name: str, parse_batch: Callable[[list[str]], Sequence[Fields | None]]) -> None:
         self.name = name
         self._parse_batch = parse_batch
 
+    def parse(self, records: DataFrame) -> DataFrame:
+        fields = self._reading("raw_text", may_pass=False)
+        verdict = {"matched": F.isnotnull("raw_text"), "parsed_by": F.lit(self.name)}
+        return records.withColumns({name: fields[name] for name in FIELDS} | verdict)
+
+    def attempt(self, records: DataFrame) -> DataFrame:
+        return super().parse(records)
+
     def read(self, records: DataFrame, text: str, into: str) -> DataFrame:
+        return records.withColumn(into, self._reading(text, may_pass=True))
+
+    def _reading(self, text: str, may_pass: bool) -> Column:
         name, parse_batch = self.name, self._parse_batch
 
         def read_batch(texts: pa.Array) -> pa.Array:
-            return _read_batch(name, parse_batch, texts.to_pylist())
+            return _read_batch(name, parse_batch, texts.to_pylist(), may_pass)
 
-        return records.withColumn(into, F.arrow_udf(read_batch, READING)(text))
+        return F.arrow_udf(read_batch, READING)(text)
 
 
 class RecordParser(BatchParser):
@@ -42,13 +54,15 @@ class RecordParser(BatchParser):
         super().__init__(name, lambda texts: [parse_record(text) for text in texts])
 
 
-def _read_batch(name: str, parse_batch: Callable, texts: list[str | None]) -> pa.Array:
+def _read_batch(name: str, parse_batch: Callable, texts: list[str | None], may_pass: bool) -> pa.Array:
     asked = [text for text in texts if text is not None]
     expected = len(asked)
     results = list(parse_batch(asked)) if asked else []
     if len(results) != expected:
         raise ValueError(f"parser {name} returned {len(results)} results for {expected} records")
     for result in results:
+        if result is None and not may_pass:
+            raise ValueError(f"parser {name} returned None instead of the four fields")
         if result is not None and (missing := [field for field in FIELDS if field not in result]):
             raise ValueError(f"parser {name} left out {', '.join(missing)}")
     answers = iter(result and {field: result[field] for field in FIELDS} for result in results)

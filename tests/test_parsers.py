@@ -98,6 +98,12 @@ def test_a_python_parser_can_pass_a_record_on(spark):
 
     parsed = FirstMatch([RecordParser("shouts", read_shouts), PAIRS]).parse(texts(spark, ["HELP", 'msg="a \\"b\\""']))
     assert by_id(parsed, "message", "parsed_by") == [("HELP", "shouts"), ('a "b"', "pairs")]
+    parsed = Cascade(RecordParser("shouts", read_shouts), PAIRS).parse(texts(spark, ["HELP", "msg=a"]))
+    assert by_id(parsed, "message", "parsed_by") == [("HELP", "shouts"), ("a", "pairs")]
+
+
+def test_a_python_parser_gets_no_defaults(spark):
+    assert by_id(PAIRS.parse(texts(spark, ["no pairs", None])), *FIELDS) == [(None,) * 4] * 2
 
 
 @pytest.mark.parametrize(
@@ -105,6 +111,8 @@ def test_a_python_parser_can_pass_a_record_on(spark):
     [
         (RecordParser("short", lambda record: {"timestamp": None, "level": "", "service": ""}), "left out message"),
         (BatchParser("lossy", lambda records: [dict.fromkeys(FIELDS)] * (len(records) + 1)), "results for"),
+        (RecordParser("forgetful", lambda record: None), "returned None"),
+        (BatchParser("forgetful", lambda records: [None] * len(records)), "returned None"),
         (RecordParser("broken", lambda record: 1 / 0), "ZeroDivisionError"),
     ],
 )
