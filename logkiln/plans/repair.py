@@ -1,4 +1,4 @@
-"""Jobs that correct Silver. Each publishes a whole new version, so a stop midway leaves the old one in place.
+"""Jobs that correct Silver. Each publishes its changes in one step, so a stop midway leaves the old one in place.
 
 Rows that a job takes out are saved in a side table before Silver changes. A restart may find them saved already.
 """
@@ -10,8 +10,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions.text import fingerprint
 from logkiln.operators.evaluation import materialize
-from logkiln.operators.id_sets import IdSet
+from logkiln.operators.id_sets import IdDifference, IdSet
 from logkiln.operators.silver import ROW_KEY, first_parse, repeated_ids
 from logkiln.operators.skew import join_lookup
 from logkiln.parsers import Parser, RegexLayout
@@ -41,10 +42,10 @@ def rebuild_silver(warehouse: Warehouse, parser: Parser | None = None) -> DataFr
     load = warehouse.silver.rewrite(stamp_lineage((parser or RegexLayout()).parse(bronze)), verify=has_one_row_per_id)
     log.info("rebuilt Silver with %d rows", load.rows)
 
-    fields = F.struct(*FIELDS)
-    compared = load.frame.join(first_parse(before, old_fields=fields).drop("parsed_at"), "id", "left")
-    difference = F.when(F.isnull("old_fields"), "new").when(F.col("old_fields") != fields, "changed")
-    return compared.select("id", difference.alias("difference"), *FIELDS).where("difference IS NOT NULL")
+    fields = fingerprint(*FIELDS)
+    compared = load.frame.select("id", fields.alias("new")).join(first_parse(before, old=fields), "id")
+    changed = IdSet(compared.where("old != new")).keep(load.frame).selectExpr("id", "'changed' AS difference", *FIELDS)
+    return changed.union(IdDifference(load.frame, before).missing().selectExpr("id", "'new'", *FIELDS))
 
 
 def repair_repeats(warehouse: Warehouse) -> DataFrame:
@@ -56,14 +57,21 @@ def repair_repeats(warehouse: Warehouse) -> DataFrame:
     silver = warehouse.silver.read()
     orphans = IdSet(silver, without=warehouse.bronze.read())
     repeated = repeated_ids(silver)
-    judged = join_lookup(orphans.flag(silver, "_orphan"), repeated, ["id"], ROW_KEY, "left").select(
-        *silver.columns,
-        F.expr("CASE WHEN _orphan THEN 'orphan' WHEN parsed_at > first_parsed_at THEN 'repeat' END AS reason"),
-    )
-    quarantine = warehouse.side_table(QUARANTINE_TABLE, judged)
+    reason = F.expr("CASE WHEN _orphan THEN 'orphan' WHEN parsed_at > first_parsed_at THEN 'repeat' END AS reason")
+
+    def judged(rows: DataFrame) -> DataFrame:
+        marked = join_lookup(orphans.flag(rows, "_orphan"), repeated, ["id"], ROW_KEY, "left")
+        return marked.select(*rows.columns, reason)
+
+    def at_fault(rows: DataFrame) -> DataFrame:
+        return judged(rows).where("reason IS NOT NULL")
+
+    faulty = at_fault(silver)
+    quarantine = warehouse.side_table(QUARANTINE_TABLE, faulty)
     if orphans or repeated.rows:
-        removed = save_rows(quarantine, judged.where("reason IS NOT NULL"))
-        warehouse.silver.rewrite(judged.where("reason IS NULL"))
+        removed, touched = save_rows(quarantine, faulty), warehouse.silver.slice(at_fault)
+        sound = judged(touched.rows).where("reason IS NULL")
+        warehouse.silver.rewrite(sound, warehouse.silver.day_folders, only=touched)
         log.info("moved %d Silver rows to %s", removed, QUARANTINE_TABLE)
     return quarantine.read()
 
@@ -82,7 +90,9 @@ def merge_readings(warehouse: Warehouse, parser: Parser) -> DataFrame:
     replaced = merged.keep(silver)
     if merged:
         save_rows(warehouse.side_table(HISTORY_TABLE, silver), replaced)
-        warehouse.silver.rewrite(merged.drop(silver).unionByName(readings.frame, allowMissingColumns=True))
+        touched = warehouse.silver.slice(merged.keep)
+        rows = merged.drop(touched.rows).unionByName(readings.frame, allowMissingColumns=True)
+        warehouse.silver.rewrite(rows, warehouse.silver.day_folders, only=touched)
     log.info("merged %d readings into Silver", readings.rows)
     updated = replaced.select("id", F.lit("updated").alias("action")).distinct()
     return merged.keep(warehouse.silver.read()).join(updated, "id", "left").fillna("inserted", "action")

@@ -1,4 +1,4 @@
-"""Keeping the layers fit over time: few files, and only recent rows."""
+"""Keeping the layers fit over time: few files, and only recent rows. Only the days that change are rewritten."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from logkiln.operators.id_sets import IdDifference
+from logkiln.operators.id_sets import IdDifference, IdSet
 from logkiln.plans.repair import save_rows
 from logkiln.store.folders import Folder
 from logkiln.store.table import Table, VerificationError
@@ -18,13 +18,15 @@ from logkiln.store.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
 
 TARGET_FILE_BYTES = 256 * 2**20
 KEEP_DAYS = 7
+BRONZE_ARCHIVE = f"{BRONZE_TABLE}_archive"
+SILVER_ARCHIVE = f"{SILVER_TABLE}_archive"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Compacted:
-    """The size of a compacted table, and its number of files before and after."""
+    """The number of rows that were compacted, and of the files that held them before and after."""
 
     rows: int
     files_before: int
@@ -32,32 +34,46 @@ class Compacted:
 
 
 def compact_bronze(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> Compacted:
-    """Rewrite Bronze into files of about the target size, in folders by `ingest_date`."""
-    return _compact(warehouse.bronze, "ingested_at", "ingest_date", target_file_bytes)
+    """Rewrite the fragmented days of Bronze into files of about the target size, in folders by `ingest_date`."""
+    return _compact(warehouse.bronze, target_file_bytes)
 
 
 def compact_silver(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> Compacted:
-    """Rewrite Silver into files of about the target size, in folders by `parse_date`."""
-    return _compact(warehouse.silver, "parsed_at", "parse_date", target_file_bytes)
+    """Rewrite the fragmented days of Silver into files of about the target size, in folders by `parse_date`."""
+    return _compact(warehouse.silver, target_file_bytes)
 
 
-def _compact(table: Table, clock: str, folder_name: str, target_file_bytes: int) -> Compacted:
-    before, day = table.read(), F.to_date(clock)
+def _unfinished_days(table: Table, target_file_bytes: int) -> list[date]:
+    """The days whose rows do not yet lie in day folders, in files of roughly the target size."""
+    ((name, day),) = table.day_folders.items()
+    files = table.read().select(day.alias("day"), "_metadata.file_path", "_metadata.file_size").distinct()
+    is_finished = F.expr(
+        f"bool_and(contains(file_path, '/{name}=')) AND max(file_size) <= {2 * target_file_bytes} "
+        f"AND count(DISTINCT regexp_replace(file_path, '[^/]*$', '')) = 1 "
+        f"AND count(*) <= 2 + 2 * sum(file_size) / {target_file_bytes}"
+    )
+    return [row.day for row in files.groupBy("day").agg(is_finished.alias("finished")).where("NOT finished").collect()]
+
+
+def _compact(table: Table, target_file_bytes: int) -> Compacted:
+    (day,) = table.day_folders.values()
+    if not (days := _unfinished_days(table, target_file_bytes)):
+        return Compacted(0, 0, 0)
+    before = table.slice(lambda rows: rows.where(day.isin(days)))
 
     def fingerprint(rows: DataFrame) -> Row:
-        checksum = F.sum(F.xxhash64(*before.columns).cast("decimal(28, 0)"))
-        return rows.agg(F.count_distinct(day).alias("days"), F.count("id"), checksum).first()
+        return rows.agg(F.count("id"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
 
     def has_the_same_rows(copy: DataFrame) -> None:
-        if fingerprint(copy) != expected:
+        if fingerprint(copy) != fingerprint(before.rows):
             raise VerificationError(f"the compacted copy of {table.folder.uri} differs from the table")
 
-    expected = fingerprint(before)
-    stored_bytes = sum(Folder(table.spark, location).size() for location in table.locations)
+    parts = [Folder(table.spark, location) for location in before.locations]
     # Ranges of (day, id) split a busy day over several files, and let readers skip files by id.
-    packed = before.repartitionByRange(max(1, expected.days, math.ceil(stored_bytes / target_file_bytes)), day, "id")
-    load = table.rewrite(packed, {folder_name: day}, verify=has_the_same_rows)
-    outcome = Compacted(load.rows, len(before.inputFiles()), len(load.frame.inputFiles()))
+    packed = before.rows.repartitionByRange(math.ceil(sum(map(Folder.size, parts)) / target_file_bytes), day, "id")
+    load = table.rewrite(packed, table.day_folders, verify=has_the_same_rows, only=before)
+    written = Folder(table.spark, table.locations[0])
+    outcome = Compacted(load.rows, sum(map(Folder.count_files, parts)), written.count_files())
     log.info("compacted %d rows from %d files into %d", outcome.rows, outcome.files_before, outcome.files_after)
     return outcome
 
@@ -68,8 +84,8 @@ class Archive:
     def __init__(self, warehouse: Warehouse, keep_days: int = KEEP_DAYS) -> None:
         self._warehouse = warehouse
         bronze = warehouse.bronze.read()
-        self.bronze = warehouse.side_table(f"{BRONZE_TABLE}_archive", bronze)
-        self.silver = warehouse.side_table(f"{SILVER_TABLE}_archive", warehouse.silver.read())
+        self.bronze = warehouse.side_table(BRONZE_ARCHIVE, bronze)
+        self.silver = warehouse.side_table(SILVER_ARCHIVE, warehouse.silver.read())
         last_day = bronze.agg(F.to_date(F.max("ingested_at"))).first()[0]
         self.cutoff: date | None = last_day and last_day - timedelta(days=keep_days)
         self._is_old = F.col("ingested_at") < F.lit(self.cutoff).cast("timestamp_ntz")
@@ -81,16 +97,16 @@ class Archive:
         any point. Rows are copied before they are removed, and they leave Bronze before Silver so that none ever
         looks pending. Bronze remembers its highest id, so an archived id is not given out again.
         """
-        bronze, silver = self._warehouse.bronze.read(), self._warehouse.silver.read()
-        old_rows = IdDifference(bronze.where(self._is_old), silver)
-        copied = self.bronze.append(IdDifference(old_rows.shared(), self.bronze.read()).missing())
-        parses = IdDifference(silver, self.bronze.read())
-        save_rows(self.silver, parses.shared())
-
-        if copied.rows or not old_rows.shared().isEmpty():
-            self._warehouse.bronze.rewrite(bronze.where(~self._is_old).union(old_rows.missing()))
-        if copied.rows or not parses.shared().isEmpty():
-            self._warehouse.silver.rewrite(parses.missing())
+        bronze, silver = self._warehouse.bronze, self._warehouse.silver
+        leaving = IdSet(bronze.read().where(self._is_old), within=silver.read())
+        copied = self.bronze.append(IdDifference(leaving.keep(bronze.read()), self.bronze.read()).missing())
+        parses = IdSet(silver.read(), within=self.bronze.read())
+        save_rows(self.silver, parses.keep(silver.read()))
+
+        for layer, archived in ((bronze, leaving), (silver, parses)):
+            if archived:
+                touched = layer.slice(archived.keep)
+                layer.rewrite(archived.drop(touched.rows), layer.day_folders, only=touched)
         log.info("archived %d Bronze rows from before %s", copied.rows, self.cutoff)
 
     def counts_per_source(self) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from logkiln.session import shared_folder
 
+# The schemes of object stores, which rename a folder by copying its files one by one.
+OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cos", "cosn", "obs", "swift")
+
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -24,6 +27,19 @@ class Folder:
         self._store = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._store.makeQualified(given)
 
+    @classmethod
+    def for_tables(cls, spark: SparkSession, path: str) -> Folder:
+        """The folder at `path`. It is refused if a rename there is not atomic, since tables are published by one."""
+
+        def checked(uri: str) -> str:
+            if uri.lower().startswith(tuple(f"{scheme}:" for scheme in OBJECT_STORES)):
+                raise ValueError(f"{uri} is on an object store, where a write cannot be all or nothing")
+            return uri
+
+        folder = cls(spark, checked(str(path)))
+        checked(folder.uri)
+        return folder
+
     @classmethod
     def temporary(cls, spark: SparkSession, purpose: str) -> Folder:
         """A new, unused path in the shared folder.
@@ -47,6 +63,11 @@ class Folder:
         """The full path with its scheme."""
         return self._path.toString()
 
+    @property
+    def path(self) -> str:
+        """The path within its file system."""
+        return self._path.toUri().getPath()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._store.exists(self._path)
@@ -72,6 +93,12 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._store.getContentSummary(self._path).getLength()
 
+    def count_files(self) -> int:
+        """The number of Parquet files at this path, in it or in its subfolders. Their names are not fetched."""
+        if self._store.isFile(self._path):
+            return 1
+        return sum(len(self._matching(f"{'*/' * depth}[^._]*.parquet")) for depth in range(3))
+
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
         stream = self._store.open((self / name)._path)

@@ -7,8 +7,10 @@ Spark writes into a staging folder, which one rename then publishes:
         load-000000001/*.parquet
         load-000000001/_state.json        the schema and the high-water marks as of this load
 
-Any engine can read the current version folder as ordinary Parquet. Published files are never changed or removed,
-so a DataFrame keeps seeing the table as it was when it was read. Each table has one writer at a time.
+A load, or each day folder of a load that has them, is a *part*. A rewrite replaces only the parts that it changes, and
+the new version keeps the others where they are. Any engine can read the `locations` as ordinary Parquet. Published
+files are never changed or removed, so a DataFrame keeps seeing the table as it was when it was read. Each table has
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from logkiln.schemas import SchemaError, conform
 from logkiln.store.folders import Folder
 
 _STATE_FILE = "_state.json"
+_PART_OF_FILE = r"/(version-\d+/load-\d+(?:/[^/]*=[^/]*)?)/[^/]*$"
 
 
 class VerificationError(RuntimeError):
@@ -37,6 +42,7 @@ class _State:
     version: int = 1
     load: int = 0
     adopted: list[str] = field(default_factory=list)
+    kept: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -56,12 +62,27 @@ class Load:
     frame: DataFrame
 
 
+@dataclass(frozen=True)
+class Slice:
+    """The `rows` of some whole parts of a table, the `locations` of those parts, and the `others`."""
+
+    rows: DataFrame
+    locations: list[str]
+    others: list[str]
+
+
 class Table:
-    """The table in `folder`. `schema` is used to create it; afterwards the stored schema counts."""
+    """The table in `folder`. `schema` is used to create it; afterwards the stored schema counts.
+
+    `days` gives the name of its day folders and the time column that they go by, if it has any.
+    """
 
-    def __init__(self, spark: SparkSession, folder: Folder | str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: Folder | str, schema: StructType, days: tuple[str, str] | None = None
+    ) -> None:
         self.spark = spark
-        self.folder = folder if isinstance(folder, Folder) else Folder(spark, folder)
+        self.folder = Folder.for_tables(spark, folder.uri if isinstance(folder, Folder) else folder)
+        self.day_folders = {days[0]: F.to_date(days[1])} if days else {}
         self.after_change: Callable[[], None] = lambda: None
         self._first_schema = schema
 
@@ -84,27 +105,69 @@ class Table:
 
     @property
     def locations(self) -> list[str]:
-        """The paths that hold the current rows: the version folder, then any adopted data."""
+        """The paths that hold the current rows: the version folder, then any kept parts and adopted data."""
         return self._locations(self._state())
 
     @property
     def superseded(self) -> list[str]:
-        """The folders of earlier versions. They may be deleted once no running job reads them."""
-        return [(self.folder / name).uri for name in self.folder.names("version-")[:-1]]
+        """The folders that hold no current row: replaced parts, and what stopped writes left behind.
+
+        They may be deleted once no job reads them and none is writing.
+        """
+        kept, names = set(self._state().kept), self.folder.names("_staging-")
+        for version in self.folder.names("version-")[:-1]:
+            parts = self._parts(version)
+            names += [version] if kept.isdisjoint(parts) else [part for part in parts if part not in kept]
+        return self._uris(names)
 
     def read(self) -> DataFrame:
         """The rows stored right now."""
         state = self._state()
         return self._scan(state, self._locations(state))
 
+    def read_by_day(self) -> DataFrame:
+        """The rows with their day as one more column. A filter on it skips the folders of all other days."""
+        ((name, day),) = self.day_folders.items()
+        state = self._state()
+        parts = self._all_parts(state)
+        foldered = {part for part in parts if f"/{name}=" in part and part not in state.adopted}
+        rows = self._scan(state, [part for part in parts if part not in foldered]).withColumn(name, day)
+        if not foldered:
+            return rows
+        reader = self.spark.read.schema(rows.schema).options(basePath=self.folder.uri, ignoreInvalidPartitionPaths=True)
+        return rows.union(reader.parquet(*sorted(foldered)))
+
     def stream(self) -> DataFrame:
-        """The current version's loads as a stream. After a rewrite, start it again with a new checkpoint."""
-        schema = self.schema
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-        location, *adopted = self.locations
-        if adopted:
+        """The current rows and all later loads as a stream.
+
+        It cannot tell rewritten rows from new ones, so it fails when it meets a later version. Start it again then,
+        with a new checkpoint unless its consumer skips the rows that it has seen.
+        """
+        state = self._state()
+        if state.adopted:
             raise ValueError(f"{self.folder.uri} holds adopted files; compact it before reading it as a stream")
-        return reader.parquet(location)
+        reader = self.spark.readStream.schema(StructType.fromJson(state.schema)).option("recursiveFileLookup", "true")
+        part = F.regexp_extract("_metadata.file_path", _PART_OF_FILE, 1)
+        version = F.substring_index(part, "/", 1)
+        outdated = F.raise_error(f"{self.folder.uri} was rewritten while it was read as a stream; start it again")
+        is_current = (version == state.version_name) | part.isin(state.kept)
+        files = reader.parquet(f"{self.folder.uri}/version-*")
+        return files.where(F.when(version > state.version_name, outdated).otherwise(is_current))
+
+    def slice(self, pick: Callable[[DataFrame], DataFrame]) -> Slice:
+        """The parts that hold any of the rows that `pick` filters from the table, to be replaced by `rewrite`."""
+        state = self._state()
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        picked = pick(self._scan(state, self._locations(state)).withColumn("_folder", folder))
+        uris = picked.select("_folder").distinct().collect()
+        folders = {PurePosixPath(unquote(urlsplit(uri).path)) for (uri,) in uris}
+        around = folders.union(*(path.parents for path in folders))
+        touched, others = [], []
+        for part in self._all_parts(state):
+            # Adopted data may be a tree of folders or a single file.
+            path = PurePosixPath(Folder(self.spark, part).path)
+            (touched if path in around or path.parent in folders else others).append(part)
+        return Slice(self._scan(state, touched), touched, others)
 
     def mark(self, name: str) -> int | None:
         """The highest value that any write has recorded under `name`."""
@@ -137,13 +200,20 @@ class Table:
         rows: DataFrame,
         folders: Mapping[str, Column] | None = None,
         verify: Callable[[DataFrame], None] | None = None,
+        only: Slice | None = None,
     ) -> Load:
-        """Make `rows` the table's next version, divided into folders by the named expressions in `folders`.
+        """Start the next version, in which `rows` replace all rows or `only` those of a slice.
 
-        `verify` is given the written copy before it is published, and raises to keep the present one.
+        They are divided into folders by the named expression in `folders`. `verify` is given the written copy before
+        it is published, and raises to keep the present one.
         """
         present = self._state()
         state = _State(present.schema, present.version + 1, marks=dict(present.marks))
+        if only:
+            if {*only.locations, *only.others} != set(self._all_parts(present)):
+                raise FileExistsError(f"{self.folder.uri} was written by another job meanwhile")
+            state.adopted = [part for part in only.others if part in present.adopted]
+            state.kept = [part.removeprefix(f"{self.folder.uri}/") for part in only.others if part not in state.adopted]
         marks = {"id": self.highest_id()} if present.adopted and "id" in rows.columns else {}
         with self.folder.staging() as staging:
             count = self._write(rows, staging, state, marks, folders or {})
@@ -177,7 +247,21 @@ class Table:
         return _State(**json.loads((version / version.last_name("load-")).read_text(_STATE_FILE)))
 
     def _locations(self, state: _State) -> list[str]:
-        return [(self.folder / state.version_name).uri, *state.adopted]
+        return [*self._uris([state.version_name, *state.kept]), *state.adopted]
+
+    def _all_parts(self, state: _State) -> list[str]:
+        return [*self._uris([*self._parts(state.version_name), *state.kept]), *state.adopted]
+
+    def _parts(self, version: str) -> list[str]:
+        parts = []
+        for load in (f"{version}/{name}" for name in (self.folder / version).names("load-")):
+            parts += [load] if (self.folder / load).last_name("part-") else []
+            parts += [f"{load}/{name}" for name in (self.folder / load).names("*=")]
+        return parts
+
+    def _uris(self, names: Sequence[str]) -> list[str]:
+        home = self.folder.uri
+        return [f"{home}/{name}" for name in names]
 
     def _scan(self, state: _State, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(state.schema)).parquet(*paths, recursiveFileLookup=True)

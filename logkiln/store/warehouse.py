@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from functools import partial
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -19,6 +22,8 @@ SILVER_TABLE = "structured_logs"
 
 DEFAULT_LIMIT = 20
 
+_REGISTERED_IN = "_registered-in-"
+
 
 class Warehouse:
     """The tables in `<root>/<namespace>`. Opening a warehouse writes nothing; all its state is in those folders."""
@@ -27,9 +32,12 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.namespace = namespace
-        self.folder = Folder(spark, root) / namespace
-        self.bronze = self.table(BRONZE_TABLE, BRONZE)
-        self.silver = self.table(SILVER_TABLE, SILVER)
+        self.folder = Folder.for_tables(spark, root) / namespace
+        self.bronze = Table(spark, self.folder / BRONZE_TABLE, BRONZE, days=("ingest_date", "ingested_at"))
+        self.silver = Table(spark, self.folder / SILVER_TABLE, SILVER, days=("parse_date", "parsed_at"))
+        self._layers = {BRONZE_TABLE: self.bronze, SILVER_TABLE: self.silver}
+        for name, table in self._layers.items():
+            table.after_change = partial(self._refresh_catalog, name)
 
     def init(self) -> Warehouse:
         """Create the namespace and both layers if they are absent. Stored rows are kept."""
@@ -48,6 +56,12 @@ class Warehouse:
         table.add_columns(schema)
         return table
 
+    @property
+    def superseded(self) -> list[str]:
+        """The `Table.superseded` folders of the layers and of all side tables."""
+        tables = (self.table(name, StructType()) for name in self.folder.names())
+        return [path for table in tables if table.exists() for path in table.superseded]
+
     def show(self, layer: str, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
         """The first rows of layer `bronze` or `silver`; see `first_rows`."""
         layers = {"bronze": self.bronze, "silver": self.silver}
@@ -62,16 +76,30 @@ class Warehouse:
     def register(self, database: str | None = None) -> Warehouse:
         """Make both layers external tables of the session's catalog, so that SQL can name them.
 
-        The database is named after the namespace unless one is given. Writes through this object keep the entries
-        up to date.
+        The database is named after the namespace unless one is given. The warehouse notes that name in its folder, so
+        every later write keeps the entries up to date, from whichever process has the same catalog.
         """
         database = database or self.namespace
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{database}` LOCATION {quoted(self.folder.uri)}")
-        for name, table in ((BRONZE_TABLE, self.bronze), (SILVER_TABLE, self.silver)):
+        for name, table in self._layers.items():
             _point_catalog_at(table, f"`{database}`.{name}")
-            table.after_change = partial(_point_catalog_at, table, f"`{database}`.{name}")
+        (self.folder / f"{_REGISTERED_IN}{database}").make()
         return self
 
+    def unregister(self) -> None:
+        """Take both layers out of the catalog. They are external tables, so their files stay."""
+        for layer in self._layers:
+            for name in self._catalog_names(layer):
+                self.spark.sql(f"DROP TABLE {name}")
+
+    def _catalog_names(self, layer: str) -> list[str]:
+        names = [f"`{note.removeprefix(_REGISTERED_IN)}`.{layer}" for note in self.folder.names(_REGISTERED_IN)]
+        return [name for name in names if _home_of(self.spark, name) == self._layers[layer].folder.uri]
+
+    def _refresh_catalog(self, layer: str) -> None:
+        for name in self._catalog_names(layer):
+            _point_catalog_at(self._layers[layer], name)
+
 
 def first_rows(layer: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     """The `limit` rows of a layer with the lowest ids, repeated ids in order of parsing. `None` gives all rows."""
@@ -92,18 +120,32 @@ def _describe(name: str, table: Table) -> DataFrame:
     return table.read().selectExpr(f"array({', '.join(columns)}) AS columns").selectExpr("inline(columns)")
 
 
+def _home_of(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('logkiln.home')").first()["value"]
+
+
+def _as_one_location(locations: Sequence[str]) -> str:
+    """The only location, or a glob pattern that names exactly the several."""
+    if len(locations) == 1:
+        return locations[0]
+    shared, slash, _ = commonprefix(locations).rpartition("/")
+    if not slash or shared.endswith("/"):
+        raise ValueError("the table holds adopted files of another file system; compact it before registering it")
+    tails = (re.sub(r"[\\{},*?\[\]]", r"\\\g<0>", location[len(shared) + 1 :]) for location in locations)
+    return f"{shared}/{{{','.join(tails)}}}"
+
+
 def _point_catalog_at(table: Table, name: str) -> None:
-    spark, schema, home = table.spark, table.schema, table.folder.uri
-    location, *adopted = table.locations
-    if adopted:
-        raise ValueError(f"{home} holds adopted files; compact it before registering it")
+    spark, schema, home, location = table.spark, table.schema, table.folder.uri, _as_one_location(table.locations)
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup 'true') "
             f"LOCATION {quoted(location)} TBLPROPERTIES ('logkiln.home' = {quoted(home)})"
         )
         return
-    if spark.sql(f"SHOW TBLPROPERTIES {name} ('logkiln.home')").first()["value"] != home:
+    if _home_of(spark, name) != home:
         raise ValueError(f"the catalog's table {name} is not the one at {home}")
     spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
     registered = spark.table(name).columns

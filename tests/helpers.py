@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -98,3 +99,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name in values:
             spark.conf.unset(name)
+
+
+def plan_of(frame: DataFrame) -> str:
+    unabridged = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(frame.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from logkiln import Warehouse, get_session, ingest_records, promote
 from logkiln.operators.evaluation import materialize
-from logkiln.plans.retention import compact_silver
+from logkiln.plans.retention import compact_bronze, compact_silver
 from logkiln.schemas import BRONZE, SILVER, SchemaError, small_frame
 from logkiln.session import session_with, shared_folder
 from logkiln.store.folders import scratch_scope
@@ -95,14 +95,30 @@ def test_columns_are_added_without_rewriting_and_never_change_type(spark, wareho
 
 
 def test_registered_layers_follow_appends_new_columns_and_rewrites(spark, warehouse, tmp_path):
+    def reopened():
+        return Warehouse(spark, warehouse.root)
+
     warehouse.register()
-    ingest_records(warehouse, ["[t] INFO (a): m"], "app")
-    promote(warehouse, extra_columns={"source": F.col("source")})
-    compact_silver(warehouse)
-    joined = "SELECT level, s.source FROM logging.structured_logs AS s JOIN logging.raw_logs USING (id)"
-    assert rows_of(spark.sql(joined)) == [("INFO", "app")]
-    with pytest.raises(ValueError, match="is not the one at"):
-        Warehouse(spark, str(tmp_path / "other")).init().register()
+    try:
+        for day in (1, 2, 3):
+            reopened().bronze.append(bronze_frame(spark, [bronze_row(day, "[t] INFO (a): m", ingested=day * 86_400)]))
+            promote(reopened(), extra_columns={"source": F.col("source")})
+            if day < 3:
+                compact_bronze(reopened())
+                compact_silver(reopened())
+        joined = "SELECT id, level, s.source FROM logging.structured_logs AS s JOIN logging.raw_logs USING (id)"
+        assert rows_of(spark.sql(joined)) == [(id, "INFO", "app") for id in (1, 2, 3)]
+        with pytest.raises(ValueError, match="is not the one at"):
+            Warehouse(spark, str(tmp_path / "other")).init().register()
+    finally:
+        warehouse.unregister()
+    assert not spark.catalog.tableExists("logging.raw_logs") and warehouse.bronze.read().count() == 3
+
+
+@pytest.mark.parametrize("root", ["s3a://made-up/logs", "GS://made-up/logs"])
+def test_storage_without_atomic_renames_is_refused(spark, root):
+    with pytest.raises(ValueError, match="all or nothing"):
+        Warehouse(spark, root)
 
 
 def test_other_engines_read_a_layer_in_place(warehouse):
