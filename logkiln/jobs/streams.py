@@ -29,7 +29,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None =
     for day in waiting.names():
         (waiting / day).publish_as(watched / day)
         watcher.start().awaitTermination()
-    file_id = "bigint(substring_index(path, '/', -1)) AS file_id"
+    file_id = "bigint(split_part(path, '/', -2)) AS file_id"
     return warehouse.bronze.read().selectExpr(file_id, "line_no", "id", "raw_text", "source")
 
 

@@ -13,10 +13,11 @@ from logkiln.store.warehouse import Warehouse
 LEDGER_TABLE = "loaded_files"
 QUARANTINE_FOLDER = "quarantined_files"
 
-ORIGIN = StructType().add("path", "string").add("line_no", "long")
+ORIGIN = StructType().add("path", "string").add("file_version", "string").add("line_no", "long")
 LEDGER = (
     StructType()
     .add("path", "string", nullable=False)
+    .add("file_version", "string")
     .add("status", "string", nullable=False)
     .add("records", "long", nullable=False)
     .add("first_id", "long")
@@ -25,18 +26,23 @@ LEDGER = (
 )
 
 _ACCOUNTED_FOR = "accounted_id"
+_DELIVERY = ["path", "file_version"]
 
 
 class FileLedger:
-    """The record of the files that a warehouse has finished with. A file is known by its path.
+    """The record of the deliveries that a warehouse has finished with.
 
-    Rows and ledger entries are two writes, and a job can stop between them. Bronze therefore gains the columns
-    `path` and `line_no`, from which the missing entries are restored before anything else is loaded.
+    A delivery is known by its path, size and time of change, so a new file under an old name is loaded. A file that
+    has grown or been renamed is a new delivery too, and is loaded whole again.
+
+    Rows and ledger entries are two writes, and a job can stop between them. Bronze therefore gains the columns of
+    `ORIGIN`, from which the missing entries are restored before anything else is loaded.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse.init()
         self._entries = warehouse.table(LEDGER_TABLE, LEDGER).create()
+        self._entries.add_columns(LEDGER)
         warehouse.bronze.add_columns(ORIGIN)
 
     def read(self) -> DataFrame:
@@ -52,10 +58,13 @@ class FileLedger:
     def store(self, files: DataFrame) -> IngestedFiles:
         """The first half of `ingest`: append the new files' records to Bronze."""
         self._restore_entries()
-        each_once = files.groupBy("path").agg(
+        each_once = files.groupBy(*_DELIVERY).agg(
             F.min("rank").alias("rank"), *[F.min_by(name, "rank").alias(name) for name in ("size", "source")]
         )
-        return ingest_files(self._warehouse, each_once.join(self.read(), "path", "left_anti"))
+        # An entry from before versions were recorded stands for whatever lies at its path.
+        is_known = F.expr("path = known_path AND (file_version = known_version) IS NOT FALSE")
+        known = self.read().selectExpr("path AS known_path", "file_version AS known_version")
+        return ingest_files(self._warehouse, each_once.join(known, is_known, "left_anti"))
 
     def record(self, stored: IngestedFiles) -> None:
         """The second half of `ingest`: copy rejected files to the quarantine folder and mark all as finished."""
@@ -63,7 +72,8 @@ class FileLedger:
             return
         entries = stored.per_file()
         if stored.rejected:
-            copy = F.concat_ws("/", F.lit((self._warehouse.folder / QUARANTINE_FOLDER).uri), F.sha2("path", 256))
+            name = F.sha2(F.concat_ws(" ", *_DELIVERY), 256)
+            copy = F.concat_ws("/", F.lit((self._warehouse.folder / QUARANTINE_FOLDER).uri), name)
             entries = entries.withColumn("quarantined_as", F.when(F.expr("status = 'rejected'"), copy))
             entries = copy_files(entries, "quarantined_as")
         self._entries.append(entries, {_ACCOUNTED_FOR: stored.after_id + stored.added})
@@ -73,7 +83,7 @@ class FileLedger:
         accounted, highest = self._entries.mark(_ACCOUNTED_FOR) or 0, bronze.highest_id()
         if highest > accounted:
             unrecorded = bronze.read().where(f"id > {accounted} AND path IS NOT NULL")
-            entries = unrecorded.groupBy("path").agg(
+            entries = unrecorded.groupBy(*_DELIVERY).agg(
                 F.lit("loaded").alias("status"),
                 F.count("id").alias("records"),
                 F.min("id").alias("first_id"),

@@ -48,13 +48,19 @@ class IngestedFiles(Ingested):
     def per_file(self) -> DataFrame:
         """One row per file: its `status` (rejected, empty or loaded), `records`, `first_id` and `last_id`."""
         ids = [f"{end}_record_no + {self.after_id} AS {end}_id" for end in ("first", "last")]
-        return self.scan.outcomes().selectExpr("rank", "path", "status", "records", *ids)
+        return self.scan.outcomes().selectExpr("rank", "path", "file_version", "status", "records", *ids)
 
 
 def stamp_provenance(records: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Add one UTC `ingested_at` for all rows, and `source` where a row has none of its own."""
+    """Add one UTC `ingested_at` for all rows of a batch, and `source` where a row has none of its own.
+
+    Those two tell batches apart. Where `records` hold several, their column `batches_after` says how many follow each,
+    and it is stamped that many microseconds earlier.
+    """
     label = F.coalesce("source", F.lit(source)) if "source" in records.columns else F.lit(source)
-    return records.withColumns({"source": label, "ingested_at": F.expr(moment(utc_now()))})
+    earlier = "batches_after" if "batches_after" in records.columns else "0"
+    clock = F.expr(f"{moment(utc_now())} - {earlier} * INTERVAL '0.000001' SECOND")
+    return records.withColumns({"source": label, "ingested_at": clock})
 
 
 def ingest_records(
@@ -82,16 +88,17 @@ def ingest_batches(warehouse: Warehouse, batches: DataFrame) -> Ingested:
     ids. Columns that do not fit Bronze raise `SchemaError` before anything is written.
     """
     conform(stamp_provenance(batches).withColumn("id", F.col("seq")), BRONZE)
-    reason = F.expr("'required column raw_text is null at seq ' || min(seq) AS reason")
-    broken = materialize(batches.where("raw_text IS NULL").groupBy("batch_id").agg(reason))
-    if broken.rows:
-        rejected = join_lookup(batches, broken, ["batch_id"], _RECORD_KEY)
+    reason = F.expr("'required column raw_text is null at seq ' || min(if(raw_text IS NULL, seq, NULL)) AS reason")
+    last_first = assign_ids(batches.groupBy("batch_id").agg(reason).withColumn("back", F.expr("~batch_id")), ["back"])
+    judged = materialize(last_first.selectExpr("batch_id", "reason", "id - 1 AS batches_after"), broken="count(reason)")
+    records, broken = join_lookup(batches, judged, ["batch_id"], _RECORD_KEY), judged.metrics["broken"]
+    if broken:
+        rejected = records.where("reason IS NOT NULL").drop("batches_after")
         rejected = rejected.withColumn("rejected_at", F.expr(moment(utc_now())))
         warehouse.side_table(REJECTED_RECORDS_TABLE, rejected).append(rejected)
-        log.warning("set %d batches aside in %s", broken.rows, REJECTED_RECORDS_TABLE)
-        batches = join_lookup(batches, broken, ["batch_id"], _RECORD_KEY, "left_anti")
-    stored = ingest_records(warehouse, batches, order=_RECORD_KEY)
-    return Ingested(stored.added, stored.rows, broken.rows)
+        log.warning("set %d batches aside in %s", broken, REJECTED_RECORDS_TABLE)
+    stored = ingest_records(warehouse, records.where("reason IS NULL").drop("reason"), order=_RECORD_KEY)
+    return Ingested(stored.added, stored.rows, broken)
 
 
 def scan_files(files: DataFrame) -> LineScan:
@@ -111,15 +118,16 @@ def ingest_paths(warehouse: Warehouse, paths: str | Sequence[str], source: str |
 def ingest_files(warehouse: Warehouse, files: DataFrame) -> IngestedFiles:
     """Load the files of a file list: trim their lines, drop blank ones, and take records out of JSON envelopes.
 
-    Ids follow file and then line order. A file that is not valid UTF-8 adds nothing. If Bronze has the columns
-    `path` and `line_no`, they are filled too.
+    Ids follow file and then line order, and each file is a batch of its own. A file that is not valid UTF-8 adds
+    nothing. If Bronze has the columns `path`, `file_version` and `line_no`, they are filled too.
     """
     bronze = warehouse.init().bronze
     scan, after_id = scan_files(files), bronze.highest_id()
     if scan.record_count:
-        of_file = [name for name in ("source", "path") if name in bronze.schema.names]
-        records = unwrap(clean_lines(scan.lines(*of_file))).withColumn("id", F.col("record_no") + after_id)
-        load = bronze.append(stamp_provenance(records))
+        stored = bronze.schema.names
+        lines = scan.lines("files_before", *[name for name in ("source", "path", "file_version") if name in stored])
+        placed = {"id": F.col("record_no") + after_id, "batches_after": scan.file_count - 1 - F.col("files_before")}
+        load = bronze.append(stamp_provenance(unwrap(clean_lines(lines)).withColumns(placed)))
     else:
         load = bronze.empty_load()
     log.info("ingested %d records from %d files", load.rows, scan.file_count)

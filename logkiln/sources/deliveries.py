@@ -10,18 +10,20 @@ from logkiln.store.folders import Folder
 
 LARGE_CONTENT_BYTES = 2**20
 
+_UNFIT_NAME = r"\A\.{0,2}\z|\x00"
+
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
-    """Write each delivery's `content` to `<folder>/<date landed>/<file_id>`, and return the file list.
+    """Write each delivery's `content` to `<folder>/<date landed>/<file_id>/<name>`, and return the file list.
 
-    The list is ranked by `file_id` and keeps `landed_at`. Delivered paths may repeat or be unfit as file names, so
-    they only supply the default source label.
+    The list is ranked by `file_id` and keeps `landed_at`. A file keeps its delivered name, unless no file system
+    would take that.
     """
-    root = Folder(deliveries.sparkSession, folder).uri
+    root, name = Folder(deliveries.sparkSession, folder).uri, F.substring_index("path", "/", -1)
+    fit_name = F.when(name.rlike(_UNFIT_NAME) | (F.octet_length(name) > 255), "unnamed").otherwise(name)
     contents = deliveries.select(
         F.col("file_id").alias("rank"),
-        F.concat_ws("/", F.lit(root), F.to_date("landed_at"), "file_id").alias("path"),
-        F.octet_length("content").cast("long").alias("size"),
+        F.concat_ws("/", F.lit(root), F.to_date("landed_at"), "file_id", fit_name).alias("path"),
         source_label("source_label", "path").alias("source"),
         "landed_at",
         "content",

@@ -4,10 +4,11 @@ Spark's own file sources pass over every name that starts with `_` or `.` withou
 in one process. Log files may have any name and come by the million, so here the list is itself a DataFrame, the
 *file list*, with one row per delivery:
 
-    rank    the order of loading; ties go by path
-    path    the full path with its scheme
-    size    the length in bytes when the file was listed; anything appended later is not read
-    source  the label that the file's records get in Bronze
+    rank          the order of loading; ties go by path
+    path          the full path with its scheme
+    size          the length in bytes when the file was listed; anything appended later is not read
+    file_version  that size with the time of the last change, which tells deliveries at one path apart
+    source        the label that the file's records get in Bronze
 """
 
 from __future__ import annotations
@@ -70,8 +71,8 @@ def list_files(spark: SparkSession, paths: str | Sequence[str], source: str | No
     A path that does not exist fails the job; a pattern may match nothing.
     """
     paths = [paths] if isinstance(paths, str) else paths
-    ranked = [(rank, Folder(spark, path).uri, None) for rank, path in enumerate(paths)]
-    given = small_frame(spark, ranked, "rank bigint, path string, size bigint")
+    ranked = [(rank, Folder(spark, path).uri, None, None) for rank, path in enumerate(paths)]
+    given = small_frame(spark, ranked, "rank bigint, path string, size bigint, file_version string")
     # The first step opens each path one level deep, so that the second can walk the subfolders in parallel.
     opened = for_each_file(given, _open_path, given.schema).repartition(spark.sparkContext.defaultParallelism, "path")
     files = for_each_file(opened, _walk_folder, given.schema)
@@ -107,11 +108,15 @@ def _matches(uri: str) -> Iterator[tuple[str, FileInfo]]:
                 yield from ((child, info) for child, info in _children(folder) if fnmatchcase(info.base_name, pattern))
 
 
+def _measures(info: FileInfo) -> dict:
+    return {"size": info.size, "file_version": f"{info.size}@{info.mtime_ns}"}
+
+
 def _open_path(given: dict) -> Iterator[dict]:
     for uri, info in _matches(given["path"]):
         for path, entry in _children(uri) if info.type == FileType.Directory else [(uri, info)]:
             if entry.type in (FileType.File, FileType.Directory):
-                yield {**given, "path": path, "size": entry.size if entry.is_file else None}
+                yield {**given, "path": path, **(_measures(entry) if entry.is_file else {})}
 
 
 def _walk_folder(entry: dict) -> Iterator[dict]:
@@ -120,11 +125,11 @@ def _walk_folder(entry: dict) -> Iterator[dict]:
         return
     for path, info in _children(entry["path"], recursive=True):
         if info.is_file:
-            yield {**entry, "path": path, "size": info.size}
+            yield {**entry, "path": path, **_measures(info)}
 
 
 def write_files(contents: DataFrame, partial_folder: str) -> DataFrame:
-    """Write each row's binary `content` to its `path`, and return the other columns.
+    """Write each row's binary `content` to its `path`, and return the other columns with `size` and `file_version`.
 
     A file is written in `partial_folder` and then moved, so that a lost task never leaves half of one in view.
     """
@@ -137,9 +142,10 @@ def write_files(contents: DataFrame, partial_folder: str) -> DataFrame:
         with store.open_output_stream(partial, compression=None) as stream:
             stream.write(row.pop("content"))
         store.move(partial, target)
-        yield row
+        yield row | _measures(store.get_file_info(target))
 
-    return materialize(for_each_file(contents, write, contents.drop("content").schema)).frame
+    listed = StructType(contents.drop("content").schema.fields[:]).add("size", "long").add("file_version", "string")
+    return materialize(for_each_file(contents, write, listed)).frame
 
 
 def copy_files(files: DataFrame, target: str) -> DataFrame:

@@ -74,6 +74,7 @@ class LineScan:
     def lines(self, *columns: str) -> DataFrame:
         """One row per line: the named `columns` of its file, `line_no` from 1, and the untouched `line`.
 
+        Besides those of the file list, a file has the column `files_before`, its place in the order from 0.
         `record_no` counts the records of all files from 1, in file and then line order. It is null for blank lines.
         """
         cost = self._chunks.metrics["cost"]
@@ -92,11 +93,12 @@ class LineScan:
 
     def outcomes(self) -> DataFrame:
         """One row per file: `status` (rejected, empty or loaded), `records`, and its first and last record number."""
-        files = self._placed().groupBy("rank", "path")
+        files = self._placed().groupBy("rank", "path", "file_version")
         totals = files.agg(F.bool_and("valid"), F.sum("records"), F.min("records_before"))
-        return totals.toDF("rank", "path", "valid", "records", "before").selectExpr(
+        return totals.toDF("rank", "path", "file_version", "valid", "records", "before").selectExpr(
             "rank",
             "path",
+            "file_version",
             "CASE WHEN NOT valid THEN 'rejected' WHEN records = 0 THEN 'empty' ELSE 'loaded' END AS status",
             "records",
             "if(records > 0, before + 1, NULL) AS first_record_no",
@@ -104,7 +106,8 @@ class LineScan:
         )
 
     def _placed(self) -> DataFrame:
-        totals = {"records_before": ("sum", "records"), "cost_before": ("sum", "cost")}
+        summed = {"records_before": "records", "cost_before": "cost", "files_before": "bigint(stop = size)"}
+        totals = {name: ("sum", value) for name, value in summed.items()}
         blocks = [id_block("ordinal")] if self._chunks.rows > 2**ID_BLOCK_BITS else []
         return with_preceding(self._chunks.frame, [], blocks, ["ordinal"], **totals).fillna(0, list(totals))
 

@@ -11,49 +11,48 @@ from pyspark.sql.streaming import StreamingQuery
 from logkiln.parsers import Parser, RegexLayout
 from logkiln.plans.file_ledger import FileLedger
 from logkiln.plans.promote import promote_records
-from logkiln.session import session_with
+from logkiln.sources.files import list_files
 from logkiln.store.warehouse import Warehouse
 from logkiln.streaming.sink import start_query
 
-# Left to itself, Spark would silently pass over a file that was written more than a week before it landed.
-_WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFilesPerTrigger": 100_000, "maxFileAge": "36500d"}
-_TASK_LIMITS = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.maxPartitionNum")
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 log = logging.getLogger(__name__)
 
 
 class FolderWatcher:
     """Loads each file that lands in `folder` or below it into Bronze, exactly once; see `FileLedger`.
 
-    Files must be moved in whole. Names that start with `_` or `.` count as uploads in progress and are passed over.
+    Files must be moved in whole, or have a name that the regular expression `unfinished` finds while they are written.
     `labels` is one source label for all files, or a table of `path` and `label`. A file without one is labelled with
     its name.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str, labels: DataFrame | str | None = None) -> None:
+    def __init__(
+        self, warehouse: Warehouse, folder: str, labels: DataFrame | str | None = None, unfinished: str | None = None
+    ) -> None:
         self._warehouse = warehouse
         self._ledger = FileLedger(warehouse)
         self._folder = folder
         self._labels = labels
+        self._unfinished = unfinished
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start watching, or resume. Only names and sizes pass through the stream; the ledger reads the files."""
-        # By default Spark looks up the files of an increment with one task each.
-        tasks = self._warehouse.spark.sparkContext.defaultParallelism
-        spark = session_with(self._warehouse.spark, dict.fromkeys(_TASK_LIMITS, tasks))
-        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        arrivals = reader.load(self._folder, **_WATCH_OPTIONS)
-        files = arrivals.selectExpr("0L AS rank", "path", "length AS size")
-        return start_query(files, (self._warehouse.folder / "checkpoints/watcher").uri, self._load, every)
-
-    def _load(self, files: DataFrame, number: int) -> None:
+        """Start watching, or resume.
+
+        Spark's file stream knows a file by its path alone and passes over some names. So the stream only paces the
+        increments, each of which lists the folder in tasks, and the ledger is the saved progress.
+        """
+        ticks = self._warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        return start_query(ticks, (self._warehouse.folder / "checkpoints/folder_watcher").uri, self._load, every)
+
+    def _load(self, tick: DataFrame, number: int) -> None:
         if isinstance(self._labels, DataFrame):
-            labelled = files.join(self._labels, "path", "left")
+            files = list_files(self._warehouse.spark, self._folder).join(self._labels, "path", "left")
+            files = files.withColumn("source", F.coalesce("label", "source"))
         else:
-            labelled = files.withColumn("label", F.lit(self._labels or None))
-        source = F.expr("coalesce(label, substring_index(path, '/', -1))")
-        outcome = self._ledger.ingest(labelled.withColumn("source", source))
+            files = list_files(self._warehouse.spark, self._folder, self._labels)
+        if self._unfinished:
+            files = files.where(~F.substring_index("path", "/", -1).rlike(self._unfinished))
+        outcome = self._ledger.ingest(files)
         log.info("increment %d added %d records and quarantined %d files", number, outcome.added, outcome.rejected)
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from logkiln import Warehouse, ingest_batches, ingest_paths, ingest_records, promote
 from logkiln.functions.times import utc_now
-from logkiln.parsers import RecordedReplies, RecordParser, UnknownParserError
+from logkiln.parsers import FirstMatch, HttpModel, RecordedReplies, RecordParser, UnknownParserError
 from logkiln.parsers.examples import BARS, PAIRS
 from logkiln.plans.backfill import catch_up
 from logkiln.plans.ingest import REJECTED_RECORDS_TABLE
+from logkiln.reports.loads import reingested_batches
+from logkiln.reports.neighbours import stitch_stack_traces
 from logkiln.schemas import BRONZE, FIELDS, SchemaError, small_frame
 from logkiln.sources.datasets import DATASETS
 from tests.helpers import at, bronze_frame, bronze_row, by_id, files_under, rows_of, settings, silver_frame, silver_row
@@ -99,6 +101,8 @@ def test_a_failed_run_leaves_silver_unchanged(warehouse):
         promote(warehouse, parser_name="regexp")
     with pytest.raises(Exception, match="ZeroDivisionError"):
         promote(warehouse, RecordParser("brittle", lambda record: dict.fromkeys(FIELDS, str(1 / (49 - int(record))))))
+    with pytest.raises(Exception, match="returned None"):
+        promote(warehouse, RecordParser("forgetful", lambda record: None if record == "49" else dict.fromkeys(FIELDS)))
     assert warehouse.silver.read().isEmpty()
     assert promote(warehouse).added == 50
 
@@ -111,7 +115,7 @@ def test_tasks_that_die_midway_are_redone_without_doubling_rows_or_counts(spark,
 
     ingest_records(warehouse, spark.range(400, numPartitions=4).selectExpr("string(id) AS raw_text"))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        outcome = promote(warehouse, RecordParser("flaky", dies_on_first_attempt))
+        outcome = promote(warehouse, FirstMatch([RecordParser("flaky", dies_on_first_attempt)]))
     assert (outcome.added, outcome.unmatched) == (400, 200)
     expected = [(id, "1" if id % 2 else "UNKNOWN") for id in range(1, 401)]
     assert rows_of(warehouse.silver.read(), "id", "level") == expected
@@ -128,3 +132,29 @@ def test_catching_up_equals_running_the_schedule_in_turn(spark, warehouse, runs_
     assert rows_of(outcome.rows, "id", "run_id") == [(0, 9), (1, 3), (2, 3), (3, 3), (4, 2)]
     assert rows_of(outcome.refused, "run_id") == [(1,)]
     assert catch_up(warehouse, schedule, client).added == 0
+
+
+def test_catching_up_asks_no_model_about_an_answered_record(spark, warehouse, tmp_path):
+    call_log = tmp_path / "calls"
+
+    def endpoint(url, body, timeout):
+        with open(call_log, "a") as calls:
+            calls.write(f"{body['prompt']}:{body['model']}\n")
+        return {"response": "{}"}
+
+    warehouse.bronze.append(bronze_frame(spark, [bronze_row(id, str(id), ingested=id) for id in range(4)]))
+    runs = [(1, at(1), "llm", "tiny"), (2, at(2), "llm", "big"), (3, at(2), "llm", "tiny")]
+    assert catch_up(warehouse, small_frame(spark, runs, DATASETS["run_schedule"]), HttpModel(post=endpoint)).added == 3
+    assert sorted(call_log.read_text().split()) == ["0:tiny", "1:tiny", "2:big"]
+
+
+def test_files_and_batches_of_one_call_and_label_stay_apart(spark, warehouse, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.log").write_text("at the start\nthe end\n")
+    batches = [(batch, seq, "app", text) for batch in (7, 9) for seq, text in enumerate(["at the start", "the end"])]
+    ingest_paths(warehouse, f"{tmp_path}/*.log", "app")
+    ingest_batches(warehouse, small_frame(spark, batches, DATASETS["record_batches"]))
+    bronze = warehouse.bronze.read()
+    clocks = by_id(bronze, "ingested_at")
+    assert clocks[::2] == clocks[1::2] == sorted(set(clocks)) and len(clocks) == 8
+    assert stitch_stack_traces(bronze).isEmpty() and not reingested_batches(bronze).isEmpty()

@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logkiln import FileLedger, ingest_records
+from logkiln import FileLedger, Warehouse, ingest_records
 from logkiln.jobs.sql import reference_sql
 from logkiln.jobs.streams import stream_ingest_files
+from logkiln.plans.retention import compact_bronze
 from logkiln.store.folders import Folder
 from logkiln.streaming import live_tables
 from logkiln.streaming.layers import FolderWatcher, Promoter
@@ -46,15 +47,17 @@ def crash_and_restart(job):
 def test_watched_files_are_loaded_once(warehouse, tmp_path):
     folder = tmp_path / "watched"
     folder.mkdir()
-    for arrivals in ({"a b%.log": b'1\n\n{"raw":"2"}', "damaged": b"made up \xff"}, {"later": b"3", "_upload": b"4"}):
+    first = {"a b%.log": b'1\n\n{"raw":"2"}', "app.log": b"3", "damaged": b"made up \xff"}
+    for arrivals in (first, {"_b.log": b"4", "app.log": b"5", "later": b"6", "upload.part": b"7"}):
         for name, content in arrivals.items():
             (folder / name).write_bytes(content)
             if name == "later":
                 os.utime(folder / name, (DAY, DAY))
-        crash_and_restart(FolderWatcher(warehouse, str(folder)))
+        crash_and_restart(FolderWatcher(warehouse, str(folder), unfinished=r"\.part$"))
     stored = rows_of(warehouse.bronze.read(), "id", "raw_text", "source", "line_no")
-    assert stored == [(1, "1", "a b%.log", 1), (2, "2", "a b%.log", 3), (3, "3", "later", 1)]
-    assert rows_of(FileLedger(warehouse).read(), "status") == [("loaded",), ("loaded",), ("rejected",)]
+    origins = [("a b%.log", 1), ("a b%.log", 3), ("app.log", 1), ("_b.log", 1), ("app.log", 1), ("later", 1)]
+    assert stored == [(id, str(id), *origin) for id, origin in enumerate(origins, start=1)]
+    assert rows_of(FileLedger(warehouse).read(), "status") == [("loaded",)] * 5 + [("rejected",)]
 
 
 def test_streamed_deliveries_give_the_records_of_a_batch_load(spark, awkward_data):
@@ -83,6 +86,21 @@ def test_a_running_query_picks_up_new_loads(warehouse):
         query.stop()
 
 
+def test_following_fails_loudly_after_a_rewrite_and_catches_up_when_restarted(spark, warehouse):
+    ingest_records(warehouse, ["a"])
+    query = Promoter(warehouse, warehouse.bronze.stream()).start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        compact_bronze(Warehouse(spark, warehouse.root))
+        ingest_records(warehouse, ["b"])
+        with pytest.raises(StreamingQueryException, match="was rewritten"):
+            query.awaitTermination(60)
+    finally:
+        query.stop()
+    Promoter(warehouse, warehouse.bronze.stream()).start().awaitTermination()
+    assert rows_of(warehouse.silver.read(), "id", "message") == [(1, "a"), (2, "b")]
+
+
 def test_an_alert_is_withdrawn_and_raised_again_by_late_rows(spark, warehouse, tmp_path):
     alerts = live_tables.error_alerts(warehouse.silver.stream(), str(tmp_path / "alerts"))
     for levels, expected in ((["ERROR"] * 3, [(3, 3)] * 3), (["INFO"] * 10, []), (["FATAL"], [(14, 4)] * 3)):
