@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions.text import fingerprint
 from logkiln.functions.times import HOUR, floor_time
 from logkiln.operators.id_sets import IdDifference, id_gaps
 from logkiln.operators.running import fold_runs
@@ -66,16 +67,17 @@ def backlog_history(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return hours.withColumn("backlog", F.expr("sum(entered - cleared) OVER (ORDER BY hour_start)"))
 
 
-def audit_findings(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def audit_findings(bronze: DataFrame, silver: DataFrame, archived: DataFrame | None = None) -> DataFrame:
     """Everything that breaks an invariant of the layers, as `check_name` and the ids from `first_id` to `last_id`.
 
     `id_gaps` are ids that Bronze skips, `pending` ids that Silver lacks, and `repeated_ids` ids that it has several
     times. The other checks give one finding per Silver row: `orphans` have no Bronze row, `parsed_before_ingest`
-    have a slow clock, and `regex_drift` differ from what the default parser reads today.
+    have a slow clock, and `regex_drift` differ from what the default parser reads today. The ids of `archived`
+    Bronze rows are no gaps.
     """
-    fields = f"struct({', '.join(FIELDS)})"
-    fresh = RegexLayout().parse(bronze).selectExpr("id", "ingested_at", f"{fields} AS fresh")
-    stored = silver.selectExpr("id", "parsed_at", f"if(parsed_by = '{RegexLayout.name}', {fields}, NULL) AS stored")
+    fields = fingerprint(*FIELDS)
+    fresh = RegexLayout().parse(bronze).select("id", "ingested_at", fields.alias("fresh"))
+    stored = silver.select("id", "parsed_at", F.when(F.col("parsed_by") == RegexLayout.name, fields).alias("stored"))
     faults = """array_compact(array(
         if(ingested_at IS NULL, 'orphans', NULL),
         if(parsed_at < ingested_at, 'parsed_before_ingest', NULL),
@@ -86,7 +88,8 @@ def audit_findings(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         .union(silver.groupBy("id").count().where("count > 1").selectExpr("'repeated_ids'", "id"))
         .union(IdDifference(bronze, silver).missing().selectExpr("'pending'", "id"))
     )
-    gaps = id_gaps(bronze).selectExpr("'id_gaps' AS check_name", "first_id", "last_id")
+    given_out = bronze if archived is None else bronze.select("id").union(archived.select("id"))
+    gaps = id_gaps(given_out).selectExpr("'id_gaps' AS check_name", "first_id", "last_id")
     return gaps.union(single_ids.select("check_name", "id", "id"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.logs import DURATION_PATTERN
 from logkiln.functions.text import stripped
 from logkiln.operators.evaluation import evaluate_once, materialize
+from logkiln.operators.numbering import with_ordinal
 from logkiln.operators.skew import join_lookup
 
 # A piece between spaces of the form name=value.
@@ -40,15 +41,36 @@ def service_aliases(silver: DataFrame, rarity: int = ALIAS_RARITY) -> DataFrame:
     are never compared in pairs.
     """
     counted = silver.where("service IS NOT NULL").groupBy("service").agg(F.expr("count(*) AS row_count"))
-    shortened = "transform(sequence(0, length(name)), at -> sha2(left(name, at) || substr(name, at + 2), 256))"
-    named = materialize(counted).frame.selectExpr("*", f"lower({stripped('service')}) AS name")
-    forms = named.selectExpr("service", "row_count", f"explode({shortened}) AS form")
-    busiest = forms.groupBy("form").agg(F.expr("min(struct(-row_count AS rank, service)) AS busiest"))
-    alike = join_lookup(forms, materialize(busiest), ["form"], ["service"])
-    likeliest = alike.groupBy("service", "row_count").agg(F.expr("min(busiest) AS busiest"))
-    return likeliest.selectExpr(
-        "service", "row_count", "busiest.service AS likely_service", "-busiest.rank AS likely_row_count"
-    ).where(f"likely_service != service AND likely_row_count >= {rarity:d} * row_count")
+    # A name has a form for each of its characters, so the forms carry its rank and not the name itself.
+    ranked = materialize(with_ordinal(counted.withColumn("fewer", -F.col("row_count")), ["fewer", "service"])).frame
+    forms = materialize(_shortened_forms(ranked)).frame
+    shared = forms.groupBy("form").agg(F.expr("min(ordinal) AS busiest"), F.expr("max(ordinal) AS rarest"))
+    alike = join_lookup(forms, materialize(shared.where("busiest < rarest")), ["form"], ["ordinal"])
+    likeliest = alike.where("busiest < ordinal").groupBy("ordinal").agg(F.expr("min(busiest) AS busiest"))
+    likely = ranked.selectExpr("ordinal AS busiest", "service AS likely_service", "row_count AS likely_row_count")
+    named = likeliest.join(ranked, "ordinal").join(likely, "busiest")
+    slips = named.where(f"likely_row_count >= {rarity:d} * row_count")
+    return slips.select("service", "row_count", "likely_service", "likely_row_count")
+
+
+def _shortened_forms(services: DataFrame) -> DataFrame:
+    """One row per service's `ordinal` and `form`: 128 bits of hash of its name, whole or without one character.
+
+    A name's hash is the XOR of a hash of each character with its place. Leaving one out moves the later ones up by a
+    place, so two running XORs give all forms in linear time. A null after the last character stands for the whole name.
+    """
+    letters = f"concat(array_remove(split(lower({stripped('service')}), ''), ''), array(NULL))"
+    spelt = services.selectExpr("ordinal", f"posexplode({letters}) AS (place, letter)")
+    name = "PARTITION BY ordinal ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND"
+
+    def half(seed: int) -> str:
+        def running(shift: int, until: str) -> str:
+            hashed = f"if(letter IS NULL, 0, xxhash64({seed}, place - {shift}, letter))"
+            return f"coalesce(bit_xor({hashed}) OVER ({name} {until}), 0)"
+
+        return f"{running(0, '1 PRECEDING')} ^ {running(1, 'UNBOUNDED FOLLOWING')} ^ {running(1, 'CURRENT ROW')}"
+
+    return spelt.selectExpr("ordinal", f"struct({half(0)} AS low, {half(1)} AS high) AS form")
 
 
 def extract_attributes(silver: DataFrame) -> DataFrame:

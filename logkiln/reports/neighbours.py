@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions.text import fingerprint
 from logkiln.operators.evaluation import materialize
-from logkiln.operators.id_sets import IdSet
+from logkiln.operators.id_sets import IdSet, join_by_id
 from logkiln.operators.running import fold_runs, id_block, neighbourhoods, with_preceding
 from logkiln.reports.loads import BATCH
 
@@ -18,8 +19,11 @@ CONTEXT_ROWS = 3
 
 def collapse_repeats(bronze: DataFrame) -> DataFrame:
     """One row for each stretch in which a source logged the same text several times in a row, with its `repeats`."""
-    runs = fold_runs(bronze, ["source"], ends_with="raw_text", begins_with="raw_text", min_records=2, raw_text="min")
-    return runs.selectExpr("first_id", "last_id", "source", "raw_text", "records AS repeats")
+    lines = bronze.select("id", "source", fingerprint("raw_text").alias("text")).select("id", "source", "text.*")
+    text = "struct(low, high)"
+    runs = fold_runs(lines, ["source"], ends_with=text, begins_with=text, min_records=2, low="min", high="min")
+    firsts = materialize(runs.selectExpr("first_id AS id", "last_id", "records AS repeats"))
+    return join_by_id(bronze, firsts).selectExpr("id AS first_id", "last_id", "source", "raw_text", "repeats")
 
 
 def stitch_stack_traces(bronze: DataFrame, continuation: str = CONTINUATION_PATTERN) -> DataFrame:
@@ -40,7 +44,7 @@ def stitch_stack_traces(bronze: DataFrame, continuation: str = CONTINUATION_PATT
     later_lines = placed.where("continues AND batch_start IS NOT NULL")
     pairs = later_lines.selectExpr("coalesce(last_start, batch_start) AS record_id", "id")
     members = materialize(pairs.selectExpr("record_id", "explode(array(record_id, id)) AS id").distinct())
-    pieces = bronze.join(members.join_side, "id").selectExpr("*", "1L AS pieces", "raw_text AS full_text")
+    pieces = join_by_id(bronze, members).selectExpr("*", "1L AS pieces", "raw_text AS full_text")
     # Joining block by block first leaves little to sort for the task that writes out a very long record.
     blocks = _join_lines(pieces.withColumn("block", id_block("id")), "block")
     return _join_lines(blocks).select("id", "source", "pieces", "full_text")
@@ -58,4 +62,4 @@ def error_context(bronze: DataFrame, silver: DataFrame, level: str = "FATAL", ro
     """Each record of the given `level`, as `hit_id`, with up to `rows` raw lines of its source on either side."""
     hits = IdSet(silver.where(F.col("level") == level))
     around = materialize(neighbourhoods(hits.flag(bronze.select("source", "id"), "is_hit"), ["source"], "is_hit", rows))
-    return bronze.join(around.join_side, "id").selectExpr("centre_id AS hit_id", "distance", "id", "source", "raw_text")
+    return join_by_id(bronze, around).selectExpr("centre_id AS hit_id", "distance", "id", "source", "raw_text")

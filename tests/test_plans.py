@@ -2,25 +2,59 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from logkiln.jobs import analysis, health, loading, previews
+from logkiln.jobs import analysis, health, loading, parsing, previews, upkeep
 from logkiln.jobs.workspace import bronze_of, silver_of
 from logkiln.operators.id_sets import IdDifference
 from logkiln.parsers import MIXED_LAYOUTS, FirstMatch, RegexLayout
 from logkiln.reports.search import TokenIndex
-from tests.helpers import AS_IF_HUGE, settings
+from tests.helpers import AS_IF_HUGE, plan_of, settings
 
+TEXT_COLUMN = re.compile(r"\b(raw_text|message|reply)\b")
 
-def plan_of(frame) -> str:
-    unabridged = {"spark.sql.maxMetadataStringLength": "1000"}
-    with settings(frame.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+
+def plans_of_job(spark, job, data_dir) -> list:
+    """The physical plans of the result of `job` and of everything that it writes, with no unasked broadcast."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, fixed_plans), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        frames.append(job(spark, data_dir))
+        return [frame._jdf.queryExecution().executedPlan() for frame in frames]
+
+
+def text_shuffles(spark, job, data_dir) -> list[str]:
+    """The plan below every shuffle of log text in `job`."""
+
+    def shuffles(node):
+        if node.nodeName() == "Exchange" and TEXT_COLUMN.search(node.schema().catalogString()):
+            yield node.toString()
+        for place in range(node.children().size()):
+            yield from shuffles(node.children().apply(place))
+
+    return [below for plan in plans_of_job(spark, job, data_dir) for below in shuffles(plan)]
+
+
+@pytest.mark.parametrize("job", [upkeep.rebuild_silver, health.audit_layers, analysis.collapse_repeats])
+def test_comparisons_shuffle_fingerprints_and_no_text(spark, awkward_data, job):
+    assert text_shuffles(spark, job, awkward_data) == []
+
+
+@pytest.mark.parametrize(
+    "job", [parsing.promote_model, previews.parse_model, health.parser_agreement, analysis.search_logs]
+)
+def test_records_and_replies_are_narrowed_by_id_before_they_are_shuffled(spark, awkward_data, job):
+    of_datasets = [plan for plan in text_shuffles(spark, job, awkward_data) if re.search(r"raw_text|reply", plan)]
+    assert of_datasets and all("BroadcastHashJoin [_word" in plan for plan in of_datasets)
 
 
 def test_pending_rows_are_parsed_where_they_are_read(spark, awkward_data):
@@ -39,7 +73,7 @@ def test_a_bulk_load_is_promoted_without_a_join(spark, awkward_data):
 def test_costly_expressions_run_once_per_row(spark, awkward_data):
     filtered = RegexLayout().parse(bronze_of(spark, awkward_data)).where("level = 'ERROR' AND service != ''")
     assert plan_of(filtered).count("regexp_extract") == 1
-    assert plan_of(previews.decode_replies(spark, awkward_data)).count("from_json") == 1
+    assert "".join(map(str, plans_of_job(spark, previews.decode_replies, awkward_data))).count("from_json") == 1
     assert plan_of(analysis.service_level_counts(spark, awkward_data)).count("Expand") == 1
 
 
