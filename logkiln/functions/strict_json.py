@@ -24,6 +24,7 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
 _SCALAR = rf'(?s)"({_STRING_BODY})"?|(?<![\w.+-])({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
 _MARKED_SCALAR = rf'("):({_STRING_BODY}")|"([^":]++):"'
+_SURROGATES_OR_BACKSLASH = r"(\\uD[89AB]..\\uD[C-F]..)|(\\{1,2})"
 _EMPTY_VALUE = r"\A(?:false|\[\]|\{\}|-?0(?:\.0+)?(?:[eE][+-]?\d+)?:)\z"
 
 # The decoder refuses a text by throwing an exception, which is slow, so what is plainly no object never gets there.
@@ -82,10 +83,17 @@ def as_string(value: str) -> str:
 def as_text(value: str) -> str:
     """The content of a string, or the compact JSON of any other value but null.
 
-    In that JSON, numbers keep their spelling and characters beyond U+FFFF are written as escapes.
+    In that JSON, numbers keep their spelling and characters beyond ASCII stand as themselves.
     """
     number = f"if(endswith({value}, ':'), trim(TRAILING ':' FROM {value}), NULL)"
-    return f"coalesce({as_string(value)}, {number}, regexp_replace({value}, {quoted(_MARKED_SCALAR)}, '$1$2$3'))"
+    compact = _without_surrogate_escapes(f"regexp_replace({value}, {quoted(_MARKED_SCALAR)}, '$1$2$3')")
+    return f"coalesce({as_string(value)}, {number}, {compact})"
+
+
+def _without_surrogate_escapes(json: str) -> str:
+    """The decoder writes a character beyond U+FFFF as two escapes. Protect all other escapes, and decode once more."""
+    protected = rf"""replace(regexp_replace({json}, {quoted(_SURROGATES_OR_BACKSLASH)}, '$1$2$2'), '"', '\\"')"""
+    return f"""get_json_object('["' || {protected} || '"]', '$[0]')"""
 
 
 def as_filled_text(value: str) -> str:

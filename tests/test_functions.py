@@ -124,6 +124,13 @@ def test_json_values_are_pythons(spark, json_texts):
     read = decoded.selectExpr("id", f"{as_text} AS any", f"{as_filled_text} AS filled")
     for source, found in zip(json_texts[0], by_id(read, "any", "filled"), strict=True):
         item = json.loads(source).get("a")
-        compact = json.dumps(item, separators=(",", ":"), ensure_ascii=False).replace("😀", r"\uD83D\uDE00")
+        compact = json.dumps(item, separators=(",", ":"), ensure_ascii=False)
         written = item if item is None or isinstance(item, str) else compact
         assert found == (written, written if item else None), source
+
+
+def test_nested_json_keeps_characters_and_what_only_looks_like_their_escapes(spark):
+    items = [["😀", json.dumps("😀").upper().replace("U", "u"), "\\😀\\", '"\n\t']]
+    decoded = strict_json.with_object(texts(spark, [json.dumps({"a": items})]), "object", "raw_text", ["a"])
+    (written,) = decoded.selectExpr(strict_json.as_text(strict_json.member("object", "a"))).first()
+    assert written == json.dumps(items, separators=(",", ":"), ensure_ascii=False)
