@@ -1,32 +1,28 @@
 """Grouping unreadable records into layouts, so that each can be given a parser.
 
 A record is reduced to its *shape*, such as `[t] a (a): w`: a time becomes `t`, a number `9`, a word `a`, and running
-prose `w`. Frequent shapes that are unlike each other become the leaders of layouts, and every shape joins the leader
-that it is most like. The number of layouts thus comes from the data.
+prose `w`. A shape's *signature* also leaves out what one parser can cope with, such as spacing and the number of named
+values. Shapes of equal signature share a layout, and so does a shape that would have that signature if its ending were
+read as prose. A shape that is like no other is a layout of its own, so their number comes from the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.text import WHITESPACE_CLASS, stripped
 from logkiln.operators.evaluation import materialize
+from logkiln.operators.graphs import connected_components
+from logkiln.operators.id_sets import join_by_id
+from logkiln.operators.numbering import assign_ids
 from logkiln.operators.ranking import top_per_group
 from logkiln.operators.skew import join_lookup
 
-MAX_LAYOUTS = 32
-LEADER_CANDIDATES = 1000
-SAME_LAYOUT_SIMILARITY = 0.55
 EXAMPLES = 3
 
-# What tells layouts apart comes early in a record, so each place in a shape counts this much less than the one before.
-PLACE_DECAY = 0.85
-
 # Applied in turn: times, other words with a digit, words, white space, and prose up to any closing quote or brace.
 _SHAPE_RULES = (
     (r"(?<![\p{L}\d])\d++(?:[-:./,T+ ]\d++)++Z?", "\0"),
@@ -36,66 +32,66 @@ _SHAPE_RULES = (
     (r'(?s)(?<![=.:/])[a9](?: [a9](?:=[a9])?+){2}(?:.*[^"}])?', "w"),
 )
 
+# Applied in turn: numbers as words, quoted strings, named values, runs of those, and spacing next to punctuation.
+_SIGNATURE_RULES = (
+    ("9", "a"),
+    (r'"(?:[^"\\]++|\\.)*+"', "q"),
+    (r"q: ?[atwq]", "m"),
+    (r"a=[atwq]", "p"),
+    (r"([mp])([^\p{L}]{1,3})\1(?:\2\1)*+", "$1$2$1"),
+    (r"(?<!\p{L})[ \p{Cf}]++|[ \p{Cf}]++(?!\p{L})", ""),
+)
 
-class LayoutClusters:
-    """The layouts among `records`, numbered from 1 by the frequency of their leaders. Constructing it finds them."""
-
-    def __init__(self, records: DataFrame, max_layouts: int = MAX_LAYOUTS) -> None:
-        self._shaped = materialize(records.select("id", "raw_text", shape_of("raw_text").alias("shape")))
-        counted = self._shaped.frame.groupBy("shape").agg(
-            F.expr("count(*) AS records"), F.expr("min(id) AS example_id")
-        )
-        frequent = counted.orderBy(F.desc("records"), "shape").head(LEADER_CANDIDATES)
-        self.leaders = leaders = choose_leaders([row.shape for row in frequent], max_layouts)
+# An ending that is too short or too odd to count as prose in a shape, but begins like it.
+_LOOSE_PROSE = r'(?s)(?<![=.:/])(?:[a9] [a9](?= |"|$)|a=[at9] (?=w))(?:.*[^"}])?'
 
-        def nearest_leader(shapes: pa.Array) -> pa.Array:
-            nearest = [np.argmax(similarities(shape, leaders)) + 1 for shape in shapes.to_pylist()]
-            return pa.array(nearest, pa.int32())
 
-        layout = F.arrow_udf(nearest_leader, "int")("shape")
-        self._shapes = materialize(counted.withColumn("layout", layout))
+class LayoutClusters:
+    """The layouts among `records`, numbered from 1 by their size. Constructing it finds them."""
+
+    def __init__(self, records: DataFrame) -> None:
+        self._records = records
+        self._shaped = materialize(records.select("id", shape_of("raw_text").alias("shape")))
+        counted = self._shaped.frame.groupBy("shape").agg(F.expr("count(*) AS records"), F.expr("min(id) AS id"))
+        readings = {"signature": F.col("shape"), "as_prose": F.regexp_replace("shape", _LOOSE_PROSE, "w")}
+        signed = {name: _rewritten(shape, _SIGNATURE_RULES) for name, shape in readings.items()}
+        shapes = materialize(counted.withColumns(signed)).frame
+
+        known = materialize(shapes.selectExpr("signature AS b").distinct())
+        links = join_lookup(shapes.selectExpr("signature AS a", "as_prose AS b"), known, ["b"], ["a"])
+        roots = materialize(connected_components(links).withColumnRenamed("node", "signature"))
+        rooted = join_lookup(shapes, roots, ["signature"], ["id"], "left")
+        grouped = materialize(rooted.selectExpr("shape", "records", "id", "coalesce(root, signature) AS root")).frame
+
+        sizes = grouped.groupBy("root").agg(F.expr("-sum(records) AS rank"))
+        numbers = materialize(assign_ids(sizes, ["rank", "root"]).selectExpr("root", "id AS layout"))
+        self._shapes = materialize(join_lookup(grouped, numbers, ["root"], ["id"]).drop("root"))
 
     def assignments(self) -> DataFrame:
         """The `id` and `layout` of every record."""
-        return join_lookup(self._shaped.frame, self._shapes, ["shape"], ["id"]).select("id", "layout")
+        layouts = self._shapes.narrowed(lambda shapes: shapes.select("shape", "layout"))
+        return join_lookup(self._shaped.frame, layouts, ["shape"], ["id"]).select("id", "layout")
 
     def examples(self, per_layout: int = EXAMPLES) -> DataFrame:
         """For each layout, its `records` and their `share`, and one `example` of each of its most frequent shapes."""
         typical = top_per_group(self._shapes.frame, "layout", "shape", "records DESC, shape", per_layout, "records")
-        texts = self._shaped.frame.selectExpr("id AS example_id", "raw_text AS example")
-        return texts.join(materialize(typical).join_side, "example_id").selectExpr(
+        return join_by_id(self._records.select("id", "raw_text"), materialize(typical)).selectExpr(
             "layout",
             "total AS records",
             f"total / {self._shaped.rows or 1} AS share",
             "place",
             "shape",
-            "example_id",
-            "example",
+            "id AS example_id",
+            "raw_text AS example",
         )
 
 
 def shape_of(text: str) -> Column:
     """The shape of the record in column `text`."""
-    shape = F.expr(stripped(text))
-    for pattern, symbol in _SHAPE_RULES:
-        shape = F.regexp_replace(shape, pattern, symbol)
-    return F.translate(shape, "\0", "t")
-
-
-def choose_leaders(shapes_by_frequency: Sequence[str], limit: int) -> list[str]:
-    """Each shape that is unlike all more frequent leaders."""
-    leaders: list[str] = []
-    for shape in shapes_by_frequency:
-        if len(leaders) < limit and max(similarities(shape, leaders), default=0) < SAME_LAYOUT_SIMILARITY:
-            leaders.append(shape)
-    return leaders
-
-
-def similarities(shape: str, others: Sequence[str]) -> list[float]:
-    """For each of `others`, the weighted share of places at which it agrees with `shape`, from 0 to 1."""
-    scores = []
-    for other in others:
-        agreed = sum(PLACE_DECAY**place for place, (own, theirs) in enumerate(zip(shape, other)) if own == theirs)
-        longest = max(len(shape), len(other))
-        scores.append(agreed * (1 - PLACE_DECAY) / (1 - PLACE_DECAY**longest) if longest else 1.0)
-    return scores
+    return F.translate(_rewritten(F.expr(stripped(text)), _SHAPE_RULES), "\0", "t")
+
+
+def _rewritten(text: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    for pattern, symbol in rules:
+        text = F.regexp_replace(text, pattern, symbol)
+    return text

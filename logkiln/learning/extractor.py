@@ -2,75 +2,115 @@
 
 Each example suggests one pattern: its fields become groups, and the text between them is kept, with numbers and white
 space generalized. Examples of one layout suggest the same pattern, so counting the suggestions finds the layouts.
+
+All patterns are kept, in a table. A record is tried only against those whose punctuation marks it has, which it finds
+by a join on its own set of marks.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from string import punctuation
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.text import WHITESPACE_CLASS
-from logkiln.operators.evaluation import evaluate_once
+from logkiln.functions.text import WHITESPACE_CLASS, quoted
+from logkiln.operators.evaluation import evaluate_once, materialize
+from logkiln.operators.skew import join_lookup
 from logkiln.parsers.layouts import Layout, reading
-from logkiln.schemas import FIELDS, small_frame
-
-MAX_PATTERNS = 64
+from logkiln.schemas import FIELDS
 
-_MODEL_SCHEMA = "place int, pattern string"
+_MODEL_SCHEMA = "pattern string, marks bigint, fields bigint, examples bigint"
 _FIELD_GROUP = re.compile(rf"\(\?<({'|'.join(FIELDS)})>")
 _TAKEN = "\0"
 
+# A set of marks has one bit per ASCII punctuation character, and this one, which every record and pattern has.
+_ALWAYS = 1 << len(punctuation)
+
 
 class LearnedLayout(Layout):
-    """Reads a record with the first of `patterns` that matches all of it. Their named groups are the fields."""
+    """Reads a record with the best of `patterns` that matches all of it: that with most fields, then most examples."""
 
-    def __init__(self, patterns: Sequence[str], name: str = "learned") -> None:
+    def __init__(self, patterns: DataFrame, name: str = "learned") -> None:
         self.name = name
-        self.patterns = list(patterns)
+        self.patterns = patterns
 
     @classmethod
-    def train(cls, examples: DataFrame, max_patterns: int = MAX_PATTERNS) -> LearnedLayout:
-        """Keep the patterns that most `examples` (`raw_text`, `label`) suggest, those with more fields first."""
+    def train(cls, examples: DataFrame) -> LearnedLayout:
+        """Learn every pattern that any of the `examples` (`raw_text`, `label`) suggests."""
 
+        @F.arrow_udf("pattern string, marks bigint, fields bigint")
         def suggest_all(texts: pa.Array, labels: pa.Array) -> pa.Array:
-            return pa.array(map(suggest_pattern, texts.to_pylist(), labels.to_pylist()), pa.string())
+            shape = pa.struct({"pattern": pa.string(), "marks": pa.int64(), "fields": pa.int64()})
+            return pa.array(map(suggest_pattern, texts.to_pylist(), labels.to_pylist()), shape)
 
-        suggestion = F.arrow_udf(suggest_all, "string")("raw_text", "label")
-        counted = evaluate_once(examples, "pattern", suggestion).where("pattern IS NOT NULL").groupBy("pattern").count()
-        common = [row.pattern for row in counted.orderBy(F.desc("count"), "pattern").head(max_patterns)]
-        return cls(sorted(common, key=lambda pattern: -len(_FIELD_GROUP.findall(pattern))))
+        suggested = evaluate_once(examples, "suggestion", suggest_all("raw_text", "label")).select("suggestion.*")
+        counted = suggested.dropna().groupBy(*suggested.columns).agg(F.expr("count(*) AS examples"))
+        return cls(materialize(counted).frame)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, name: str = "learned") -> LearnedLayout:
         """The parser saved at `path`."""
-        return cls([row.pattern for row in sorted(spark.read.schema(_MODEL_SCHEMA).parquet(path).collect())], name)
+        return cls(spark.read.schema(_MODEL_SCHEMA).parquet(path), name)
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, path: str) -> None:
         """Write the patterns to `path`, which must not exist yet."""
-        small_frame(spark, enumerate(self.patterns), _MODEL_SCHEMA).write.parquet(path)
+        self.patterns.write.parquet(path)
 
     def read(self, records: DataFrame, text: str, into: str) -> DataFrame:
-        # All patterns run as one alternation that rewrites the record as four lines. Groups of the alternatives that
-        # did not match add nothing, and only the message, which comes last, can hold a line feed itself.
-        alternation = "|".join([*self.patterns, ".*"])
-        groups = list(enumerate(_FIELD_GROUP.findall(alternation), start=1))
-        lines = "\n".join("".join(f"${number}" for number, name in groups if name == field) for field in FIELDS)
-        whole = rf"(?sU)\A\s*+(?:{_FIELD_GROUP.sub('(', alternation)})\s*+\z"
-        pattern = re.sub(r"\\.", lambda escape: WHITESPACE_CLASS if escape[0] == r"\s" else escape[0], whole)
-        cut = evaluate_once(records, into, F.split(F.regexp_replace(text, pattern, lines), "\n", len(FIELDS)))
+        marked = evaluate_once(records, "_marks", _marks_of(text, self.patterns.agg(F.bit_or("marks")).first()[0] or 0))
+        readers = materialize(self._readers(marked.select("_marks").distinct()))
+        # Spark compiles a pattern anew whenever it differs from the last row's, so equal marks are put together.
+        offered = join_lookup(marked.sortWithinPartitions("_marks"), readers, ["_marks"], records.columns, "left")
+        rewritten = F.regexp_replace(text, F.col("_reader.pattern"), F.col("_reader.lines"))
+        cut = evaluate_once(offered, into, F.split(rewritten, "\n", len(FIELDS))).drop("_marks", "_reader")
         fields = {name: f"nullif({into}[{place}], '')" for place, name in enumerate(FIELDS)}
         found = f"coalesce({', '.join(fields.values())}) IS NOT NULL"
         return cut.withColumn(into, reading(found, list({**fields, "level": f"upper({fields['level']})"}.values())))
 
+    def _readers(self, mark_sets: DataFrame) -> DataFrame:
+        """For each set of `_marks`, the patterns that need no other mark, combined into one `_reader`."""
+
+        @F.arrow_udf("pattern string, lines string")
+        def combine_all(candidates: pa.Array) -> pa.Array:
+            return pa.array(map(_combine, candidates.to_pylist()))
+
+        each_mark = F.explode(F.expr(f"transform(sequence(0, {len(punctuation)}), bit -> _marks & shiftleft(1L, bit))"))
+        by_lowest_mark = self.patterns.withColumn("mark", F.expr("marks & -marks"))
+        fitting = mark_sets.withColumn("mark", each_mark).join(by_lowest_mark, "mark").where("marks & ~_marks = 0")
+        best_first = F.expr("sort_array(collect_list(struct(-fields, -examples, pattern))).pattern")
+        return fitting.groupBy("_marks").agg(combine_all(best_first).alias("_reader"))
+
+
+def _marks_of(text: str, wanted: int) -> Column:
+    """Those of the `wanted` marks that column `text` has."""
+    bits = {mark: 1 << place for place, mark in enumerate(punctuation) if wanted >> place & 1}
+    present = [f"if(contains({text}, {quoted(mark)}), {bit}L, 0L)" for mark, bit in bits.items()]
+    return F.expr(" | ".join([f"{_ALWAYS}L", *present]))
 
-def suggest_pattern(record: str, label: Mapping[str, str | None]) -> str | None:
-    """The pattern that one example suggests, or None if its message is left open or does not stand in it literally.
 
-    Other fields that do not stand in the record came from context, and get no group.
+def _combine(patterns: Sequence[str]) -> dict[str, str]:
+    """One `pattern` that tries all `patterns` in turn, and the replacement that writes the fields as four `lines`.
+
+    Groups of the alternatives that did not match add nothing, and only the message, which comes last, can hold a line
+    feed itself.
+    """
+    alternation = "|".join([*patterns, ".*"])
+    groups = list(enumerate(_FIELD_GROUP.findall(alternation), start=1))
+    lines = "\n".join("".join(f"${number}" for number, name in groups if name == field) for field in FIELDS)
+    whole = rf"(?sU)\A\s*+(?:{_FIELD_GROUP.sub('(', alternation)})\s*+\z"
+    pattern = re.sub(r"\\.", lambda escape: WHITESPACE_CLASS if escape[0] == r"\s" else escape[0], whole)
+    return {"pattern": pattern, "lines": lines}
+
+
+def suggest_pattern(record: str, label: Mapping[str, str | None]) -> dict | None:
+    """The `pattern` that one example suggests, with the `marks` that it needs and its number of `fields`.
+
+    There is none if the message is left open or does not stand in the record literally. Other fields that do not stand
+    in it came from context, and get no group.
     """
     record = record.strip()
     if label["message"] is None or label["message"].strip() not in record or not (spans := _locate(record, label)):
@@ -84,7 +124,10 @@ def suggest_pattern(record: str, label: Mapping[str, str | None]) -> str | None:
             # inside the capture because Java would not undo a capture made within it when the pattern fails later.
             value = f"(?>{value}(?={after}))"
         pieces.append(f"(?<{field}>{value}){after}")
-    return "".join(pieces)
+    cuts = [0, *(cut for start, end, _ in spans for cut in (start, end)), len(record)]
+    between = "".join(record[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+    marks = sum(1 << place for place, mark in enumerate(punctuation) if mark in between)
+    return {"pattern": "".join(pieces), "marks": marks | _ALWAYS, "fields": len(spans)}
 
 
 def _locate(record: str, label: Mapping[str, str | None]) -> list[tuple[int, int, str]]:

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from logkiln.operators.evaluation import materialize
 
-RECENT_DAYS = 28
-
 
 def forecast_volume(bronze: DataFrame, day: date | None = None) -> DataFrame:
     """For every source seen before `day`, the `forecast` and `actual` number of records in each of its 24 hours.
 
     Without a `day`, the last complete one is taken, as a backtest. Only earlier days shape the forecast. It is the
-    median of that source and hour of day over the recent days on which it existed, which floods and double loads do
-    not move. That is scaled by how busy all sources together have been on the same weekday.
+    median of that source and hour of day over its whole history, which floods and double loads do not move. In a week
+    without any delivery the source counts as out of service, so a stray old load does not add years of zeros. The
+    median is scaled by how busy all sources together have been on the same weekday.
     """
     clocked = bronze.selectExpr("source", "to_date(ingested_at) AS day", "hour(ingested_at) AS hour")
     hourly = clocked.groupBy("source", "day", "hour").count()
@@ -27,13 +26,13 @@ def forecast_volume(bronze: DataFrame, day: date | None = None) -> DataFrame:
     target = f"DATE '{day.isoformat()}'"
     history = counts.frame.where(f"day < {target}")
 
-    # Hours without a record must count as zero, so each source gets a full calendar.
-    calendar = (
-        history.groupBy("source")
-        .agg(F.expr(f"sequence(greatest(min(day), {target} - {RECENT_DAYS}), {target}) AS days"))
-        .selectExpr("source", "explode(days) AS day")
-        .withColumn("hour", F.expr("explode(sequence(0, 23))"))
+    # Hours without a record must count as zero, so each source gets a full calendar of its weeks in service.
+    weeks = history.groupBy("source").agg(
+        F.expr("min(day) AS first_day"), F.expr(f"collect_set(day - pmod(datediff(day, {target}), 7)) AS starts")
     )
+    in_service = "flatten(transform(starts, start -> sequence(greatest(start, first_day), start + 6)))"
+    days = weeks.selectExpr("source", f"explode(array_append({in_service}, {target})) AS day")
+    calendar = days.withColumn("hour", F.expr("explode(sequence(0, 23))"))
     hours = calendar.join(counts.frame, ["source", "day", "hour"], "left").fillna(0, "count").groupBy("source", "hour")
     usual = hours.agg(
         F.expr(f"median(if(day < {target}, count, NULL)) AS usual"),
