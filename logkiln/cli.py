@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from logkiln.jobs.catalog import all_jobs
 from logkiln.learning.extractor import LearnedLayout
 from logkiln.operators.evaluation import save
-from logkiln.parsers import MIXED_LAYOUTS, FirstMatch, Parser, select_parser
+from logkiln.parsers import MIXED_LAYOUTS, FirstMatch, HttpModel, Parser, select_parser
 from logkiln.parsers.examples import BARS, PAIRS
 from logkiln.plans import repair, retention
 from logkiln.plans.file_ledger import FileLedger
+from logkiln.plans.imports import WarehouseImport
 from logkiln.plans.ingest import ingest_files
 from logkiln.plans.promote import promote
 from logkiln.reports.backlog import audit_findings, audit_totals
 from logkiln.reports.catalog import LAYER_REPORTS, run_report
 from logkiln.reports.search import search
+from logkiln.schemas import BRONZE
 from logkiln.session import get_session
 from logkiln.sources.files import list_files
+from logkiln.store.folders import Folder
 from logkiln.store.warehouse import DEFAULT_LIMIT, Warehouse
 from logkiln.streaming.layers import FolderWatcher, Promoter
 
@@ -58,6 +61,11 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(f"added {outcome.added} records; rejected {outcome.rejected} files")
 
 
+def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Bring both layers of another warehouse into this one, under new ids."""
+    print(f"added {WarehouseImport(warehouse, Warehouse(warehouse.spark, options.other)).run()} records")
+
+
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Parse the pending Bronze rows into Silver."""
     outcome = promote(warehouse, _chosen_parser(warehouse.spark, options))
@@ -77,18 +85,21 @@ def _search(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load files into Bronze as they land in a folder."""
-    FolderWatcher(warehouse, options.folder, options.source).start(options.every).awaitTermination()
+    watcher = FolderWatcher(warehouse, options.folder, options.source, options.unfinished)
+    watcher.start(options.every).awaitTermination()
 
 
 def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Parse Bronze rows into Silver as they are loaded."""
+    """Parse Bronze rows into Silver as they are loaded. It fails after a rewrite of Bronze, and can be restarted."""
     promoter = Promoter(warehouse, warehouse.init().bronze.stream(), _chosen_parser(warehouse.spark, options))
     promoter.start(options.every).awaitTermination()
 
 
 def _audit(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Check the layers' invariants, and exit with 1 if anything but a backlog is found."""
-    findings = save(audit_findings(warehouse.bronze.read(), warehouse.silver.read()), options.findings)
+    archive = warehouse.table(retention.BRONZE_ARCHIVE, BRONZE)
+    archived = archive.read() if archive.exists() else None
+    findings = save(audit_findings(warehouse.bronze.read(), warehouse.silver.read(), archived), options.findings)
     totals = dict(audit_totals(findings).collect())
     for check, violations in totals.items():
         print(f"{check}: {violations}")
@@ -116,6 +127,12 @@ def _archive(warehouse: Warehouse, options: argparse.Namespace) -> None:
     retention.Archive(warehouse, options.keep_days).move_old_rows()
 
 
+def _superseded(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Print the bytes and path of each folder that no table needs any more. Nothing is deleted."""
+    for path in warehouse.superseded:
+        print(f"{Folder(warehouse.spark, path).size()}\t{path}")
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a report on the two layers."""
     _print(run_report(options.name, warehouse), options)
@@ -132,7 +149,8 @@ def _chosen_parser(spark: SparkSession, options: argparse.Namespace) -> Parser:
     extra = [PAIRS, BARS, FirstMatch(MIXED_LAYOUTS, "mixed")]
     if options.learned:
         extra.append(FirstMatch([LearnedLayout.load(spark, options.learned)]))
-    return select_parser(options.parser, options.model, extra=extra)
+    client = HttpModel(tasks=options.model_tasks, calls_per_task=options.calls_per_task)
+    return select_parser(options.parser, options.model, client, extra)
 
 
 def _print(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -156,6 +174,8 @@ def _command_line() -> argparse.ArgumentParser:
     labelling.add_argument("--source", help="the label of the records (default: each file's name)")
     parsing.add_argument("--parser", help="regex (default), mixed, pairs, bars, learned, or llm for a language model")
     parsing.add_argument("--model", help="the language model to ask")
+    parsing.add_argument("--model-tasks", type=int, default=HttpModel.tasks, help="how many tasks call the model")
+    parsing.add_argument("--calls-per-task", type=int, default=HttpModel.calls_per_task, help="calls under way in each")
     parsing.add_argument("--learned", metavar="PATH", help="where the parser named learned was saved")
     printing.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help="the number of rows to print")
     printing.add_argument("--result", metavar="PATH", help="a new folder to write all rows to, as Parquet")
@@ -165,18 +185,22 @@ def _command_line() -> argparse.ArgumentParser:
     ingest = command(_ingest, labelling)
     ingest.add_argument("paths", nargs="+", help="files, folders or glob patterns")
     ingest.add_argument("--once", action="store_true", help="pass over the files that were loaded this way before")
+    command(_import).add_argument("other", help="the folder of the other warehouse")
     command(_run, parsing)
     command(_show, printing).add_argument("layer", choices=("bronze", "silver"))
     words = command(_search, printing)
     words.add_argument("words", nargs="+")
     words.add_argument("--without", nargs="+", default=(), metavar="WORD")
-    command(_watch, labelling, pacing).add_argument("folder")
+    watch = command(_watch, labelling, pacing)
+    watch.add_argument("folder")
+    watch.add_argument("--unfinished", metavar="REGEX", help="pass over names like this, as uploads in progress")
     command(_follow, parsing, pacing)
     command(_audit).add_argument("findings", help="a new folder for the offending ids")
     command(_repair)
     command(_rebuild, parsing)
     command(_compact)
     command(_archive).add_argument("--keep-days", type=int, default=retention.KEEP_DAYS)
+    command(_superseded)
     _offer_by_name(command(_report, printing), LAYER_REPORTS)
     job = command(_job, printing)
     _offer_by_name(job, all_jobs())

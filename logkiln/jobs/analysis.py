@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.jobs.workspace import bronze_of, output_folder, silver_of
 from logkiln.operators.evaluation import save
-from logkiln.reports import incidents, messages, neighbours, requests, templates, timeliness
+from logkiln.reports import failures, incidents, messages, neighbours, requests, templates, timeliness
 from logkiln.reports.search import TokenIndex, search
 
 # The default search: connection timeouts, other than replayed ones.
@@ -147,3 +147,18 @@ def errors_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the call graph from the logs, and find every service that a failure in another can reach."""
     return incidents.service_blast_radius(silver_of(spark, data_dir))
+
+
+def correlate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join simultaneous error bursts of services that call each other into incidents, and name where each began."""
+    return incidents.correlate_incidents(silver_of(spark, data_dir))
+
+
+def explain_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the combinations of services and attributes under which requests fail far more often."""
+    return failures.explain_failed_requests(silver_of(spark, data_dir))
+
+
+def fill_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the records without a readable time that of their neighbours, so that reports need not skip them."""
+    return timeliness.fill_event_times(bronze_of(spark, data_dir), silver_of(spark, data_dir))

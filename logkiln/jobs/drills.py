@@ -1,4 +1,4 @@
-"""Recovery drills: jobs that fail or stop on purpose, and report what the stored tables hold after a restart."""
+"""Drills: jobs that fail, stop or rewrite on purpose, and report what the stored tables hold afterwards."""
 
 from __future__ import annotations
 
@@ -13,11 +13,25 @@ from logkiln.jobs.workspace import landed_files, open_warehouse, seeded_warehous
 from logkiln.operators.id_sets import IdDifference
 from logkiln.operators.ranking import exact_percentiles
 from logkiln.parsers import RegexLayout
+from logkiln.plans import repair, retention
 from logkiln.plans.file_ledger import FileLedger
+from logkiln.plans.ingest import ingest_batches
 from logkiln.plans.promote import promote
 from logkiln.schemas import SchemaError, small_frame
+from logkiln.sources.datasets import read_dataset
 from logkiln.store.warehouse import Warehouse
 
+_CONSUMER_SQL = """
+SELECT count_if(in_bronze), count_if(NOT in_bronze), max(if(in_bronze, id, NULL)),
+       (SELECT count(*) FROM logging.raw_logs ANTI JOIN logging.structured_logs USING (id)),
+       count_if(level IN ('ERROR', 'FATAL'))
+FROM (
+    SELECT true AS in_bronze, id, NULL AS level FROM logging.raw_logs
+    UNION ALL SELECT false, id, level FROM logging.structured_logs
+)
+"""
+_SEEN = "stage_no int, stage string, bronze_rows long, silver_rows long, max_id long, pending long, errors long"
+
 log = logging.getLogger(__name__)
 
 
@@ -78,3 +92,29 @@ def ingest_files_resume(spark: SparkSession, data_dir: str, output: str | None =
     )
     outcomes = files.join(ledger.read().select("path", "status"), "path").join(stored, "path", "left")
     return outcomes.selectExpr("rank AS file_id", "status", "coalesce(records, 0) AS records", "first_id", "last_id")
+
+
+def query_in_place(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run every kind of write on a registered warehouse, and return what a SQL consumer sees by name after each.
+
+    Each write opens the warehouse anew, as a separate command would. The names must be free in the session's catalog,
+    and are given back at the end unless the warehouse is kept at `output`.
+    """
+    stages = {
+        "start": Warehouse.register,
+        "compact_bronze": retention.compact_bronze,
+        "repair_silver_repeats": repair.repair_repeats,
+        "archive_old_logs": lambda opened: retention.Archive(opened).move_old_rows(),
+        "rebuild_silver": repair.rebuild_silver,
+        "ingest_records": lambda opened: ingest_batches(opened, read_dataset(spark, data_dir, "record_batches")),
+        "promote_regex": promote,
+    }
+    warehouse, seen = seeded_warehouse(spark, data_dir, output), []
+    try:
+        for number, (name, stage) in enumerate(stages.items(), start=1):
+            stage(Warehouse(spark, warehouse.root))
+            seen.append((number, name, *spark.sql(_CONSUMER_SQL).first()))
+    finally:
+        if output is None:
+            warehouse.unregister()
+    return small_frame(spark, seen, _SEEN)

@@ -12,8 +12,10 @@ from logkiln.learning.attribution import attribute_levels, attribute_services
 from logkiln.learning.clusters import LayoutClusters
 from logkiln.learning.extractor import LearnedLayout
 from logkiln.learning.forecast import forecast_volume
+from logkiln.learning.prompts import nearest_examples
 from logkiln.learning.statements import mine_statements
 from logkiln.operators.evaluation import materialize, save
+from logkiln.operators.id_sets import IdDifference
 from logkiln.parsers import FirstMatch, RegexLayout
 from logkiln.parsers.layouts import unmatched_rows
 from logkiln.plans.promote import promote
@@ -82,7 +84,15 @@ def cluster_unparsed_layouts(spark: SparkSession, data_dir: str, output: str | N
     return clusters.examples()
 
 
+def pick_prompt_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each unreadable pending record with its most similar hand-read ones, and return which those are."""
+    bronze, labels = bronze_of(spark, data_dir), read_dataset(spark, data_dir, "parse_labels")
+    records = unmatched_rows(IdDifference(bronze, silver_of(spark, data_dir)).missing()).select("id", "raw_text")
+    prompts = save(nearest_examples(records, labelled_records(bronze, labels)), output_folder(spark, output))
+    return prompts.select("id", "place", "example_id", "similarity")
+
+
 def _learn_layouts(spark: SparkSession, data_dir: str, model_path: str) -> LearnedLayout:
     labels = read_dataset(spark, data_dir, "parse_labels").where(f"NOT {IS_HELD_OUT}")
-    LearnedLayout.train(labelled_records(bronze_of(spark, data_dir), labels)).save(spark, model_path)
+    LearnedLayout.train(labelled_records(bronze_of(spark, data_dir), labels)).save(model_path)
     return LearnedLayout.load(spark, model_path)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from logkiln.jobs.workspace import bronze_of, landed_files, open_warehouse, seeded_warehouse, silver_of
 from logkiln.plans import ingest
+from logkiln.plans.imports import WarehouseImport
 from logkiln.plans.promote import promote
-from logkiln.schemas import FIELDS, small_frame
+from logkiln.schemas import BRONZE, FIELDS, SILVER, small_frame
 from logkiln.sources.datasets import read_dataset
 from logkiln.sources.deliveries import delivered_lines
 from logkiln.sources.envelopes import clean_lines, unwrap
@@ -45,6 +46,16 @@ def ingest_records(spark: SparkSession, data_dir: str, output: str | None = None
     return outcome.rows.select("id", "raw_text", "source")
 
 
+def import_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill a warehouse from the batches of records, import the data folder's layers, and return the imported rows."""
+    target = open_warehouse(spark, output)
+    ingest.ingest_batches(target, read_dataset(spark, data_dir, "record_batches"))
+    promote(target)
+    imported = WarehouseImport(target, seeded_warehouse(spark, data_dir, None))
+    imported.run()
+    return imported.rows().select("id", "old_id", *BRONZE.names[1:], *SILVER.names[1:])
+
+
 def scan_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files as numbered lines, before any cleaning."""
     lines = ingest.scan_files(landed_files(spark, data_dir)).lines("rank")

@@ -7,6 +7,7 @@ import inspect
 from pyspark.sql import DataFrame
 
 from logkiln.reports import backlog, incidents, loads, messages, neighbours, parsing, requests, templates, timeliness
+from logkiln.reports.failures import explain_failed_requests
 from logkiln.store.warehouse import Warehouse
 
 LAYER_REPORTS = {
@@ -20,6 +21,7 @@ LAYER_REPORTS = {
         timeliness.typed_event_time,
         timeliness.source_freshness,
         timeliness.late_records,
+        timeliness.fill_event_times,
         parsing.parse_coverage,
         parsing.parse_run_history,
         parsing.unparsed_shapes,
@@ -45,6 +47,8 @@ LAYER_REPORTS = {
         incidents.cofailing_services,
         incidents.errors_by_release,
         incidents.service_blast_radius,
+        incidents.correlate_incidents,
+        explain_failed_requests,
     )
 }
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.logs import IS_ERROR, PEER_PATTERN, RELEASE_PATTERN
 from logkiln.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from logkiln.operators.evaluation import evaluate_once, materialize
-from logkiln.operators.graphs import shortest_hops
+from logkiln.operators.graphs import connected_components, shortest_hops
 from logkiln.operators.running import with_preceding
 from logkiln.operators.silver import ROW_KEY, error_rows, timed_rows
 from logkiln.operators.skew import join_lookup
@@ -26,6 +26,8 @@ SILENCE_SECONDS = 7200
 CLOCK_TOLERANCE_DAYS = 7
 FOLLOW_SECONDS = 10
 
+_IS_NAMED = f"service NOT IN ('', '{UNKNOWN_SERVICE}')"
+
 
 def hourly_error_spikes(silver: DataFrame, factor: int = SPIKE_FACTOR, min_errors: int = MIN_ERRORS) -> DataFrame:
     """Each service's error rate per hour. An hour `is_spike` if its errors exceed `factor` times the `baseline`.
@@ -168,10 +170,49 @@ def service_blast_radius(silver: DataFrame) -> DataFrame:
 
     `hops` is the length of the shortest such route, and `direct_calls` the number of rows that show that very call.
     """
-    callers = silver.where(f"service NOT IN ('', '{UNKNOWN_SERVICE}') AND contains(message, 'peer=')")
-    named = evaluate_once(callers, "target", F.regexp_extract("message", PEER_PATTERN, 1)).where("target != ''")
-    calls = materialize(named.groupBy(F.expr("service AS origin"), "target").count()).frame
+    calls = materialize(_direct_calls(silver)).frame
     routes = shortest_hops(calls).join(calls, ["origin", "target"], "left")
     return routes.selectExpr(
         "target AS failed_service", "origin AS affected_service", "hops", "coalesce(count, 0) AS direct_calls"
     )
+
+
+def correlate_incidents(silver: DataFrame) -> DataFrame:
+    """Join the `error_bursts` that overlap in time, and whose services call one another, into incidents.
+
+    An incident is named after the service of its earliest burst. Bursts are never paired with each other: of two that
+    overlap, one starts during the other, so each looks only at the latest burst of every neighbouring service.
+    """
+    numbered = error_bursts(silver.where(_IS_NAMED)).withColumn("node", F.monotonically_increasing_id())
+    bursts = materialize(numbered).frame
+    both_ways = _direct_calls(silver).selectExpr("stack(2, origin, target, target, origin) AS (service, neighbour)")
+    bursting = bursts.selectExpr("service AS neighbour").distinct()
+    neighbours = materialize(both_ways.distinct().join(bursting, "neighbour"))
+    looks = join_lookup(bursts, neighbours, ["service"], ["node"]).selectExpr(
+        "neighbour AS service", "started_at", "node AS onlooker"
+    )
+    # Bursts have no onlooker, and null sorts first: they come before the looks of the same time.
+    timeline = with_preceding(
+        materialize(bursts.unionByName(looks, allowMissingColumns=True)).frame,
+        ["service"],
+        [floor_time("started_at", HOUR)],
+        ["started_at", "onlooker"],
+        latest=("max", "if(node IS NULL, NULL, struct(ended_at, node))"),
+    )
+    links = timeline.where("latest.ended_at >= started_at").selectExpr("onlooker AS a", "latest.node AS b")
+    incidents = bursts.join(connected_components(links), "node", "left").groupBy(F.expr("coalesce(root, node) AS root"))
+    return incidents.agg(
+        F.expr("min(struct(started_at, service)).service AS origin_service"),
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(ended_at) AS ended_at"),
+        F.expr("count(*) AS bursts"),
+        F.expr("count(DISTINCT service) AS services"),
+        F.expr("sum(errors) AS errors"),
+    ).drop("root")
+
+
+def _direct_calls(silver: DataFrame) -> DataFrame:
+    """The `count` of rows in which service `origin` names `target` as its peer."""
+    callers = silver.where(f"{_IS_NAMED} AND contains(message, 'peer=')")
+    named = evaluate_once(callers, "target", F.regexp_extract("message", PEER_PATTERN, 1)).where("target != ''")
+    return named.groupBy(F.expr("service AS origin"), "target").count()

@@ -10,6 +10,8 @@ from logkiln.operators.evaluation import materialize
 from logkiln.operators.ranking import exact_percentiles
 from logkiln.operators.running import id_block, with_preceding
 from logkiln.operators.silver import first_parse, with_event_time
+from logkiln.operators.skew import join_lookup
+from logkiln.reports.loads import BATCH
 
 PERCENTS = (50, 95)
 LATE_SECONDS = 600
@@ -53,6 +55,27 @@ def late_records(bronze: DataFrame, silver: DataFrame, late_seconds: float = LAT
     return behind.where(F.col("behind_seconds") > late_seconds).select("id", "source", "event_time", "behind_seconds")
 
 
+def fill_event_times(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """An `event_time` for every parsed record, with its `basis` and the record that it is `from_id`.
+
+    That is the record's `own` time, or else that of the `previous` record of its batch that has one, or of the `next`,
+    or failing all these the time at which it was `ingested`.
+    """
+    parses = first_parse(with_event_time(silver), event_time=F.col("event_time"))
+    own = F.expr("if(event_time IS NULL, NULL, struct(id, event_time)) AS own")
+    records = materialize(bronze.join(parses, "id").select(*BATCH, "id", own)).frame
+    # A record with no time before it in its batch comes before the first one that has a time.
+    firsts = materialize(records.groupBy(*BATCH).agg(F.min("own").alias("next")))
+    placed = with_preceding(records, BATCH, [id_block("id")], ["id"], previous=("max", "own"))
+    bases = " ".join(f"WHEN {basis} IS NOT NULL THEN '{basis}'" for basis in ("own", "previous", "next"))
+    return join_lookup(placed, firsts, BATCH, ["id"]).selectExpr(
+        "id",
+        "coalesce(coalesce(own, previous, next).event_time, ingested_at) AS event_time",
+        f"CASE {bases} ELSE 'ingested' END AS basis",
+        "coalesce(own, previous, next).id AS from_id",
+    )
+
+
 def _arrivals(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The Bronze rows whose first parse has an event time, with `event_time` and `parsed_at` in place of their text."""
     timed = first_parse(with_event_time(silver), event_time=F.col("event_time")).where("event_time IS NOT NULL")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from logkiln import Warehouse
 from logkiln.cli import main
 from logkiln.jobs.sql import reference_sql
 from logkiln.jobs.workspace import seeded_warehouse
-from tests.helpers import assert_same_rows, duckdb_over
+from tests.helpers import assert_same_rows, bronze_frame, bronze_row, duckdb_over
 
 
 @pytest.fixture
@@ -38,6 +39,23 @@ def test_the_commands_share_one_warehouse(run, tmp_path, warehouse):
     assert "orphans: 0" in run("audit", tmp_path / "after")
 
 
+def test_a_warehouse_passes_its_audit_after_archiving_and_importing(spark, run, tmp_path):
+    other = Warehouse(spark, str(tmp_path / "other")).init()
+    other.bronze.append(bronze_frame(spark, [bronze_row(id, ingested=id % 2 * 9 * 86_400) for id in (1, 2, 3)]))
+    assert "added 3 records" in run("import", other.root)
+    run("run")
+    run("archive")
+    assert "id_gaps: 0" in run("audit", tmp_path / "findings")
+    assert "raw_logs/version-000000001" in run("superseded")
+
+
+def test_the_number_of_calling_tasks_can_be_set(run, warehouse, monkeypatch):
+    clients = []
+    monkeypatch.setattr("logkiln.plans.repair.rebuild_silver", lambda _, parser: clients.append(parser.client))
+    run("rebuild", "--parser", "llm", "--model-tasks", 300, "--calls-per-task", 2)
+    assert [(client.tasks, client.calls_per_task) for client in clients] == [(300, 2)]
+
+
 def test_mistakes_end_with_status_2_and_write_nothing(run, tmp_path):
     run("show", "silver", status=2)
     run("run", "--parser", "regexp", status=2)

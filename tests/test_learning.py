@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 from random import Random
+from string import punctuation
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +25,18 @@ from logkiln.learning.statements import mine_statements
 from logkiln.parsers.layouts import unmatched_rows
 from logkiln.schemas import FIELDS, READING, small_frame
 from logkiln.sources.datasets import read_dataset
-from tests.helpers import at, bronze_frame, bronze_row, by_id, rows_of, silver_frame, silver_row, texts
+from tests.helpers import (
+    AS_IF_HUGE,
+    at,
+    bronze_frame,
+    bronze_row,
+    by_id,
+    rows_of,
+    settings,
+    silver_frame,
+    silver_row,
+    texts,
+)
 
 EXAMPLE_COLUMNS = f"raw_text string, label {READING.simpleString()}"
 
@@ -109,7 +123,7 @@ def test_extractor_accuracy(spark, large_sample):
 
 def test_new_layouts_are_learned_from_examples_alone(spark, tmp_path):
     examples = small_frame(spark, made_up_examples(1, 30), EXAMPLE_COLUMNS)
-    LearnedLayout.train(examples).save(spark, str(tmp_path / "model"))
+    LearnedLayout.train(examples).save(str(tmp_path / "model"))
     records, labels = zip(*made_up_examples(2, 90))
     parsed = LearnedLayout.load(spark, str(tmp_path / "model")).parse(texts(spark, [*records, "a\nb\nc\nd", "", None]))
     assert by_id(parsed.where("matched"), *FIELDS) == [tuple(label.values()) for label in labels]
@@ -122,12 +136,48 @@ def test_a_pattern_that_fails_late_leaves_no_fields_behind(spark):
     assert by_id(LearnedLayout.train(examples).parse(texts(spark, records)), *FIELDS) == [tuple(label.values())] * 2
 
 
-def test_a_learned_parser_promotes_what_the_pattern_misses(spark, sample_data):
-    data_dir = str(sample_data / "sf0.01")
-    labels, rows = labels_of(spark, data_dir), learning.promote_learned_parser(spark, data_dir).collect()
-    assert sorted(row.id for row in rows) == sorted(row.id for row in pending_rows(spark, data_dir).collect())
-    tested = [row for row in rows if row.parsed_by == "learned" and row.id in labels and labels[row.id].timestamp]
-    assert sum(row.timestamp == labels[row.id].timestamp for row in tested) / len(tested) >= 0.8
+@pytest.mark.parametrize("plan", [{}, AS_IF_HUGE])
+def test_every_labelled_layout_is_learned_however_many_there_are(spark, plan):
+    label = {"timestamp": "17", "level": "WARN", "service": "cart", "message": "out of stock"}
+    other = {"timestamp": "204", "level": "INFO", "service": "mail", "message": "sent"}
+    marks = product("|;#%&*+/@~^", repeat=2)
+    layouts = [f"{{timestamp}}{one}{{level}}{two}{{service}} > {{message}}" for one, two in marks]
+    examples = small_frame(spark, [(layout.format(**label), label) for layout in layouts], EXAMPLE_COLUMNS)
+    with settings(spark, plan):
+        parsed = LearnedLayout.train(examples).parse(texts(spark, [layout.format(**other) for layout in layouts]))
+        assert by_id(parsed, *FIELDS) == [tuple(other.values())] * 121
+
+
+def test_a_learned_parser_promotes_what_the_pattern_misses(spark, large_sample):
+    labels, rows = labels_of(spark, large_sample), learning.promote_learned_parser(spark, large_sample).collect()
+    assert sorted(row.id for row in rows) == sorted(row.id for row in pending_rows(spark, large_sample).collect())
+    held_out = {id: label for id, label in labels.items() if id % 5 == 0 and label.timestamp}
+    learned = [(row, held_out[row.id]) for row in rows if row.parsed_by == "learned" and row.id in held_out]
+    for field in FIELDS:
+        right = [row[field] == label[field] for row, label in learned if label[field] is not None]
+        assert len(right) > 30 and sum(right) / len(right) >= 0.8
+
+
+def test_prompt_examples_are_the_most_similar_of_all(spark, sample_data):
+    def token_set(text):
+        pieces = re.findall(f"[A-Za-z0-9]+|[{re.escape(punctuation)}]", text)
+        return frozenset(piece.lower() for piece in pieces if not re.search("[0-9]", piece))
+
+    data_dir, found = str(sample_data / "sf0.01"), defaultdict(list)
+    sets = {id: token_set(text) for id, text in rows_of(bronze_of(spark, data_dir), "id", "raw_text")}
+    labelled = labels_of(spark, data_dir).keys() & sets.keys()
+
+    def similarity(one, other):
+        return len(sets[one] & sets[other]) / max(len(sets[one] | sets[other]), 1)
+
+    for id, place, example_id, value in rows_of(learning.pick_prompt_examples(spark, data_dir)):
+        assert (place, value) == (len(found[id]) + 1, similarity(id, example_id)) and example_id in labelled - {id}
+        found[id].append(value)
+    assert len(found) > 100
+    for (id,) in rows_of(unmatched_rows(pending_rows(spark, data_dir)), "id"):
+        best = sorted((similarity(id, other) for other in labelled - {id}), reverse=True)[:3]
+        assert found.pop(id, []) == [value for value in best if value >= 0.5]
+    assert not found
 
 
 def test_the_forecast_beats_a_flat_guess(spark, large_sample):
@@ -161,6 +211,19 @@ def test_a_stray_old_load_does_not_flatten_the_forecast(spark):
     assert rows_of(forecast.where("forecast > 0")) == [("app", at(28 * 86_400), 1, 1.0)]
 
 
+def test_old_history_shapes_the_forecast(spark):
+    days = [day for day in range(102) for _ in range(11 if day < 70 else 1)]
+    forecast = forecast_volume(bronze_frame(spark, [bronze_row(0, ingested=day * 86_400) for day in days]))
+    assert rows_of(forecast.where("forecast > 0"), "actual", "forecast") == [(1, 11.0)]
+
+
+def test_mined_statements_are_few_and_keep_the_fixed_words_of_the_sample(spark, sample_data):
+    mined = mine_statements(silver_of(spark, str(sample_data / "sf0.01"))).where("timestamp IS NOT NULL").collect()
+    commonest = Counter(row.template for row in mined).most_common(len(mined) // 10)
+    assert sum(rows for _, rows in commonest) >= 0.8 * len(mined)
+    assert sum(bool(re.search(r"[^\W\d]{2}", row.template)) for row in mined) >= 0.95 * len(mined)
+
+
 def test_statements_are_found_without_a_masking_rule(spark):
     names = [first + second for first in "abcdefgh" for second in "uvwxyz"]
     statements = ["Login by user=<*> failed", "Login by user=<*> worked", "Moved /home/<*> away", "<*> left", "Idle"]
@@ -188,3 +251,22 @@ def test_each_layout_becomes_one_cluster(spark):
     typical = clusters.examples().where("place = 1").collect()
     assert sorted(row.records for row in typical) == [2, 30, 30, 30]
     assert all(row.example == [*records, ""][row.example_id] for row in typical)
+
+
+def test_unlike_layouts_stay_apart_however_many_or_rare_they_are(spark):
+    marks = product("|;#%&*+@~^!", repeat=3)
+    common = [f"[2025-03-08 12:00:00] cart{one}WARN{two}42{three}out of stock again" for one, two, three in marks]
+    rare = [f"[2025-03-08 12:00:00] {rest}" for rest in ("info (cart): out of stock", "level=warn;svc=cart")]
+    layouts = by_id(LayoutClusters(texts(spark, [*common, *common, *rare])).assignments(), "layout")
+    assert len(set(layouts)) == len(common) + len(rare) == 1333
+    assert layouts[: len(common)] == layouts[len(common) : -len(rare)]
+
+
+def test_the_known_layouts_of_the_sample_become_pure_clusters(spark, sample_data):
+    records = unmatched_rows(bronze_of(spark, str(sample_data / "sf0.01")))
+    rows = records.join(LayoutClusters(records).assignments(), "id").collect()
+    sizes = Counter(row.layout for row in rows)
+    for beginning in ("ts=", r'\{"time"', r"[\d :.-]+\| ", r"\[[\d :-]+\] [a-z]+ \(", r"\s*at \w+\.", "Caused by"):
+        members = Counter(row.layout for row in rows if re.match(beginning, row.raw_text))
+        ((layout, count),) = members.most_common(1)
+        assert count >= 0.95 * members.total() and count >= 0.75 * sizes[layout], beginning

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from logkiln import FileLedger, Warehouse, ingest_records, list_files
 from logkiln.parsers import ModelParser, RecordedReplies
 from logkiln.plans import repair, retention
+from logkiln.plans.imports import ORPHANS_TABLE, WarehouseImport
 from logkiln.plans.publish import DailySummary, SilverByDay
 from logkiln.schemas import SILVER, small_frame
 from logkiln.sources.datasets import DATASETS
 from logkiln.store.folders import Folder
 from logkiln.store.table import VerificationError
-from tests.helpers import Stopped, at, bronze_frame, bronze_row, files_under, rows_of, silver_frame, silver_row
+from tests.helpers import Stopped, at, bronze_frame, bronze_row, files_under, plan_of, rows_of, silver_frame, silver_row
 
 DAY = 86_400
 
@@ -156,6 +159,57 @@ def test_compaction_changes_files_but_no_row(spark, warehouse):
     assert retention.compact_bronze(warehouse, target_file_bytes=500).files_after > 2
 
 
+def test_upkeep_leaves_the_files_of_untouched_days_alone(spark, tmp_path):
+    warehouse, days = Warehouse(spark, str(tmp_path / "a b%20c")).init(), (0, 8, 9)
+    warehouse.bronze.append(bronze_frame(spark, [bronze_row(day, ingested=day * DAY) for day in days]))
+    warehouse.silver.append(silver_frame(spark, [silver_row(day, logged=None, parsed=day * DAY) for day in days]))
+    retention.compact_bronze(warehouse)
+    retention.compact_silver(warehouse)
+
+    def days_rewritten_by(job):
+        def files():
+            return {*warehouse.bronze.read().inputFiles(), *warehouse.silver.read().inputFiles()}
+
+        before = files()
+        job(warehouse)
+        return sorted({Path(name).parent.name for name in before - files()})
+
+    assert days_rewritten_by(retention.compact_bronze) == []
+    warehouse.bronze.append(bronze_frame(spark, [bronze_row(10, ingested=9 * DAY)]))
+    assert days_rewritten_by(retention.compact_bronze) == ["ingest_date=2025-03-17", "load-000000001"]
+    archived = days_rewritten_by(lambda opened: retention.Archive(opened).move_old_rows())
+    assert archived == ["ingest_date=2025-03-08", "parse_date=2025-03-08"]
+    parser = ModelParser(RecordedReplies(small_frame(spark, [(1, 8, "gemma", "{}")], DATASETS["model_replies"])))
+    assert days_rewritten_by(lambda opened: repair.merge_readings(opened, parser)) == ["parse_date=2025-03-16"]
+
+    for table, ids in ((warehouse.bronze, [8, 9, 10]), (warehouse.silver, [8, 9])):
+        unneeded = {file for folder in table.superseded for file in files_under(folder.removeprefix("file:"))}
+        needed = [file for file in files_under(table.folder.path).keys() - unneeded if file.suffix == ".parquet"]
+        assert sorted(id for file in needed for id in pq.read_table(file)["id"].to_pylist()) == ids
+        assert rows_of(table.read(), "id") == rows_of(table.read_by_day(), "id") == [(id,) for id in ids]
+    one_day = warehouse.bronze.read_by_day().where("ingest_date = '2025-03-16'")
+    assert rows_of(one_day, "id") == [(8,)]
+    assert re.search(r"PartitionFilters: \[[^]]*ingest_date#\d+ = 2025-03-16", plan_of(one_day))
+
+
+def test_importing(spark, tmp_path):
+    other = Warehouse(spark, str(tmp_path / "other")).init()
+    other.bronze.append(bronze_frame(spark, [bronze_row(1, "parsed"), bronze_row(7, "pending")]))
+    other.silver.append(silver_frame(spark, [silver_row(1), silver_row(1, parsed=0), silver_row(3, "orphan")]))
+    before = files_under(other.root)
+
+    def bring_in(warehouse):
+        return WarehouseImport(warehouse, other).run()
+
+    for warehouse in interrupted_warehouses(spark, tmp_path, bring_in, [bronze_row(1, "own")], [silver_row(1)]):
+        bring_in(warehouse)
+        assert rows_of(warehouse.bronze.read(), "id", "raw_text") == [(1, "own"), (2, "parsed"), (3, "pending")]
+        assert rows_of(warehouse.silver.read(), "id") == [(1,), (2,), (2,)]
+        assert rows_of(warehouse.table(ORPHANS_TABLE, SILVER).read(), "message") == [("orphan",)]
+    assert rows_of(WarehouseImport(warehouse, other).id_map()) == [(1, 2), (7, 3)]
+    assert files_under(other.root) == before
+
+
 def test_publishing_late_rows_touches_only_their_day(spark, tmp_path):
     published = SilverByDay(spark, str(tmp_path))
     published.load(silver_frame(spark, [silver_row(1), silver_row(2, logged=DAY), silver_row(3, logged=None)]))
