@@ -25,7 +25,7 @@ EXAMPLES = 3
 
 # Applied in turn: times, other words with a digit, words, white space, and prose up to any closing quote or brace.
 _SHAPE_RULES = (
-    (r"(?<![\p{L}\d])\d++(?:[-:./,T+ ]\d++)++Z?", "\0"),
+    (r"(?<![\p{L}\d])\d++(?! )(?:[-:./,T+ ]\d++)++Z?", "\0"),
     (r"(?<![\p{L}\d_-])[\p{L}_-]*+\d[\p{L}\d_-]*+", "9"),
     (r"\p{L}[\p{L}_-]*+", "a"),
     (f"{WHITESPACE_CLASS}++", " "),
