@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from logkiln.llm.batches import offsets_of, slices, with_computed
 from logkiln.llm.shingles import SAMPLE_BYTES, SAMPLES, agreeing_samples, sketch_words
 from logkiln.operators.evaluation import materialize
+from logkiln.operators.skew import join_lookup
 
 _MAX_DEPTH = 12
 _PROBED_MEMBERS = 32
@@ -82,11 +83,11 @@ def candidate_edges(sets: DataFrame, plan: PathPlan, bucket_limit: int) -> DataF
         if not large.rows:
             in_small.append(members)
             break
-        in_small.append(members.join(large.join_side, "path", "left_anti"))
-        crowded = materialize(members.join(large.join_side, "path")).frame
+        in_small.append(join_lookup(members, large, ["path"], ["set_key"], "left_anti"))
+        crowded = materialize(join_lookup(members, large, ["path"], ["set_key"])).frame
         splits = (F.col("agreement") < _DENSE_SHARE * plan.min_agreement) & (depth < _MAX_DEPTH)
         buckets = materialize(_probed(crowded).withColumn("splits", splits), splitting="count_if(splits)")
-        judged = crowded.join(buckets.join_side, "path")
+        judged = join_lookup(crowded, buckets, ["path"], ["set_key"])
         edges.append(judged.where("NOT splits").selectExpr("set_key AS a", "anchor AS b"))
         if not buckets.metrics["splitting"]:
             break

@@ -2,28 +2,26 @@
 
 Documents with equal shingle sets are first folded into one. A chosen-path search over short summaries then gathers the
 sets that may be similar into groups. Only the texts of those are fetched again, and compared exactly within their
-group, in tiles of bounded size. A tile reports counts and a spanning forest, so pairs are never written out.
+group. Pairs are never written out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.batches import with_computed
-from logkiln.llm.chosen_path import PathPlan, candidate_edges, local_roots
+from logkiln.llm.chosen_path import PathPlan, candidate_edges
 from logkiln.llm.corpus import row_key, whole_text
-from logkiln.llm.shingles import SUMMARY, Shingler, shared_shingles
+from logkiln.llm.group_links import exact_links
+from logkiln.llm.shingles import SUMMARY, Shingler
 from logkiln.llm.words import LETTERS_AND_DIGITS, alphabet
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.graphs import connected_components
 from logkiln.operators.skew import join_lookup
 
-_BLOCK_BYTES = 2 * 2**20
 _FIRST_ROW = "min(struct(key.doc_id IS NULL, key)).key"
 
 
@@ -77,13 +75,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     groups = _components(candidate_edges(sets, plan, similarity.bucket_limit))
     candidates = materialize(sets.select("set_key", "key", "copies", "bytes").join(groups, "set_key"))
-    members = texts.join(candidates.join_side, "key").dropDuplicates(["set_key"])
-    tiles = _tiles(members, candidates.frame, similarity.bucket_limit).groupBy("root", "left_block", "right_block")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, shingler, similarity.threshold)
-
-    found = materialize(tiles.applyInArrow(compare, "a binary, b binary, links bigint")).frame
+    members = materialize(texts.join(candidates.join_side, "key").drop("key").dropDuplicates(["set_key"])).frame
+    found = materialize(exact_links(members, shingler, similarity.threshold, similarity.bucket_limit)).frame
     links = found.groupBy(F.col("a").alias("set_key")).agg(F.sum("links").alias("links"))
     linked = materialize(candidates.frame.drop("root").join(links, "set_key").join(_components(found), "set_key")).frame
     classes = materialize(linked.groupBy("root").agg(F.expr(f"{_FIRST_ROW} AS class_key")))
@@ -99,25 +92,3 @@ def _components(edges: DataFrame) -> DataFrame:
     """`set_key` and `root` of every set that has an edge."""
     pairs = connected_components(edges).selectExpr("explode(array(node, root)) AS set_key", "root")
     return pairs.distinct()
-
-
-def _tiles(members: DataFrame, candidates: DataFrame, block_sets: int) -> DataFrame:
-    """Deal each group into blocks of bounded size, and send each member to the tiles that pair its block with one."""
-    needed = F.expr(f"int(ceil(greatest(count(*) / {block_sets}, sum(least(bytes / {_BLOCK_BYTES}, 1))))) AS blocks")
-    sized = join_lookup(members, materialize(candidates.groupBy("root").agg(needed)), ["root"], ["set_key"])
-    dealt = sized.selectExpr("*", "pmod(hash(set_key), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-    corners = ["least(block, other) AS left_block", "greatest(block, other) AS right_block"]
-    return dealt.selectExpr("root", *corners, "block", "set_key", "copies", "text")
-
-
-def _compare_tile(tile: pa.Table, shingler: Shingler, threshold: float) -> pa.Table:
-    """For each set `a` that has links in this tile: to how many rows, and a set `b` that it is connected to."""
-    sets, copies, blocks = shingler.sets(tile["text"]), tile["copies"].to_numpy(), tile["block"].to_numpy()
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left_block", "right_block"))
-    shared = shared_shingles(sets, left, right)
-    is_link = (shared / (sets.sizes[left, None] + sets.sizes[right] - shared) >= threshold) & (left[:, None] != right)
-    links = np.zeros(len(sets), np.int64)
-    links[left], links[right] = is_link @ copies[right], copies[left] @ is_link
-    rows, columns = np.nonzero(is_link)
-    anchors = tile["set_key"].take(local_roots(len(sets), left[rows], right[columns]))
-    return pa.table({"a": tile["set_key"], "b": anchors, "links": links}).take(np.flatnonzero(links))

@@ -34,7 +34,3 @@ def prose(chance: random.Random, length: int, letters: str = "abcdefghijklmnop")
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
-
-
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()

@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 from logkiln.llm.bpe import BytePairCodec, Merges, decode_ids, encode_texts
 from logkiln.llm.jobs import TOKENIZER_FILE, token_digests
 from logkiln.schemas import small_frame
-from tests.helpers import assert_same_rows
-from tests.llm.corpora import assert_untouched, documents, plan_of
+from tests.helpers import assert_same_rows, plan_of
+from tests.llm.corpora import assert_untouched, documents
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 TRICKY = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|", "ΑΣ"]

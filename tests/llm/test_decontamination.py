@@ -16,8 +16,8 @@ from logkiln.llm.decontamination import MatchRule, PassageIndex, drop_contaminat
 from logkiln.llm.jobs import benchmark_overlap
 from logkiln.llm.words import LETTERS_AND_DIGITS, alphabet
 from logkiln.schemas import small_frame
-from tests.helpers import assert_same_rows
-from tests.llm.corpora import assert_untouched, documents, plan_of, prose, words_of
+from tests.helpers import assert_same_rows, plan_of
+from tests.llm.corpora import assert_untouched, documents, prose, words_of
 
 ITEMS = "item_id bigint, text string"
 

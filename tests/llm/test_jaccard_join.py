@@ -58,6 +58,13 @@ def test_recall_of_pairs_right_at_the_threshold(spark):
     assert jaccard_join(documents(spark, rows)).where("n_links = 1").count() >= 0.997 * len(rows)
 
 
+def test_a_flood_of_variants_is_counted_without_comparing_them(spark, monkeypatch):
+    monkeypatch.delattr("logkiln.llm.group_links._compare")
+    words = prose(random.Random(6), 150)
+    rows = [(id, " ".join([*words[: id % 150], str(id), *words[id % 150 + 1 :]])) for id in range(3_000)]
+    assert_same_rows(jaccard_join(documents(spark, rows)).collect(), [(id, 0, 2_999) for id in range(3_000)])
+
+
 def test_a_higher_recall_takes_more_runs():
     assert PathPlan.reaching(0.9, 0.8).runs < PathPlan.reaching(0.999, 0.8).runs < PathPlan.reaching(0.999, 0.5).runs
     with pytest.raises(ValueError):

@@ -11,8 +11,8 @@ from logkiln.llm.corpus import read_table, sample_per_label
 from logkiln.llm.jobs import predicted_languages
 from logkiln.llm.language import LanguageFilters, identify_languages, keep_known_languages, learn_languages
 from logkiln.llm.words import LETTERS, alphabet
-from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import assert_untouched, documents, plan_of, prose
+from tests.helpers import assert_same_rows, plan_of, rows_of
+from tests.llm.corpora import assert_untouched, documents, prose
 
 
 def sentence(language: int, seed: int) -> str:

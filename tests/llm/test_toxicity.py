@@ -10,8 +10,8 @@ from logkiln.llm.corpus import in_fold, read_table
 from logkiln.llm.jobs import toxicity_scores
 from logkiln.llm.toxicity import learn_toxicity, score_toxicity
 from logkiln.schemas import small_frame
-from tests.helpers import rows_of
-from tests.llm.corpora import assert_untouched, documents, plan_of, prose
+from tests.helpers import plan_of, rows_of
+from tests.llm.corpora import assert_untouched, documents, prose
 
 LABELS = "doc_id bigint, toxic int"
 

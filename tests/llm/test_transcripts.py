@@ -9,8 +9,8 @@ import pytest
 
 from logkiln.llm.transcripts import _read_lines, format_chats, learn_transcripts
 from logkiln.schemas import small_frame
-from tests.helpers import rows_of
-from tests.llm.corpora import assert_untouched, documents, plan_of, prose
+from tests.helpers import plan_of, rows_of
+from tests.llm.corpora import assert_untouched, documents, prose
 
 LABELLED = "text string, turn_starts array<struct<line int, role string>>"
 STYLES = [
