@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logkiln.jobs.catalog import all_jobs
 from logkiln.learning.extractor import LearnedLayout
 from logkiln.operators.evaluation import save
-from logkiln.parsers import MIXED_LAYOUTS, FirstMatch, HttpModel, Parser, select_parser
+from logkiln.parsers import MIXED_LAYOUTS, FirstMatch, HttpModel, Parser, RememberedReplies, select_parser
 from logkiln.parsers.examples import BARS, PAIRS
 from logkiln.plans import repair, retention
 from logkiln.plans.file_ledger import FileLedger
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or get_session()
     try:
         return options.action(Warehouse(spark, options.warehouse), options) or 0
-    except (FileNotFoundError, ValueError) as error:
+    except (ConnectionError, FileNotFoundError, ValueError) as error:
         print(f"logkiln: {error}", file=sys.stderr)
         return 2
 
@@ -68,7 +68,7 @@ def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Parse the pending Bronze rows into Silver."""
-    outcome = promote(warehouse, _chosen_parser(warehouse.spark, options))
+    outcome = promote(warehouse, _chosen_parser(warehouse, options))
     print(f"added {outcome.added} rows, {outcome.unmatched} of them unread; {outcome.pending} still pending")
 
 
@@ -91,7 +91,7 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Parse Bronze rows into Silver as they are loaded. It fails after a rewrite of Bronze, and can be restarted."""
-    promoter = Promoter(warehouse, warehouse.init().bronze.stream(), _chosen_parser(warehouse.spark, options))
+    promoter = Promoter(warehouse, warehouse.init().bronze.stream(), _chosen_parser(warehouse, options))
     promoter.start(options.every).awaitTermination()
 
 
@@ -113,7 +113,7 @@ def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Derive Silver afresh from all of Bronze."""
-    repair.rebuild_silver(warehouse, _chosen_parser(warehouse.spark, options))
+    repair.rebuild_silver(warehouse, _chosen_parser(warehouse, options))
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -145,12 +145,12 @@ def _job(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _print(job(warehouse.spark, options.data_dir, **({"output": options.output} if stores else {})), options)
 
 
-def _chosen_parser(spark: SparkSession, options: argparse.Namespace) -> Parser:
+def _chosen_parser(warehouse: Warehouse, options: argparse.Namespace) -> Parser:
     extra = [PAIRS, BARS, FirstMatch(MIXED_LAYOUTS, "mixed")]
     if options.learned:
-        extra.append(FirstMatch([LearnedLayout.load(spark, options.learned)]))
-    client = HttpModel(tasks=options.model_tasks, calls_per_task=options.calls_per_task)
-    return select_parser(options.parser, options.model, client, extra)
+        extra.append(FirstMatch([LearnedLayout.load(warehouse.spark, options.learned)]))
+    live = HttpModel(tasks=options.model_tasks, calls_per_task=options.calls_per_task)
+    return select_parser(options.parser, options.model, RememberedReplies(live, warehouse), extra)
 
 
 def _print(rows: DataFrame, options: argparse.Namespace) -> None:

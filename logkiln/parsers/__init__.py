@@ -1,7 +1,7 @@
 """Parsers, which read timestamp, level, service and message from the `raw_text` of records."""
 
 from logkiln.parsers.base import Cascade, Parser
-from logkiln.parsers.clients import HttpModel, ModelClient, RecordedReplies
+from logkiln.parsers.clients import HttpModel, ModelClient, RecordedReplies, RememberedReplies
 from logkiln.parsers.layouts import MIXED_LAYOUTS, BarLayout, FirstMatch, JsonLayout, Layout, RegexLayout
 from logkiln.parsers.model import ModelParser
 from logkiln.parsers.registry import UnknownParserError, select_parser
@@ -22,6 +22,7 @@ __all__ = [
     "RecordParser",
     "RecordedReplies",
     "RegexLayout",
+    "RememberedReplies",
     "UnknownParserError",
     "select_parser",
 ]

@@ -15,8 +15,10 @@ from urllib.error import HTTPError
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from logkiln.operators.id_sets import IdSet
+from logkiln.operators.id_sets import IdDifference, IdSet
+from logkiln.store.warehouse import Warehouse
 
 # Settings of a model call: repeatable answers of bounded length, from a local Ollama server unless one is named.
 DEFAULT_MODEL = "gemma"
@@ -30,6 +32,9 @@ INSTRUCTION = (
     "timestamp, level, service and message. Copy each value from the record, and use null for one that is absent."
 )
 
+REPLIES_TABLE = "model_replies"
+REPLY_COLUMNS = "call_id bigint, log_id bigint, model string, reply string, error string"
+
 
 class ModelClient(Protocol):
     """A source of model answers."""
@@ -84,14 +89,31 @@ class HttpModel:
     post: Callable[[str, dict, float], dict] = post_json
 
     def answer(self, records: DataFrame, model: str) -> DataFrame:
+        reply = F.coalesce("reply", F.raise_error(F.col("error")))
+        return self.attempt(records, model).withColumn("reply", reply).drop("error")
+
+    def attempt(self, records: DataFrame, model: str) -> DataFrame:
+        """Add each record's `reply`, or the `error` in its place. After its first error, a task makes no more calls."""
+
         def ask_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            shape, errors = pa.struct({"reply": pa.string(), "error": pa.string()}), []
+
+            def outcome_of(text: str) -> dict[str, str]:
+                if not errors:
+                    try:
+                        return {"reply": self.ask(text, model)}
+                    except (OSError, ValueError, KeyError) as error:
+                        errors.append(f"the call to {model} failed with {error!r}")
+                return {"error": errors[0]}
+
             with ThreadPoolExecutor(self.calls_per_task) as pool:
                 for texts in batches:
-                    yield pa.array(list(pool.map(lambda text: self.ask(text, model), texts.to_pylist())), pa.string())
+                    yield pa.array(list(pool.map(outcome_of, texts.to_pylist())), shape)
 
         # Marked as non-deterministic, the call is neither repeated nor moved ahead of a filter by the optimizer.
-        reply = F.arrow_udf(ask_all, "string").asNondeterministic()
-        return records.repartition(self.tasks).withColumn("reply", reply("raw_text"))
+        outcome = F.arrow_udf(ask_all, "reply string, error string").asNondeterministic()
+        called = records.repartition(self.tasks).withColumn("_outcome", outcome("raw_text"))
+        return called.select("*", "_outcome.*").drop("_outcome")
 
     def ask(self, record: str, model: str) -> str:
         """The model's reply for one record."""
@@ -111,3 +133,25 @@ class HttpModel:
                     raise
                 time.sleep(self.first_pause * 2**failures)
         return self.post(url, body, self.timeout)["response"]
+
+
+@dataclass(frozen=True)
+class RememberedReplies:
+    """Answers from a `live` model, which are kept in the `warehouse` so that no record is paid for twice.
+
+    If a call fails, the run fails too, but only after the other replies are stored. A restart asks only for the rest.
+    """
+
+    live: HttpModel
+    warehouse: Warehouse
+
+    def answer(self, records: DataFrame, model: str) -> DataFrame:
+        calls = self.warehouse.table(REPLIES_TABLE, StructType.fromDDL(REPLY_COLUMNS)).create()
+        known = calls.read().where((F.col("model") == model) & F.isnotnull("reply")).selectExpr("log_id AS id")
+        asked = self.live.attempt(IdDifference(records.select("id", "raw_text"), known).missing(), model)
+        run = (calls.mark("run") or 0) + 1
+        as_calls = asked.withColumns({"call_id": F.lit(run), "log_id": F.col("id"), "model": F.lit(model)})
+        stored = calls.append(as_calls, {"run": run})
+        if failed := stored.frame.where("error IS NOT NULL").first():
+            raise ConnectionError(failed.error)
+        return RecordedReplies(calls.read()).answer(records, model)

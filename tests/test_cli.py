@@ -51,7 +51,7 @@ def test_a_warehouse_passes_its_audit_after_archiving_and_importing(spark, run,
 
 def test_the_number_of_calling_tasks_can_be_set(run, warehouse, monkeypatch):
     clients = []
-    monkeypatch.setattr("logkiln.plans.repair.rebuild_silver", lambda _, parser: clients.append(parser.client))
+    monkeypatch.setattr("logkiln.plans.repair.rebuild_silver", lambda _, parser: clients.append(parser.client.live))
     run("rebuild", "--parser", "llm", "--model-tasks", 300, "--calls-per-task", 2)
     assert [(client.tasks, client.calls_per_task) for client in clients] == [(300, 2)]
 

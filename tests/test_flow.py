@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logkiln import Warehouse, ingest_batches, ingest_paths, ingest_records, promote
 from logkiln.functions.times import utc_now
-from logkiln.parsers import FirstMatch, HttpModel, RecordedReplies, RecordParser, UnknownParserError
+from logkiln.parsers import FirstMatch, HttpModel, RecordedReplies, RecordParser, RememberedReplies, UnknownParserError
 from logkiln.parsers.examples import BARS, PAIRS
 from logkiln.plans.backfill import catch_up
 from logkiln.plans.ingest import REJECTED_RECORDS_TABLE
@@ -158,3 +158,24 @@ def test_files_and_batches_of_one_call_and_label_stay_apart(spark, warehouse, tm
     clocks = by_id(bronze, "ingested_at")
     assert clocks[::2] == clocks[1::2] == sorted(set(clocks)) and len(clocks) == 8
     assert stitch_stack_traces(bronze).isEmpty() and not reingested_batches(bronze).isEmpty()
+
+
+def test_a_failed_call_fails_the_run_but_costs_no_earlier_reply(warehouse, tmp_path):
+    call_log, repaired = tmp_path / "calls", tmp_path / "repaired"
+
+    def endpoint(url, body, timeout):
+        if call_log.exists() and len(call_log.read_text()) == 3 and not repaired.exists():
+            raise OSError("made-up outage")
+        with open(call_log, "a") as calls:
+            calls.write(body["prompt"])
+        return {"response": json.dumps({"level": body["prompt"]})}
+
+    ingest_records(warehouse, list("abcde"))
+    live = HttpModel(post=endpoint, tasks=1, calls_per_task=1, attempts=1)
+    for client in (RememberedReplies(live, warehouse), live):
+        with pytest.raises(Exception, match="made-up outage"):
+            promote(warehouse, parser_name="llm", client=client)
+    assert warehouse.silver.read().isEmpty()
+    repaired.touch()
+    promote(warehouse, parser_name="llm", client=RememberedReplies(live, warehouse))
+    assert by_id(warehouse.silver.read(), "level") == list("ABCDE") and sorted(call_log.read_text()) == list("abcde")
