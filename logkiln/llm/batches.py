@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 SLICE_SIZE = 2**18
 
+# Every value counts this much more than its size, which also bounds the number of tiny values in a slice.
+_VALUE_OVERHEAD = 256
+
 Compute = Callable[[pa.Array], Sequence]
 
 
@@ -35,7 +38,8 @@ def with_computed(
     @F.arrow_udf(struct)
     def in_slices(batch: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
-        return pa.concat_arrays([computed(batch[part]) for part in slices(sizes.to_numpy(), slice_size)])
+        parts = slices(sizes.to_numpy() + _VALUE_OVERHEAD, slice_size)
+        return pa.concat_arrays([computed(batch[part]) for part in parts])
 
     result = in_slices(argument)
     return rows.withColumns({name: result[name] for name in struct.names})

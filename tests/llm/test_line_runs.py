@@ -76,6 +76,13 @@ def test_odd_rows(spark):
     assert_untouched(cleaned, docs)
 
 
+def test_documents_of_very_many_lines(spark):
+    counting = "\n".join(map(str, range(15_000)))
+    docs = documents(spark, [(1, "\n".join(["again"] * 15_000)), (2, counting), (3, f"{counting}\nthe end")])
+    cleaned = remove_repeated_lines(docs).select("doc_id", "text").collect()
+    assert_same_rows(cleaned, [(1, "again"), (2, counting), (3, "the end")])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no line\nis repeated")]])
 def test_nothing_to_remove(spark, rows):
     assert remove_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect() == rows
