@@ -15,8 +15,8 @@ def forecast_volume(bronze: DataFrame, day: date | None = None) -> DataFrame:
 
     Without a `day`, the last complete one is taken, as a backtest. Only earlier days shape the forecast. It is the
     median of that source and hour of day over its whole history, which floods and double loads do not move. In a week
-    without any delivery the source counts as out of service, so a stray old load does not add years of zeros. The
-    median is scaled by how busy all sources together have been on the same weekday.
+    of silence that it came back from, the source counts as out of service, so a stray old load does not add years of
+    zeros. The median is scaled by how busy all sources together have been on the same weekday.
     """
     clocked = bronze.selectExpr("source", "to_date(ingested_at) AS day", "hour(ingested_at) AS hour")
     hourly = clocked.groupBy("source", "day", "hour").count()
@@ -30,7 +30,8 @@ def forecast_volume(bronze: DataFrame, day: date | None = None) -> DataFrame:
     weeks = history.groupBy("source").agg(
         F.expr("min(day) AS first_day"), F.expr(f"collect_set(day - pmod(datediff(day, {target}), 7)) AS starts")
     )
-    in_service = "flatten(transform(starts, start -> sequence(greatest(start, first_day), start + 6)))"
+    starts = f"array_union(starts, sequence(array_max(starts), {target} - 7, INTERVAL 7 DAY))"
+    in_service = f"flatten(transform({starts}, start -> sequence(greatest(start, first_day), start + 6)))"
     days = weeks.selectExpr("source", f"explode(array_append({in_service}, {target})) AS day")
     calendar = days.withColumn("hour", F.expr("explode(sequence(0, 23))"))
     hours = calendar.join(counts.frame, ["source", "day", "hour"], "left").fillna(0, "count").groupBy("source", "hour")

@@ -180,6 +180,13 @@ def test_prompt_examples_are_the_most_similar_of_all(spark, sample_data):
     assert not found
 
 
+@pytest.mark.parametrize("job", [learning.pick_prompt_examples, learning.cluster_unparsed_layouts])
+def test_the_plans_for_huge_tables_find_the_same(spark, awkward_data, job):
+    usual = rows_of(job(spark, awkward_data))
+    with settings(spark, AS_IF_HUGE):
+        assert usual and rows_of(job(spark, awkward_data)) == usual
+
+
 def test_the_forecast_beats_a_flat_guess(spark, large_sample):
     loads = rows_of(bronze_of(spark, large_sample), "ingested_at", "source")
     test_day = loads[-1][0].date() - timedelta(days=1)
@@ -211,6 +218,12 @@ def test_a_stray_old_load_does_not_flatten_the_forecast(spark):
     assert rows_of(forecast.where("forecast > 0")) == [("app", at(28 * 86_400), 1, 1.0)]
 
 
+def test_a_source_that_has_long_stopped_is_not_expected_back(spark):
+    loads = [("retired", day) for day in range(14)] + [("app", day) for day in range(60)]
+    bronze = bronze_frame(spark, [bronze_row(0, source=source, ingested=day * 86_400) for source, day in loads])
+    assert rows_of(forecast_volume(bronze).where("forecast > 0"), "source") == [("app",)]
+
+
 def test_old_history_shapes_the_forecast(spark):
     days = [day for day in range(102) for _ in range(11 if day < 70 else 1)]
     forecast = forecast_volume(bronze_frame(spark, [bronze_row(0, ingested=day * 86_400) for day in days]))

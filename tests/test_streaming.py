@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -60,6 +61,21 @@ def test_watched_files_are_loaded_once(warehouse, tmp_path):
     assert rows_of(FileLedger(warehouse).read(), "status") == [("loaded",)] * 5 + [("rejected",)]
 
 
+def test_a_running_watcher_loads_each_new_file_at_one_path(warehouse, tmp_path):
+    (tmp_path / "watched").mkdir()
+    query = FolderWatcher(warehouse, str(tmp_path / "watched")).start(every="100 milliseconds")
+    try:
+        for total in (1, 2):
+            (tmp_path / "upload").write_text("the same line")
+            (tmp_path / "upload").replace(tmp_path / "watched/app.log")
+            deadline = time.monotonic() + 120
+            while warehouse.bronze.highest_id() < total:
+                assert not query.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        query.stop()
+    assert rows_of(warehouse.bronze.read(), "id", "source") == [(1, "app.log"), (2, "app.log")]
+
+
 def test_streamed_deliveries_give_the_records_of_a_batch_load(spark, awkward_data):
     rows = rows_of(stream_ingest_files(spark, awkward_data))
     expected = duckdb_over(awkward_data).sql(reference_sql("file_records")).fetchall()
