@@ -7,12 +7,15 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_SIZE = 2**18
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Every value counts this much more than its size, which also bounds the number of tiny values in a slice.
 _VALUE_OVERHEAD = 256
@@ -20,6 +23,16 @@ _VALUE_OVERHEAD = 256
 Compute = Callable[[pa.Array], Sequence]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python at most `BATCH_BYTES` at a time, unless the session has a limit of its own.
+
+    A batch and its result are held several times over outside the JVM's heap. The setting is read when a query runs,
+    so it stays in the session. It changes no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def with_computed(
     rows: DataFrame, argument: Column, compute: Compute, schema: str, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
@@ -28,6 +41,7 @@ def with_computed(
     `compute` gets values of about `slice_size` bytes or elements in all, and returns one sequence per new column.
     Only `argument` travels to Python.
     """
+    limit_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

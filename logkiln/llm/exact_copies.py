@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logkiln.llm.batches import slices
+from logkiln.llm.batches import limit_batches, slices
 from logkiln.llm.corpus import whole_text
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.skew import join_lookup
@@ -60,6 +60,7 @@ def _sorted_runs(docs: DataFrame, keep: Keep, normalise: Normalise, carries_rows
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.struct("*" if carries_rows else ["doc_id", "text"]).alias("row"))
     with_content = {"content": normalise(whole_text("row.text")).cast("binary")}
     keyed = rows.withColumns(with_content).select(

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.llm.batches import owners_of, slices, with_computed
+from logkiln.llm.batches import limit_batches, owners_of, slices, with_computed
 from logkiln.llm.corpus import sample_per_label, whole_text
 from logkiln.llm.words import LETTERS, MULTIPLIER, alphabet, spaced_words
 from logkiln.operators.evaluation import materialize
@@ -84,6 +84,7 @@ def learn_languages(docs: DataFrame, rows_per_language: int = 5_000) -> Language
     Rows without a language or without a letter teach nothing, and repeated rows count once. More than
     `MAX_LANGUAGES` languages are refused, which bounds what is sent to the executors.
     """
+    limit_batches(docs.sparkSession)
     letters = alphabet(LETTERS)
     labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", whole_text().alias("text"))
     sample = sample_per_label(labelled, "lang", rows_per_language)
