@@ -18,9 +18,10 @@ from logkiln.llm.corpus import row_key, whole_text
 from logkiln.llm.group_links import exact_links
 from logkiln.llm.shingles import SUMMARY, Shingler
 from logkiln.llm.words import LETTERS_AND_DIGITS, alphabet
-from logkiln.operators.evaluation import materialize
+from logkiln.operators.evaluation import materialize, measure, save
 from logkiln.operators.graphs import connected_components
 from logkiln.operators.skew import join_lookup
+from logkiln.store.folders import Folder, scratch_scope
 
 _FIRST_ROW = "min(struct(key.doc_id IS NULL, key)).key"
 
@@ -52,12 +53,15 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of `jaccard_join`, that with the smallest id, unchanged and with all its columns."""
-    linked = _classified(docs, similarity).where("n_links > 0")
-    by_key = linked.groupBy("key", F.expr("key = first_key AS is_first")).count()
-    surplus = materialize(by_key.where("NOT is_first OR count > 1"), repeated_firsts="count_if(is_first)")
+    outcome = Folder.temporary(docs.sparkSession, "surplus")
+    with scratch_scope():
+        linked = _classified(docs, similarity).where("n_links > 0")
+        by_key = linked.groupBy("key", F.expr("key = first_key AS is_first")).count()
+        stored = save(by_key.where("NOT is_first OR count > 1"), outcome.uri)
+    surplus = measure(stored)
     marked = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(surplus.join_side, "key", "left")
     kept = marked.where("is_first IS NULL")
-    if surplus.metrics["repeated_firsts"]:
+    if not stored.where("is_first").isEmpty():
         kept = kept.unionByName(marked.where("is_first").dropDuplicates(["key"]))
     return kept.select("row.*")
 
