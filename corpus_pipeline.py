@@ -13,7 +13,7 @@ from logkiln.llm.jaccard_join import drop_near_copies
 from logkiln.llm.jobs import TOKENIZER_FILE, text_digests
 from logkiln.llm.language import keep_known_languages, learn_languages
 from logkiln.operators.evaluation import save
-from logkiln.store.folders import Folder
+from logkiln.store.folders import Folder, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), Folder.temporary(spark, name).uri)
+        result = Folder.temporary(spark, name)
+        with scratch_scope():
+            docs = save(stage(spark, docs, sf_dir), result.uri)
     return docs
