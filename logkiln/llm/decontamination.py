@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +34,10 @@ _MAX_SLOT_BITS = 23
 class MatchRule:
     """What counts as a copy. Texts are compared in lower case, with one space for all that lies between words.
 
-    A benchmark item is cut evenly into passages of at most `passage_chars`, so that part of an item is found too.
-    A passage may differ from its copy by `edit_share` of its length, or by as many edits as leave it one whole q-gram
-    if that is less. Items under `min_chars` would turn up by chance, and are not looked for.
+    A benchmark item is covered evenly by passages of at most `passage_chars` that overlap by half, so any excerpt one
+    and a half times as long is found, wherever it begins. A passage may differ from its copy by `edit_share` of its
+    length, or by as many edits as leave it one whole q-gram if that is less. Items under `min_chars` would turn up by
+    chance, and are not looked for.
     """
 
     edit_share: float = 0.1
@@ -49,6 +49,13 @@ class MatchRule:
         if not (0 <= self.edit_share < 1 and 1 <= self.q <= min(self.min_chars, self.passage_chars // 2)):
             raise ValueError(f"edit_share must be from 0 to under 1, and every passage must have a q-gram: {self}")
 
+    def passages(self, size: int) -> list[tuple[int, int]]:
+        """The start and end of each passage of an item that has `size` characters."""
+        if size < self.min_chars:
+            return []
+        halves = 2 * math.ceil(size / self.passage_chars)
+        return [(size * half // halves, size * (half + 2) // halves) for half in range(halves - 1)]
+
 
 class PassageIndex:
     """The passages of a block of benchmark items (`item_id`, `text`), with their q-grams."""
@@ -56,12 +63,7 @@ class PassageIndex:
     def __init__(self, items: pa.Table, rule: MatchRule, letters: np.ndarray) -> None:
         self._rule, self._letters = rule, letters
         padded = spaced_words(items["text"], self._letters)
-        spans = [
-            (item, start, end)
-            for item, size in enumerate(padded.sizes - 2)
-            if size >= rule.min_chars
-            for start, end in pairwise(np.linspace(0, size, math.ceil(size / rule.passage_chars) + 1, dtype=int))
-        ]
+        spans = [(item, *span) for item, size in enumerate(padded.sizes - 2) for span in rule.passages(size)]
         owners, self._item_starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
         sizes = ends - self._item_starts
         characters = padded.values[ranges(padded.offsets[owners] + 1 + self._item_starts, sizes)]
@@ -136,7 +138,8 @@ class PassageIndex:
         budget, sizes = self._budgets[passages].max(), self._passages.sizes[passages]
         lanes = np.arange(3 * budget + 1, dtype=np.int32)
         places = (diagonals - budget)[:, None] + np.arange(sizes.max() + len(lanes))
-        is_inside = (places >= 0) & (places < texts.sizes[owners, None])
+        # The spaces that pad a text are no part of it.
+        is_inside = (places > 0) & (places < texts.sizes[owners, None] - 1)
         around = texts.values.take(places + texts.offsets[owners, None], mode="clip") * is_inside
         wanted = self._passages.offsets[passages, None] + np.arange(sizes.max())
         wanted = self._passages.values.take(wanted, mode="clip")

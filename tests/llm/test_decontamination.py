@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import random
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +32,9 @@ def fewest_edits(passage: str, text: str) -> int:
 
 def all_matches(text, items, rule):
     for item_id, item in enumerate(" ".join(words_of(item)) for item in items):
-        cuts = np.linspace(0, len(item), math.ceil(len(item) / rule.passage_chars) + 1, dtype=int)
-        for start, end in pairwise(cuts if len(item) >= rule.min_chars else ()):
+        halves = 2 * math.ceil(len(item) / rule.passage_chars)
+        cuts = np.arange(halves + 1) * len(item) // halves if len(item) >= rule.min_chars else []
+        for start, end in zip(cuts, cuts[2:]):
             edits = fewest_edits(item[start:end], " ".join(words_of(text)))
             if edits <= min((end - start) * rule.edit_share + 1e-9, (end - start) // rule.q - 1):
                 yield {"item_id": item_id, "item_start": start, "item_end": end, "edits": edits}
@@ -65,6 +65,15 @@ def test_filter_loses_no_copy_within_the_budget(monkeypatch, rule, letters, hits
     assert 20 < sum(map(bool, expected)) < len(texts)
 
 
+def test_an_excerpt_is_found_wherever_it_begins():
+    rule, item = MatchRule(), " ".join(prose(random.Random(8), 120))[:512].strip()
+    length = 3 * rule.passage_chars // 2
+    excerpts = [item[start : start + length] for start in range(len(item) - length + 1)]
+    index = PassageIndex(pa.table({"item_id": [1], "text": [item]}), rule, alphabet(LETTERS_AND_DIGITS))
+    assert all(index.matches(pa.array(excerpts))[0].to_pylist())
+    assert not any(index.matches(pa.array([excerpt[:40] for excerpt in excerpts]))[0].to_pylist())
+
+
 @pytest.mark.parametrize("block_bytes", [300, 2**21])
 def test_odd_rows_with_the_benchmark_in_one_or_several_blocks(spark, block_bytes):
     chance = random.Random(2)
