@@ -75,7 +75,7 @@ def candidate_edges(sets: DataFrame, plan: PathPlan, bucket_limit: int) -> DataF
     of a large bucket may be so alike that splitting would only copy it. They all become candidates instead, and so do
     those of a bucket that is still large at the greatest depth, so no bucket is ever dropped.
     """
-    roots = [F.xxhash64(F.lit(run), _sample(F.lit(run))) for run in range(plan.runs)]
+    roots = [F.xxhash64(F.lit(run), sampled_shingle(F.lit(run))) for run in range(plan.runs)]
     members = sets.select("set_key", "sketch", F.explode(F.array(*roots)).alias("path"))
     in_small, edges = [], []
     for depth in range(_MAX_DEPTH + 1):
@@ -99,7 +99,8 @@ def candidate_edges(sets: DataFrame, plan: PathPlan, bucket_limit: int) -> DataF
     return reduce(DataFrame.union, edges, compared)
 
 
-def _sample(number: Column) -> Column:
+def sampled_shingle(number: Column) -> Column:
+    """The shingle that MinHash function `number` picked from a set, out of its column `samples`."""
     return F.col("samples").substr(number.cast("int") * SAMPLE_BYTES + 1, F.lit(SAMPLE_BYTES))
 
 
@@ -109,7 +110,7 @@ def _split(members: DataFrame, plan: PathPlan) -> DataFrame:
     def child(branch: int) -> Column:
         draws = (F.xxhash64("path", F.lit(branch), F.lit(step)) for step in range(plan.stride))
         numbers = (F.pmod(draw, F.lit(SAMPLES)) for draw in draws)
-        return F.xxhash64("path", F.lit(branch), *map(_sample, numbers))
+        return F.xxhash64("path", F.lit(branch), *map(sampled_shingle, numbers))
 
     paths = F.explode(F.array(*map(child, range(plan.branches))))
     return materialize(members.select("set_key", "sketch", paths.alias("path"))).frame

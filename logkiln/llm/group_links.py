@@ -4,10 +4,14 @@ A group is dealt into blocks of bounded size, and each pair of blocks is a tile
 always a flood of variants of one text. Jaccard distance obeys the triangle inequality, so all members within half the
 allowed distance of the group's centre are linked to each other. That *core* is counted without being compared, and only
 tiles with a block of the remaining *fringe* are needed.
+
+A huge group may also be a chain, such as the revisions of a page, in which each member is like only a few others. There
+a member goes only to the tiles where it meets one of its sampled shingles, so the work follows the number of neighbours.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,19 +22,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.batches import SLICE_SIZE, slices
-from logkiln.llm.chosen_path import local_roots
-from logkiln.llm.shingles import Shingler, shared_shingles
+from logkiln.llm.chosen_path import local_roots, sampled_shingle
+from logkiln.llm.shingles import SAMPLES, Shingler, shared_shingles
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.skew import join_lookup
 
 _BLOCK_BYTES = 2 * 2**20
 
+# Up to this many fringe blocks, filling every tile is cheaper than finding out which ones a member needs.
+_FEW_BLOCKS = 8
+# Enough samples are looked at that two linked sets differ in all of them only with this probability.
+_MISS_CHANCE = 1e-12
+
 
-def exact_links(members: DataFrame, shingler: Shingler, threshold: float, block_sets: int) -> DataFrame:
+def exact_links(
+    members: DataFrame, sets: DataFrame, shingler: Shingler, threshold: float, block_sets: int
+) -> DataFrame:
     """For stored `members` (`root` of the group, `set_key`, `copies`, `bytes`, `text`), give rows `a`, `b`, `links`.
 
     Two sets are linked if their similarity is `threshold` or more. The `links` of a set `a` add up to the copies of
     all sets that it is linked to, and the edges from `a` to `b` connect exactly what those links connect.
+    `sets` holds the `samples` of every `set_key`.
     """
     marked = _with_cores(members, shingler, threshold, block_sets)
     groups = marked.groupBy("root").agg(
@@ -39,12 +51,17 @@ def exact_links(members: DataFrame, shingler: Shingler, threshold: float, block_
         F.expr("sum(copies) FILTER (WHERE is_core) AS core_copies"),
         F.expr("min(set_key) FILTER (WHERE is_core) AS core_anchor"),
     )
-    sized = join_lookup(marked, materialize(groups), ["root"], ["set_key"])
+    is_wide = f"fringe_blocks > {_FEW_BLOCKS}"
+    measured = materialize(groups, wide=f"count_if({is_wide})")
+    sized = join_lookup(marked, measured, ["root"], ["set_key"])
     in_cores = sized.where("is_core").selectExpr("set_key", "core_anchor", "core_copies - copies AS links")
 
     block = "if(is_core, fringe_blocks + pmod(hash(set_key), core_blocks), pmod(hash(set_key), fringe_blocks))"
     partners = "sequence(0, fringe_blocks + if(is_core, 0, core_blocks) - 1)"
-    dealt = sized.where("fringe_blocks > 0").selectExpr("*", f"{block} AS block", f"explode({partners}) AS other")
+    placed = sized.where("fringe_blocks > 0").selectExpr("*", f"{block} AS block")
+    dealt = placed.where(f"NOT {is_wide}").selectExpr("*", f"explode({partners}) AS other")
+    if measured.metrics["wide"]:
+        dealt = dealt.unionByName(_with_neighbouring_blocks(placed.where(is_wide), sets, threshold))
     corners = ["least(block, other) AS left_block", "greatest(block, other) AS right_block"]
     tiles = dealt.selectExpr("root", *corners, "block", "set_key", "copies", "text")
     compared = tiles.groupBy("root", "left_block", "right_block").applyInArrow(
@@ -53,6 +70,21 @@ def exact_links(members: DataFrame, shingler: Shingler, threshold: float, block_
     return compared.union(in_cores).where("links > 0")
 
 
+def _with_neighbouring_blocks(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Repeat each member for every `other` block that holds a set with one of its samples, unless both are core."""
+    needed = math.ceil(math.log(_MISS_CHANCE, max(1 - threshold, _MISS_CHANCE)))
+    numbers = map(F.lit, range(min(needed, SAMPLES)))
+    picks = F.array(*[F.xxhash64("root", number, sampled_shingle(number)) for number in numbers])
+    summaries = placed.select("set_key", "root", "is_core", "block").join(sets.select("set_key", "samples"), "set_key")
+    picked = materialize(summaries.select("set_key", "is_core", "block", F.explode(picks).alias("pick"))).frame
+    offered = picked.selectExpr("pick", "block", "explode(if(is_core, array(false), array(false, true))) AS is_core")
+    holders = materialize(offered.groupBy("pick", "is_core").agg(F.collect_set("block").alias("others")))
+    met = join_lookup(picked, holders, ["pick", "is_core"], ["set_key"])
+    wanted = met.groupBy("set_key").agg(F.expr("array_distinct(flatten(collect_list(others))) AS others"))
+    joined = placed.join(materialize(wanted).join_side, "set_key")
+    return joined.withColumn("other", F.explode("others")).drop("others")
+
+
 def _blocks_for(condition: str, block_sets: int) -> Column:
     by_bytes = f"sum(least(bytes / {_BLOCK_BYTES}, 1)) FILTER (WHERE {condition})"
     return F.expr(f"int(ceil(greatest(count_if({condition}) / {block_sets}, {by_bytes})))")

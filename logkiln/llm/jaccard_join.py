@@ -80,7 +80,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = _components(candidate_edges(sets, plan, similarity.bucket_limit))
     candidates = materialize(sets.select("set_key", "key", "copies", "bytes").join(groups, "set_key"))
     members = materialize(texts.join(candidates.join_side, "key").drop("key").dropDuplicates(["set_key"])).frame
-    found = materialize(exact_links(members, shingler, similarity.threshold, similarity.bucket_limit)).frame
+    found = materialize(exact_links(members, sets, shingler, similarity.threshold, similarity.bucket_limit)).frame
     links = found.groupBy(F.col("a").alias("set_key")).agg(F.sum("links").alias("links"))
     linked = materialize(candidates.frame.drop("root").join(links, "set_key").join(_components(found), "set_key")).frame
     classes = materialize(linked.groupBy("root").agg(F.expr(f"{_FIRST_ROW} AS class_key")))

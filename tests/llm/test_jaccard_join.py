@@ -8,6 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from logkiln.llm import group_links
 from logkiln.llm.chosen_path import PathPlan
 from logkiln.llm.jaccard_join import Similarity, drop_near_copies, jaccard_join
 from logkiln.llm.words import LETTERS_AND_DIGITS, Words, alphabet
@@ -65,6 +66,28 @@ def test_a_flood_of_variants_is_counted_without_comparing_them(spark, monkeypatc
     assert_same_rows(jaccard_join(documents(spark, rows)).collect(), [(id, 0, 2_999) for id in range(3_000)])
 
 
+def test_a_long_chain_sends_each_text_only_to_its_neighbours(spark, monkeypatch):
+    sent, compare = spark.sparkContext.accumulator(0), group_links._compare
+
+    def counting(tile, *rule):
+        sent.add(len(tile))
+        return compare(tile, *rule)
+
+    monkeypatch.setattr(group_links, "_compare", counting)
+    length, words = 1_200, prose(random.Random(7), 11_000)
+    rows = [(id, " ".join(words[9 * id : 9 * id + 100])) for id in range(length)]
+    joined = jaccard_join(documents(spark, rows), Similarity(bucket_limit=12))
+    assert_same_rows(joined.collect(), [(id, 0, 2 - (id in (0, length - 1))) for id in range(length)])
+    # A text overlaps with twenty others, while its group has a hundred blocks.
+    assert length <= sent.value <= 21 * length
+
+
+def test_choosing_tiles_by_samples_loses_no_link_of_core_or_fringe(spark, monkeypatch):
+    monkeypatch.setattr(group_links, "_FEW_BLOCKS", 0)
+    joined = jaccard_join(documents(spark, corpus()), Similarity(bucket_limit=32))
+    assert_same_rows(joined.collect(), by_all_pairs(corpus()))
+
+
 def test_a_higher_recall_takes_more_runs():
     assert PathPlan.reaching(0.9, 0.8).runs < PathPlan.reaching(0.999, 0.8).runs < PathPlan.reaching(0.999, 0.5).runs
     with pytest.raises(ValueError):
