@@ -82,12 +82,12 @@ def parse_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each recorded reply without its Markdown code fences."""
-    return _distinct_replies(spark, data_dir).select("call_id", model.strip_fences("reply").alias("unfenced"))
+    return _answered_calls(spark, data_dir).distinct().select("call_id", model.strip_fences("reply").alias("unfenced"))
 
 
 def decode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each recorded reply into the four fields, and tell whether it was `usable` or gave only defaults."""
-    readings = model.read_calls(_distinct_replies(spark, data_dir), bronze_of(spark, data_dir))
+    readings = model.read_calls(_answered_calls(spark, data_dir), bronze_of(spark, data_dir))
     return readings.select("call_id", "unfenced", "usable", *FIELDS)
 
 
@@ -95,6 +95,6 @@ def _parse_batches(spark: SparkSession, data_dir: str, parser: Parser) -> DataFr
     return parser.parse(read_dataset(spark, data_dir, "record_batches")).select("batch_id", "seq", "matched", *FIELDS)
 
 
-def _distinct_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _answered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     answered = read_dataset(spark, data_dir, "model_replies").where("reply IS NOT NULL")
-    return answered.select("call_id", F.expr("log_id AS id"), "reply").distinct()
+    return answered.select("call_id", F.expr("log_id AS id"), "reply")

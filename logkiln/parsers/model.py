@@ -46,14 +46,19 @@ def normalize_fields(decoded: DataFrame) -> DataFrame:
 
 
 def read_calls(calls: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The `calls` (`call_id`, `id`, `reply`) about rows of `bronze`, decoded and normalized.
+    """The distinct `calls` (`call_id`, `id`, `reply`) about rows of `bronze`, decoded and normalized.
 
     A record's text is fetched only where the reply gives no message.
     """
-    decoded = materialize(decode_replies(IdSet(calls, without=bronze).drop(calls)).drop("reply")).frame
-    silent = decoded.where("message IS NULL")
-    with_text = join_salted(silent, IdSet(silent).narrow(bronze.select("id", "raw_text")), ["id"], ["call_id"])
-    return normalize_fields(with_text.unionByName(decoded.where("message IS NOT NULL"), allowMissingColumns=True))
+    decoded = materialize(decode_replies(calls.distinct()).drop("reply"))
+    silent, texts = decoded.narrowed(lambda rows: rows.where("message IS NULL")), bronze.select("id", "raw_text")
+    telling = decoded.narrowed(lambda rows: rows.where("message IS NOT NULL"))
+    if decoded.is_small:
+        with_text, known = texts.join(silent.join_side, "id"), bronze.select("id").join(telling.join_side, "id")
+    else:
+        with_text = join_salted(silent.frame, IdSet(silent.frame).narrow(texts), ["id"], ["call_id"])
+        known = IdSet(telling.frame, without=bronze).drop(telling.frame)
+    return normalize_fields(with_text.unionByName(known, allowMissingColumns=True))
 
 
 class ModelParser(Parser):
