@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,10 +17,11 @@ from logkiln.parsers import RegexLayout
 from logkiln.plans import repair, retention
 from logkiln.plans.file_ledger import FileLedger
 from logkiln.plans.ingest import ingest_batches
-from logkiln.plans.promote import promote
-from logkiln.schemas import SchemaError, small_frame
+from logkiln.plans.promote import promote, promote_records
+from logkiln.schemas import SILVER, SchemaError, small_frame
 from logkiln.sources.datasets import read_dataset
-from logkiln.store.warehouse import Warehouse
+from logkiln.store.table import Table
+from logkiln.store.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
 
 _CONSUMER_SQL = """
 SELECT count_if(in_bronze), count_if(NOT in_bronze), max(if(in_bronze, id, NULL)),
@@ -31,6 +33,10 @@ FROM (
 )
 """
 _SEEN = "stage_no int, stage string, bronze_rows long, silver_rows long, max_id long, pending long, errors long"
+_RECLAIMED = (
+    "table_name string, row_count long, first_id long, last_id long, stored_rows long, "
+    "bytes_freed long, bytes_freed_again long"
+)
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +55,11 @@ class _LeavesOutMessage(RegexLayout):
         return super().parse(records).drop("message")
 
 
+class _StopsBeforePublishing(Table):
+    def _publish(self, *staged: object) -> None:
+        raise InterruptedError("the drill stops this write before its rows become readable")
+
+
 def promote_after_failure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Promote with two faulty parsers and then twice with the default, and return the tables' state after each attempt.
 
@@ -118,3 +129,35 @@ def query_in_place(spark: SparkSession, data_dir: str, output: str | None = None
         if output is None:
             warehouse.unregister()
     return small_frame(spark, seen, _SEEN)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compact, repair, archive and stop a promotion, free twice what that superseded, and return what each table holds.
+
+    `stored_rows` is counted in the files that remain, so it exceeds `row_count` if anything stale is left. That is so
+    where an earlier process wrote to `output`, since only this one's files are deleted.
+    """
+    warehouse = seeded_warehouse(spark, data_dir, output)
+    bronze, silver = warehouse.bronze, warehouse.silver
+    retention.compact_bronze(warehouse)
+    repair.repair_repeats(warehouse)
+    archive = retention.Archive(warehouse)
+    archive.move_old_rows()
+    with suppress(InterruptedError):
+        stopping = _StopsBeforePublishing(spark, silver.folder, SILVER)
+        promote_records(bronze.read(), silver.read(), stopping, RegexLayout())
+
+    first, second = (Warehouse(spark, warehouse.root).reclaim() for _ in range(2))
+
+    def described(label: str, name: str, table: Table) -> tuple:
+        log.info("freed %d files with %d bytes of %s", first[name].files, first[name].bytes, name)
+        current = table.read().selectExpr("count(*)", "min(id)", "max(id)").first()
+        return label, *current, table.stored_rows(), first[name].bytes, second[name].bytes
+
+    tables = [
+        described("bronze", BRONZE_TABLE, bronze),
+        described("silver", SILVER_TABLE, silver),
+        described("bronze_archive", retention.BRONZE_ARCHIVE, archive.bronze),
+        described("silver_archive", retention.SILVER_ARCHIVE, archive.silver),
+    ]
+    return small_frame(spark, tables, _RECLAIMED)

@@ -123,6 +123,10 @@ class Folder:
         if not self._store.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
 
+    def remove(self) -> None:
+        """Delete this folder with all that it holds. Only the process that made it may do so."""
+        self._store.delete(self._path, True)
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new child folder that readers ignore. Whatever of it was not published is removed afterwards."""
@@ -130,7 +134,7 @@ class Folder:
         try:
             yield own
         finally:
-            self._store.delete(own._path, True)
+            own.remove()
 
 
 @contextmanager
@@ -143,4 +147,4 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for own in made:
-            own._store.delete(own._path, True)
+            own.remove()

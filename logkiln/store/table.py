@@ -9,8 +9,8 @@ Spark writes into a staging folder, which one rename then publishes:
 
 A load, or each day folder of a load that has them, is a *part*. A rewrite replaces only the parts that it changes, and
 the new version keeps the others where they are. Any engine can read the `locations` as ordinary Parquet. Published
-files are never changed or removed, so a DataFrame keeps seeing the table as it was when it was read. Each table has
-one writer at a time.
+files are never changed, and only `reclaim` removes any, so until then a DataFrame keeps seeing the table as it was when
+it was read. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ from logkiln.store.folders import Folder
 _STATE_FILE = "_state.json"
 _PART_OF_FILE = r"/(version-\d+/load-\d+(?:/[^/]*=[^/]*)?)/[^/]*$"
 
+# The loads that this process has written. Nothing outside them is ever reclaimed.
+_own_loads: set[str] = set()
+
 
 class VerificationError(RuntimeError):
     """A rewritten table failed its check and was not published."""
@@ -71,6 +74,15 @@ class Slice:
     others: list[str]
 
 
+@dataclass(frozen=True)
+class Reclaimed:
+    """The number of data `files` and of `bytes` that were freed, and the superseded folders that were `left`."""
+
+    files: int
+    bytes: int
+    left: list[str]
+
+
 class Table:
     """The table in `folder`. `schema` is used to create it; afterwards the stored schema counts.
 
@@ -120,6 +132,29 @@ class Table:
             names += [version] if kept.isdisjoint(parts) else [part for part in parts if part not in kept]
         return self._uris(names)
 
+    def reclaim(self) -> Reclaimed:
+        """Delete as much of `superseded` as this process wrote itself. Call it when no job reads an older version.
+
+        What other processes wrote is only reported, and adopted data is never touched. No current file is involved, so
+        a stop at any point leaves the table complete.
+        """
+        files = size = 0
+        for folder in (Folder(self.spark, uri) for uri in self.superseded):
+            for part in [folder / name for name in folder.names("load-")] or [folder]:
+                if part.uri in _own_loads or part.uri.rpartition("/")[0] in _own_loads:
+                    files, size = files + part.count_files(), size + part.size()
+                    part.remove()
+            # A version folder is made together with its first load.
+            if (folder / _State({}).load_name).uri in _own_loads and not folder.names():
+                folder.remove()
+        return Reclaimed(files, size, self.superseded)
+
+    def stored_rows(self) -> int:
+        """The number of rows in all of the table's data files, whether current, superseded or unfinished."""
+        loads = [f"{name}/{load}" for name in self.folder.names() for load in (self.folder / name).names("load-")]
+        state = self._state()
+        return self._scan(state, [*self._uris(loads), *state.adopted]).count()
+
     def read(self) -> DataFrame:
         """The rows stored right now."""
         state = self._state()
@@ -291,5 +326,6 @@ class Table:
             staging.publish_as(version)
         else:
             staged.publish_as(version / state.load_name)
+        _own_loads.add((version / state.load_name).uri)
         self.after_change()
         return version / state.load_name

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from logkiln.functions.text import quoted
 from logkiln.schemas import BRONZE, SILVER
 from logkiln.store.folders import Folder
-from logkiln.store.table import Table
+from logkiln.store.table import Reclaimed, Table
 
 # The names under which the layers are stored.
 NAMESPACE = "logging"
@@ -59,8 +59,15 @@ class Warehouse:
     @property
     def superseded(self) -> list[str]:
         """The `Table.superseded` folders of the layers and of all side tables."""
-        tables = (self.table(name, StructType()) for name in self.folder.names())
-        return [path for table in tables if table.exists() for path in table.superseded]
+        return [path for table in self._stored_tables().values() for path in table.superseded]
+
+    def reclaim(self) -> dict[str, Reclaimed]:
+        """Do `Table.reclaim` for the layers and all side tables, and give the outcome by table name."""
+        return {name: table.reclaim() for name, table in self._stored_tables().items()}
+
+    def _stored_tables(self) -> dict[str, Table]:
+        tables = {name: self.table(name, StructType()) for name in self.folder.names()}
+        return {name: table for name, table in tables.items() if table.exists()}
 
     def show(self, layer: str, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
         """The first rows of layer `bronze` or `silver`; see `first_rows`."""

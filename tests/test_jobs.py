@@ -48,5 +48,7 @@ def test_on_awkward_tables_with_the_plans_for_huge_ones(spark, awkward_data, nam
 def test_on_empty_tables(spark, empty_data, name):
     if name in STATEMENTS:
         check(spark, name, empty_data)
+    elif name == "reclaim_storage":
+        assert [row[1:5] for row in JOBS[name](spark, empty_data).collect()] == [(0, None, None, 0)] * 4
     else:
         assert JOBS[name](spark, empty_data).isEmpty()
