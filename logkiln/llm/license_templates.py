@@ -31,13 +31,35 @@ LICENSE_TEMPLATES = {
         for the specific language governing permissions and limitations under the License.""",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
+    "MPL-1.1": (
+        "Mozilla Public License Version 1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not
+        use this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis, WITHOUT
+        WARRANTY OF ANY KIND, either express or implied. See the License for the specific language governing rights and
+        limitations under the License.""",
+    ),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-    "CC0-1.0": ("Licensed under CC0 1.0.", "Creative Commons CC0 1.0 Universal Public Domain Dedication"),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "Creative Commons CC0 1.0 Universal Public Domain Dedication",
+        "CC0 1.0 Universal",
+    ),
+    "Artistic-1.0-Perl": ('The "Artistic License"',),
+    "Artistic-2.0": ("The Artistic License 2.0",),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ),
+    "EPL-1.0": ("Eclipse Public License - v 1.0",),
+    "EPL-2.0": ("Eclipse Public License - v 2.0",),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002",),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright (c) All rights reserved."),
 }
 
@@ -70,8 +92,10 @@ _GNU_TEXTS = (
     for more details.""",
 )
 _GNU_LICENSES = {
+    "GPL-1.0": ("General", "1", "February 1989"),
     "GPL-2.0": ("General", "2", "June 1991"),
     "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
     "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
     "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
     "AGPL-3.0": ("Affero General", "3", "19 November 2007"),

@@ -38,6 +38,12 @@ NOTICE_WORDS = (
 # Lines with notice words belong to one header if at most this many others lie between them.
 _HEADER_GAP = 3
 
+# A title is one of a licence file's first paragraphs that is short and no copyright line.
+_OPENING_PARAGRAPHS = 2
+_TITLE = r"(?is)^(?=.{1,300}$)(?!.*(copyright|rights reserved))"
+# Titles differ in little but a number, so only a close match overrules the rest of the file.
+_TITLE_SIMILARITY = 0.9
+
 
 def scan_licenses(
     files: DataFrame, templates: Mapping[str, Sequence[str]] = LICENSE_TEMPLATES, min_similarity: float = 0.6
@@ -47,19 +53,24 @@ def scan_licenses(
     `origin` tells where that comes from: `own` for a notice anywhere in the text, or `inherited` for the licence file
     `license_path` in the nearest folder at or above the file's. `similarity` is the cosine to the template. Of several
     notices, or of several licence files in a folder, the one that matches most template text counts; a tie goes to the
-    licence whose name sorts last. A licence file that is like no template is `NOASSERTION`, and hides those above it.
-    Where there is no licence, those four columns are null.
+    licence whose name sorts last. But a licence file with a known title is that licence, whatever terms of others it
+    quotes or bundles. One that is like no template is `NOASSERTION`, and hides those above it. Where there is no
+    licence, those four columns are null.
 
     A null or empty text has no notice. A file with a null repository or path neither inherits nor passes on. Repeated
     rows get equal results, a null id is reported as null, and other columns are ignored.
     """
     rows = materialize(_with_notices(files)).frame
-    notices = rows.select("row", F.explode("notices").alias("text")).withColumn("notice", digest("text"))
+    each = rows.select("row", "titles", F.explode("notices").alias("text"))
+    notices = each.selectExpr("row", "text", "array_contains(titles, text) AS is_title")
+    notices = notices.withColumn("notice", digest("text"))
     matches = materialize(match_templates(notices.dropDuplicates(["notice"]), templates, min_similarity))
-    best = F.max(F.struct("evidence", "license", "similarity")).alias("own")
+    match = F.struct("evidence", "license", "similarity")
+    by_title = F.col("is_title") & (F.col("similarity") >= _TITLE_SIMILARITY)
+    best = F.max_by(match, F.struct(by_title, match)).alias("own")
     own = join_lookup(notices.drop("text"), matches, ["notice"], ["row"]).groupBy("row").agg(best)
     unrecognised = f"struct(0D AS evidence, '{UNRECOGNISED}' AS license, double(NULL) AS similarity)"
-    judged = rows.drop("notices").join(own, "row", "left")
+    judged = rows.drop("notices", "titles").join(own, "row", "left")
     judged = judged.withColumn("own", F.expr(f"coalesce(own, if(is_license_file, {unrecognised}, NULL))"))
     judged = materialize(judged).frame
 
@@ -76,7 +87,10 @@ def scan_licenses(
 
 
 def _with_notices(files: DataFrame) -> DataFrame:
-    """Replace each file's text by its `notices`: the lines with notice words, the headers they form, a licence file."""
+    """Replace each file's text by its `notices`: the lines with notice words, and the headers that they form.
+
+    A licence file adds its whole text and its opening paragraphs, some of which may be its `titles`.
+    """
     parts = r"filter(split(path, '/'), part -> part NOT IN ('', '.'))"
     located = files.select("doc_id", "repository", F.col("path").cast("string"), whole_text().alias("text")).selectExpr(
         "*",
@@ -89,10 +103,12 @@ def _with_notices(files: DataFrame) -> DataFrame:
     firsts = f"filter(marks, (mark, i) -> (mark - get(marks, i - 1) <= {_HEADER_GAP + 1}) IS NOT TRUE)"
     lasts = f"filter(marks, (mark, i) -> (get(marks, i + 1) - mark <= {_HEADER_GAP + 1}) IS NOT TRUE)"
     headers = f"zip_with({firsts}, {lasts}, (top, end) -> concat_ws(' ', slice(lines, top + 1, end - top + 1)))"
-    # A long licence is known by its title, which is its first paragraph.
-    as_file = rf"if(is_license_file, array(text, split(btrim(text, ' \t\r\n'), '\n\\s*\n', 2)[0]), array())"
-    notices = F.expr(f"array_distinct(concat(transform(marks, mark -> lines[mark]), {headers}, {as_file}))")
-    marked = evaluate_once(located, "marks", marks).withColumn("notices", notices)
+    paragraphs = rf"split(btrim(text, ' \t\r\n'), '\n\\s*\n', {_OPENING_PARAGRAPHS + 1})"
+    opening = f"if(is_license_file, slice({paragraphs}, 1, {_OPENING_PARAGRAPHS}), array())"
+    whole = "if(is_license_file, array(text), array())"
+    notices = F.expr(f"array_distinct(concat(transform(marks, mark -> lines[mark]), {headers}, {whole}, {opening}))")
+    titles = F.expr(f"filter({opening}, paragraph -> paragraph RLIKE {quoted(_TITLE)})")
+    marked = evaluate_once(located, "marks", marks).withColumns({"notices": notices, "titles": titles})
     return marked.drop("text", "lines", "marks").withColumn("row", F.monotonically_increasing_id())
 
 

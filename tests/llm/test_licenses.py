@@ -51,6 +51,27 @@ def test_own_notices_and_nearest_license_files(spark, plan):
     assert_same_rows(found, [(repository, path, *expected) for repository, path, _, *expected in TREE])
 
 
+def test_a_title_outranks_the_terms_that_a_license_file_bundles(spark):
+    apache_title, bsd = LICENSE_TEMPLATES["Apache-2.0"][-1], LICENSE_TEMPLATES["BSD-3-Clause"][-1]
+    cases = [
+        ("LICENSE", f"{apache_title}\n\nBundled parts:\n\n{MIT_FILE}", "Apache-2.0"),
+        ("LICENSE", "Creative Commons Legal Code\r\n\r\nCC0 1.0 Universal\r\n\r\n" + "More terms.\r\n" * 90, "CC0-1.0"),
+        ("COPYING", f"\n GNU Free Documentation License\n Version 1.3, 3 November 2008\n\n{LGPL_HEADER}", "GFDL-1.3"),
+        ("LICENSE", f"All rights reserved.\n\n{bsd}", "BSD-3-Clause"),
+        ("notes.txt", "Mozilla Public License Version 2.0" + "\n" * 9 + MIT_FILE, "MIT"),
+    ]
+    files = documents(spark, [(id, text, str(id), path) for id, (path, text, _) in enumerate(cases)], LOCATED)
+    found = scan_licenses(files).select("doc_id", "license").collect()
+    assert_same_rows(found, [(id, expected) for id, (*_, expected) in enumerate(cases)])
+
+
+def test_every_template_is_nearest_to_its_own_license(spark):
+    texts = [(name, text) for name, own in LICENSE_TEMPLATES.items() for text in own]
+    notices = small_frame(spark, [(id, text) for id, (_, text) in enumerate(texts)], "notice int, text string")
+    found = match_templates(notices, LICENSE_TEMPLATES, 0.99).select("notice", "license").collect()
+    assert_same_rows(found, [(id, name) for id, (name, _) in enumerate(texts)])
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"a": ["free to use and free to copy"], "b": ["not free to sell"], "c": ["keep out"]}
     notice = "it is free to use and to copy"
