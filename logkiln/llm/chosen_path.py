@@ -95,7 +95,8 @@ def candidate_edges(sets: DataFrame, plan: PathPlan, bucket_limit: int) -> DataF
 
     by_path = reduce(DataFrame.unionByName, in_small).repartition("path").groupBy("path")
     small = by_path.agg(F.collect_list(F.struct("set_key", "sketch")).alias("members")).where("size(members) > 1")
-    compared = small.select("members").mapInArrow(partial(_compare_buckets, plan.min_agreement), "a binary, b binary")
+    in_order = small.select(F.sort_array("members").alias("members"))
+    compared = in_order.mapInArrow(partial(_compare_buckets, plan.min_agreement), "a binary, b binary")
     return reduce(DataFrame.union, edges, compared)
 
 
@@ -147,7 +148,11 @@ def _compare_buckets(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def local_roots(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For the `nodes` of one task, the lowest node that each is connected to by the edges from `left` to `right`."""
+    """For the `nodes` of one task, the lowest node that each is connected to by the edges from `left` to `right`.
+
+    Callers number the nodes in the order of their keys. Each star then hangs from its lowest key, and
+    `connected_components` settles it in one pass instead of two.
+    """
     roots = np.arange(nodes)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -123,6 +123,7 @@ def _near_centre(shingler: Shingler, threshold: float, batches: Iterator[pa.Reco
 
 
 def _compare(tile: pa.Table, shingler: Shingler, threshold: float) -> pa.Table:
+    tile = tile.sort_by("set_key")
     sets, copies, blocks = shingler.sets(tile["text"]), tile["copies"].to_numpy(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left_block", "right_block"))
     shared = shared_shingles(sets, left, right)

@@ -95,4 +95,4 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(edges: DataFrame) -> DataFrame:
     """`set_key` and `root` of every set that has an edge."""
     pairs = connected_components(edges).selectExpr("explode(array(node, root)) AS set_key", "root")
-    return pairs.distinct()
+    return pairs.dropDuplicates(["set_key"])
