@@ -16,8 +16,11 @@ from logkiln.operators.evaluation import materialize
 from logkiln.operators.skew import join_lookup
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
-    """Delete from `text` every run of lines that has at least `min_chars` characters and also occurs earlier.
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_documents: int = 3) -> DataFrame:
+    """Delete from `text` every run of lines that also occurs earlier, unless it may be a repeat by chance.
+
+    A run is no such repeat if it has `min_chars` characters, or, however short it is, if each of its lines stands in
+    `min_documents` documents of the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one, so the first copy of every line
     stays. Lines end at line feeds and must be equal in full; they are compared by 128 bits of hash. Blank lines are
@@ -27,7 +30,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     A null text becomes empty. Null ids come last, and different texts with one id are ordered by their hash. Rows that
     repeat both id and text are one document, and all get its result.
     """
-    runs = materialize(_later_copies(docs, min_chars))
+    runs = materialize(_later_copies(docs, min_chars, min_documents))
     others = F.struct("*").dropFields("text")
     rows = docs.select(row_key().alias("key"), whole_text().alias("whole"), others.alias("row"))
     joined = rows.join(runs.join_side, "key", "left").selectExpr(
@@ -45,25 +48,33 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     return joined.select([column.alias(name) for name, column in columns.items()])
 
 
-def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
+def _later_copies(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     """`key` and the disjoint, ordered `runs` to delete, for each document that has any."""
-    symbols = materialize(_line_sequences(_repeated_lines(docs), min_chars), longest="coalesce(max(size), 0)")
+    symbols = materialize(_line_sequences(_repeated_lines(docs, min_documents)), longest="coalesce(max(size), 0)")
     copies = longest_earlier_copies(suffix_array(symbols.frame, symbols.metrics["longest"]), symbols.rows)
-    cells = F.sort_array(F.collect_list(F.struct("position", "line_no", "chars", "chars_so_far", "copied")))
+    cell = F.struct("position", "line_no", "chars", "chars_so_far", "is_common", "copied")
+    cells = F.sort_array(F.collect_list(cell))
     documents = symbols.frame.join(copies, "position").groupBy("key").agg(cells.alias("cells"))
 
-    last = "cells[i + cell.copied - 1]"
-    long_enough = f"cell.copied > 0 AND {last}.chars_so_far - cell.chars_so_far + cell.chars >= {min_chars}"
-    copied = f"transform(cells, (cell, i) -> if({long_enough}, array(cell.line_no, {last}.line_no), NULL))"
-    # Of two copied runs, the later never ends sooner. One that ends with the run before it is not maximal.
-    new_part = "greatest(span[0], get(spans, i - 1)[1] + 1) AS first_line, span[1] AS last_line"
-    disjoint = f"filter(transform(spans, (span, i) -> struct({new_part})), run -> run.first_line <= run.last_line)"
-    spans = documents.selectExpr("key", f"array_compact({copied}) AS spans")
-    return spans.where("size(spans) > 0").selectExpr("key", f"{disjoint} AS runs")
+    last = "i + cell.copied - 1"
+    long_enough = f"cells[{last}].chars_so_far - cell.chars_so_far + cell.chars >= {min_chars}"
+    are_common = f"transform(sequence(i, {last}), j -> cells[j].is_common)"
+    lengths = f"""transform(cells, (cell, i) -> CASE WHEN cell.copied = 0 THEN 0 WHEN {long_enough} THEN cell.copied
+        ELSE int(array_position(array_append({are_common}, false), false)) - 1 END)"""
+    span = "struct(cells[i].line_no AS first_line, cells[i + n - 1].line_no AS last_line)"
+    copied = f"transform({lengths}, (n, i) -> if(n > 0, {span}, NULL))"
+    spans = documents.selectExpr("key", f"inline(array_compact({copied}))")
+    above = Window.partitionBy("key").orderBy("first_line").rowsBetween(Window.unboundedPreceding, -1)
+    new_parts = spans.withColumn("first_line", F.greatest("first_line", F.max("last_line").over(above) + 1))
+    runs = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
+    return new_parts.where("first_line <= last_line").groupBy("key").agg(runs.alias("runs"))
+
 
+def _repeated_lines(docs: DataFrame, min_documents: int) -> DataFrame:
+    """The lines that occur more than once, with their id as `symbol` and their `place` among those not blank.
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur more than once, with their id as `symbol` and their `place` among those not blank."""
+    A line `is_common` if `min_documents` documents hold it.
+    """
     described = (
         "struct(line_no AS line_no, length(line) AS chars, xxhash64(line) AS hash, xxhash64(1, line) AS second_hash)"
     )
@@ -71,13 +82,14 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     exploded = texts.selectExpr("key", f"posexplode(array_compact({all_lines})) AS (place, line)")
     lines = materialize(exploded.select("key", "place", "line.*")).frame
-    repeated = lines.groupBy("hash", "second_hash").count().where("count > 1")
-    ids = materialize(repeated.select("hash", "second_hash", F.monotonically_increasing_id().alias("symbol")))
+    is_common = (F.count_distinct("key") >= min_documents).alias("is_common")
+    repeated = lines.groupBy("hash", "second_hash").agg(F.count("*").alias("count"), is_common).where("count > 1")
+    ids = materialize(repeated.drop("count").withColumn("symbol", F.monotonically_increasing_id()))
     return join_lookup(lines, ids, ["hash", "second_hash"], ["key", "place"]).drop("hash", "second_hash").distinct()
 
 
-def _line_sequences(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Number `lines` in corpus order, and keep the stretches of neighbours that are long enough to hold a run."""
+def _line_sequences(lines: DataFrame) -> DataFrame:
+    """Number `lines` in corpus order, and make each stretch of neighbours a sequence."""
     document = ["nameless", "key"]
     ordered = lines.withColumn("nameless", F.isnull("key.doc_id")).repartitionByRange(*document)
     so_far = Window.partitionBy(*document).orderBy("place")
@@ -86,13 +98,6 @@ def _line_sequences(lines: DataFrame, min_chars: int) -> DataFrame:
         ordered.sortWithinPartitions(*document, "place")
         .withColumn("position", F.monotonically_increasing_id())
         .withColumns({"stretch": F.col("place") - F.col("position"), "chars_so_far": F.sum("chars").over(so_far)})
-        .withColumns(
-            {
-                "sequence": F.min("position").over(stretch),
-                "size": F.count("*").over(stretch),
-                "sequence_chars": F.sum("chars").over(stretch),
-            }
-        )
-        .where(F.col("sequence_chars") >= min_chars)
-        .select("position", "symbol", "sequence", "size", "key", "line_no", "chars", "chars_so_far")
+        .withColumns({"sequence": F.min("position").over(stretch), "size": F.count("*").over(stretch)})
+        .select("position", "symbol", "sequence", "size", "key", "line_no", "chars", "chars_so_far", "is_common")
     )

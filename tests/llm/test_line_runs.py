@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import takewhile
 from os.path import commonprefix
 
 import pytest
@@ -20,15 +22,18 @@ def longest_copy(suffixes: list[list], place: int) -> int:
     return max((len(commonprefix([own, other])) for other in suffixes[:place] if other[0] == own[0]), default=0)
 
 
-def without_later_copies(rows: list[tuple], min_chars: int) -> list[tuple]:
+def without_later_copies(rows: list[tuple], min_chars: int, min_documents: int = 3) -> list[tuple]:
     suffixes, cleaned = [], {}
+    holders = Counter(line for _, text in set(rows) for line in set((text or "").split("\n")))
     for id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, removed = (text or "").split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
         for start in range(len(filled)):
             suffixes.append([lines[number] for number in filled[start:]])
             copied = longest_copy(suffixes, len(suffixes) - 1)
-            if copied and len("".join(suffixes[-1][:copied])) >= min_chars:
+            if len("".join(suffixes[-1][:copied])) < min_chars:
+                copied = len(list(takewhile(lambda line: holders[line] >= min_documents, suffixes[-1][:copied])))
+            if copied:
                 removed.update(range(filled[start], filled[start + copied - 1] + 1))
         cleaned[id, text] = "\n".join(line for number, line in enumerate(lines) if number not in removed)
     return [(row[0], cleaned[row]) for row in rows]
@@ -59,11 +64,24 @@ def test_later_copies_match_plain_comparison(spark):
     pool = ["a", "bb", "ccc", "dddd", "é🙂é🙂é", "a long enough line", "", " \t"]
     rows = [(id, "\n".join(chance.choices([*pool, f"once {id}"], k=chance.randint(1, 16)))) for id in range(80)]
     rows += [(100 + id, rows[id % 3][1]) for id in range(40)]
+    rows += [(200 + id, "\n".join(chance.choices([*pool[3:7], f"r{id // 2}"], k=12))) for id in range(40)]
     with settings(spark, AS_IF_HUGE):
         cleaned = remove_repeated_lines(documents(spark, rows), min_chars=12).select("doc_id", "text").collect()
     assert_same_rows(cleaned, without_later_copies(rows, 12))
 
 
+def test_short_lines_go_once_several_documents_hold_them(spark):
+    long = "n" * 50
+    rows = [(id, f"top {id}\nShare this\nend {id}") for id in range(3)]
+    rows += [(3, "Yes.\nthree\nYes."), (4, "four\nYes."), (4, "four\nYes.")]
+    rows += [(5, f"{long}\nShare this\nrare\nShare this"), (6, f"{long}\nShare this\nrare\nShare this\nsix")]
+    cleaned = remove_repeated_lines(documents(spark, rows)).collect()
+    changed = {id: (f"top {id}\nend {id}", ((1, 1),)) for id in (1, 2)}
+    changed |= {5: (f"{long}\nrare", ((1, 1), (3, 3))), 6: ("six", ((0, 3),))}
+    found = [(row.doc_id, row.text, tuple(map(tuple, row.removed_runs))) for row in cleaned]
+    assert_same_rows(found, [(id, *changed.get(id, (text, ()))) for id, text in rows])
+
+
 def test_odd_rows(spark):
     notice, long = "n" * 50, "long " * 400_000
     rows = [(1, None), (2, ""), (3, f"{notice}\nok"), (3, f"{notice}\nok"), (None, f"top\n{notice}\n\nok\n")]
@@ -72,6 +90,7 @@ def test_odd_rows(spark):
     cleaned = remove_repeated_lines(docs)
     found = [(row.doc_id, row.text, tuple(map(tuple, row.removed_runs))) for row in cleaned.collect()]
     changed = {4: (None, "top\n", ((1, 3),)), 7: (6, f"{long}\n{long}.", ((1, 1),)), 8: (7, "", ((0, 0),))}
+    changed[5] = (4, "m" * 49, ((0, 0),))
     assert_same_rows(found, [changed.get(place, (id, text or "", ())) for place, (id, text) in enumerate(rows)])
     assert_untouched(cleaned, docs)
 
