@@ -2,13 +2,15 @@
 
 By the q-gram lemma, a copy of a passage of m characters with at most k edits keeps at least m + 1 - (k + 1) q of its
 q-grams, and they lie within k + 1 neighbouring diagonals of the alignment. Counting shared q-grams in every such band
-therefore rules out nearly all of a text without missing a copy, and only the bands that remain are aligned.
+therefore rules out nearly all of a text without missing a copy. Along the bands that remain, a window slides over the
+item one character at a time and counts again, and only the passages that pass this too are aligned.
 See Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -19,13 +21,15 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.batches import offsets_of, owners_of, ranges, run_starts, slices, with_computed
 from logkiln.llm.corpus import row_key, whole_text
-from logkiln.llm.words import LETTERS_AND_DIGITS, Sequences, alphabet, spaced_words
+from logkiln.llm.words import LETTERS_AND_DIGITS, Sequences, Words, alphabet, spaced_words
 from logkiln.operators.evaluation import materialize
 
 _MATCHES = "matches array<struct<item_id bigint, item_start int, item_end int, edits int>>"
 _SLICE_BYTES = 2**19
 _HITS_AT_ONCE = 2**20
-_BANDS_AT_ONCE = 2**13
+_BANDS_AT_ONCE = 2**10
+_ALIGNMENTS_AT_ONCE = 2**11
+_STARTS_PER_SECTION = 128
 _DIAGONAL_BITS = 40
 _MAX_SLOT_BITS = 23
 
@@ -34,44 +38,67 @@ _MAX_SLOT_BITS = 23
 class MatchRule:
     """What counts as a copy. Texts are compared in lower case, with one space for all that lies between words.
 
-    A benchmark item is covered evenly by passages of at most `passage_chars` that overlap by half, so any excerpt one
-    and a half times as long is found, wherever it begins. A passage may differ from its copy by `edit_share` of its
-    length, or by as many edits as leave it one whole q-gram if that is less. Items under `min_chars` would turn up by
-    chance, and are not looked for.
+    A passage is any excerpt of a benchmark item that has `passage_chars` characters or more, wherever it begins, or the
+    whole of a shorter item. It may differ from its copy by `edit_share` of its length, or by as many edits as leave it
+    one whole q-gram if that is less. An item under `min_chars` must stand in the text as whole words, without edits.
     """
 
     edit_share: float = 0.1
     q: int = 8
-    passage_chars: int = 128
+    passage_chars: int = 64
     min_chars: int = 32
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share < 1 and 1 <= self.q <= min(self.min_chars, self.passage_chars // 2)):
+        if not (0 <= self.edit_share < 1 and 1 <= self.q <= min(self.min_chars, self.passage_chars)):
             raise ValueError(f"edit_share must be from 0 to under 1, and every passage must have a q-gram: {self}")
 
-    def passages(self, size: int) -> list[tuple[int, int]]:
-        """The start and end of each passage of an item that has `size` characters."""
-        if size < self.min_chars:
-            return []
-        halves = 2 * math.ceil(size / self.passage_chars)
-        return [(size * half // halves, size * (half + 2) // halves) for half in range(halves - 1)]
+    @property
+    def longest(self) -> int:
+        """The longest passage that needs aligning. Of a longer one, one half has no greater share of edits."""
+        return 2 * self.passage_chars - 1
+
+    @property
+    def budgets(self) -> np.ndarray:
+        """The edits allowed for each length of passage, from 0 to the `longest`."""
+        lengths = np.arange(self.longest + 1)
+        return np.minimum((lengths * self.edit_share + 1e-9).astype(np.int64), lengths // self.q - 1)
+
+    def kept_grams(self, size: int) -> np.ndarray:
+        """For each length of passage, how many of its grams of `size` characters any copy keeps."""
+        return np.arange(self.longest + 1) + 1 - (self.budgets + 1) * size
 
 
 class PassageIndex:
-    """The passages of a block of benchmark items (`item_id`, `text`), with their q-grams."""
+    """A block of benchmark items (`item_id`, `text`), with their q-grams.
+
+    To bound the work per band, items are indexed in sections, which overlap so far that every passage lies within one.
+    """
 
     def __init__(self, items: pa.Table, rule: MatchRule, letters: np.ndarray) -> None:
         self._rule, self._letters = rule, letters
+        self._section_chars = _STARTS_PER_SECTION + rule.longest - 1
         padded = spaced_words(items["text"], self._letters)
-        spans = [(item, *span) for item, size in enumerate(padded.sizes - 2) for span in rule.passages(size)]
-        owners, self._item_starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
-        sizes = ends - self._item_starts
-        characters = padded.values[ranges(padded.offsets[owners] + 1 + self._item_starts, sizes)]
-        self._passages = Sequences(characters, offsets_of(sizes))
-        self._item_ids = items["item_id"].combine_chunks().take(owners)
-        self._budgets = np.minimum((sizes * rule.edit_share + 1e-9).astype(np.int64), sizes // rule.q - 1)
-        self._needed = sizes + 1 - (self._budgets + 1) * rule.q
+        self._item_ids, self._item_sizes = items["item_id"].combine_chunks(), padded.sizes - 2
+        is_short = self._item_sizes < rule.min_chars
+        counts = np.where(is_short, 0, np.maximum(self._item_sizes - rule.passage_chars, 0) // _STARTS_PER_SECTION + 1)
+        self._items, self._item_starts = owners_of(counts), ranges(0, counts) * _STARTS_PER_SECTION
+        sizes = np.minimum(self._item_sizes[self._items] - self._item_starts, self._section_chars)
+        characters = padded.values[ranges(padded.offsets[self._items] + 1 + self._item_starts, sizes)]
+        self._sections = Sequences(characters, offsets_of(sizes))
+        # A section's bands are as wide, and need as few hits, as those of any passage in it.
+        needed, longest = rule.kept_grams(rule.q), np.minimum(sizes, rule.longest)
+        needed[rule.passage_chars :] = np.minimum.accumulate(needed[rule.passage_chars :])
+        self._budgets, self._needed = rule.budgets[longest], needed[longest]
         self._slot_bits = min((16 * len(characters) + 1).bit_length(), _MAX_SLOT_BITS)
+        self._phrases = list(self._phrases_of(items, np.flatnonzero(is_short & (self._item_sizes > 0))))
+
+    def _phrases_of(self, items: pa.Table, short: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each number of words that `short` items have, with the sorted hashes of those items and their numbers."""
+        words = Words(items["text"].take(short), self._letters).hashes()
+        for count in np.unique(words.sizes):
+            grams, chosen = words.grams(range(count)), np.flatnonzero(words.sizes == count)
+            hashes = grams.values[grams.offsets[chosen]]
+            yield count, np.sort(hashes), short[chosen[np.argsort(hashes)]]
 
     def _slots(self, grams: Sequences) -> np.ndarray:
         return (grams.values >> (64 - self._slot_bits)).view(np.int64)
@@ -80,33 +107,42 @@ class PassageIndex:
     def _postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which hash slots are used, where each one's postings begin, and the postings. A task builds them once.
 
-        A posting is a passage number above a negated offset, so adding a place in a text gives passage and diagonal.
+        A posting is a section number above a negated offset, so adding a place in a text gives section and diagonal.
         Q-grams that share a slot can only add hits, which the alignment then rejects.
         """
-        grams = self._passages.grams(range(self._rule.q))
+        grams = self._sections.grams(range(self._rule.q))
         slots = self._slots(grams)
         postings = (owners_of(grams.sizes) << _DIAGONAL_BITS) - ranges(0, grams.sizes)
         counts = np.bincount(slots, minlength=2**self._slot_bits)
         return counts > 0, offsets_of(counts).astype(np.int32), postings[np.argsort(slots)]
 
     def matches(self, texts: pa.Array) -> list[pa.Array]:
-        """For each text, the passages that it holds within their budgets, with the fewest edits for each."""
+        """For each text, the stretches of items that its passages cover, each with the fewest edits of any of them."""
         characters = spaced_words(texts, self._letters)
-        owners, passages, diagonals = self._bands(characters)
-        edits = np.zeros(len(owners), np.int64)
+        owners, sections, diagonals = self._bands(characters)
+        found = [np.zeros((5, 0), np.int64), *self._short_items(texts)]
         for part in slices(np.ones_like(owners), _BANDS_AT_ONCE):
-            edits[part] = self._align(characters, owners[part], passages[part], diagonals[part])
-        found = np.lexsort((edits, passages, owners))
-        found = found[edits[found] <= self._budgets[passages[found]]]
-        found = found[run_starts(owners[found]) | run_starts(passages[found])]
-        chosen = passages[found]
-        starts = self._item_starts[chosen]
-        fields = [self._item_ids.take(chosen), starts, starts + self._passages.sizes[chosen], edits[found]]
-        records = pa.StructArray.from_arrays(fields, ["item_id", "item_start", "item_end", "edits"])
-        return [pa.ListArray.from_arrays(np.searchsorted(owners[found], np.arange(len(texts) + 1)), records)]
+            found += self._passages(characters, owners[part], sections[part], diagonals[part])
+        owners, items, *fields = _merged(np.concatenate(found, axis=1))
+        names = ["item_id", "item_start", "item_end", "edits"]
+        records = pa.StructArray.from_arrays([self._item_ids.take(items), *fields], names)
+        return [pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), records)]
+
+    def _short_items(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The short items that the texts hold, by a 64-bit hash of their words, as `_merged` gives them."""
+        if not self._phrases:
+            return
+        words = Words(texts, self._letters).hashes()
+        for count, hashes, numbers in self._phrases:
+            grams = words.grams(range(count))
+            firsts = np.searchsorted(hashes, grams.values)
+            counts = np.searchsorted(hashes, grams.values, "right") - firsts
+            owners, items = np.repeat(owners_of(grams.sizes), counts), numbers[ranges(firsts, counts)]
+            zeros = np.zeros_like(items)
+            yield _merged(np.stack([owners, items, zeros, self._item_sizes[items], zeros]))
 
     def _bands(self, characters: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, passage and first diagonal of each stretch of k + 1 diagonals in which a full band begins."""
+        """The text, section and first diagonal of each stretch of k + 1 diagonals in which a full band begins."""
         is_used, first_posting, postings = self._postings
         grams = characters.grams(range(self._rule.q))
         slots = self._slots(grams)
@@ -114,44 +150,104 @@ class PassageIndex:
         firsts = first_posting[slots[places]]
         counts = first_posting[slots[places] + 1] - firsts
         # The texts are moved apart, so that no band holds hits of two.
-        margin = 2 * self._rule.passage_chars
+        margin = 2 * self._section_chars
         shifts = 2 * margin * np.arange(1, len(grams) + 1)
         places = places + np.repeat(shifts, np.diff(np.searchsorted(places, grams.offsets)))
 
-        full = [np.zeros(0, np.int64)]
+        full, longest_copy = [np.zeros(0, np.int64)], self._rule.longest + self._rule.budgets[-1]
         for part in slices(counts, _HITS_AT_ONCE):
-            overlapping = slice(part.start, part.stop + margin)
+            overlapping = slice(part.start, part.stop + longest_copy)
             hits = postings[ranges(firsts[overlapping], counts[overlapping])]
             hits = np.sort(hits + np.repeat(places[overlapping], counts[overlapping]))
             # In sorted order, a band is full if the last hit that it needs is at most k diagonals on.
-            passages = hits >> _DIAGONAL_BITS
-            last = np.arange(len(hits)) + self._needed[passages] - 1
-            hits = hits[(hits.take(last, mode="clip") - hits <= self._budgets[passages]) & (last < len(hits))]
+            sections = hits >> _DIAGONAL_BITS
+            last = np.arange(len(hits)) + self._needed[sections] - 1
+            hits = hits[(hits.take(last, mode="clip") - hits <= self._budgets[sections]) & (last < len(hits))]
             full.append(np.unique(hits - hits % (self._budgets[hits >> _DIAGONAL_BITS] + 1)))
-        passages, diagonals = np.divmod(np.concatenate(full), 2**_DIAGONAL_BITS)
+        sections, diagonals = np.divmod(np.unique(np.concatenate(full)), 2**_DIAGONAL_BITS)
         origins = grams.offsets[:-1] + shifts
         owners = np.searchsorted(origins, diagonals + margin, "right") - 1
-        return owners, passages, diagonals - origins[owners]
-
-    def _align(self, texts: Sequences, owners: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The edit distance of each passage to the text around its band, for all bands at once and row by row."""
-        budget, sizes = self._budgets[passages].max(), self._passages.sizes[passages]
-        lanes = np.arange(3 * budget + 1, dtype=np.int32)
-        places = (diagonals - budget)[:, None] + np.arange(sizes.max() + len(lanes))
+        return owners, sections, diagonals - origins[owners]
+
+    def _passages(
+        self, texts: Sequences, owners: np.ndarray, sections: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The passages that the texts hold around the given bands, as `_merged` gives them."""
+        budget, sizes = self._budgets[sections].max(), self._sections.sizes[sections]
+        rows = np.arange(self._section_chars + 3 * budget)[:, None]
+        places = diagonals - budget + rows
         # The spaces that pad a text are no part of it.
-        is_inside = (places > 0) & (places < texts.sizes[owners, None] - 1)
-        around = texts.values.take(places + texts.offsets[owners, None], mode="clip") * is_inside
-        wanted = self._passages.offsets[passages, None] + np.arange(sizes.max())
-        wanted = self._passages.values.take(wanted, mode="clip")
-
-        costs, edits = np.zeros((len(passages), len(lanes)), np.int32), np.zeros(len(passages), np.int64)
-        for row in range(sizes.max()):
-            stepped = costs + (around[:, row : row + len(lanes)] != wanted[:, row, None])
-            np.minimum(stepped[:, :-1], costs[:, 1:] + 1, out=stepped[:, :-1])
-            costs = np.minimum.accumulate(stepped - lanes, axis=1) + lanes
-            ends = sizes == row + 1
-            edits[ends] = costs[ends].min(axis=1)
-        return edits
+        is_inside = (places > 0) & (places < texts.sizes[owners] - 1)
+        around = texts.values.take(places + texts.offsets[owners], mode="clip") * is_inside
+        wanted = self._sections.values.take(self._sections.offsets[sections] + rows[: self._section_chars], mode="clip")
+
+        likely, longest = np.argwhere(self._likely_starts(wanted, around, sizes)), self._rule.longest
+        for part in slices(np.ones(len(likely), np.int64), _ALIGNMENTS_AT_ONCE):
+            starts, bands = likely[part].T
+            cells = (starts + rows[: longest + 3 * budget]) * len(sections) + bands
+            lengths, edits = self._align(wanted.take(cells[:longest]), around.take(cells), sizes[bands] - starts)
+            starts = starts + self._item_starts[sections[bands]]
+            found = np.stack([owners[bands], self._items[sections[bands]], starts, starts + lengths, edits])
+            yield _merged(found[:, lengths > 0])
+
+    def _likely_starts(self, wanted: np.ndarray, around: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each start and band, whether a passage from there shares enough grams with the text `around` the band.
+
+        The lemma holds for grams of any size. Those of half the size rule out the bands that one common phrase filled.
+        """
+        rule, size = self._rule, max(self._rule.q // 2, 1)
+        own, other = _small_hashes(wanted, size), _small_hashes(around, size)
+        # An item that is shorter than the window loses nothing by the part that it lacks.
+        is_shared = np.arange(len(own))[:, None] + size > sizes
+        for lane in range(len(other) - len(own) + 1):
+            is_shared |= other[lane : lane + len(own)] == own
+        so_far = np.pad(is_shared, ((1, 0), (0, 0))).cumsum(axis=0, dtype=np.int32)
+
+        starts, needed = np.arange(_STARTS_PER_SECTION), rule.kept_grams(size)
+        room = np.maximum(sizes, rule.passage_chars) - starts[:, None]
+        is_likely = np.zeros(room.shape, bool)
+        # A passage within its budget begins with the shortest one that has the same budget.
+        for length in rule.passage_chars + np.flatnonzero(run_starts(rule.budgets[rule.passage_chars :])):
+            is_likely |= (so_far[starts + length - size + 1] - so_far[starts] >= needed[length]) & (room >= length)
+        return is_likely
+
+    def _align(self, wanted: np.ndarray, around: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Align each column of `wanted` to the text `around` its band, for all at once and row by row.
+
+        Of the passages that a column begins with, that fit in its `room` and that are within their budgets, gives the
+        greatest length, or 0 if there is none, and the fewest edits.
+        """
+        lanes, budgets = len(around) - len(wanted) + 1, self._rule.budgets
+        shortest = np.minimum(room, self._rule.passage_chars)
+        costs = np.zeros((lanes, len(room)), np.min_scalar_type(len(around) + 1))
+        lengths, edits = np.zeros(len(room), np.int64), np.full(len(room), len(wanted))
+        for row in range(min(room.max(), len(wanted))):
+            stepped = costs + (around[row : row + lanes] != wanted[row]).view(np.uint8)
+            np.minimum(stepped[:-1], costs[1:] + 1, out=stepped[:-1])
+            # Doubling steps add up to any run of insertions that a budget allows.
+            for step in (2**bit for bit in range((lanes // 3).bit_length())):
+                np.minimum(stepped[step:], stepped[:-step] + step, out=stepped[step:])
+            costs, least = stepped, stepped.min(axis=0)
+            holds = (least <= budgets[row + 1]) & (shortest <= row + 1) & (row < room)
+            lengths[holds] = row + 1
+            np.minimum(edits, least, out=edits, where=holds)
+        return lengths, edits
+
+
+def _small_hashes(columns: np.ndarray, size: int) -> np.ndarray:
+    """A 16-bit hash of each `size` characters down the `columns`. Grams that share one can only add hits."""
+    values, count = columns.astype(np.uint16), len(columns) - size + 1
+    return reduce(lambda hashes, row: hashes * 31 + values[row : row + count], range(1, size), values[:count])
+
+
+def _merged(found: np.ndarray) -> np.ndarray:
+    """Sort the columns of text, item, start, end and edits, and join those that overlap or touch in their item."""
+    owners, items, starts, ends, edits = found[:, np.lexsort(found[2::-1])]
+    apart = np.cumsum(run_starts(owners) | run_starts(items)) * (ends.max(initial=0) + 1)
+    reached = np.maximum.accumulate(np.append(0, ends + apart))[:-1]
+    firsts = np.flatnonzero(starts + apart > reached)
+    ends, edits = np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)
+    return np.stack([owners[firsts], items[firsts], starts[firsts], ends, edits])
 
 
 def find_contamination(
@@ -159,7 +255,9 @@ def find_contamination(
 ) -> DataFrame:
     """Give for every row `doc_id` and its `matches` with the passages of `benchmark` (`item_id`, `text`).
 
-    A match has the `item_id`, the passage's `item_start` and `item_end` in the normalised item, and the fewest `edits`.
+    Passages that overlap or touch are one match. It has the `item_id`, its `item_start` and `item_end` in the
+    normalised item, and the fewest `edits` of any of its passages.
+
     The benchmark is sent to the tasks in blocks of about `block_bytes`, with one pass over the documents for each.
     With a single block, nothing is shuffled.
 

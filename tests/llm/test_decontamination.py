@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 
 import numpy as np
@@ -21,23 +20,38 @@ from tests.llm.corpora import assert_untouched, documents, prose, words_of
 ITEMS = "item_id bigint, text string"
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    letters, places = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for letter in passage:
-        stepped = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (letters != letter)))
-        costs = np.minimum.accumulate(stepped - places) + places
-    return int(costs.min())
+def held_passages(item: str, text: str, rule: MatchRule):
+    """The start, end and edits of every passage within its budget, by one full table for each start."""
+    wanted, letters = np.array(list(map(ord, item))), np.array(list(map(ord, text)))
+    places = np.arange(len(text) + 1, dtype=np.int16)
+    costs = np.zeros((len(item), len(places)), np.int16)
+    for length in range(1, min(len(item) + 1, 2 * rule.passage_chars)):
+        costs = costs[: len(item) - length + 1]
+        stepped = costs + 1
+        stepped[:, 1:] = np.minimum(stepped[:, 1:], costs[:, :-1] + (letters != wanted[length - 1 :, None]))
+        costs = np.minimum.accumulate(stepped - places, axis=1) + places
+        if length >= min(len(item), rule.passage_chars):
+            budget, edits = min(length * rule.edit_share + 1e-9, length // rule.q - 1), costs.min(axis=1)
+            yield from ((start, start + length, edits[start]) for start in np.flatnonzero(edits <= budget).tolist())
 
 
 def all_matches(text, items, rule):
+    text = " ".join(words_of(text))
     for item_id, item in enumerate(" ".join(words_of(item)) for item in items):
-        halves = 2 * math.ceil(len(item) / rule.passage_chars)
-        cuts = np.arange(halves + 1) * len(item) // halves if len(item) >= rule.min_chars else []
-        for start, end in zip(cuts, cuts[2:]):
-            edits = fewest_edits(item[start:end], " ".join(words_of(text)))
-            if edits <= min((end - start) * rule.edit_share + 1e-9, (end - start) // rule.q - 1):
-                yield {"item_id": item_id, "item_start": start, "item_end": end, "edits": edits}
+        verbatim, joined = [(0, len(item), 0)] if item and f" {item} " in f" {text} " else [], []
+        for start, end, edits in verbatim if len(item) < rule.min_chars else sorted(held_passages(item, text, rule)):
+            if joined and start <= joined[-1][1]:
+                joined[-1] = joined[-1][0], max(joined[-1][1], end), min(joined[-1][2], edits)
+            else:
+                joined.append((start, end, edits))
+        for start, end, edits in joined:
+            yield {"item_id": item_id, "item_start": start, "item_end": end, "edits": edits}
+
+
+def matches_of(texts: list[str], items: list[str]) -> list[list[tuple]]:
+    table = pa.table({"item_id": range(len(items)), "text": items})
+    found = PassageIndex(table, MatchRule(), alphabet(LETTERS_AND_DIGITS)).matches(pa.array(texts))[0]
+    return [[tuple(match.values()) for match in matches] for matches in found.to_pylist()]
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -65,15 +79,28 @@ def test_filter_loses_no_copy_within_the_budget(monkeypatch, rule, letters, hits
     assert 20 < sum(map(bool, expected)) < len(texts)
 
 
-def test_an_excerpt_is_found_wherever_it_begins():
+@pytest.mark.parametrize("length", [64, 80, 120, 192])
+def test_an_excerpt_is_found_wherever_it_begins(length):
     rule, item = MatchRule(), " ".join(prose(random.Random(8), 120))[:512].strip()
-    length = 3 * rule.passage_chars // 2
     excerpts = [item[start : start + length] for start in range(len(item) - length + 1)]
     index = PassageIndex(pa.table({"item_id": [1], "text": [item]}), rule, alphabet(LETTERS_AND_DIGITS))
     assert all(index.matches(pa.array(excerpts))[0].to_pylist())
     assert not any(index.matches(pa.array([excerpt[:40] for excerpt in excerpts]))[0].to_pylist())
 
 
+def test_a_longer_passage_may_have_all_its_edits_in_one_place():
+    item = "".join(prose(random.Random(9), 40))[:100]
+    # Deliberately corrupted for the test, in the part that every 64 characters of the item include.
+    texts = [item[:45] + "x" * edits + item[45 + edits :] for edits in (10, 11)]
+    assert matches_of(texts, [item]) == [[(0, 0, 100, 10)], []]
+
+
+def test_short_items_are_found_as_whole_words():
+    items = ["What is 17 times 23?", "Zyx", "?!", "who wrote this"]
+    texts = ["So: what is 17\ntimes 23? ZYX, zyx.", "what is 17 times 234", "azyx who wrote", "this", ""]
+    assert matches_of(texts, items) == [[(0, 0, 19, 0), (1, 0, 3, 0)], [], [], [], []]
+
+
 @pytest.mark.parametrize("block_bytes", [300, 2**21])
 def test_odd_rows_with_the_benchmark_in_one_or_several_blocks(spark, block_bytes):
     chance = random.Random(2)
