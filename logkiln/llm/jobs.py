@@ -15,7 +15,7 @@ from logkiln.llm.exact_copies import find_exact_copies
 from logkiln.llm.jaccard_join import jaccard_join
 from logkiln.llm.language import identify_languages, learn_languages
 from logkiln.llm.line_runs import remove_repeated_lines
-from logkiln.llm.secret_scan import SECRET_KINDS, scan_secrets
+from logkiln.llm.secret_scan import BASE_KINDS, scan_secrets
 from logkiln.llm.toxicity import learn_toxicity, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -34,12 +34,12 @@ WINDOW copies AS (PARTITION BY content)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its secrets as `kind:start:end`, their counts, and a checksum of those that patterns decide.
+    """For each document, its secrets as `kind:start:end`, their counts, and a checksum of those of the base kinds.
 
     A document's source is its owner, and each document is a repository of its own.
     """
     found = scan_secrets(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
-    certain = tuple(kind.name for kind in SECRET_KINDS if not kind.suggestive)
+    certain = tuple(kind.name for kind in BASE_KINDS)
 
     def counted(condition: str) -> str:
         return f"bigint(size(filter(secrets, one -> one.{condition})))"

@@ -22,7 +22,7 @@ class SecretKind:
     """A kind of candidate: `group` of a leftmost, non-overlapping match of `pattern`, if it has `min_chars`.
 
     The group must end the match, and the match must not be empty. A kind that is `suggestive` only looks random, and
-    is reported only where the corpus shows it to be live. All others are always reported.
+    is reported unless it is an example or a placeholder. All others are always reported, with their verdict.
     """
 
     name: str
@@ -32,14 +32,17 @@ class SecretKind:
     suggestive: bool = False
 
 
-# Assignments to telling names, cloud access key ids, long hex strings, tokens with a publicly documented vendor
-# prefix, passwords inside URLs, and long words that mix both cases with digits.
-SECRET_KINDS = (
+# Assignments to telling names, cloud access key ids and long hex strings.
+BASE_KINDS = (
     SecretKind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([\w+/.=-]+)""", 2, 6),
     SecretKind("access", r"AKIA[A-Z0-9]{16,}"),
     SecretKind("hex", r"[0-9a-f]{24,}"),
-    SecretKind("vendor", r"(?<!\w)(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}", suggestive=True),
-    SecretKind("url", r"://[\w.%+-]++:([\w.%+!$*~=-]++)(?=@)", 1, 6, suggestive=True),
+)
+# Also tokens with a documented vendor prefix, passwords inside URLs, and long words that mix both cases with digits.
+SECRET_KINDS = (
+    *BASE_KINDS,
+    SecretKind("vendor", r"(?<!\w)(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}"),
+    SecretKind("url", r"://[\w.%+-]++:([\w.%+!$*~=-]++)(?=@)", 1, 6),
     SecretKind("random", r"(?<!\w)(?=\w{32})(?=\w*?\d\w*?\d)(?=\w*?[a-z][A-Z])\p{Alnum}++(?!\w)", suggestive=True),
 )
 
@@ -90,7 +93,8 @@ def scan_secrets(
     start = (F.col("end") - F.col("chars")).alias("start")
     secret = F.struct(name.alias("kind"), start, "end", "repositories", "owners", "verdict").alias("secret")
     in_order = F.sort_array(F.collect_list(F.struct(start, "kind", secret)))["secret"]
-    found = judged.where("verdict = 'live' OR NOT suggestive").groupBy("row").agg(in_order.alias("secrets"))
+    reported = judged.where("verdict IN ('live', 'shared') OR NOT suggestive")
+    found = reported.groupBy("row").agg(in_order.alias("secrets"))
     return rows.join(found, "row", "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
 

@@ -59,7 +59,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         found = scan_secrets(documents(spark, rows, OWNED), "repo", "owner").collect()
     secrets = {row.doc_id: [tuple(secret) for secret in row.secrets] for row in found}
     assert len(found) == len(rows)
-    assert secrets[0] == [("assign", 6, 17, 30, 3, "example")]
+    assert secrets[0] == [("assign", 6, 17, 30, 3, "example"), ("vendor", 18, 42, 30, 3, "example")]
     assert secrets[30] == [("assign", 6, 17, 12, 1, "live"), ("vendor", 18, 42, 12, 1, "live")]
     assert secrets[51] == [("assign", 6, 18, 2, 2, "shared")]
     assert secrets[52] == [("assign", 10, 19, 1, 1, "placeholder")]
@@ -67,5 +67,14 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     assert secrets[None] == [("url", 9, 20, 1, 1, "live")]
 
 
+def test_credentials_copied_to_a_second_owner_are_reported(spark, tmp_path):
+    # All three credentials are made up for the test.
+    text = "ghp_Zq81mKd04LpXw7Ve2Rt5 db://app:n0t-r3al-pw@host Bn63hYs95JcUa1Go8Fi4Zq81mKd04LpX"
+    docs = documents(spark, [(1, text, "one"), (2, text, "two")], "source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_spans(spark, str(tmp_path)).select("spans", "n_shared", "base_sha256").collect()
+    assert found == [("vendor:0:24,url:34:45,random:51:83", 3, plain_scan(text)[-1])] * 2
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [], OWNED), "repo", "owner").collect() == []
