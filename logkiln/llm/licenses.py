@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.text import digest, quoted
@@ -35,9 +35,12 @@ NOTICE_WORDS = (
     "creative commons",
 )
 
-# Lines with notice words belong to one header if at most this many others lie between them.
+# Lines or sentences with notice words belong to one header if at most this many others lie between them.
 _HEADER_GAP = 3
 
+# A sentence ends at its stop, unless that is of "v. 2.0". In minified files, comment marks and tags end it too.
+_SENTENCE_END = r"""(?<=[.!?])(?<!\b[vV]\.)["')\]]*+(?:\s++|(?=\p{Lu}\p{Ll}))|/\*|\*/|(?<!:)//|[<>{}]"""
+
 # A title is one of a licence file's first paragraphs that is short and no copyright line.
 _OPENING_PARAGRAPHS = 2
 _TITLE = r"(?is)^(?=.{1,300}$)(?!.*(copyright|rights reserved))"
@@ -87,7 +90,7 @@ def scan_licenses(
 
 
 def _with_notices(files: DataFrame) -> DataFrame:
-    """Replace each file's text by its `notices`: the lines with notice words, and the headers that they form.
+    """Replace each file's text by its `notices`: the lines and sentences with notice words, and the headers they form.
 
     A licence file adds its whole text and its opening paragraphs, some of which may be its `titles`.
     """
@@ -98,18 +101,31 @@ def _with_notices(files: DataFrame) -> DataFrame:
         f"(try_element_at({parts}, -1) RLIKE {quoted(LICENSE_FILE)}) IS TRUE AS is_license_file",
         r"split(text, '\n') AS lines",
     )
-    is_notice = f"line RLIKE {quoted('(?i)' + '|'.join(NOTICE_WORDS))}"
-    marks = F.expr(f"array_compact(transform(lines, (line, i) -> if({is_notice}, i, NULL)))")
-    firsts = f"filter(marks, (mark, i) -> (mark - get(marks, i - 1) <= {_HEADER_GAP + 1}) IS NOT TRUE)"
-    lasts = f"filter(marks, (mark, i) -> (get(marks, i + 1) - mark <= {_HEADER_GAP + 1}) IS NOT TRUE)"
-    headers = f"zip_with({firsts}, {lasts}, (top, end) -> concat_ws(' ', slice(lines, top + 1, end - top + 1)))"
+    sentences = F.expr(f"flatten(transform(marks, mark -> split(lines[mark], {quoted(_SENTENCE_END)})))")
+    marked = evaluate_once(located, "marks", _notice_places("lines")).withColumn("sentences", sentences)
+    marked = evaluate_once(marked, "sentence_marks", _notice_places("sentences"))
+    in_text = f"{_marked_and_headers('lines', 'marks')}, {_marked_and_headers('sentences', 'sentence_marks')}"
     paragraphs = rf"split(btrim(text, ' \t\r\n'), '\n\\s*\n', {_OPENING_PARAGRAPHS + 1})"
     opening = f"if(is_license_file, slice({paragraphs}, 1, {_OPENING_PARAGRAPHS}), array())"
     whole = "if(is_license_file, array(text), array())"
-    notices = F.expr(f"array_distinct(concat(transform(marks, mark -> lines[mark]), {headers}, {whole}, {opening}))")
+    notices = F.expr(f"array_distinct(concat({in_text}, {whole}, {opening}))")
     titles = F.expr(f"filter({opening}, paragraph -> paragraph RLIKE {quoted(_TITLE)})")
-    marked = evaluate_once(located, "marks", marks).withColumns({"notices": notices, "titles": titles})
-    return marked.drop("text", "lines", "marks").withColumn("row", F.monotonically_increasing_id())
+    described = marked.withColumns({"notices": notices, "titles": titles, "row": F.monotonically_increasing_id()})
+    return described.drop("text", "lines", "marks", "sentences", "sentence_marks")
+
+
+def _notice_places(pieces: str) -> Column:
+    """The places in the array `pieces` of the texts that have a notice word."""
+    is_notice = f"piece RLIKE {quoted('(?i)' + '|'.join(NOTICE_WORDS))}"
+    return F.expr(f"array_compact(transform({pieces}, (piece, i) -> if({is_notice}, i, NULL)))")
+
+
+def _marked_and_headers(pieces: str, marks: str) -> str:
+    """SQL for the `pieces` at the places `marks`, each alone and joined with those near it."""
+    firsts = f"filter({marks}, (mark, i) -> (mark - get({marks}, i - 1) <= {_HEADER_GAP + 1}) IS NOT TRUE)"
+    lasts = f"filter({marks}, (mark, i) -> (get({marks}, i + 1) - mark <= {_HEADER_GAP + 1}) IS NOT TRUE)"
+    headers = f"zip_with({firsts}, {lasts}, (top, end) -> concat_ws(' ', slice({pieces}, top + 1, end - top + 1)))"
+    return f"concat(transform({marks}, mark -> {pieces}[mark]), {headers})"
 
 
 def match_templates(notices: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -12,7 +13,7 @@ from logkiln.llm.license_templates import LICENSE_TEMPLATES
 from logkiln.llm.licenses import UNRECOGNISED, match_templates, scan_licenses
 from logkiln.schemas import small_frame
 from tests.helpers import AS_IF_HUGE, assert_same_rows, settings
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, prose
 
 LOCATED = "repository string, path string"
 MIT_FILE = "Copyright (c) 2024 A. Person. All rights reserved.\n\n" + LICENSE_TEMPLATES["MIT"][-1]
@@ -65,6 +66,21 @@ def test_a_title_outranks_the_terms_that_a_license_file_bundles(spark):
     assert_same_rows(found, [(id, expected) for id, (*_, expected) in enumerate(cases)])
 
 
+def test_a_notice_inside_a_long_line(spark):
+    words = prose(random.Random(3), 300)
+    talk, code = " ".join(words), "();".join(words)
+    cases = [
+        (f"{talk}. Released under the MIT License. {talk}.", "MIT"),
+        (f"{talk}! Licensed under the Apache License, Version 2.0. {talk}.", "Apache-2.0"),
+        (f"{code}/*! SPDX-License-Identifier: BSD-3-Clause */{code}", "BSD-3-Clause"),
+        (f"{talk}. {' '.join(MIT_FILE.split())} {talk}.", "MIT"),
+        (f"{talk}. They lost their driving license in May. {talk}.", None),
+    ]
+    files = documents(spark, [(id, text, "one", f"{id}.txt") for id, (text, _) in enumerate(cases)], LOCATED)
+    found = scan_licenses(files).select("doc_id", "license").collect()
+    assert_same_rows(found, [(id, expected) for id, (_, expected) in enumerate(cases)])
+
+
 def test_every_template_is_nearest_to_its_own_license(spark):
     texts = [(name, text) for name, own in LICENSE_TEMPLATES.items() for text in own]
     notices = small_frame(spark, [(id, text) for id, (_, text) in enumerate(texts)], "notice int, text string")
