@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logkiln.jobs import learning
 from logkiln.jobs.previews import pending_rows
 from logkiln.jobs.workspace import bronze_of, silver_of
+from logkiln.learning import prompts
 from logkiln.learning.attribution import attribute_levels
 from logkiln.learning.classifier import PhraseClassifier
 from logkiln.learning.clusters import LayoutClusters
@@ -180,6 +181,31 @@ def test_prompt_examples_are_the_most_similar_of_all(spark, sample_data):
     assert not found
 
 
+def test_a_small_vocabulary_does_not_send_all_pairs_to_be_ranked(spark, monkeypatch):
+    ranked, first = [], prompts._first
+
+    def counting(rows, *rule):
+        ranked.append(rows.count())
+        return first(rows, *rule)
+
+    monkeypatch.setattr(prompts, "_first", counting)
+    lines = ["served one page " + " ".join(words) for words in product("ab", "cd", "ef", "gh", "ij", "kl", "mn", "op")]
+    records = texts(spark, lines)
+    found = prompts.nearest_examples(records, records.withColumn("label", F.lit("read")))
+    expected = [(id, place, 10 / 12) for id in range(len(lines)) for place in (1, 2, 3)]
+    assert rows_of(found, "id", "place", "similarity") == expected
+    assert max(ranked) <= 8 * len(lines)
+
+
+def test_the_size_of_tiles_changes_no_example(spark, monkeypatch):
+    dice = Random(9)
+    records = texts(spark, [" ".join(dice.sample("abcdefghijkl", dice.randrange(8))) for _ in range(150)])
+    examples = records.where("id % 3 > 0").withColumn("label", F.lit("read"))
+    usual = rows_of(prompts.nearest_examples(records, examples))
+    monkeypatch.setattr(prompts, "_TILE_SETS", 5)
+    assert usual and rows_of(prompts.nearest_examples(records, examples)) == usual
+
+
 @pytest.mark.parametrize("job", [learning.pick_prompt_examples, learning.cluster_unparsed_layouts])
 def test_the_plans_for_huge_tables_find_the_same(spark, awkward_data, job):
     usual = rows_of(job(spark, awkward_data))
