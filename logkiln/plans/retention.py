@@ -7,7 +7,7 @@ import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logkiln.operators.id_sets import IdDifference, IdSet
@@ -55,6 +55,21 @@ def _unfinished_days(table: Table, target_file_bytes: int) -> list[date]:
     return [row.day for row in files.groupBy("day").agg(is_finished.alias("finished")).where("NOT finished").collect()]
 
 
+def _dealt_by_day(rows: DataFrame, day: Column, files: float) -> DataFrame:
+    """Deal out `rows`, which would fill so many `files`, so that the days are written side by side.
+
+    A quiet day becomes one file. Ranges of ids split a busy day over several, and let readers skip files by id.
+    """
+    sizes = dict(rows.groupBy(day).count().collect())
+    rows_per_file = sum(sizes.values()) / files
+    busy = {one: size for one, size in sizes.items() if size > rows_per_file}
+    if not busy:
+        return rows.repartition(len(sizes), day)
+    is_busy = day.isin(list(busy)).eqNullSafe(True)
+    in_ranges = rows.where(is_busy).repartitionByRange(math.ceil(sum(busy.values()) / rows_per_file), day, "id")
+    return in_ranges.union(rows.where(~is_busy).repartition(len(sizes), day))
+
+
 def _compact(table: Table, target_file_bytes: int) -> Compacted:
     (day,) = table.day_folders.values()
     if not (days := _unfinished_days(table, target_file_bytes)):
@@ -69,8 +84,7 @@ def _compact(table: Table, target_file_bytes: int) -> Compacted:
             raise VerificationError(f"the compacted copy of {table.folder.uri} differs from the table")
 
     parts = [Folder(table.spark, location) for location in before.locations]
-    # Ranges of (day, id) split a busy day over several files, and let readers skip files by id.
-    packed = before.rows.repartitionByRange(math.ceil(sum(map(Folder.size, parts)) / target_file_bytes), day, "id")
+    packed = _dealt_by_day(before.rows, day, sum(map(Folder.size, parts)) / target_file_bytes)
     load = table.rewrite(packed, table.day_folders, verify=has_the_same_rows, only=before)
     written = Folder(table.spark, table.locations[0])
     outcome = Compacted(load.rows, sum(map(Folder.count_files, parts)), written.count_files())

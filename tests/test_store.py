@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,7 @@ from logkiln.session import session_with, shared_folder
 from logkiln.store.folders import scratch_scope
 from logkiln.store.keyed import KeyedTable
 from logkiln.store.table import VerificationError
-from tests.helpers import bronze_frame, bronze_row, files_under, rows_of, settings
+from tests.helpers import bronze_frame, bronze_row, files_under, plan_of, rows_of, settings
 
 
 def test_init_creates_empty_layers_and_keeps_what_is_there(spark, warehouse):
@@ -172,3 +173,31 @@ def test_a_sibling_session_keeps_a_shared_folder_that_was_named_late(spark, tmp_
         assert shared_folder(session_with(fetched_again, {})) == str(tmp_path)
     finally:
         get_session({"spark.checkpoint.dir": usual})
+
+
+def test_compaction_writes_days_side_by_side_without_sorting_them(spark, warehouse, monkeypatch):
+    rows = [bronze_row(id, ingested=id % 12 * 86_400) for id in range(120)]
+    warehouse.bronze.append(bronze_frame(spark, rows))
+    writes, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        writes.append((plan_of(writer._df), int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    assert compact_bronze(warehouse).files_after == 12
+    ((plan, open_files),) = writes
+    assert "Sort" not in plan and open_files >= 12
+    assert len({Path(name).name.split("-")[1] for name in warehouse.bronze.read().inputFiles()}) >= 4
+    assert rows_of(warehouse.bronze.read()) == rows
+
+
+def test_compaction_cuts_only_a_busy_day_into_ranges_of_ids(spark, warehouse):
+    rows = [bronze_row(id, ingested=86_400 * (id % 100 == 0)) for id in range(3_000)]
+    warehouse.bronze.append(bronze_frame(spark, rows).coalesce(1))
+    compact_bronze(warehouse, target_file_bytes=warehouse.bronze.folder.size() // 3)
+    files = warehouse.bronze.read().groupBy("ingested_at", "_metadata.file_path")
+    *busy, quiet = rows_of(files.agg(F.min("id"), F.max("id")).drop("file_path").toDF("day", "first", "last"))
+    assert len(busy) >= 3 and all(one[2] < following[1] for one, following in zip(busy, busy[1:]))
+    assert quiet[1:] == (0, 2_900)
+    assert rows_of(warehouse.bronze.read()) == rows
