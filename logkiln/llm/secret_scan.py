@@ -23,6 +23,7 @@ class SecretKind:
 
     The group must end the match, and the match must not be empty. A kind that is `suggestive` only looks random, and
     is reported unless it is an example or a placeholder. All others are always reported, with their verdict.
+    With `spans_match` the whole match is reported, while the verdict still goes by the group alone.
     """
 
     name: str
@@ -30,11 +31,14 @@ class SecretKind:
     group: int = 0
     min_chars: int = 1
     suggestive: bool = False
+    spans_match: bool = False
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([\w+/.=-]+)"""
+
 # Assignments to telling names, cloud access key ids and long hex strings.
 BASE_KINDS = (
-    SecretKind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([\w+/.=-]+)""", 2, 6),
+    SecretKind("assign", _ASSIGNMENT, 2, 6, spans_match=True),
     SecretKind("access", r"AKIA[A-Z0-9]{16,}"),
     SecretKind("hex", r"[0-9a-f]{24,}"),
 )
@@ -108,7 +112,7 @@ def _matches(number: int, kind: SecretKind) -> Column:
             F.lit(kind.suggestive).alias("suggestive"),
             place.alias("place"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
-            F.length(value).alias("chars"),
+            F.length(piece["whole"] if kind.spans_match else value).alias("chars"),
             F.when(F.length(value) >= kind.min_chars, F.unhex(F.sha2(value, 256))).alias("digest"),
             _looks_live(value).alias("looks_live"),
         )

@@ -21,7 +21,7 @@ OWNED = "repo string, owner string"
 
 def plain_scan(text: str | None) -> tuple:
     spans = [
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, min_chars) in enumerate(PLAIN_KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_chars
@@ -59,10 +59,10 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         found = scan_secrets(documents(spark, rows, OWNED), "repo", "owner").collect()
     secrets = {row.doc_id: [tuple(secret) for secret in row.secrets] for row in found}
     assert len(found) == len(rows)
-    assert secrets[0] == [("assign", 6, 17, 30, 3, "example"), ("vendor", 18, 42, 30, 3, "example")]
-    assert secrets[30] == [("assign", 6, 17, 12, 1, "live"), ("vendor", 18, 42, 12, 1, "live")]
-    assert secrets[51] == [("assign", 6, 18, 2, 2, "shared")]
-    assert secrets[52] == [("assign", 10, 19, 1, 1, "placeholder")]
+    assert secrets[0] == [("assign", 0, 17, 30, 3, "example"), ("vendor", 18, 42, 30, 3, "example")]
+    assert secrets[30] == [("assign", 0, 17, 12, 1, "live"), ("vendor", 18, 42, 12, 1, "live")]
+    assert secrets[51] == [("assign", 0, 18, 2, 2, "shared")]
+    assert secrets[52] == [("assign", 0, 19, 1, 1, "placeholder")]
     assert secrets[53] == []
     assert secrets[None] == [("url", 9, 20, 1, 1, "live")]
 
@@ -76,5 +76,15 @@ def test_credentials_copied_to_a_second_owner_are_reported(spark, tmp_path):
     assert found == [("vendor:0:24,url:34:45,random:51:83", 3, plain_scan(text)[-1])] * 2
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    # The key is made up for the test.
+    key = "0f9e8d7c6b5a" * 2
+    docs = documents(spark, [(1, f'🙂 Token = "{key}"', "one"), (2, f"secret:{key} token=short", "two")], "source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_spans(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256", "n_shared").collect()
+    expected = ["assign:2:35,hex:11:35", "assign:0:31,hex:7:31"]
+    assert found == [(spans, hashlib.sha256(spans.encode()).hexdigest(), 2) for spans in expected]
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [], OWNED), "repo", "owner").collect() == []
