@@ -7,7 +7,7 @@ begin alike, and the id spreads a huge group of copies. Neither decides whether
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Literal
 
 import numpy as np
@@ -15,9 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from logkiln.llm.batches import limit_batches, slices
+from logkiln.llm.batches import limit_batches
 from logkiln.llm.corpus import whole_text
 from logkiln.operators.evaluation import materialize
 from logkiln.operators.skew import join_lookup
@@ -27,7 +26,6 @@ Normalise = Callable[[Column], Column]
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SPLITTER_BYTES = 16
-_SLICE_BYTES = 8 * 2**20
 
 
 def ascii_lower(text: Column) -> Column:
@@ -74,34 +72,35 @@ def _sorted_runs(docs: DataFrame, keep: Keep, normalise: Normalise, carries_rows
         keyed.repartitionByRange("lead", "spread", best_first)
         .withColumns(with_content)
         .sortWithinPartitions("lead", "spread", "content", best_first, "row.text")
-        .select("spread", "doc_id", "content", F.expr("row" if carries_rows else "unhex(sha2(content, 256))"))
-        .toDF("spread", "doc_id", "content", "carried")
     )
-    schema = StructType([*StructType.fromDDL("members array<bigint>, open_content binary"), ordered.schema["carried"]])
-    runs = materialize(ordered.mapInArrow(_fold_neighbours, schema).withColumn("run", F.monotonically_increasing_id()))
-    return _join_open_runs(runs.frame, keep)
-
-
-def _fold_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold sorted rows into runs, slice by slice. A run that may go on beyond its slice keeps its `open_content`."""
-    for batch in batches:
-        for part in slices(pc.binary_length(batch["content"]).to_numpy(), _SLICE_BYTES):
-            rows = batch[part]
-            content, spread = rows["content"], rows["spread"].to_numpy()
-            differs = pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
-            starts = np.flatnonzero(np.append(True, differs))
-            is_closed = (spread[starts] != spread[0]) & (spread[starts] != spread[-1])
-            yield pa.record_batch(
-                {
-                    "members": pa.ListArray.from_arrays(np.append(starts, len(rows)), rows["doc_id"]),
-                    "open_content": content.take(pa.array(starts, mask=is_closed)),
-                    "carried": rows["carried"].take(starts),
-                }
-            )
+    # Being nondeterministic keeps the fold where it stands, right after the sort.
+    fold = F.arrow_udf(_fold_neighbours, "members array<bigint>, is_open boolean").asNondeterministic()
+    firsts = ordered.withColumn("folded", fold("spread", "doc_id", "content")).where("size(folded.members) > 0")
+    runs = firsts.selectExpr(
+        "folded.members",
+        "if(folded.is_open, content, NULL) AS open_content",
+        f"{'row' if carries_rows else 'unhex(sha2(content, 256))'} AS carried",
+        "monotonically_increasing_id() AS run",
+    )
+    return _join_open_runs(materialize(runs).frame, keep)
+
+
+def _fold_neighbours(spreads: pa.Array, ids: pa.Array, content: pa.Array) -> pa.Array:
+    """Give the first row of each run in a sorted batch its `members`. A run `is_open` if it may go on beyond the batch.
+
+    No text goes back to Spark. With megabytes flowing both ways at once, a task and its Python worker can end up
+    waiting for each other for ever.
+    """
+    spread = spreads.to_numpy()
+    differs = pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
+    bounds = np.flatnonzero(np.concatenate([[True], differs, [True]]))
+    members = pa.ListArray.from_arrays(bounds[np.searchsorted(bounds, np.arange(len(ids) + 1))], ids)
+    is_open = pa.array((spread == spread[0]) | (spread == spread[-1]))
+    return pa.StructArray.from_arrays([members, is_open], ["members", "is_open"])
 
 
 def _join_open_runs(runs: DataFrame, keep: Keep) -> DataFrame:
-    """Settle the groups. The open runs, about two per slice, are grouped by their whole content."""
+    """Settle the groups. The open runs, about two per batch, are grouped by their whole content."""
     closed = runs.where("open_content IS NULL").selectExpr(
         "members", "carried", "members[0] AS keep_id", "bigint(size(members)) AS group_size", "true AS leads"
     )

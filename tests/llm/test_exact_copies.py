@@ -9,7 +9,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from logkiln.llm.exact_copies import drop_exact_copies, find_exact_copies
+from logkiln.llm.exact_copies import _fold_neighbours, drop_exact_copies, find_exact_copies
 from logkiln.llm.jobs import EXACT_COPIES_SQL, exact_copies
 from tests.helpers import AS_IF_HUGE, assert_same_rows, settings
 from tests.llm.corpora import assert_untouched, documents
@@ -51,6 +51,20 @@ def test_kept_rows_are_unchanged(spark):
         assert_untouched(kept, docs)
 
 
+def test_no_text_travels_back_from_python(spark, monkeypatch):
+    returned = spark.sparkContext.accumulator(0)
+
+    def weighing(spreads, ids, content):
+        folded = _fold_neighbours(spreads, ids, content)
+        returned.add(folded.nbytes)
+        return folded
+
+    monkeypatch.setattr("logkiln.llm.exact_copies._fold_neighbours", weighing)
+    rows = [(id, f"text {id % 100} " * 1_000) for id in range(150)]
+    assert_same_rows(drop_exact_copies(documents(spark, rows)).select("doc_id", "text").collect(), rows[:100])
+    assert 0 < returned.value <= 32 * len(rows)
+
+
 def test_empty_table(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
 
