@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from logkiln.functions.logs import IS_ERROR, REQUEST_PATTERN, names_request
 from logkiln.functions.times import event_time
 from logkiln.operators.evaluation import Materialized, evaluate_once, materialize
 from logkiln.operators.skew import split_hot_groups
+from logkiln.session import setting
 
 # The columns that tell Silver rows apart, since overlapping runs can repeat an id.
 ROW_KEY = ("id", "parsed_at")
@@ -17,6 +20,17 @@ ROW_KEY = ("id", "parsed_at")
 REQUEST_ORDER = ("event_time", *ROW_KEY)
 
 
+def dealt_by_id(silver: DataFrame) -> DataFrame:
+    """Stored Silver in partitions by `id` that hold a bounded number of rows, ready to be grouped by it.
+
+    Adaptive execution sizes tasks by shuffled bytes, and ids compress so well that one task would get ten million of
+    them. Grouping before the shuffle saves nothing, since an id has one row, or at worst one per parse run.
+    """
+    spark = silver.sparkSession
+    tasks = math.ceil(silver.count() / setting(spark, "idsPerTask"))
+    return silver.repartition(max(tasks, spark.sparkContext.defaultParallelism), "id")
+
+
 def first_parse(silver: DataFrame, **values: Column) -> DataFrame:
     """One row per `id`: its earliest `parsed_at`, and each of `values` as of that parse."""
     picked = [F.min_by(value, "parsed_at").alias(name) for name, value in values.items()]

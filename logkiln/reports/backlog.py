@@ -9,7 +9,7 @@ from logkiln.functions.text import fingerprint
 from logkiln.functions.times import HOUR, floor_time
 from logkiln.operators.id_sets import IdDifference, id_gaps
 from logkiln.operators.running import fold_runs
-from logkiln.operators.silver import ROW_KEY, first_parse
+from logkiln.operators.silver import ROW_KEY, dealt_by_id, first_parse
 from logkiln.operators.skew import join_salted
 from logkiln.parsers import RegexLayout
 from logkiln.schemas import FIELDS
@@ -85,7 +85,7 @@ def audit_findings(bronze: DataFrame, silver: DataFrame, archived: DataFrame | N
     single_ids = (
         join_salted(stored, fresh, ["id"], ROW_KEY, "left")
         .selectExpr(f"explode({faults}) AS check_name", "id")
-        .union(silver.groupBy("id").count().where("count > 1").selectExpr("'repeated_ids'", "id"))
+        .union(dealt_by_id(silver).groupBy("id").count().where("count > 1").selectExpr("'repeated_ids'", "id"))
         .union(IdDifference(bronze, silver).missing().selectExpr("'pending'", "id"))
     )
     given_out = bronze if archived is None else bronze.select("id").union(archived.select("id"))

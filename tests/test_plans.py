@@ -106,3 +106,14 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, awkward_data, job):
     with settings(spark, AS_IF_HUGE):
         plan = plan_of(job(spark, awkward_data))
     assert "Broadcast" not in plan and "Cartesian" not in plan
+
+
+def tasks_by_id(spark, job, data_dir, ids_per_task: int) -> int:
+    """The most partitions that `job` deals rows into by their id."""
+    with settings(spark, {"spark.logkiln.idsPerTask": str(ids_per_task)}):
+        plans = "".join(plan.toString() for plan in plans_of_job(spark, job, data_dir))
+    return max(map(int, re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", plans)))
+
+
+def test_the_audit_groups_a_bounded_number_of_ids_in_a_task(spark, awkward_data):
+    assert tasks_by_id(spark, health.audit_layers, awkward_data, silver_of(spark, awkward_data).count() // 40) >= 40
