@@ -39,7 +39,8 @@ def first_parse(silver: DataFrame, **values: Column) -> DataFrame:
 
 def repeated_ids(silver: DataFrame) -> Materialized:
     """The ids that were parsed more than once, each with its `first_parsed_at`."""
-    parses = silver.groupBy("id").agg(F.expr("min(parsed_at) AS first_parsed_at"), F.expr("count(*) AS parses"))
+    by_id = dealt_by_id(silver).groupBy("id")
+    parses = by_id.agg(F.expr("min(parsed_at) AS first_parsed_at"), F.expr("count(*) AS parses"))
     return materialize(parses.where("parses > 1").drop("parses"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from logkiln.jobs import analysis, health, loading, parsing, previews, upkeep
 from logkiln.jobs.workspace import bronze_of, silver_of
 from logkiln.operators.id_sets import IdDifference
+from logkiln.operators.silver import repeated_ids
 from logkiln.parsers import MIXED_LAYOUTS, FirstMatch, RegexLayout
 from logkiln.reports.search import TokenIndex
 from tests.helpers import AS_IF_HUGE, plan_of, settings
@@ -117,3 +118,8 @@ def tasks_by_id(spark, job, data_dir, ids_per_task: int) -> int:
 
 def test_the_audit_groups_a_bounded_number_of_ids_in_a_task(spark, awkward_data):
     assert tasks_by_id(spark, health.audit_layers, awkward_data, silver_of(spark, awkward_data).count() // 40) >= 40
+
+
+def test_repeats_are_found_among_a_bounded_number_of_ids_in_a_task(spark, awkward_data):
+    silver = silver_of(spark, awkward_data)
+    assert tasks_by_id(spark, lambda *_: repeated_ids(silver).frame, awkward_data, silver.count() // 40) >= 40
