@@ -33,8 +33,10 @@ def dealt_by_id(silver: DataFrame) -> DataFrame:
 
 def first_parse(silver: DataFrame, **values: Column) -> DataFrame:
     """One row per `id`: its earliest `parsed_at`, and each of `values` as of that parse."""
-    picked = [F.min_by(value, "parsed_at").alias(name) for name, value in values.items()]
-    return silver.groupBy("id").agg(F.expr("min(parsed_at) AS parsed_at"), *picked)
+    # Computed first, so that an aggregate that has to sort holds the values and not the texts that they come from.
+    narrow = silver.select("id", "parsed_at", *[value.alias(name) for name, value in values.items()])
+    picked = [F.min_by(name, "parsed_at").alias(name) for name in values]
+    return narrow.groupBy("id").agg(F.expr("min(parsed_at) AS parsed_at"), *picked)
 
 
 def repeated_ids(silver: DataFrame) -> Materialized:

@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from logkiln.functions.text import fingerprint
 from logkiln.jobs import analysis, health, loading, parsing, previews, upkeep
 from logkiln.jobs.workspace import bronze_of, silver_of
 from logkiln.operators.id_sets import IdDifference
-from logkiln.operators.silver import repeated_ids
+from logkiln.operators.silver import first_parse, repeated_ids
 from logkiln.parsers import MIXED_LAYOUTS, FirstMatch, RegexLayout
 from logkiln.reports.search import TokenIndex
 from tests.helpers import AS_IF_HUGE, plan_of, settings
@@ -123,3 +124,9 @@ def test_the_audit_groups_a_bounded_number_of_ids_in_a_task(spark, awkward_data)
 def test_repeats_are_found_among_a_bounded_number_of_ids_in_a_task(spark, awkward_data):
     silver = silver_of(spark, awkward_data)
     assert tasks_by_id(spark, lambda *_: repeated_ids(silver).frame, awkward_data, silver.count() // 40) >= 40
+
+
+def test_first_parses_are_picked_without_sorting_their_text(spark, awkward_data):
+    plan = plan_of(first_parse(silver_of(spark, awkward_data), digest=fingerprint("message")))
+    above_last_sort = plan[: plan.rindex("Sort ")]
+    assert not TEXT_COLUMN.search(above_last_sort)
