@@ -11,9 +11,10 @@ from logkiln.functions.times import DAY, as_instant
 from logkiln.operators.evaluation import materialize, measure
 from logkiln.operators.skew import join_lookup
 from logkiln.schemas import BRONZE
+from logkiln.session import default_settings
 from logkiln.store.folders import Folder
 from logkiln.store.table import Table
-from logkiln.streaming.sink import start_query
+from logkiln.streaming.sink import CHANGELOG_SETTING, start_query
 
 
 class FirstDeliveries:
@@ -35,10 +36,15 @@ class FirstDeliveries:
         self._memory_seconds = memory_seconds
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Append the kept rows of each increment."""
+        """Append the kept rows of each increment.
+
+        Without `every`, the query stops before Spark folds its log of state changes into a snapshot, and each restart
+        would replay that log, long-forgotten texts included. Such a run therefore saves the state itself.
+        """
         # Verdicts travel in the same increments as the rows that they are about, and are told apart by having no id.
         both = self._feed.unionByName(self._verdicts(self._keyed(self._feed)), allowMissingColumns=True)
-        return start_query(both, (self._folder / "checkpoint").uri, self._append_kept, every)
+        with default_settings(both.sparkSession, {} if every else {CHANGELOG_SETTING: "false"}):
+            return start_query(both, (self._folder / "checkpoint").uri, self._append_kept, every)
 
     def read(self) -> DataFrame:
         """The rows kept so far."""

@@ -24,6 +24,7 @@ from tests.helpers import (
     bronze_row,
     duckdb_over,
     rows_of,
+    settings,
     silver_frame,
     silver_row,
 )
@@ -152,3 +153,22 @@ def test_dropped_rows_extend_the_memory_and_old_texts_are_forgotten(spark, wareh
     state = query.lastProgress["stateOperators"][0]
     assert state["numRowsTotal"] <= 4 and "rocksdbPutCount" in state["customMetrics"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_restart_has_no_state_changes_to_replay(spark, tmp_path):
+    changelog, feed = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", str(tmp_path / "feed")
+
+    def deliver(*rows):
+        """Run on `rows`, and return the ids kept so far and the kinds of state file that the run left."""
+        frame, before = bronze_frame(spark, rows), set(tmp_path.rglob("*"))
+        frame.write.parquet(feed, mode="append")
+        kept = FirstDeliveries(spark.readStream.schema(frame.schema).parquet(feed), str(tmp_path / "kept"))
+        kept.start().awaitTermination()
+        kinds = {path.suffix for path in set(tmp_path.rglob("*")) - before} & {".changelog", ".zip"}
+        return [id for (id,) in rows_of(kept.read(), "id")], kinds
+
+    with settings(spark, {changelog: "true"}):
+        assert deliver(bronze_row(1), bronze_row(1), bronze_row(None, "")) == ([1, 1], {".changelog"})
+    assert deliver(bronze_row(2, ingested=DAY), bronze_row(3, "", ingested=DAY)) == ([1, 1], {".zip"})
+    assert deliver(bronze_row(4, ingested=2 * DAY), bronze_row(5, "", ingested=3 * DAY)) == ([1, 1, 5], {".zip"})
+    assert spark.conf.get(changelog, None) is None
