@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logkiln.operators.id_sets import IdDifference
+from logkiln.operators.id_sets import IdDifference, IdSet
 from logkiln.operators.numbering import assign_ids
 from logkiln.operators.silver import ROW_KEY
 from logkiln.operators.skew import join_salted
@@ -54,24 +54,39 @@ class WarehouseImport:
         table `imported_orphans`.
         """
         bronze, silver = self._target.bronze, self._target.silver
-        new = self._unmapped(self._records).withColumnRenamed("id", "old_id")
-        renumbered = assign_ids(new, ["old_id"], bronze.highest_id())
-        added = bronze.append(renumbered.withColumn("imported_from", self._origin))
-
-        orphans = self._unmapped(self._parses).withColumn("imported_from", self._origin)
-        quarantine = self._target.side_table(ORPHANS_TABLE, orphans)
-        set_aside = quarantine.append(orphans.join(quarantine.read(), ["imported_from", *ROW_KEY], "left_anti"))
+        earlier, after = self._own(bronze.read()), bronze.highest_id()
+        self._map.append(earlier.join(self._map.read(), "id", "left_anti"))
+        is_first = self.id_map().isEmpty()
 
-        pending = IdDifference(self._own(bronze.read()).select("id", "old_id"), silver.read()).missing()
-        by_old_id = self._parses.withColumnRenamed("id", "old_id")
-        parses = silver.append(join_salted(by_old_id, pending, ["old_id"], ["old_id", "parsed_at"]))
-        log.info("imported %d Bronze and %d Silver rows; set %d aside", added.rows, parses.rows, set_aside.rows)
+        new = self._records.where("id IS NOT NULL") if is_first else self._unmapped(self._records)
+        renumbered = assign_ids(new.withColumnRenamed("id", "old_id"), ["old_id"], after)
+        added = bronze.append(renumbered.withColumn("imported_from", self._origin))
+        self._map.append(added.frame)
+
+        # Only a stray Silver row can hold one of the new ids already, so this filter normally skips every file.
+        pending = IdSet(silver.read().where(F.col("id") > after)).drop(added.frame)
+        if not is_first:
+            pending = pending.unionByName(IdDifference(earlier, silver.read()).missing())
+        parses, left_over = self._append_parses(pending.select("id", "old_id"))
+
+        candidates = self._parses.withColumn("imported_from", self._origin)
+        quarantine, set_aside = self._target.side_table(ORPHANS_TABLE, candidates), 0
+        if left_over:
+            orphans = self._unmapped(candidates).join(quarantine.read(), ["imported_from", *ROW_KEY], "left_anti")
+            set_aside = quarantine.append(orphans).rows
+        log.info("imported %d Bronze and %d Silver rows; set %d aside", added.rows, parses, set_aside)
         return added.rows
 
+    def _append_parses(self, pending: DataFrame) -> tuple[int, int]:
+        """Append the Silver rows of the `pending` records. Return their number, and that of the rows left over."""
+        by_old_id, observation = self._parses.where("id IS NOT NULL").withColumnRenamed("id", "old_id"), Observation()
+        renumbered = join_salted(by_old_id, pending, ["old_id"], ["old_id", "parsed_at"], "left")
+        observed = renumbered.observe(observation, F.expr("count_if(id IS NULL) AS left_over"))
+        return self._target.silver.append(observed.where("id IS NOT NULL")).rows, observation.get["left_over"]
+
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("imported_from") == self._origin)
 
     def _unmapped(self, rows: DataFrame) -> DataFrame:
-        """Bring the map up to date with Bronze, and return those of the other warehouse's `rows` that it lacks."""
-        self._map.append(self._own(self._target.bronze.read()).join(self._map.read(), "id", "left_anti"))
+        """Those of the other warehouse's `rows` whose id the map lacks."""
         return IdDifference(rows, self.id_map().selectExpr("old_id AS id")).missing()

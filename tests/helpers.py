@@ -10,8 +10,10 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from logkiln import Warehouse
 from logkiln.schemas import small_frame
 from logkiln.sources.datasets import DATASETS, dataset_path
 
@@ -54,6 +56,15 @@ def silver_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return small_frame(spark, rows, SILVER_COLUMNS)
 
 
+def adopting_warehouse(spark: SparkSession, folder: Path, bronze: list[tuple], silver: list[tuple]) -> Warehouse:
+    """A warehouse over rows that were stored beside it, and so need not fit its schema."""
+    warehouse = Warehouse(spark, str(folder / "warehouse"))
+    for name, rows in (("bronze", bronze_frame(spark, bronze)), ("silver", silver_frame(spark, silver))):
+        rows.coalesce(1).write.parquet(str(folder / f"adopted_{name}"))
+        getattr(warehouse, name).create(adopt=[str(folder / f"adopted_{name}")])
+    return warehouse
+
+
 def texts(spark: SparkSession, values: Iterable[str | None], name: str = "raw_text") -> DataFrame:
     """The values in a column, with their position as `id`."""
     return small_frame(spark, enumerate(values), f"id bigint, {name} string")
@@ -106,3 +117,18 @@ def plan_of(frame: DataFrame) -> str:
     with settings(frame.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue()
+
+
+@contextmanager
+def noted_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """The file scans in the plans of everything that is written or collected meanwhile."""
+    scans, frame_type = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+
+    def note(frame: DataFrame) -> None:
+        scans.extend(line for line in plan_of(frame).splitlines() if "FileScan" in line)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, path: note(writer._df) or write(writer, path))
+        patch.setattr(frame_type, "collect", lambda frame: note(frame) or collect(frame))
+        yield scans
