query_in_place: stop rescanning the layers for what one pass gives

Symptom: Seven stages over 1.5 million Bronze and 1.25 million Silver rows read 71.1 million rows.
Evidence: The SQL consumer read each layer twice and shuffled every id, 29.2 million rows in all. Rewrites made separate scans for day sizes, the highest id and rows not yet archived, worked out each row's folder by regex, and the rebuild prepared a comparison that nobody read.
Fix: The consumer reads each layer once, and joins only if Bronze ids repeat or are null. Sizes and the highest id come from scans that are made anyway, folders are cut from the path, archiving looks up only ids that it may hold, and rebuild_silver takes compare=False. Every verification still runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1027 -> 669 s, shuffle 2.12 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 5.87 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3562 -> 2188 s, shuffle 12.70 -> 6.51 GB, spill 1.81 -> 0.00 GB, read 42.25 -> 35.14 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 839 -> 201 MB; with hot keys, at 1 GB of input CPU 886 -> 704 s, shuffle 2.12 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 5.88 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -23,15 +23,24 @@ from logkiln.sources.datasets import read_dataset
 from logkiln.store.table import Table
 from logkiln.store.warehouse import BRONZE_TABLE, SILVER_TABLE, Warehouse
 
+# One pass over each layer. As in `IdSet`, 64 neighbouring ids are shuffled as one row.
 _CONSUMER_SQL = """
-SELECT count_if(in_bronze), count_if(NOT in_bronze), max(if(in_bronze, id, NULL)),
-       (SELECT count(*) FROM logging.raw_logs ANTI JOIN logging.structured_logs USING (id)),
-       count_if(level IN ('ERROR', 'FATAL'))
-FROM (
+WITH layers AS (
     SELECT true AS in_bronze, id, NULL AS level FROM logging.raw_logs
     UNION ALL SELECT false, id, level FROM logging.structured_logs
+), words AS (
+    SELECT count_if(in_bronze) AS bronze_rows, count_if(NOT in_bronze) AS silver_rows,
+           max(if(in_bronze, id, NULL)) AS max_id, count_if(level IN ('ERROR', 'FATAL')) AS errors,
+           bit_or(if(in_bronze, shiftleft(1L, int(id & 63)), 0)) AS held,
+           bit_or(if(in_bronze, 0, shiftleft(1L, int(id & 63)))) AS parsed
+    FROM layers GROUP BY shiftright(id, 6)
 )
+SELECT coalesce(sum(bronze_rows), 0) AS bronze_rows, coalesce(sum(silver_rows), 0) AS silver_rows,
+       max(max_id) AS max_id, coalesce(sum(errors), 0) AS errors,
+       coalesce(sum(bit_count(held)), 0) AS bronze_ids, coalesce(sum(bit_count(held & ~parsed)), 0) AS pending_ids
+FROM words
 """
+_PENDING_ROWS_SQL = "SELECT count(*) FROM logging.raw_logs ANTI JOIN logging.structured_logs USING (id)"
 _SEEN = "stage_no int, stage string, bronze_rows long, silver_rows long, max_id long, pending long, errors long"
 _RECLAIMED = (
     "table_name string, row_count long, first_id long, last_id long, stored_rows long, "
@@ -116,7 +125,7 @@ def query_in_place(spark: SparkSession, data_dir: str, output: str | None = None
         "compact_bronze": retention.compact_bronze,
         "repair_silver_repeats": repair.repair_repeats,
         "archive_old_logs": lambda opened: retention.Archive(opened).move_old_rows(),
-        "rebuild_silver": repair.rebuild_silver,
+        "rebuild_silver": lambda opened: repair.rebuild_silver(opened, compare=False),
         "ingest_records": lambda opened: ingest_batches(opened, read_dataset(spark, data_dir, "record_batches")),
         "promote_regex": promote,
     }
@@ -124,13 +133,21 @@ def query_in_place(spark: SparkSession, data_dir: str, output: str | None = None
     try:
         for number, (name, stage) in enumerate(stages.items(), start=1):
             stage(Warehouse(spark, warehouse.root))
-            seen.append((number, name, *spark.sql(_CONSUMER_SQL).first()))
+            seen.append((number, name, *_seen_by_name(spark)))
     finally:
         if output is None:
             warehouse.unregister()
     return small_frame(spark, seen, _SEEN)
 
 
+def _seen_by_name(spark: SparkSession) -> tuple:
+    """The rows of Bronze and of Silver, the highest id, the pending rows and the errors, as plain SQL finds them."""
+    seen = spark.sql(_CONSUMER_SQL).first()
+    # Ids stand for rows unless Bronze holds repeated or null ones.
+    pending = seen.pending_ids if seen.bronze_ids == seen.bronze_rows else spark.sql(_PENDING_ROWS_SQL).first()[0]
+    return seen.bronze_rows, seen.silver_rows, seen.max_id, pending, seen.errors
+
+
 def reclaim_storage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact, repair, archive and stop a promotion, free twice what that superseded, and return what each table holds.
 

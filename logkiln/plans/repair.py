@@ -27,11 +27,12 @@ HISTORY_TABLE = "structured_logs_history"
 log = logging.getLogger(__name__)
 
 
-def rebuild_silver(warehouse: Warehouse, parser: Parser | None = None) -> DataFrame:
+def rebuild_silver(warehouse: Warehouse, parser: Parser | None = None, *, compare: bool = True) -> DataFrame | None:
     """Replace Silver by a fresh parse of all of Bronze, and return the new rows that differ from before.
 
     `difference` is `new` for an id that Silver lacked, and `changed` if a field differs from the id's first parse.
-    The new version is published only if it has exactly one row for each Bronze id.
+    The new version is published only if it has exactly one row for each Bronze id. Finding the differences reads
+    both versions twice, so a caller that has no use for them can turn `compare` off, and gets None.
     """
     bronze, before = warehouse.bronze.read(), warehouse.silver.read()
 
@@ -41,6 +42,8 @@ def rebuild_silver(warehouse: Warehouse, parser: Parser | None = None) -> DataFr
 
     load = warehouse.silver.rewrite(stamp_lineage((parser or RegexLayout()).parse(bronze)), verify=has_one_row_per_id)
     log.info("rebuilt Silver with %d rows", load.rows)
+    if not compare:
+        return None
 
     fields = fingerprint(*FIELDS)
     compared = load.frame.select("id", fields.alias("new")).join(first_parse(before, old=fields), "id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -55,12 +56,11 @@ def _unfinished_days(table: Table, target_file_bytes: int) -> list[date]:
     return [row.day for row in files.groupBy("day").agg(is_finished.alias("finished")).where("NOT finished").collect()]
 
 
-def _dealt_by_day(rows: DataFrame, day: Column, files: float) -> DataFrame:
-    """Deal out `rows`, which would fill so many `files`, so that the days are written side by side.
+def _dealt_by_day(rows: DataFrame, day: Column, sizes: Mapping[date, int], files: float) -> DataFrame:
+    """Deal out `rows`, which would fill so many `files`, so that days of these `sizes` are written side by side.
 
     A quiet day becomes one file. Ranges of ids split a busy day over several, and let readers skip files by id.
     """
-    sizes = dict(rows.groupBy(day).count().collect())
     rows_per_file = sum(sizes.values()) / files
     busy = {one: size for one, size in sizes.items() if size > rows_per_file}
     if not busy:
@@ -76,15 +76,19 @@ def _compact(table: Table, target_file_bytes: int) -> Compacted:
         return Compacted(0, 0, 0)
     before = table.slice(lambda rows: rows.where(day.isin(days)))
 
-    def fingerprint(rows: DataFrame) -> Row:
-        return rows.agg(F.count("id"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    def fingerprint(rows: DataFrame) -> set[Row]:
+        checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
+        return set(rows.groupBy(day).agg(F.count("*"), checksum).collect())
+
+    expected = fingerprint(before.rows)
+    sizes = {one: size for one, size, _ in expected}
 
     def has_the_same_rows(copy: DataFrame) -> None:
-        if fingerprint(copy) != fingerprint(before.rows):
+        if fingerprint(copy) != expected:
             raise VerificationError(f"the compacted copy of {table.folder.uri} differs from the table")
 
     parts = [Folder(table.spark, location) for location in before.locations]
-    packed = _dealt_by_day(before.rows, day, sum(map(Folder.size, parts)) / target_file_bytes)
+    packed = _dealt_by_day(before.rows, day, sizes, sum(map(Folder.size, parts)) / target_file_bytes)
     load = table.rewrite(packed, table.day_folders, verify=has_the_same_rows, only=before)
     written = Folder(table.spark, table.locations[0])
     outcome = Compacted(load.rows, sum(map(Folder.count_files, parts)), written.count_files())
@@ -113,7 +117,10 @@ class Archive:
         """
         bronze, silver = self._warehouse.bronze, self._warehouse.silver
         leaving = IdSet(bronze.read().where(self._is_old), within=silver.read())
-        copied = self.bronze.append(IdDifference(leaving.keep(bronze.read()), self.bronze.read()).missing())
+        # No row above the archive's highest id has been copied yet, so only the others are looked up.
+        old, is_beyond = leaving.keep(bronze.read()), F.col("id") > self.bronze.highest_id()
+        stragglers = IdDifference(old.where(~is_beyond), self.bronze.read()).missing()
+        copied = self.bronze.append(old.where(is_beyond).union(stragglers))
         parses = IdSet(silver.read(), within=self.bronze.read())
         save_rows(self.silver, parses.keep(silver.read()))
 

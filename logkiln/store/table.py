@@ -71,11 +71,15 @@ class Load:
 
 @dataclass(frozen=True)
 class Slice:
-    """The `rows` of some whole parts of a table, the `locations` of those parts, and the `others`."""
+    """The `rows` of some whole parts of a table, the `locations` of those parts, and the `others`.
+
+    `highest_picked` is the highest id among the rows for which the parts were chosen.
+    """
 
     rows: DataFrame
     locations: list[str]
     others: list[str]
+    highest_picked: int | None
 
 
 @dataclass(frozen=True)
@@ -194,19 +198,25 @@ class Table:
         return files.where(F.when(version > state.version_name, outdated).otherwise(is_current))
 
     def slice(self, pick: Callable[[DataFrame], DataFrame]) -> Slice:
-        """The parts that hold any of the rows that `pick` filters from the table, to be replaced by `rewrite`."""
+        """The parts that hold any of the rows that `pick` filters from the table, to be replaced by `rewrite`.
+
+        That rewrite may drop or change the picked rows, and must keep the rest.
+        """
         state = self._state()
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        file = F.col("_metadata.file_path")
+        folder = F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1)) - 1)
         picked = pick(self._scan(state, self._locations(state)).withColumn("_folder", folder))
-        uris = picked.select("_folder").distinct().collect()
-        folders = {PurePosixPath(unquote(urlsplit(uri).path)) for (uri,) in uris}
+        ids = F.col("id") if "id" in picked.columns else F.lit(None)
+        found = picked.groupBy("_folder").agg(F.max(ids).alias("id")).collect()
+        folders = {PurePosixPath(unquote(urlsplit(uri).path)) for uri, _ in found}
+        highest = max((row.id for row in found if row.id is not None), default=None)
         around = folders.union(*(path.parents for path in folders))
         touched, others = [], []
         for part in self._all_parts(state):
             # Adopted data may be a tree of folders or a single file.
             path = PurePosixPath(Folder(self.spark, part).path)
             (touched if path in around or path.parent in folders else others).append(part)
-        return Slice(self._scan(state, touched), touched, others)
+        return Slice(self._scan(state, touched), touched, others, highest)
 
     def mark(self, name: str) -> int | None:
         """The highest value that any write has recorded under `name`."""
@@ -253,7 +263,10 @@ class Table:
                 raise FileExistsError(f"{self.folder.uri} was written by another job meanwhile")
             state.adopted = [part for part in only.others if part in present.adopted]
             state.kept = [part.removeprefix(f"{self.folder.uri}/") for part in only.others if part not in state.adopted]
-        marks = {"id": self.highest_id()} if present.adopted and "id" in rows.columns else {}
+            # Only picked rows can leave the table, so adopted data need not be searched for its highest id.
+            marks = {} if only.highest_picked is None else {"id": only.highest_picked}
+        else:
+            marks = {"id": self.highest_id()} if present.adopted and "id" in rows.columns else {}
         with self.folder.staging() as staging:
             count = self._write(rows, staging, state, marks, folders or {})
             if verify:
